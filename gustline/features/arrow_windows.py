@@ -17,18 +17,17 @@ _ROWS_BEFORE = "_rows_before"
 
 @dataclass(frozen=True)
 class Slide:
-    """A function of the `length` values of a column that end `shift` rows before each row."""
+    """A function of the last `length` values of a column."""
 
     column: str
     outputs: tuple[str, ...]
     function: SlidingFunction
     length: int
-    shift: int = 0
 
     @property
     def reach(self) -> int:
         """How many rows back its oldest value lies."""
-        return self.length - 1 + self.shift
+        return self.length - 1
 
 
 def with_slides(rows: DataFrame, keys: Sequence[str], slides: Sequence[Slide], keep: Sequence[str]) -> DataFrame:
@@ -60,7 +59,6 @@ def with_slides(rows: DataFrame, keys: Sequence[str], slides: Sequence[Slide], k
 
 def _results(slide: Slide, values: np.ndarray, rows_before: np.ndarray) -> list[pa.Array]:
     """One array per output. Windows that have a gap or begin in another series are masked."""
-    values = values[: len(values) - slide.shift]
     absent = ~np.isfinite(values)
     gaps = np.concatenate([[0], np.cumsum(absent)])
     unusable = (gaps[slide.length :] > gaps[: -slide.length]) | (rows_before < slide.reach)

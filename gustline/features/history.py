@@ -1,7 +1,6 @@
 """Features from the earlier rows of a series. Offsets count rows, not hours, and nothing looks ahead."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -12,41 +11,16 @@ from pyspark.sql import functions as F
 from gustline.errors import require
 from gustline.features.arrow_windows import Slide
 from gustline.features.base import FEATURE_KINDS, ColumnFeature, Feature
+from gustline.features.reducers import WINDOW_REDUCERS
 from gustline.features.scan import POSITION, SeriesScan
-from gustline.functions import sliding
 from gustline.functions.numeric import total
 from gustline.functions.wavelets import newest_components
 from gustline.names import TIME
-from gustline.registry import Registry
-
-# Spark aggregates a sliding frame anew for every row. Beyond this length a pass through Arrow is cheaper.
-LONGEST_SPARK_FRAME = 32
 
 # Exponential smoothing leaves out values that weigh less than this, relative to the newest one.
 NEGLIGIBLE_WEIGHT = 1e-60
 
 
-@dataclass(frozen=True)
-class WindowReducer:
-    """A statistic of a window: its numpy form and, if there is a cheap one, its Spark aggregate."""
-
-    slide: sliding.SlidingFunction
-    aggregate: Callable[[Column], Column] | None = None
-
-
-WINDOW_REDUCERS: Registry[WindowReducer] = Registry(
-    "window reducer",
-    {
-        "mean": WindowReducer(sliding.sliding_mean, F.avg),
-        "sum": WindowReducer(sliding.sliding_sum, F.sum),
-        "min": WindowReducer(sliding.sliding_min, F.min),
-        "max": WindowReducer(sliding.sliding_max, F.max),
-        "med": WindowReducer(sliding.sliding_median),
-        "std": WindowReducer(sliding.sliding_deviation),
-    },
-)
-
-
 @dataclass(frozen=True)
 class _OfColumn(Feature):
     column: str
@@ -148,13 +122,10 @@ class Rolling(_OfColumn):
         return self.shift + self.length
 
     def add_to(self, scan: SeriesScan) -> None:
-        reducer = WINDOW_REDUCERS[self.reducer]
-        if reducer.aggregate is None or self.length > LONGEST_SPARK_FRAME:
-            scan.slide(Slide(self.column, self.outputs, reducer.slide, self.length, self.shift))
-            return
-        value, frame = F.col(self.column).cast("double"), scan.in_order.rowsBetween(-self.reach, -self.shift)
-        result = F.when(F.count(value).over(frame) == self.length, reducer.aggregate(value).over(frame))
-        scan.define(self.inputs, {self.outputs[0]: result})
+        source = self.column
+        if self.shift:
+            source = scan.helper(f"{source}_back{self.shift}", [source], F.lag(source, self.shift).over(scan.in_order))
+        WINDOW_REDUCERS[self.reducer](scan, source, self.length, self.outputs[0])
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,154 @@
+"""Statistics of a full trailing window: null unless all of its rows exist and have a value.
+
+Spark aggregates a sliding frame anew for every row, so a week's deviation would cost 168 updates per row
+and its median a fresh hash table. The built-in reducers avoid that without leaving the JVM: they put a
+long window together from a few lags of short ones.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gustline.features.arrow_windows import Slide
+from gustline.features.scan import POSITION, SeriesScan
+from gustline.functions.numeric import total
+from gustline.functions.sliding import over_windows
+from gustline.registry import Registry
+
+# Given a scan, a column, a window length and a name, a reducer adds its statistic under that name.
+WindowReducer = Callable[[SeriesScan, str, int, str], None]
+WINDOW_REDUCERS: Registry[WindowReducer] = Registry("window reducer")
+
+# A piece of a window: its length, and the columns that sum it up.
+_Piece = tuple[int, Sequence[Column]]
+
+_MAX_PIECES = 7
+_MIN_CHUNK_ROWS = 12
+
+
+def in_frame(aggregate: Callable[[Column], Column]) -> WindowReducer:
+    """A reducer from any Spark aggregate."""
+
+    def add(scan: SeriesScan, column: str, length: int, name: str) -> None:
+        result = aggregate(F.col(column).cast("double")).over(scan.in_order.rowsBetween(1 - length, 0))
+        _define_where_full(scan, column, length, name, [column], result)
+
+    return add
+
+
+def in_numpy(reduce_rows: Callable[[np.ndarray], np.ndarray]) -> WindowReducer:
+    """A reducer from a function that is given a matrix with a window per row."""
+    return lambda scan, column, length, name: scan.slide(Slide(column, (name,), over_windows(reduce_rows), length))
+
+
+@WINDOW_REDUCERS.register("sum")
+def window_sum(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The sum. Nothing is ever subtracted, so a spike leaves no rounding error behind in later windows."""
+    summary = _fold(scan, column, length, "sum", _each_with(total))
+    scan.define(summary, {name: F.col(summary[0])})
+
+
+@WINDOW_REDUCERS.register("mean")
+def window_mean(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The mean."""
+    summary = _fold(scan, column, length, "sum", _each_with(total))
+    scan.define(summary, {name: F.col(summary[0]) / length})
+
+
+@WINDOW_REDUCERS.register("min")
+def window_min(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The smallest value."""
+    summary = _fold(scan, column, length, "min", _each_with(F.least))
+    _define_where_full(scan, column, length, name, summary, F.col(summary[0]))
+
+
+@WINDOW_REDUCERS.register("max")
+def window_max(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The largest value."""
+    summary = _fold(scan, column, length, "max", _each_with(F.greatest))
+    _define_where_full(scan, column, length, name, summary, F.col(summary[0]))
+
+
+@WINDOW_REDUCERS.register("std")
+def window_deviation(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The population deviation; exactly 0 where all values are the same."""
+    summary = _fold(scan, column, length, "std", _pooled_mean_and_squares)
+    scan.define(summary, {name: F.sqrt(F.col(summary[1]) / length) if length > 1 else F.abs(summary[0]) * 0})
+
+
+@WINDOW_REDUCERS.register("med")
+def window_median(scan: SeriesScan, column: str, length: int, name: str) -> None:
+    """The middle value, or the mean of the middle two.
+
+    The windows of a chunk of neighbouring rows have most of their values in common. These are sorted once
+    per chunk, and only their middle is passed on, since no other of them can be the median of any of those
+    windows. Each row then sorts that middle with the few values that it doesn't share.
+    """
+    chunk_rows = min(length, max(_MIN_CHUNK_ROWS, math.isqrt(length)))
+    frame = scan.in_order.rowsBetween(1 - chunk_rows, 0)
+    chunk = scan.helper(f"{column}_last{chunk_rows}", [column], F.collect_list(F.col(column).cast("double")).over(frame))
+
+    def newest(count: int, chunks: Column) -> Column:
+        earlier = (F.lag(chunks, back).over(scan.in_order) for back in reversed(range(chunk_rows, count, chunk_rows)))
+        joined = F.concat(*earlier, chunk)
+        return F.slice(joined, -count, count) if count % chunk_rows else joined
+
+    n_shared, n_cut = length - chunk_rows + 1, max(0, (length - 1) // 2 - chunk_rows + 1)
+    if n_cut:
+        step = (F.col(POSITION) % chunk_rows).cast("int")
+        shared = F.sort_array(newest(n_shared, F.when(step == 0, F.col(chunk))))
+        trimmed = F.when(step == 0, F.slice(shared, n_cut + 1, n_shared - 2 * n_cut))
+        source = scan.helper(f"{column}_middle{length}", [chunk], trimmed)
+        oldest = F.slice(F.lag(chunk, length - chunk_rows).over(scan.in_order), 1, chunk_rows - 1 - step)
+        latest = F.slice(chunk, chunk_rows + 1 - step, step)
+        candidates = F.concat(F.last(source, ignorenulls=True).over(scan.so_far), oldest, latest)
+    else:
+        source, candidates = chunk, newest(length, F.col(chunk))
+    in_order, count = scan.helper(f"{column}_sorted{length}", [source], F.sort_array(candidates)), length - 2 * n_cut
+    middle = (F.get(in_order, (count - 1) // 2) + F.get(in_order, count // 2)) / 2
+    _define_where_full(scan, column, length, name, [in_order], middle)
+
+
+def _fold(
+    scan: SeriesScan, column: str, length: int, kind: str, merge: Callable[[Sequence[_Piece]], list[Column]]
+) -> list[str]:
+    """The helper columns that sum up each row's window: a week from seven days, a day from six times four rows."""
+    if length == 1:
+        return [column]
+    count = max(n for n in range(1, _MAX_PIECES + 1) if length % n == 0)
+    sizes = [length // count] * count if count > 1 else [1, length - 1]
+
+    def make() -> tuple[list[str], list[Column]]:
+        summaries = {size: _fold(scan, column, size, kind, merge) for size in set(sizes)}
+        pieces = [
+            (size, [F.lag(n, sum(sizes[:place])).over(scan.in_order) if place else F.col(n) for n in summaries[size]])
+            for place, size in enumerate(sizes)
+        ]
+        return [name for names in summaries.values() for name in names], merge(pieces)
+
+    return scan.helpers(f"{column}_{kind}{length}", make)
+
+
+def _each_with(combine: Callable[..., Column]) -> Callable[[Sequence[_Piece]], list[Column]]:
+    return lambda pieces: [combine(*(summary[0] for _, summary in pieces))]
+
+
+def _pooled_mean_and_squares(pieces: Sequence[_Piece]) -> list[Column]:
+    """Offsets are taken from the first piece's mean, which lies inside the window, so little can cancel."""
+    (_, (first, *_)), *others = pieces
+    size, length = others[0][0], sum(size for size, _ in pieces)
+    offsets = [mean - first for _, (mean, *_) in others]
+    shift = total(*offsets) * (size / length)
+    between = total(*(offset**2 for offset in offsets)) * size - shift**2 * length
+    return [first + shift, total(between, *(squares for _, (_, *rest) in pieces for squares in rest))]
+
+
+def _define_where_full(
+    scan: SeriesScan, column: str, length: int, name: str, inputs: Sequence[str], result: Column
+) -> None:
+    last_gap = F.max(F.when(F.col(column).isNull(), F.col(POSITION)).otherwise(-1)).over(scan.so_far)
+    unbroken = scan.helper(f"{column}_unbroken", [column], F.col(POSITION) - last_gap)
+    scan.define([*inputs, unbroken], {name: F.when(F.col(unbroken) >= length, result)})

@@ -18,7 +18,7 @@ _SEGMENT = "_segment"
 
 
 class SeriesScan:
-    """Gathers the features' definitions, so that they share one shuffle, one sort and one Arrow pass.
+    """Gathers the features' definitions, so that they share one shuffle, one sort and a few window operators.
 
     The series of a panel that isn't compact are cut into segments for separate tasks. Each segment
     begins with copies of the `reach` rows before it, so its own rows see all the history they need.
@@ -29,35 +29,53 @@ class SeriesScan:
         self._reach = reach
         self._segment_rows = None if panel.compact else max(max_group_rows(panel.rows.sparkSession), reach)
         self._rows = self._segmented(panel.with_positions(POSITION).rows)
-        self._columns: dict[str, Column] = {}
+        self._names = set(panel.rows.columns)
+        # Definitions that are still to be applied; those of one layer don't depend on each other.
+        self._layers: list[dict[str, Column]] = []
         self._slides: list[Slide] = []
+        self._helpers: dict[str, list[str]] = {}
         self.keys = self._series if panel.compact else [*self._series, _SEGMENT]
         self.in_order = Window.partitionBy(*self.keys).orderBy(TIME)
+        self.so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def define(self, inputs: Collection[str], columns: Mapping[str, Column]) -> None:
-        """Add or replace columns by expressions, which may use `in_order` as their window."""
-        if self._slide_outputs() & {*inputs, *columns} or any(slide.column in columns for slide in self._slides):
-            self._apply_slides()
-        elif self._columns.keys() & set(inputs):
-            self._apply_columns()
-        self._columns.update(columns)
+        """Add or replace columns by expressions of the inputs, which may use `in_order` as their window."""
+        self._make_way(inputs, columns)
+        depth = max((n for n, layer in enumerate(self._layers, 1) if layer.keys() & set(inputs)), default=0)
+        if depth == len(self._layers):
+            self._layers.append({})
+        self._layers[depth].update(columns)
+
+    def helpers(self, key: str, make: Callable[[], tuple[Sequence[str], Sequence[Column]]]) -> list[str]:
+        """The names of working columns that features share. `make` gives their inputs and expressions, once."""
+        if key not in self._helpers:
+            inputs, expressions = make()
+            columns = {f"_{key}_{len(self._names) + place}": column for place, column in enumerate(expressions)}
+            self.define(inputs, columns)
+            self._helpers[key] = list(columns)
+        return self._helpers[key]
+
+    def helper(self, key: str, inputs: Sequence[str], expression: Column) -> str:
+        """The name of a single such working column."""
+        return self.helpers(key, lambda: (inputs, [expression]))[0]
 
     def slide(self, slide: Slide) -> None:
         """Add columns from a numpy function of trailing windows."""
-        if self._slide_outputs() & {slide.column, *slide.outputs}:
-            self._apply_slides()
+        self._make_way([slide.column], slide.outputs)
         self._slides.append(slide)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a step that keeps all rows, after everything added so far."""
-        self._apply_slides()
+        self._apply_pending()
         self._rows = function(self._rows)
+        self._names.update(self._rows.columns)
+        self._helpers.clear()
 
     def fill_forward(self, names: Sequence[str]) -> None:
         """Replace nulls by the series' last value before them, however far back that lies."""
-        self._apply_slides()
-        so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        last = {name: F.last(name, ignorenulls=True).over(so_far) for name in names}
+        self._apply_pending()
+        self._helpers.clear()
+        last = {name: F.last(name, ignorenulls=True).over(self.so_far) for name in names}
         if self._segment_rows is None:
             self._rows = self._rows.withColumns(last)
             return
@@ -72,7 +90,7 @@ class SeriesScan:
 
     def finish(self, columns: Sequence[str], skip: int) -> DataFrame:
         """The wanted columns of every series from its row number `skip` on."""
-        self._apply_slides(keep=list(dict.fromkeys([*columns, *self.keys, POSITION])))
+        self._apply_pending(keep=list(dict.fromkeys([*columns, *self.keys, POSITION])))
         rows = self._own_rows()
         return (rows.where(F.col(POSITION) >= skip) if skip else rows).select(*columns)
 
@@ -87,15 +105,18 @@ class SeriesScan:
             return self._rows
         return self._rows.where(F.col(POSITION) >= F.col(_SEGMENT) * self._segment_rows)
 
-    def _slide_outputs(self) -> set[str]:
-        return {name for slide in self._slides for name in slide.outputs}
-
-    def _apply_columns(self) -> None:
-        if self._columns:
-            self._rows, self._columns = self._rows.withColumns(self._columns), {}
-
-    def _apply_slides(self, keep: Sequence[str] | None = None) -> None:
-        self._apply_columns()
+    def _make_way(self, inputs: Collection[str], outputs: Collection[str]) -> None:
+        """Apply what is pending if the inputs come out of numpy, or if an output replaces a column."""
+        replaces = not self._names.isdisjoint(outputs)
+        if replaces or any(name in slide.outputs for slide in self._slides for name in inputs):
+            self._apply_pending()
+        if replaces:
+            self._helpers.clear()
+        self._names.update(outputs)
+
+    def _apply_pending(self, keep: Sequence[str] | None = None) -> None:
+        for layer in self._layers:
+            self._rows = self._rows.withColumns(layer)
         if self._slides:
             self._rows = with_slides(self._rows, self.keys, self._slides, keep or self._rows.columns)
-            self._slides = []
+        self._layers, self._slides = [], []

@@ -65,7 +65,7 @@ class FeatureSpec:
 def build_features(panel: Panel, spec: FeatureSpec, columns: Sequence[str] | None = None) -> DataFrame:
     """The feature table without warm-up rows.
 
-    Name the `columns` if only some are wanted: Spark can't prune those that pass through Arrow.
+    If only some `columns` are wanted, the features that they don't need aren't even planned.
     """
     available = spec.output_columns(panel.rows.columns)
     columns = available if columns is None else columns

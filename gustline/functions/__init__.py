@@ -1 +1 @@
-"""Column expressions, and the numpy routines for sliding windows that Spark has no fast frame for."""
+"""Column expressions, and the wavelet transform, which has none."""

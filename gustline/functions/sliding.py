@@ -1,15 +1,11 @@
-"""Statistics of every full window of an array.
-
-Spark evaluates a sliding frame anew for each row, which is slow for long windows and very slow for
-medians. These routines run inside tasks on one Arrow batch at a time. Each takes finite values and a
-length and returns a result per window, which depends on that window's values alone.
-"""
+"""Applying a numpy function to every full window of an array, for what Spark has no expression for."""
 
 from collections.abc import Callable
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+# Takes finite values and a length; returns a result, or a row of results, for each window of that length.
 SlidingFunction = Callable[[np.ndarray, int], np.ndarray]
 
 # Windows are handed to a reducer in chunks of about this many values, which stay in the CPU cache.
@@ -25,62 +21,3 @@ def over_windows(reduce_rows: Callable[[np.ndarray], np.ndarray]) -> SlidingFunc
         return np.concatenate([reduce_rows(windows[start : start + step]) for start in range(0, len(windows), step)])
 
     return slide
-
-
-def sliding_sum(values: np.ndarray, length: int) -> np.ndarray:
-    """The sum of each window."""
-    return _fold(values, length, lambda left, right, *_: left + right)
-
-
-def sliding_mean(values: np.ndarray, length: int) -> np.ndarray:
-    """The mean of each window."""
-    return sliding_sum(values, length) / length
-
-
-def sliding_min(values: np.ndarray, length: int) -> np.ndarray:
-    """The smallest value of each window."""
-    return _fold(values, length, lambda left, right, *_: np.minimum(left, right))
-
-
-def sliding_max(values: np.ndarray, length: int) -> np.ndarray:
-    """The largest value of each window."""
-    return _fold(values, length, lambda left, right, *_: np.maximum(left, right))
-
-
-def sliding_deviation(values: np.ndarray, length: int) -> np.ndarray:
-    """The population deviation of each window; exactly 0 where its values are all the same."""
-
-    def merge(left: np.ndarray, right: np.ndarray, n_left: int, n_right: int) -> np.ndarray:
-        gap, share = right[0] - left[0], n_right / (n_left + n_right)
-        return np.stack([left[0] + gap * share, left[1] + right[1] + gap * gap * (n_left * share)])
-
-    _, squares = _fold(np.stack([values, np.zeros_like(values)]), length, merge)
-    return np.sqrt(squares / length)
-
-
-def sliding_median(values: np.ndarray, length: int) -> np.ndarray:
-    """The middle value of each window, or the mean of the middle two."""
-
-    def middle(windows: np.ndarray) -> np.ndarray:
-        ordered = np.sort(windows, axis=1)
-        return (ordered[:, (length - 1) // 2] + ordered[:, length // 2]) / 2
-
-    return over_windows(middle)(values, length)
-
-
-def _fold(single: np.ndarray, length: int, merge: Callable[..., np.ndarray]) -> np.ndarray:
-    """Summaries of all windows from those of single values (last axis), in log(length) steps.
-
-    Windows are built by merging neighbours and nothing is ever subtracted, so a spike leaves no
-    rounding error behind in later windows.
-    """
-
-    def extend(left: np.ndarray, right: np.ndarray, n_left: int, n_right: int) -> np.ndarray:
-        return merge(left[..., :-n_right], right[..., n_left:], n_left, n_right)
-
-    if length == 1:
-        return single
-    if length % 2:
-        return extend(_fold(single, length - 1, merge), single, length - 1, 1)
-    half = _fold(single, length // 2, merge)
-    return extend(half, half, length // 2, length // 2)

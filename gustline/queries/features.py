@@ -17,8 +17,8 @@ from gustline.features import (
     Smooth,
     Wavelets,
     build_features,
+    row_features,
 )
-from gustline.features.spec import row_features
 from gustline.features.standard import DAY, WEEK
 from gustline.names import FARM_HOUR, POWER
 from gustline.operators.attach import FILLED, attach_predictions
