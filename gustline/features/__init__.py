@@ -1,10 +1,19 @@
 """Features of hourly series, built from a declarative specification."""
 
 from gustline.features.base import FEATURE_KINDS, ColumnFeature, Feature
-from gustline.features.history import Bands, Difference, LagDifferences, Lags, Rolling, Smooth, Wavelets
-from gustline.features.reducers import WINDOW_REDUCERS, in_frame, in_numpy
+from gustline.features.history import (
+    WINDOW_REDUCERS,
+    Bands,
+    Difference,
+    LagDifferences,
+    Lags,
+    Rolling,
+    Smooth,
+    Wavelets,
+    WindowReducer,
+)
 from gustline.features.rowwise import Calendar, Combine, Math, Sector
-from gustline.features.spec import FeatureSpec, build_features, row_features
+from gustline.features.spec import FeatureSpec, build_features
 from gustline.features.standard import STANDARD_FEATURES
 
 __all__ = [
@@ -25,8 +34,6 @@ __all__ = [
     "Sector",
     "Smooth",
     "Wavelets",
+    "WindowReducer",
     "build_features",
-    "in_frame",
-    "in_numpy",
-    "row_features",
 ]

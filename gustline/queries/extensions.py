@@ -17,9 +17,10 @@ from gustline.features import (
     FeatureSpec,
     Math,
     Rolling,
-    in_numpy,
+    WindowReducer,
 )
 from gustline.functions.numeric import COMBINERS, MATH_OPERATIONS, limited, total
+from gustline.functions.sliding import over_windows
 from gustline.names import LEAD, SPEED
 from gustline.operators.clipping import CLIP_METHODS, Bounds, ClipSettings, clip
 from gustline.operators.panel import Panel
@@ -62,7 +63,7 @@ def trimmed_mean(windows: np.ndarray) -> np.ndarray:
     return np.sort(windows, axis=1)[:, 2:-2].mean(axis=1)
 
 
-WINDOW_REDUCERS.register("trim")(in_numpy(trimmed_mean))
+WINDOW_REDUCERS.register("trim")(WindowReducer(over_windows(trimmed_mean)))
 
 
 @FEATURE_KINDS.register("slope")
