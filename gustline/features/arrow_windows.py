@@ -13,6 +13,7 @@ from gustline.functions.sliding import SlidingFunction
 from gustline.names import TIME
 
 _ROWS_BEFORE = "_rows_before"
+_RESULTS = "_results"
 
 
 @dataclass(frozen=True)
@@ -31,31 +32,33 @@ class Slide:
         return self.length - 1 + self.shift
 
 
-def with_slides(rows: DataFrame, keys: Sequence[str], slides: Sequence[Slide], keep: Sequence[str]) -> DataFrame:
-    """The columns to keep, and the slides' outputs, which are null unless the whole window has values.
+def with_slides(rows: DataFrame, keys: Sequence[str], slides: Sequence[Slide]) -> DataFrame:
+    """Add the slides' outputs, which are null unless the whole window has values.
 
-    A series is never held in memory: only the last values of one batch are carried into the next.
+    Only the slides' own columns travel to Python and back. A series is never held in memory: just the
+    last values of one batch are carried into the next.
     """
     outputs = [name for slide in slides for name in slide.outputs]
-    passed = [name for name in keep if name not in outputs]
     inputs = list(dict.fromkeys(slide.column for slide in slides))
     reach = max(slide.reach for slide in slides)
-    rows_before = F.row_number().over(Window.partitionBy(*keys).orderBy(TIME)) - 1
-    in_order = rows.withColumn(_ROWS_BEFORE, rows_before).sortWithinPartitions(*keys, TIME)
 
-    def slide_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in outputs]))
+    def slide_over(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         history = dict.fromkeys(inputs, np.full(reach, np.nan))
-        for batch in filter(len, batches):
-            for name, earlier in history.items():
-                history[name] = np.concatenate([earlier[len(earlier) - reach :], batch[name].to_numpy(False)])
-            before = batch[_ROWS_BEFORE].to_numpy()
-            results = [_results(slide, history[slide.column][reach - slide.reach :], before) for slide in slides]
-            arrays = [*batch.select(passed).columns, *(array for result in results for array in result)]
-            yield pa.RecordBatch.from_arrays(arrays, [*passed, *outputs])
+        for rows_before, *columns in batches:
+            for name, column in zip(inputs, columns, strict=True):
+                carried = history[name][len(history[name]) - reach :]
+                history[name] = np.concatenate([carried, column.to_numpy(zero_copy_only=False)])
+            arrays = []
+            for slide in slides:
+                arrays += _results(slide, history[slide.column][reach - slide.reach :], rows_before.to_numpy())
+            yield pa.StructArray.from_arrays(arrays, outputs)
 
-    types = {field.name: field.dataType for field in rows.schema} | dict.fromkeys(outputs, DoubleType())
-    schema = StructType([StructField(name, types[name]) for name in (*passed, *outputs)])
-    return in_order.select(*dict.fromkeys([*passed, *inputs]), _ROWS_BEFORE).mapInArrow(slide_over, schema)
+    numbered = rows.withColumn(_ROWS_BEFORE, F.row_number().over(Window.partitionBy(*keys).orderBy(TIME)) - 1)
+    # A result depends on the rows before it, so Spark must not move later filters in front of the function.
+    results = slide_over.asNondeterministic()(_ROWS_BEFORE, *inputs)
+    slid = numbered.sortWithinPartitions(*keys, TIME).withColumn(_RESULTS, results)
+    return slid.withColumns({name: F.col(f"{_RESULTS}.`{name}`") for name in outputs}).drop(_ROWS_BEFORE, _RESULTS)
 
 
 def _results(slide: Slide, values: np.ndarray, rows_before: np.ndarray) -> list[pa.Array]:

@@ -72,7 +72,7 @@ class SeriesScan:
 
     def finish(self, columns: Sequence[str], skip: int) -> DataFrame:
         """The wanted columns of every series from its row number `skip` on."""
-        self._apply_slides(keep=list(dict.fromkeys([*columns, *self.keys, POSITION])))
+        self._apply_slides()
         rows = self._own_rows()
         return (rows.where(F.col(POSITION) >= skip) if skip else rows).select(*columns)
 
@@ -94,8 +94,7 @@ class SeriesScan:
         if self._columns:
             self._rows, self._columns = self._rows.withColumns(self._columns), {}
 
-    def _apply_slides(self, keep: Sequence[str] | None = None) -> None:
+    def _apply_slides(self) -> None:
         self._apply_columns()
         if self._slides:
-            self._rows = with_slides(self._rows, self.keys, self._slides, keep or self._rows.columns)
-            self._slides = []
+            self._rows, self._slides = with_slides(self._rows, self.keys, self._slides), []

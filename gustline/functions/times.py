@@ -18,6 +18,13 @@ def parse_hour(code: Column) -> Column:
     return F.when(code.between(1_000_000_000, 9_999_999_999), hour)
 
 
+def is_real_hour(code: Column) -> Column:
+    """Whether a number yyyyMMddHH names an hour. Only the days after the 28th need a look at the calendar."""
+    in_range = code.between(1_000_000_000, 9_999_999_999) & (code % 1_000_000).between(1_01_00, 12_31_23)
+    every_month_has_it = (code % 10_000).between(1_00, 28_23) & (code % 100 < 24)
+    return in_range & (every_month_has_it | parse_hour(code).isNotNull())
+
+
 def hour_code(moment: datetime) -> int:
     """The number yyyyMMddHH of a moment's hour."""
     return int(moment.strftime("%Y%m%d%H"))

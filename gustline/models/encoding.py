@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gustline.errors import DataError
 from gustline.operators.batches import Batch, as_matrix
@@ -33,8 +34,8 @@ class Design:
         """The design with the values that occur in the rows, in byte order, and the number of rows."""
         every_row = F.lit(None).cast("string")
         values = F.posexplode(F.array(every_row, *(F.col(name).cast("string") for name in categorical)))
-        counted = rows.select(values).where((F.col("pos") == 0) | F.col("col").isNotNull()).groupBy("pos", "col").count()
-        found = sorted(counted.take(MAX_LEVELS + 2))
+        stacked = rows.select(values).where((F.col("pos") == 0) | F.col("col").isNotNull())
+        found = sorted(stacked.groupBy("pos", "col").count().take(MAX_LEVELS + 2))
         if len(found) > MAX_LEVELS + 1:
             raise DataError(f"{', '.join(categorical)} can't be encoded: there are over {MAX_LEVELS} values")
         levels = tuple((categorical[place - 1], value) for place, value, _ in found[1:])
@@ -46,11 +47,23 @@ class Design:
         indicators = (indicator_prefix(column) + value for column, value in self.levels)
         return [*(f"num__{name}" for name in self.numeric), *indicators]
 
-    def matrix(self, batch: Batch, *more: np.ndarray) -> np.ndarray:
-        """The unscaled inputs of a batch whose categorical columns are strings, and any further columns."""
+    def check_columns(self, rows: DataFrame) -> None:
+        """Raise a DataError unless the rows have every column that the inputs are made from."""
+        types = {field.name: field.dataType for field in rows.schema}
+        faults = [name for name in self.numeric if not isinstance(types.get(name), NumericType)]
+        faults += [name for name in self.categorical if name not in types]
+        if faults:
+            raise DataError(f"model inputs are absent or of the wrong type: {', '.join(faults)}")
+
+    def is_complete(self) -> Column:
+        """Whether a row has all numeric inputs."""
+        return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in self.numeric)]))
+
+    def by_input(self, batch: Batch, *more: np.ndarray) -> np.ndarray:
+        """A batch of packed numbers and category strings as a row of values per input, and any further rows."""
         indicators = (pc.equal(batch[column], value).fill_null(False) for column, value in self.levels)
         flags = (indicator.to_numpy(zero_copy_only=False) for indicator in indicators)
-        return np.vstack([as_matrix(batch, self.numeric).T, *flags, *more]).T
+        return np.ascontiguousarray(np.vstack([as_matrix(batch).T, *flags, *more]))
 
 
 @dataclass(frozen=True)

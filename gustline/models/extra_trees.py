@@ -35,7 +35,7 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
 
     def grow(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(ROW_HASH)
-        inputs = design.matrix(shard).T.clip(-_LARGEST_INPUT, _LARGEST_INPUT).astype(np.float32)
+        inputs = design.by_input(shard).clip(-_LARGEST_INPUT, _LARGEST_INPUT).astype(np.float32)
         target, entropy = log_power(shard), [seed % 2**63, key[0].as_py()]
         gains = [
             tree_gains(inputs.compress(members, axis=1), target[members], min_leaf_rows, np.random.default_rng(entropy))

@@ -109,7 +109,7 @@ def measure_errors(data: TrainingSet, trials: Sequence[tuple[Column, Sequence[Po
     shape = (len(trials), 3, n_models)
 
     def error_sums(batch: pa.RecordBatch) -> np.ndarray:
-        columns, power, sums = design.matrix(batch).T, batch[POWER].to_numpy(), np.zeros(shape)
+        columns, power, sums = design.by_input(batch), batch[POWER].to_numpy(), np.zeros(shape)
         for result, members, (origin, slopes, heights) in zip(sums, memberships(batch), planes, strict=True):
             with np.errstate(over="ignore"):
                 estimates = np.exp(slopes @ (columns.compress(members, axis=1) - origin) + heights) - POWER_OFFSET
@@ -122,9 +122,10 @@ def measure_errors(data: TrainingSet, trials: Sequence[tuple[Column, Sequence[Po
     return [Errors(*(sums[:2] / sums[2])[:, : len(models)]) for sums, (_, models) in zip(totals, trials, strict=True)]
 
 
-def mean_absolute_error(rows: DataFrame, model: PowerModel) -> float:
-    """One model's error, from its Spark expression."""
-    return rows.agg(F.avg(F.abs(F.col(POWER) - model.prediction()))).first()[0]
+def mean_absolute_error(data: TrainingSet, model: PowerModel) -> float:
+    """One model's error on all rows."""
+    (errors,) = measure_errors(data, [(F.lit(True), [model])])
+    return errors.mae.item()
 
 
 def coefficient_table(spark: SparkSession, model: PowerModel) -> DataFrame:

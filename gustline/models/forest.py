@@ -1,6 +1,7 @@
 """A Spark ML random forest for the power itself: a non-linear yardstick for the ridge model."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,6 +15,7 @@ from gustline.models.sampling import holdouts, with_row_hash
 from gustline.models.settings import ForestSettings, Splits
 from gustline.names import FARM_HOUR, POWER
 from gustline.operators.selection import Selection, analysis_rows
+from gustline.sources.scratch import cached
 
 IS_TEST = "is_test"
 
@@ -37,19 +39,23 @@ class HoldoutForest:
         return self.fitted.transform(self.rows).select(*FARM_HOUR, POWER, IS_TEST, "prediction")
 
 
-def fit_forest(
+@contextmanager
+def holdout_forest(
     train: DataFrame, selection: Selection = Selection(), settings: ForestSettings = ForestSettings()
-) -> HoldoutForest:
-    """Hold out a random share of a stored train table's complete rows, and fit a forest on the rest.
-
-    Every tree sees all fitted rows; the trees differ in the features that each node may choose from.
-    """
+) -> Iterator[HoldoutForest]:
+    """Hold out a random share of a train table's complete rows, and fit a forest on the rest."""
     complete, features = analysis_rows(train, selection)
-    hashed, n_rows = with_row_hash(complete), complete.count()
-    (is_test,), n_test = holdouts(hashed, n_rows, Splits(1, settings.test_share), settings.seed)
-    if n_test == n_rows:
-        raise DataError(f"{n_rows} complete metered rows are too few to fit a forest")
-    rows = hashed.withColumn(IS_TEST, is_test)
+    with cached(with_row_hash(complete)) as hashed:
+        n_rows = hashed.count()
+        (is_test,), n_test = holdouts(hashed, n_rows, Splits(1, settings.test_share), settings.seed)
+        if n_test == n_rows:
+            raise DataError(f"{n_rows} complete metered rows are too few to fit a forest")
+        rows = hashed.withColumn(IS_TEST, is_test)
+        yield HoldoutForest(rows, features, n_test, _pipeline(features, settings).fit(rows.where(~F.col(IS_TEST))))
+
+
+def _pipeline(features: Mapping[str, str], settings: ForestSettings) -> Pipeline:
+    """Every tree sees all fitted rows; the trees differ in the features that each node may choose from."""
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol=POWER,
@@ -60,5 +66,4 @@ def fit_forest(
         bootstrap=False,
         seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=list(features.values()), outputCol="_features")
-    return HoldoutForest(rows, features, n_test, Pipeline(stages=[assembler, forest]).fit(rows.where(~F.col(IS_TEST))))
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features.values()), outputCol="_features"), forest])

@@ -91,7 +91,7 @@ def _partials(
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_groups: dict[int, Moments] = {}
         for batch in filter(len, batches):
-            columns = design.matrix(batch, log_power(batch)).T
+            columns = design.by_input(batch, log_power(batch))
             for key, members in groups(batch):
                 if len(members):
                     moments = Moments.of(columns if len(members) == len(batch) else columns.take(members, axis=1))

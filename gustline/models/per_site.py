@@ -1,6 +1,6 @@
 """A ridge model for every site, kept as a table so that there can be any number of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gustline.errors import DataError
 from gustline.functions.numeric import total
 from gustline.models.encoding import Design, indicator_prefix
 from gustline.models.fitting import Fit
@@ -17,12 +18,14 @@ from gustline.models.power_model import power_from_log
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import TrainingSet
 from gustline.names import POWER, SITE
+from gustline.operators.batches import PACKED, packed
 from gustline.operators.skew import join_groups
 
-# The arrays follow `names`. Centres and scales cover the numeric inputs, which come first.
-_SCHEMA = (
-    f"{SITE} bigint, n_rows bigint, intercept double, names array<string>, "
-    "coefficients array<double>, centres array<double>, scales array<double>"
+# `numeric` and `categorical` name the columns that a model reads; they are the same for all sites.
+# `coefficients` follows `names`. Centres and scales cover the numeric inputs, which come first.
+SITE_MODEL_SCHEMA = (
+    f"{SITE} bigint, n_rows bigint, intercept double, numeric array<string>, categorical array<string>, "
+    "names array<string>, coefficients array<double>, centres array<double>, scales array<double>"
 )
 
 
@@ -32,21 +35,42 @@ def fit_site_models(data: TrainingSet, settings: ModelSettings = ModelSettings()
     Only moments are shuffled, never a site's rows, so a huge site costs no more than its share of the scan.
     """
     design, settings = data.design, replace(settings, select=False)
-    schema = StructType.fromDDL(_SCHEMA)
+    schema = StructType.fromDDL(SITE_MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = pooled(unpacked(batches))
         model = Fit(design, moments).model(settings)
         arrays = (model.design.names, model.coefficients, model.encoding.centres, model.encoding.scales)
-        row = (key[0].as_py(), moments.n_rows, model.intercept, *arrays)
+        row = (key[0].as_py(), moments.n_rows, model.intercept, design.numeric, design.categorical, *arrays)
         yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
     return group_partials(data, SITE).groupBy(KEY).applyInArrow(solve, schema)
 
 
-def with_site_prediction(rows: DataFrame, models: DataFrame, design: Design, name: str) -> DataFrame:
+def with_site_prediction(rows: DataFrame, models: DataFrame, name: str = "prediction") -> DataFrame:
     """Add what each row's own site's stored model predicts; null without a model or a numeric input."""
+    columns = models.select("numeric", "categorical").first()
+    if columns is None:
+        raise DataError("the table of site models is empty")
+    design = Design(tuple(columns.numeric), tuple(columns.categorical))
+    design.check_columns(rows)
+    return _predicted(rows.select("*", packed(design.numeric)), models, design, name, keep=rows.columns)
+
+
+def site_coefficient_table(data: TrainingSet, models: DataFrame) -> DataFrame:
+    """A row per site and input or intercept, with the site's error on the rows that it was fitted on."""
+    predicted = _predicted(data.rows, models, data.design, "prediction", keep=[SITE, POWER])
+    errors = predicted.groupBy(SITE).agg(F.avg(F.abs(F.col(POWER) - F.col("prediction"))).alias("train_mae"))
+    entries = F.arrays_zip(
+        F.array_append("names", "intercept").alias("feature_name"),
+        F.array_append("coefficients", F.col("intercept")).alias("coefficient"),
+    )
+    return models.join(errors, SITE).select(SITE, F.inline(entries), "n_rows", "train_mae")
+
+
+def _predicted(rows: DataFrame, models: DataFrame, design: Design, name: str, keep: Sequence[str]) -> DataFrame:
+    """Join each site's model to its rows, which have their numeric inputs packed, and apply it."""
     n_numeric = len(design.numeric)
     weights = F.zip_with(F.slice("coefficients", 1, n_numeric), "scales", lambda weight, scale: weight / scale)
     after_numbers = (F.slice(array, n_numeric + 1, F.size(array) - n_numeric) for array in ("names", "coefficients"))
@@ -56,21 +80,9 @@ def with_site_prediction(rows: DataFrame, models: DataFrame, design: Design, nam
         weights.alias("_weights"),
         F.map_from_arrays(*after_numbers).alias("_levels"),
     )
-    joined = join_groups(rows, compact, [SITE], "_n_rows", row_bytes=128 + 16 * n_numeric + 64 * len(design.levels))
-    inputs = F.array(*(F.col(column).cast("double") for column in design.numeric))
-    terms = F.zip_with(F.zip_with(inputs, "_centres", lambda x, centre: x - centre), "_weights", lambda x, w: x * w)
+    terms = (F.expr(f"({PACKED}[{i}] - _centres[{i}]) * _weights[{i}]") for i in range(n_numeric))
     levels = (F.concat(F.lit(indicator_prefix(column)), F.col(column).cast("string")) for column in design.categorical)
     offsets = (F.zeroifnull(F.try_element_at("_levels", level)) for level in levels)
-    estimate = F.aggregate(terms, total(F.col("_intercept"), *offsets), lambda so_far, term: so_far + term)
-    return joined.select(*(column for column in rows.columns if column != name), power_from_log(estimate).alias(name))
-
-
-def site_coefficient_table(data: TrainingSet, models: DataFrame) -> DataFrame:
-    """A row per site and input or intercept, with the site's error on the rows that it was fitted on."""
-    predicted = with_site_prediction(data.rows, models, data.design, "_prediction")
-    errors = predicted.groupBy(SITE).agg(F.avg(F.abs(F.col(POWER) - F.col("_prediction"))).alias("train_mae"))
-    entries = F.arrays_zip(
-        F.array_append("names", "intercept").alias("feature_name"),
-        F.array_append("coefficients", F.col("intercept")).alias("coefficient"),
-    )
-    return models.join(errors, SITE).select(SITE, F.inline(entries), "n_rows", "train_mae")
+    prediction = power_from_log(total(F.col("_intercept"), *terms, *offsets))
+    joined = join_groups(rows, compact, [SITE], "_n_rows")
+    return joined.select(*(column for column in keep if column != name), prediction.alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gustline.models.forest import IS_TEST, HoldoutForest
 from gustline.models.sampling import ROW_HASH, ticket
 from gustline.names import POWER
-from gustline.operators.batches import as_matrix
+from gustline.operators.batches import as_matrix, packed
 from gustline.sources.files import subpath
 from gustline.sources.formats import small_frame
 from gustline.sources.scratch import scratch_folder
@@ -118,7 +118,7 @@ def _error_sums(holdout: HoldoutForest, repeats: int, seed: int) -> DataFrame:
 
     def shuffle_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block, number = block.sort_by(ROW_HASH), key[0].as_py()
-        inputs = as_matrix(block, columns)
+        inputs = as_matrix(block)
         substitutes = np.random.default_rng([seed % 2**63, number]).permuted(inputs, axis=0)
         predictions, changes = trees.predict_with_swaps(inputs, substitutes)
         errors = predictions - block[POWER].to_numpy()
@@ -127,7 +127,7 @@ def _error_sums(holdout: HoldoutForest, repeats: int, seed: int) -> DataFrame:
         return pa.table({"place": places, "repeat": np.full_like(places, number // blocks), "amount": amounts})
 
     own_blocks = F.array(*(ticket(seed, f"repeat {number}") % blocks + number * blocks for number in range(repeats)))
-    held_out = holdout.rows.where(IS_TEST).select(*columns, POWER, ROW_HASH)
+    held_out = holdout.rows.where(IS_TEST).select(packed(columns), POWER, ROW_HASH)
     tasks = min(repeats * blocks, max(spark.sparkContext.defaultParallelism, repeats * blocks // _BLOCKS_PER_TASK))
     dealt = held_out.withColumn(_BLOCK, F.explode(own_blocks.cast("array<int>"))).repartitionById(tasks, _BLOCK)
     per_block = dealt.groupBy(_BLOCK).applyInArrow(shuffle_block, "place bigint, repeat bigint, amount double")

@@ -3,11 +3,9 @@
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from gustline.errors import DataError
 from gustline.functions.numeric import total
 from gustline.models.encoding import Design, Encoding
 
@@ -35,17 +33,9 @@ class PowerModel:
         """The inputs that it was fitted on."""
         return self.encoding.design
 
-    def check_inputs(self, rows: DataFrame) -> None:
-        """Raise a DataError unless the rows have every column that the model was fitted on."""
-        types = {field.name: field.dataType for field in rows.schema}
-        faults = [name for name in self.design.numeric if not isinstance(types.get(name), NumericType)]
-        faults += [name for name in self.design.categorical if name not in types]
-        if faults:
-            raise DataError(f"model inputs are absent or of the wrong type: {', '.join(faults)}")
-
     def can_score(self) -> Column:
         """Whether a row has all numeric inputs, selected or not, as the fitted rows had."""
-        return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in self.design.numeric)]))
+        return self.design.is_complete()
 
     def prediction(self) -> Column:
         """The power as a plain Spark expression, for batches and streams; null where a row can't be scored."""

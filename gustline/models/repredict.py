@@ -1,6 +1,7 @@
 """Predicting from lagged power, which inside a blind stretch has to be predicted first."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from gustline.features import FeatureSpec, Lags, build_features
 from gustline.functions.numeric import limited
 from gustline.models.fitting import fit_all
 from gustline.models.settings import ModelSettings
-from gustline.models.training_set import TrainingSet
+from gustline.models.training_set import training_set
 from gustline.names import FARM_HOUR, POWER, SPEED
 from gustline.operators.attach import with_earlier_prediction
 from gustline.operators.panel import Panel
@@ -20,7 +21,11 @@ _FILLED = "filled"
 
 
 def repredict(
-    hours: Panel, earlier_predictions: DataFrame, passes: int = 3, offsets: Sequence[int] = (1, 3, 24), alpha: float = 30.0
+    hours: Panel,
+    earlier_predictions: DataFrame,
+    passes: int = 3,
+    offsets: Sequence[int] = (1, 3, 24),
+    alpha: float = 30.0,
 ) -> DataFrame:
     """The unmetered hours with `estimate_0`, the earlier prediction, and their estimate after each pass.
 
@@ -34,10 +39,10 @@ def repredict(
     estimates = [f"estimate_{number}" for number in range(passes + 1)]
 
     rows = with_earlier_prediction(hours.rows.select(*FARM_HOUR, SPEED, POWER), earlier_predictions, estimates[0])
-    for previous, current in zip(estimates, estimates[1:], strict=False):
+    for previous, current in pairwise(estimates):
         filled = rows.withColumn(_FILLED, limited(F.coalesce(POWER, previous), 0.0, 1.0))
         lagged = checkpoint(build_features(Panel(filled, hours.keys, hours.longest), spec))
-        data = TrainingSet.of(lagged, settings)
-        estimate = fit_all(data, settings).model(settings).prediction() if data.n_rows else F.lit(None)
+        with training_set(lagged, settings) as data:
+            estimate = fit_all(data, settings).model(settings).prediction() if data.n_rows else F.lit(None)
         rows = lagged.withColumn(current, F.coalesce(estimate, previous)).drop(*lags.outputs)
     return rows.where(F.col(POWER).isNull()).select(*FARM_HOUR, *estimates)

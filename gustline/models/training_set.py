@@ -1,6 +1,7 @@
 """The rows that a model can be fitted on, and the way in which passes over them see subsets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,37 +14,44 @@ from gustline.models.encoding import Design
 from gustline.models.power_model import POWER_OFFSET
 from gustline.models.sampling import with_row_hash
 from gustline.models.settings import ModelSettings
-from gustline.names import POWER
-from gustline.operators.batches import Batch
+from gustline.names import FARM_HOUR, POWER
+from gustline.operators.batches import PACKED, Batch, packed
+from gustline.sources.scratch import cached
 
 _SUBSETS = "_subsets"
+_USABLE = "_usable"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete rows whose power has a logarithm, with their design and their number."""
+    """Complete rows whose power has a logarithm, with their numeric inputs packed into one array."""
 
     rows: DataFrame
     design: Design
     n_rows: int
-
-    @classmethod
-    def of(cls, train: DataFrame, settings: ModelSettings = ModelSettings()) -> "TrainingSet":
-        """Choose from a train table. Every pass scans that table again, so it should be a stored one."""
-        require_known(settings.categorical, train.columns, "categorical column")
-        features = settings.inputs.features(train)
-        categorical = [name for name in features if name in settings.categorical]
-        numeric = [name for name in settings.inputs.numeric_features(train) if name not in categorical]
-        neither = [name for name in features if name not in (*numeric, *categorical)]
-        require(not neither, f"neither numeric nor declared categorical: {', '.join(neither)}")
-        rows = settings.inputs.apply(train).where(F.col(POWER) > -POWER_OFFSET).dropna(subset=[*numeric, POWER])
-        return cls(with_row_hash(rows), *Design.of(rows, numeric, categorical))
+    # The farms and hours of the train table's other rows.
+    left_out: DataFrame
 
     def for_tasks(self, subsets: Sequence[Column] = (), *more: Column | str) -> DataFrame:
         """The columns that a numpy pass needs, with a flag per subset."""
         categories = (F.col(name).cast("string") for name in self.design.categorical)
         flags = F.array(*subsets).cast("array<boolean>").alias(_SUBSETS)
-        return self.rows.select(*self.design.numeric, *categories, POWER, flags, *more)
+        return self.rows.select(PACKED, *categories, POWER, flags, *more)
+
+
+@contextmanager
+def training_set(train: DataFrame, settings: ModelSettings = ModelSettings()) -> Iterator[TrainingSet]:
+    """The configured rows and inputs of a train table, which is read once for all passes inside the block."""
+    numeric, categorical = _input_columns(train, settings)
+    is_usable = (F.col(POWER) > -POWER_OFFSET) & Design(numeric).is_complete()
+    if settings.inputs.period is not None:
+        is_usable &= settings.inputs.period.contains()
+    plain = dict.fromkeys([*FARM_HOUR, *categorical, POWER])
+    flagged = train.select(*plain, packed(numeric), F.coalesce(is_usable, F.lit(False)).alias(_USABLE))
+    with cached(with_row_hash(flagged)) as stored:
+        rows, left_out = stored.where(_USABLE), stored.where(~F.col(_USABLE)).select(*FARM_HOUR)
+        design, n_rows = Design.of(rows, numeric, categorical)
+        yield TrainingSet(rows, design, n_rows, left_out)
 
 
 def log_power(batch: Batch) -> np.ndarray:
@@ -55,3 +63,13 @@ def memberships(batch: Batch) -> np.ndarray:
     """A boolean row per subset that marks its records in the batch."""
     flags = pc.list_flatten(batch[_SUBSETS]).fill_null(False).to_numpy(zero_copy_only=False)
     return np.ascontiguousarray(flags.reshape(len(batch), -1).T)
+
+
+def _input_columns(train: DataFrame, settings: ModelSettings) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    require_known(settings.categorical, train.columns, "categorical column")
+    features = settings.inputs.features(train)
+    categorical = tuple(name for name in features if name in settings.categorical)
+    numeric = tuple(name for name in settings.inputs.numeric_features(train) if name not in categorical)
+    neither = [name for name in features if name not in (*numeric, *categorical)]
+    require(not neither, f"neither numeric nor declared categorical: {', '.join(neither)}")
+    return numeric, categorical

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.times import MODELLED_PERIOD, Period, add_hours, hour_code, parse_hour
+from gustline.functions.times import MODELLED_PERIOD, Period, add_hours, hour_code, is_real_hour, parse_hour
 from gustline.names import FARM, FARM_HOUR, FARM_NAME, LEAD, MAX_LEAD, MEASURES, METERED_FARMS, POWER, SITE_HOUR, TIME
 
 ISSUED = "issued_at"
@@ -37,14 +37,15 @@ def has_usable_lead() -> Column:
 def usable_forecast_lines(lines: DataFrame, period: Period | None = None) -> DataFrame:
     """The lines with a real issue date and lead, with the hours they were issued at and are valid at."""
     code = F.col("issue_date")
-    lines = lines.where(has_usable_lead())
+    issued = lines.where(has_usable_lead() & is_real_hour(code)).withColumn(ISSUED, parse_hour(code))
+    dated = issued.withColumn(TIME, add_hours(F.col(ISSUED), F.col(LEAD)))
     if period is not None:
-        # This follows from the exact test below, but unlike that test it reaches the Parquet scan.
-        lines = lines.where(code.between(hour_code(period.first - timedelta(hours=MAX_LEAD)), hour_code(period.last)))
-    dated = lines.withColumn(ISSUED, parse_hour(code)).select(
-        *FORECAST_KEY, add_hours(F.col(ISSUED), F.col(LEAD)).alias(TIME), *MEASURES, "line_id", "received_at"
-    )
-    return dated.where(F.col(ISSUED).isNotNull() if period is None else period.contains())
+        # Tests of the issue date reach the Parquet scan, and settle all runs but those at the period's ends.
+        reach = timedelta(hours=MAX_LEAD)
+        touches = code.between(hour_code(period.first - reach), hour_code(period.last))
+        lies_inside = code.between(hour_code(period.first), hour_code(period.last - reach))
+        dated = dated.where(touches & (lies_inside | period.contains()))
+    return dated.select(*FORECAST_KEY, TIME, *MEASURES, "line_id", "received_at")
 
 
 def usable_meter_lines(lines: DataFrame, period: Period | None = None) -> DataFrame:
@@ -52,8 +53,8 @@ def usable_meter_lines(lines: DataFrame, period: Period | None = None) -> DataFr
     code = F.col("valid_date")
     if period is not None:
         lines = lines.where(code.between(hour_code(period.first), hour_code(period.last)))
-    dated = lines.withColumn(TIME, parse_hour(code)).select(*SITE_HOUR, *METERED_FARMS, "line_id", "received_at")
-    return dated.where(F.col(TIME).isNotNull())
+    dated = lines.where(is_real_hour(code)).withColumn(TIME, parse_hour(code))
+    return dated.select(*SITE_HOUR, *METERED_FARMS, "line_id", "received_at")
 
 
 def current_forecasts(lines: DataFrame, period: Period | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import Period
 from gustline.names import FARM, TIME
-from gustline.operators.skew import join_groups, max_group_rows
+from gustline.operators.skew import join_groups, max_group_rows, task_count
 from gustline.sources.scratch import checkpoint, materialize
 
 _MONTH = "_month"
@@ -44,8 +44,11 @@ class Panel:
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str] = FARM) -> "Panel":
         """Rows of unknown extent. This runs a small job that reads the key columns only."""
-        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        return cls(rows, tuple(keys), longest or 0)
+        longest, n_rows = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+        panel = cls(rows, tuple(keys), longest or 0)
+        if not panel.compact:
+            return panel
+        return replace(panel, rows=rows.repartition(task_count(rows.sparkSession, n_rows or 0), *keys))
 
     @classmethod
     def distinct(cls, rows: DataFrame, keys: Sequence[str] = FARM) -> "Panel":

@@ -61,8 +61,7 @@ def with_quantiles(panel: Panel, measures: Mapping[str, Column], probabilities:
     per_series = quantile_table(panel, measures, probabilities).groupBy(*panel.keys).agg(*spread)
     sizes = panel.rows.groupBy(*panel.keys).agg(F.count("*").alias(_SIZE))
     sized = checkpoint(per_series.join(sizes, list(panel.keys)))
-    row_bytes = 16 * len(sized.columns) + 8 * len(measures) * (len(probabilities) + 2)
-    joined = join_groups(panel.rows, sized, panel.keys, _SIZE, row_bytes)
+    joined = join_groups(panel.rows, sized, panel.keys, _SIZE)
     return replace(panel, rows=joined.select(*panel.rows.columns, *measures))
 
 
@@ -79,7 +78,7 @@ def with_equal_count_bins(panel: Panel, bins: int, name: str) -> Panel:
 
     edges = checkpoint(order_statistics(panel.rows, panel.keys, last_before_each_bin))
     renamed = edges.withColumnsRenamed({COUNT: _SIZE, "picked": _EDGES})
-    joined = join_groups(panel.rows, renamed, panel.keys, _SIZE, 16 * len(edges.columns) + 8 * bins)
+    joined = join_groups(panel.rows, renamed, panel.keys, _SIZE)
     number = total(*((F.col(VALUE) > F.col(_EDGES)[edge]).cast("int") for edge in range(bins - 1)))
     return replace(panel, rows=joined.select(*panel.rows.columns, number.alias(name)))
 

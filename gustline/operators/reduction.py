@@ -22,9 +22,18 @@ CANDIDATES = "n_candidates"
 _FIRST_OF_HOUR = "_first_of_hour"
 
 STATISTICS: Registry[Callable[[Column], Column]] = Registry(
-    "statistic", {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max, "sum": F.sum, "std": F.stddev_samp}
+    "statistic", {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "std": F.stddev_samp}
 )
 
+
+@STATISTICS.register("median")
+def median_of_few(value: Column) -> Column:
+    """The median by sorting a list, which for a handful of values beats the hash table behind Spark's own."""
+    in_order, count = F.sort_array(F.collect_list(value)), F.count(value)
+    lower, upper = (F.get(in_order, (place / 2).cast("int")) for place in (count - 1, count))
+    return (lower + upper) / 2
+
+
 # A strategy takes forecasts and the settings, and returns at most one row per farm and hour.
 Strategy = Callable[[DataFrame, "ReductionSettings"], DataFrame]
 STRATEGIES: Registry[Strategy] = Registry("reduction strategy")
@@ -149,7 +158,9 @@ def hour_statistics(forecasts: DataFrame, statistics: Sequence[str]) -> DataFram
         F.struct(F.lit(name).alias("statistic"), *(value.alias(m) for m, value in _summaries(name).items()))
         for name in statistics
     ]
-    stacked = per_hour(forecasts, {"rows": F.array(*rows)}).select(*FARM_HOUR, "n_forecasts", F.inline("rows"))
+    # An hour's few forecasts are smaller than their partial aggregates would be, so they are shuffled as they are.
+    hours = per_hour(forecasts.repartition(*FARM_HOUR), {"rows": F.array(*rows)})
+    stacked = hours.select(*FARM_HOUR, "n_forecasts", F.inline("rows"))
     return stacked.select(*FARM_HOUR, "statistic", "n_forecasts", *_summaries(statistics[0]))
 
 

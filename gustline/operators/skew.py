@@ -14,6 +14,10 @@ BROADCAST_BYTES_SETTING = "spark.gustline.maxBroadcastBytes"
 # Hot groups are cut into pieces of at least this share of all rows, so there are fewer than 1 / share.
 _SMALLEST_PIECE_SHARE = 1e-5
 
+# Work that is heavy per row is spread over all cores from the first size on, and cut up further at the second.
+_SMALLEST_TASK_ROWS = 5_000
+_LARGEST_TASK_ROWS = 1_000_000
+
 _PIECES = "_pieces"
 _SALT = "_salt"
 
@@ -28,9 +32,13 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, row_bytes: int | None = None
-) -> DataFrame:
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks suit a step that widens narrow rows, which Spark, going by their bytes, gives too few."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _SMALLEST_TASK_ROWS)
+    return max(1, busy_cores, math.ceil(n_rows / _LARGEST_TASK_ROWS))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Left-join facts about groups to the groups' hourly rows.
 
     `groups` is scanned more than once, so pass it stored; its column `size` counts each group's rows.
@@ -38,8 +46,10 @@ def join_groups(
     hour, and only those groups' facts are repeated.
     """
     spark, keys = rows.sparkSession, list(keys)
-    n_groups, n_rows = groups.agg(F.count("*"), F.sum(size)).first()
-    if n_groups * (row_bytes or 16 * len(groups.columns)) <= max_broadcast_bytes(spark):
+    # Twice the length of a row's JSON is more than Spark needs for it, whatever strings and arrays it has.
+    row_bytes = 2 * F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    n_bytes, n_rows = groups.agg(F.zeroifnull(F.sum(row_bytes)), F.sum(size)).first()
+    if n_bytes <= max_broadcast_bytes(spark):
         return rows.join(F.broadcast(groups), keys, "left")
 
     piece_rows = max(max_group_rows(spark), math.ceil(n_rows * _SMALLEST_PIECE_SHARE))

@@ -4,12 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gustline.models import per_site, validation
 from gustline.models.fitting import coefficient_table, fit_all, mean_absolute_error
 from gustline.models.power_model import PowerModel
 from gustline.models.store import ModelStore
-from gustline.models.training_set import TrainingSet
+from gustline.models.training_set import training_set
 from gustline.names import FARM_HOUR, METERED_FARMS, POWER, SITE, SITE_HOUR, SPEED, TIME
 from gustline.operators.forecasts import pivot_farms, wanted_hours
 from gustline.operators.uploads import UploadLayout, inspect_uploads, refused, verdicts
@@ -26,37 +27,32 @@ from gustline.sources.table import Table
 def train_model(
     spark: SparkSession, source: Source, model_folder: str, report_folder: str, settings: Settings = Settings()
 ) -> JobResult:
-    """Fit the model on a stored train table and save it as a new version.
+    """Fit the model on a train table and save it as a new version.
 
     If the settings say so, its parameters are tuned first, and a learning curve is drawn up. The report
     folder gets the tables `coefficients`, `cross_validation` and `learning_curve`, and `metrics.json`.
     """
     train = read_table(spark, source, schemas.LABELLED_HOURS)
-    data, n_train_rows = run_together(spark, lambda: TrainingSet.of(train, settings.model), train.count)
     chosen, metrics, reports = settings.model, {}, {}
-    if settings.tuning.enabled:
-        tuning = validation.tune(data, chosen, settings.tuning)
-        best, fit, reports["cross_validation"] = tuning.chosen, tuning.fit, tuning.table(spark)
-        chosen = replace(chosen, alpha=best.alpha, factor=best.factor)
-        scores = (best.test_mse, best.test_mae, best.mae_median, best.mae_std, best.mae_eval)
-        metrics["test"] = dict(zip(("MSE", "MAE", "MAE_median", "MAE_std", "MAE_eval"), scores, strict=True))
-    else:
-        fit = fit_all(data, chosen)
-    if settings.learning_curve.enabled:
-        reports["learning_curve"] = validation.learning_curve(data, chosen, settings.learning_curve)
-
-    model = fit.model(chosen)
+    with training_set(train, chosen) as data:
+        if settings.tuning.enabled:
+            tuning = validation.tune(data, chosen, settings.tuning)
+            chosen = replace(chosen, alpha=tuning.chosen.alpha, factor=tuning.chosen.factor)
+            model = tuning.fit.model(chosen)
+            metrics["test"], reports["cross_validation"] = tuning.chosen.metrics, tuning.table(spark)
+        else:
+            model = fit_all(data, chosen).model(chosen)
+        if settings.learning_curve.enabled:
+            reports["learning_curve"] = validation.learning_curve(data, chosen, settings.learning_curve)
+        train_mae, n_left_out = run_together(spark, lambda: mean_absolute_error(data, model), data.left_out.count)
+
     reports["coefficients"] = coefficient_table(spark, model)
-    train_mae, tables = run_together(
-        spark,
-        lambda: mean_absolute_error(data.rows, model),
-        lambda: {name: Table(spark, subpath(report_folder, name)).write(rows) for name, rows in reports.items()},
-    )
+    tables = {name: Table(spark, subpath(report_folder, name)).write(rows) for name, rows in reports.items()}
     metrics = {"train": {"MAE": round(train_mae, 2)}, **metrics}
     write_json(spark, subpath(report_folder, "metrics.json"), metrics)
 
-    facts = {"n_rows": data.n_rows, "n_rows_left_out": n_train_rows - data.n_rows, "train_mae": train_mae}
-    inputs = dict(train.select(*data.design.numeric, *data.design.categorical).dtypes)
+    facts = {"n_rows": data.n_rows, "n_rows_left_out": n_left_out, "train_mae": train_mae}
+    inputs = {name: kind for name, kind in train.dtypes if name in (*data.design.numeric, *data.design.categorical)}
     record = {**facts, "metrics": metrics, "settings": describe(chosen), "input_schema": inputs}
     version = ModelStore(spark, model_folder).save(chosen.name, model, record)
     return JobResult("train", tables, {"model": f"{chosen.name}@{version}", **facts})
@@ -64,35 +60,52 @@ def train_model(
 
 def draw_learning_curve(spark: SparkSession, source: Source, output: str, settings: Settings = Settings()) -> JobResult:
     """Store how the model's errors change with the amount of training data, without saving a model."""
-    data = TrainingSet.of(read_table(spark, source, schemas.LABELLED_HOURS), settings.model)
-    curve = validation.learning_curve(data, settings.model, settings.learning_curve)
+    with training_set(read_table(spark, source, schemas.LABELLED_HOURS), settings.model) as data:
+        curve = validation.learning_curve(data, settings.model, settings.learning_curve)
     return JobResult("learning curve", {"learning_curve": Table(spark, output).write(curve)})
 
 
-def train_site_models(
-    spark: SparkSession, source: Source, output_folder: str, settings: Settings = Settings()
-) -> JobResult:
-    """Fit a ridge model per site. The table `models` holds them for scoring, `coefficients` for reading."""
-    data = TrainingSet.of(read_table(spark, source, schemas.LABELLED_HOURS), settings.model)
-    models = Table(spark, subpath(output_folder, "models")).write(per_site.fit_site_models(data, settings.model))
-    listed = Table(spark, subpath(output_folder, "coefficients")).write(per_site.site_coefficient_table(data, models))
-    return JobResult("site models", {"models": models, "coefficients": listed})
+def promote_model(spark: SparkSession, model_folder: str, model: str, stage: str) -> JobResult:
+    """Make a saved version, such as power@3, the one that a stage, such as staging, stands for."""
+    store = ModelStore(spark, model_folder)
+    saved = store.load(model)
+    store.promote(saved.name, saved.version, stage)
+    return JobResult("promote", {}, {"model": f"{saved.name}@{stage}", "model_version": saved.version})
 
 
 def scored_hours(features: DataFrame, model: PowerModel) -> DataFrame:
     """Farm, hour and speed of each row, whether it has all the model's inputs, and its predicted power."""
-    model.check_inputs(features)
+    model.design.check_columns(features)
     speed = [SPEED] if SPEED in features.columns else []
     return features.select(*FARM_HOUR, *speed, model.can_score().alias("scored"), model.prediction().alias(POWER))
 
 
-def predict_power(spark: SparkSession, source: Source, model_folder: str, output: str, model: str = "power") -> JobResult:
+def predict_power(
+    spark: SparkSession, source: Source, model_folder: str, output: str, model: str = "power"
+) -> JobResult:
     """Apply a saved model to every row of a predict table."""
     saved = ModelStore(spark, model_folder).load(model)
     stored = Table(spark, output).write(scored_hours(read_table(spark, source, schemas.KEYED_HOURS), saved.model))
-    counts = (F.count("*").alias("n_rows"), F.count_if("scored").alias("n_predictions"))
-    summary = stored.agg(*counts, *time_span(F.when(F.col("scored"), F.col(TIME)))).first()
-    return JobResult("predict", {"predictions": stored}, {"model_version": saved.version, **summary.asDict()})
+    return JobResult("predict", {"predictions": stored}, {"model_version": saved.version, **_prediction_facts(stored)})
+
+
+def train_site_models(
+    spark: SparkSession, source: Source, output_folder: str, settings: Settings = Settings()
+) -> JobResult:
+    """Fit a ridge model per site. The table `models` holds them for scoring, `coefficients` for reading."""
+    models, coefficients = (Table(spark, subpath(output_folder, name)) for name in ("models", "coefficients"))
+    with training_set(read_table(spark, source, schemas.LABELLED_HOURS), settings.model) as data:
+        fitted = models.write(per_site.fit_site_models(data, settings.model))
+        listed = coefficients.write(per_site.site_coefficient_table(data, fitted))
+    return JobResult("site models", {"models": fitted, "coefficients": listed})
+
+
+def predict_per_site(spark: SparkSession, source: Source, site_models: Source, output: str) -> JobResult:
+    """Apply each site's own stored model to its rows of a predict table. A site without a model isn't scored."""
+    models = read_table(spark, site_models, StructType.fromDDL(per_site.SITE_MODEL_SCHEMA))
+    predicted = per_site.with_site_prediction(read_table(spark, source, schemas.KEYED_HOURS), models, POWER)
+    stored = Table(spark, output).write(predicted.select(*FARM_HOUR, F.isnotnull(POWER).alias("scored"), POWER))
+    return JobResult("predict per site", {"predictions": stored}, _prediction_facts(stored))
 
 
 def export_predictions(
@@ -116,3 +129,8 @@ def validate_uploads(spark: SparkSession, source: Source, output_folder: str, la
     stored = Table(spark, subpath(output_folder, "verdicts")).write(found)
     quarantine = Table(spark, subpath(output_folder, "quarantine")).write(refused(stored))
     return JobResult("validate", {"verdicts": stored, "quarantine": quarantine})
+
+
+def _prediction_facts(predictions: DataFrame) -> dict[str, object]:
+    counts = (F.count("*").alias("n_rows"), F.count_if("scored").alias("n_predictions"))
+    return predictions.agg(*counts, *time_span(F.when(F.col("scored"), F.col(TIME)))).first().asDict()

@@ -17,7 +17,7 @@ from gustline.settings import Settings
 from gustline.sources import schemas
 from gustline.sources.files import subpath
 from gustline.sources.readers import DataFolder, Source, check_columns, read_table
-from gustline.sources.scratch import materialized
+from gustline.sources.scratch import cached
 from gustline.sources.table import Table
 
 
@@ -59,7 +59,7 @@ def aggregate_weather(spark: SparkSession, source: Source, output: str, settings
         return JobResult("reduce", {"reduced": reduced}, _observed(losses, n_hours=0, n_lost_hours=0))
 
     tables = {"reduced": Table(spark, output).write(reduce_forecasts(merged, reduction))}
-    with materialized(cycle_report(merged, reduction.cycle, padded=True)) as farms:
+    with cached(cycle_report(merged, reduction.cycle, padded=True)) as farms:
         n_hours = farms.agg(F.sum("n_hours")).first()[0] or 0
         facts = {"n_hours": n_hours, "n_lost_hours": n_hours - tables["reduced"].count()}
         if "thinned_average" in reduction.strategies:
@@ -101,7 +101,8 @@ def raw_to_train_predict(
 ) -> JobResult:
     """Merge, reduce, clip and make features in one plan, and store the tables `train` and `predict`."""
     chain.feature_columns(spark, settings)
-    with materialized(chain.features_of_merged(_merged(DataFolder(spark, input_folder), settings), settings)) as features:
+    merged = _merged(DataFolder(spark, input_folder), settings)
+    with cached(chain.features_of_merged(merged, settings)) as features:
         outputs = (subpath(output_folder, name) for name in ("train", "predict"))
         return split_train_predict(spark, features, *outputs, settings)
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import require_known
-from gustline.models.forest import IS_TEST, fit_forest
+from gustline.models.forest import IS_TEST, holdout_forest
 from gustline.models.permutation import permutation_importance
 from gustline.names import POWER
 from gustline.operators.panel import Panel
 from gustline.operators.quantiles import COUNT, MEASURE
-from gustline.operators.selection import analysis_rows
 from gustline.plans.result import JobResult
 from gustline.profiling import pairs
 from gustline.profiling.distributions import as_they_are, box_statistics, density_curves, z_scores
@@ -83,10 +82,10 @@ def importance_report(
 ) -> JobResult:
     """Write the table `importance`, the features ranked by permutation, and on request `predictive_power`."""
     train, chosen = read_table(spark, source, schemas.LABELLED_HOURS), settings.importance
-    holdout = fit_forest(train, chosen.features, chosen.forest)
-    reports = {"importance": permutation_importance(holdout, chosen.repeats, chosen.whisker, chosen.forest.seed)}
-    if chosen.predictive_power:
-        reports["predictive_power"] = predictive_power_matrix(*analysis_rows(train, chosen.features), chosen.forest.seed)
+    with holdout_forest(train, chosen.features, chosen.forest) as holdout:
+        reports = {"importance": permutation_importance(holdout, chosen.repeats, chosen.whisker, chosen.forest.seed)}
+        if chosen.predictive_power:
+            reports["predictive_power"] = predictive_power_matrix(holdout.rows, holdout.features, chosen.forest.seed)
     tables = {name: Table(spark, subpath(report_folder, name)).write(rows) for name, rows in reports.items()}
     return JobResult("importance", tables, {"n_test": holdout.n_test})
 
@@ -94,6 +93,7 @@ def importance_report(
 def forest_yardstick(spark: SparkSession, source: Source, output: str, settings: Settings = Settings()) -> JobResult:
     """Store a random forest's estimates for its fitted and held-out rows, and report its held-out error."""
     train, chosen = read_table(spark, source, schemas.LABELLED_HOURS), settings.importance
-    stored = Table(spark, output).write(fit_forest(train, chosen.features, chosen.forest).predictions())
+    with holdout_forest(train, chosen.features, chosen.forest) as holdout:
+        stored = Table(spark, output).write(holdout.predictions())
     errors = prediction_errors(stored.where(IS_TEST), "prediction", keys=()).first()
     return JobResult("forest", {"predictions": stored}, {"n_test": errors.n_compared, "test_mae": errors.mae})

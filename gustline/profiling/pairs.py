@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.numeric import limited
 from gustline.names import FARM, FARM_HOUR, FORECASTS_PER_HOUR, POWER, SPEED
-from gustline.operators.batches import as_matrix, rows_by_value
+from gustline.operators.batches import as_matrix, packed, rows_by_value
 from gustline.operators.reduction import CANDIDATES, ORDER, ranked
 
 CATEGORY = "category"
@@ -65,7 +65,7 @@ def partial_pair_moments(rows: DataFrame, columns: Sequence[str], category: Colu
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grids: dict[str | None, _Grid] = {}
         for batch in filter(len, batches):
-            matrix = as_matrix(batch, columns)
+            matrix = as_matrix(batch)
             for name, members in rows_by_value(batch["_category"]):
                 grid = _Grid.of(matrix[members])
                 grids[name] = grids[name].merged(grid) if name in grids else grid
@@ -73,7 +73,8 @@ def partial_pair_moments(rows: DataFrame, columns: Sequence[str], category: Colu
                 yield as_batch(*grids.popitem())
         yield from (as_batch(*item) for item in grids.items())
 
-    labelled = rows.select(*columns, (F.lit("") if category is None else category.cast("string")).alias("_category"))
+    label = F.lit("") if category is None else category.cast("string")
+    labelled = rows.select(packed(columns), label.alias("_category"))
     statistics = ", ".join(f"{name} double" for name in _STATISTICS)
     return labelled.mapInArrow(summarise, f"{CATEGORY} string, x string, y string, n_pairs bigint, {statistics}")
 

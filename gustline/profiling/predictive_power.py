@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.names import FARM_HOUR, POWER, TIME
-from gustline.operators.batches import as_matrix, sum_over_batches
+from gustline.operators.batches import as_matrix, packed, sum_over_batches
 from gustline.operators.panel import Panel
 from gustline.operators.quantiles import (
     MEASURE,
@@ -75,7 +75,8 @@ def predictive_power_matrix(
         sketch = F.percentile_approx(VALUE, [number / bins for number in range(1, bins)], 10 * bins)
         edges = dict(long_values(rows, (), measures).groupBy(MEASURE).agg(sketch).collect())
         medians = dict(quantile_table(Panel(rows, (), n_rows), measures, [0.5]).select(MEASURE, QUANTILES).collect())
-        in_folds = rows.select(*sources, F.pmod(F.xxhash64(F.lit(seed), *FARM_HOUR), F.lit(folds)).alias(_FOLD))
+        fold = F.pmod(F.xxhash64(F.lit(seed), *FARM_HOUR), F.lit(folds))
+        in_folds = rows.select(packed(sources), fold.alias(_FOLD))
         edge_table, median_row = (np.array([found[name] for name in sources]) for found in (edges, medians))
         heights = _step_heights(in_folds, sources, edge_table, median_row.ravel(), folds)
         *model, baseline = _absolute_errors(in_folds, sources, edge_table, median_row.ravel(), heights) / n_rows
@@ -93,7 +94,7 @@ def _step_heights(
     shape = (len(names), folds, bins, len(names) + 1)
 
     def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
-        values = np.column_stack([as_matrix(batch, names), np.ones(len(batch))])
+        values = np.column_stack([as_matrix(batch), np.ones(len(batch))])
         result = np.empty(shape)
         for fold in range(folds):
             part = values[batch[_FOLD].to_numpy() == fold]
@@ -113,7 +114,7 @@ def _absolute_errors(
     """Summed absolute errors with a column per y: a row for the steps of each x, and a last for the medians."""
 
     def errors(batch: pa.RecordBatch) -> np.ndarray:
-        values, fold = np.ascontiguousarray(as_matrix(batch, names)), batch[_FOLD].to_numpy()
+        values, fold = as_matrix(batch), batch[_FOLD].to_numpy()
         sums, ones = [], np.ones(len(batch))
         for x, x_edges in enumerate(edges):
             gaps = heights[x][fold, np.searchsorted(x_edges, values[:, x])]

@@ -17,8 +17,8 @@ from gustline.features import (
     Smooth,
     Wavelets,
     build_features,
+    row_features,
 )
-from gustline.features.spec import row_features
 from gustline.features.standard import DAY, WEEK
 from gustline.names import FARM_HOUR, POWER
 from gustline.operators.attach import FILLED, attach_predictions
@@ -28,7 +28,7 @@ from gustline.operators.selection import stack_subsets
 from gustline.plans import preparation
 from gustline.queries import inputs
 from gustline.sources.readers import DataFolder
-from gustline.sources.scratch import materialized, scratch_folder
+from gustline.sources.scratch import cached, scratch_folder
 
 
 def create_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def create_features(spark: SparkSession, folder: str) -> DataFrame:
 def split_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The archived hours' train and predict tables, stacked."""
     outputs = scratch_folder(spark, "train"), scratch_folder(spark, "predict")
-    with materialized(inputs.features(spark, folder)) as features:
+    with cached(inputs.features(spark, folder)) as features:
         return stack_subsets(**preparation.split_train_predict(spark, features, *outputs).tables)
 
 

@@ -1,8 +1,5 @@
 """Training, validating and applying the power model."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from gustline.models.repredict import repredict
 from gustline.models.sampling import assign_splits
 from gustline.models.settings import LogSpace, ModelSettings, TuningSettings
 from gustline.models.store import ModelStore
-from gustline.models.training_set import TrainingSet
+from gustline.models.training_set import training_set
 from gustline.names import FARM_HOUR, FARM_NAME, MEASURES, POWER, SPEED
 from gustline.operators.clipping import clip
 from gustline.operators.panel import without_copies
@@ -25,14 +22,14 @@ from gustline.queries import inputs
 from gustline.settings import Settings
 from gustline.sources.files import subpath
 from gustline.sources.readers import DataFolder
-from gustline.sources.scratch import materialize, materialized, scratch_folder
+from gustline.sources.scratch import cached, materialize, scratch_folder
 
 # The ridge model on all inputs, without selection.
 PLAIN_RIDGE = Settings(model=ModelSettings(select=False))
 
 
 def train_and_save(spark: SparkSession, train: DataFrame, settings: Settings = Settings()) -> tuple[str, JobResult]:
-    """Run the training job on stored rows; returns the folder with the saved model, and the job's result."""
+    """Run the training job; returns the folder with the saved model, and the job's result."""
     models = scratch_folder(spark, "models")
     return models, modelling.train_model(spark, train, models, scratch_folder(spark, "report"), settings)
 
@@ -54,7 +51,7 @@ def tune_and_train_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_power(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's prediction for every row of the archived hours' predict table."""
-    with materialized(inputs.features(spark, folder)) as features:
+    with cached(inputs.features(spark, folder)) as features:
         models, _ = train_and_save(spark, train_rows(features))
         result = modelling.predict_power(spark, predict_rows(features), models, scratch_folder(spark, "predictions"))
     return result["predictions"].drop(SPEED)
@@ -71,16 +68,16 @@ def raw_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def export_predictions_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The plain ridge model's predictions for the archived sites' requested hours, with a column per farm."""
     data, output = DataFolder(spark, folder), scratch_folder(spark, "export")
-    with materialized(inputs.features(spark, folder)) as features:
-        settings = PLAIN_RIDGE.model
-        model = fit_all(TrainingSet.of(train_rows(features), settings), settings).model(settings)
+    with cached(inputs.features(spark, folder)) as features:
+        with training_set(train_rows(features)) as rows:
+            model = fit_all(rows, PLAIN_RIDGE.model).model(PLAIN_RIDGE.model)
         predictions = modelling.scored_hours(predict_rows(features), model)
         return modelling.export_predictions(spark, predictions, data.test_hours(), output, data.farm_hours())["wide"]
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """Which inputs survive selection by tree importance at five thresholds."""
-    with _training_set(spark, folder) as data:
+    with training_set(inputs.train(spark, folder)) as data:
         return selection_table(data, percents=(20, 60, 80, 100, 110))
 
 
@@ -93,13 +90,21 @@ def encode_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of a separate ridge model for every site."""
-    with materialized(inputs.train(spark, folder)) as train:
-        return modelling.train_site_models(spark, train, scratch_folder(spark, "site-models"))["coefficients"]
+    output = scratch_folder(spark, "site-models")
+    return modelling.train_site_models(spark, inputs.train(spark, folder), output)["coefficients"]
+
+
+def predict_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    """For every row of the archived hours' predict table, what its own site's stored ridge model predicts."""
+    outputs = scratch_folder(spark, "site-models"), scratch_folder(spark, "predictions")
+    with cached(inputs.features(spark, folder)) as features:
+        models = modelling.train_site_models(spark, train_rows(features), outputs[0])["models"]
+        return modelling.predict_per_site(spark, predict_rows(features), models, outputs[1])["predictions"]
 
 
 def ridge_alpha_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of 25 penalties, fitted on the fully metered years and tested on the later ones."""
-    with _training_set(spark, folder) as data:
+    with training_set(inputs.train(spark, folder)) as data:
         return validation.penalty_path(data, ModelSettings(), LogSpace(-3, 3, 25), test_from=BLIND_PERIOD.first)
 
 
@@ -111,32 +116,30 @@ def shuffle_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of the model with a light penalty and a lenient selection, over five random splits."""
-    with _training_set(spark, folder) as data:
+    with training_set(inputs.train(spark, folder)) as data:
         return validation.cross_validate(data, ModelSettings(alpha=0.01, factor=0.2))
 
 
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The model's train and test errors at five amounts of training data."""
-    with materialized(inputs.train(spark, folder)) as train:
-        return modelling.draw_learning_curve(spark, train, scratch_folder(spark, "curve"))["learning_curve"]
+    output = scratch_folder(spark, "curve")
+    return modelling.draw_learning_curve(spark, inputs.train(spark, folder), output)["learning_curve"]
 
 
 def leave_one_farm_out(spark: SparkSession, folder: str) -> DataFrame:
     """The plain ridge model's errors on each farm name when it is fitted on all the others."""
-    with _training_set(spark, folder) as data:
+    with training_set(inputs.train(spark, folder)) as data:
         return validation.leave_one_out(data, ModelSettings())
 
 
 def forest_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest's estimates for the rows that it was fitted on and for a held-out quarter."""
-    with materialized(inputs.train(spark, folder)) as train:
-        return reports.forest_yardstick(spark, train, scratch_folder(spark, "forest"))["predictions"]
+    return reports.forest_yardstick(spark, inputs.train(spark, folder), scratch_folder(spark, "forest"))["predictions"]
 
 
 def feature_importance_report(spark: SparkSession, folder: str) -> DataFrame:
     """All features, ranked by how much a forest's held-out score falls when each is shuffled."""
-    with materialized(inputs.train(spark, folder)) as train:
-        return reports.importance_report(spark, train, scratch_folder(spark, "report"))["importance"]
+    return reports.importance_report(spark, inputs.train(spark, folder), scratch_folder(spark, "report"))["importance"]
 
 
 def repredict_with_attached(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,15 +147,8 @@ def repredict_with_attached(spark: SparkSession, folder: str) -> DataFrame:
     return repredict(clip(inputs.series(spark, folder, SPEED, POWER)), DataFolder(spark, folder).prior_predictions())
 
 
-@contextmanager
-def _training_set(spark: SparkSession, folder: str) -> Iterator[TrainingSet]:
-    with materialized(inputs.train(spark, folder)) as train:
-        yield TrainingSet.of(train)
-
-
 def _trained(spark: SparkSession, folder: str, settings: Settings) -> JobResult:
-    with materialized(inputs.train(spark, folder)) as train:
-        return train_and_save(spark, train, settings)[1]
+    return train_and_save(spark, inputs.train(spark, folder), settings)[1]
 
 
 def _coefficients(training: JobResult) -> DataFrame:

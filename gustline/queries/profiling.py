@@ -12,14 +12,14 @@ from gustline.profiling import distributions, pairs, predictive_power, summaries
 from gustline.queries import inputs
 from gustline.settings import EXPLORED_FEATURES
 from gustline.sources.readers import DataFolder
-from gustline.sources.scratch import materialize, materialized, scratch_folder
+from gustline.sources.scratch import cached, materialize, scratch_folder
 
 _RAW_MEASURES = (*MEASURES, POWER)
 
 
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations of twelve chosen columns of the train table, overall and per farm name, and their boxes."""
-    with materialized(inputs.train(spark, folder, (*FARM_HOUR, *EXPLORED_FEATURES, POWER))) as train:
+    with cached(inputs.train(spark, folder, (*FARM_HOUR, *EXPLORED_FEATURES, POWER))) as train:
         report = reports.exploratory_report(spark, train, scratch_folder(spark, "report"))
     return reports.stack_sections(report, "corr", "box")
 
@@ -61,7 +61,7 @@ def approx_feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 def predictive_power_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How well each column of the train table alone predicts each other one."""
     rows, features = analysis_rows(inputs.train(spark, folder))
-    with materialized(rows) as stored:
+    with cached(rows) as stored:
         return predictive_power.predictive_power_matrix(stored, features)
 
 

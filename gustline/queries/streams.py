@@ -13,7 +13,7 @@ from gustline.queries import inputs
 from gustline.queries.models import PLAIN_RIDGE, train_and_save
 from gustline.settings import Settings
 from gustline.sources.readers import DataFolder
-from gustline.sources.scratch import materialized, scratch_folder
+from gustline.sources.scratch import scratch_folder
 from gustline.streaming.features import SeriesFeatures
 from gustline.streaming.forecasts import FreshestForecasts, LivePredictions, MergedData
 from gustline.streaming.uploads import BacktestUploads, DailyUploadErrors, ScoreUploads
@@ -70,5 +70,4 @@ def stream_forecasts_to_predictions(spark: SparkSession, folder: str) -> DataFra
 
 
 def _saved_model(train: DataFrame, settings: Settings) -> str:
-    with materialized(train) as stored:
-        return train_and_save(train.sparkSession, stored, settings)[0]
+    return train_and_save(train.sparkSession, train, settings)[0]

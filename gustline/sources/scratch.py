@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results that survive a lost executor: cached with their lineage, or in the shared folder."""
 
 import tempfile
 import uuid
@@ -40,6 +40,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows in the executors' memory and disks for the actions inside the block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now into Parquet, for work that scans a few of their columns many times."""
     return _store(rows, scratch_folder(rows.sparkSession, "table"))
