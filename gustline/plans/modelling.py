@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from gustline.models import per_site, validation
 from gustline.models.fitting import coefficient_table, fit_all, mean_absolute_error
 from gustline.models.power_model import PowerModel
+from gustline.models.settings import STANDARD_INPUTS
 from gustline.models.store import ModelStore
 from gustline.models.training_set import training_set
-from gustline.names import FARM_HOUR, METERED_FARMS, POWER, SITE, SITE_HOUR, SPEED, TIME
+from gustline.names import FARM_HOUR, FARM_NAME, METERED_FARMS, POWER, SITE, SITE_HOUR, SPEED, TIME
 from gustline.operators.forecasts import pivot_farms, wanted_hours
 from gustline.operators.uploads import UploadLayout, inspect_uploads, refused, verdicts
 from gustline.plans.result import JobResult
@@ -123,8 +124,17 @@ def export_predictions(
     return JobResult("export", {"wide": stored}, stored.agg(F.count("*").alias("n_hours"), unanswered).first().asDict())
 
 
-def validate_uploads(spark: SparkSession, source: Source, output_folder: str, layout: UploadLayout) -> JobResult:
-    """Store a verdict on every upload in the table `verdicts`, and the refusals also in `quarantine`."""
+def validate_uploads(
+    spark: SparkSession, source: Source, output_folder: str, model_folder: str | None = None, model: str = "power"
+) -> JobResult:
+    """Store a verdict on every upload in the table `verdicts`, and the refusals also in `quarantine`.
+
+    An upload needs the inputs of the saved model or, without a model folder, those of the standard one.
+    """
+    layout = UploadLayout(STANDARD_INPUTS, [FARM_NAME])
+    if model_folder is not None:
+        design = ModelStore(spark, model_folder).load(model).model.design
+        layout = UploadLayout(design.numeric, design.categorical)
     found = verdicts(inspect_uploads(read_table(spark, source, schemas.UPLOADS), layout))
     stored = Table(spark, subpath(output_folder, "verdicts")).write(found)
     quarantine = Table(spark, subpath(output_folder, "quarantine")).write(refused(stored))

@@ -11,6 +11,7 @@ from gustline.operators.panel import Panel, without_copies
 from gustline.operators.reduction import ORDER, reduce_forecasts, split_by_order
 from gustline.operators.selection import predict_rows, train_rows
 from gustline.plans import chain
+from gustline.plans.deliveries import quarantine_lines
 from gustline.plans.result import JobResult
 from gustline.session import run_together
 from gustline.settings import Settings
@@ -21,14 +22,6 @@ from gustline.sources.scratch import cached
 from gustline.sources.table import Table
 
 
-def quarantine_lines(spark: SparkSession, input_folder: str, output: str) -> JobResult:
-    """Store the raw lines whose date or lead can't be used, so that they neither stop a run nor vanish."""
-    raw = DataFolder(spark, input_folder)
-    faults = quality.unusable_lines(raw.forecast_lines(), raw.meter_lines(), raw.test_hours())
-    stored = Table(spark, output).write(faults)
-    return JobResult("quarantine", {"quarantine": stored}, {"n_unusable_lines": stored.count()})
-
-
 def merge_data(
     spark: SparkSession, input_folder: str, merged_output: str, test_hours_output: str, settings: Settings = Settings()
 ) -> JobResult:
@@ -63,8 +56,8 @@ def aggregate_weather(spark: SparkSession, source: Source, output: str, settings
         n_hours = farms.agg(F.sum("n_hours")).first()[0] or 0
         facts = {"n_hours": n_hours, "n_lost_hours": n_hours - tables["reduced"].count()}
         if "thinned_average" in reduction.strategies:
-            tables["broken_cycles"] = Table(spark, subpath(output, "broken_cycles")).write(farms.where("NOT whole_cycles"))
-            facts["n_farms_with_broken_cycles"] = tables["broken_cycles"].count()
+            broken = Table(spark, subpath(output, "broken_cycles")).write(farms.where("NOT whole_cycles"))
+            tables["broken_cycles"], facts["n_farms_with_broken_cycles"] = broken, broken.count()
     return JobResult("reduce", tables, facts)
 
 

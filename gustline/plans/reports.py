@@ -44,6 +44,14 @@ def exploratory_report(
     return JobResult("explore", dict(zip(sections, tables, strict=True)))
 
 
+def copy_as_csv(spark: SparkSession, source: Source, output: str) -> JobResult:
+    """Copy a stored table to comma-separated files with a header, for plotting. Arrays are written as JSON."""
+    rows = read_table(spark, source)
+    flat = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
+    table = Table(spark, output)
+    return JobResult("copy", {"csv": table.write(flat, "csv")}, {"folder": table.data_folders()[0]})
+
+
 def stack_sections(report: JobResult, *sections: str) -> DataFrame:
     """Sections of the same shape in one table, with their name as the first column."""
     return reduce(DataFrame.unionByName, [report[name].select(F.lit(name).alias("section"), "*") for name in sections])

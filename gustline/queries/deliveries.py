@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.functions.times import MODELLED_PERIOD
 from gustline.operators import forecasts, quality
 from gustline.operators.cycles import cycle_report
-from gustline.plans import preparation
+from gustline.plans import deliveries, preparation
 from gustline.sources.readers import DataFolder
 from gustline.sources.scratch import scratch_folder
 
@@ -18,7 +18,7 @@ def merge_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines whose date or lead can't be used, with the reason."""
-    return preparation.quarantine_lines(spark, folder, scratch_folder(spark, "quarantine"))["quarantine"]
+    return deliveries.quarantine_lines(spark, folder, scratch_folder(spark, "quarantine"))["quarantine"]
 
 
 def parse_test_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from gustline.names import FARM_HOUR
 from gustline.operators.forecasts import current_forecasts, merge_lines
 from gustline.operators.panel import Panel, without_copies
 from gustline.operators.selection import train_rows
-from gustline.plans.chain import features_of_hours
+from gustline.plans.chain import features_of_hours, features_of_merged
 from gustline.sources.readers import DataFolder
 
 
@@ -43,3 +43,8 @@ def features(spark: SparkSession, folder: str, columns: Sequence[str] | None = N
 def train(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The train table of the archived hours, not yet stored."""
     return train_rows(features(spark, folder, columns))
+
+
+def live_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The train table of the live sites, not yet stored."""
+    return train_rows(features_of_merged(merged(spark, folder)))

@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.features import Difference, FeatureSpec, Lags, Rolling
 from gustline.features.standard import DAY, WEEK
-from gustline.models.settings import STANDARD_INPUTS
-from gustline.names import FARM_NAME
-from gustline.operators.selection import train_rows
-from gustline.operators.uploads import UploadLayout
-from gustline.plans import chain, modelling
+from gustline.plans import modelling
 from gustline.queries import inputs
 from gustline.queries.models import PLAIN_RIDGE, train_and_save
 from gustline.settings import Settings
@@ -26,8 +22,8 @@ SPEED_FEATURES = FeatureSpec(
 
 def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """For every uploaded file, whether the standard model can score it, and why not."""
-    uploads, layout = DataFolder(spark, folder).uploads(), UploadLayout(STANDARD_INPUTS, [FARM_NAME])
-    return modelling.validate_uploads(spark, uploads, scratch_folder(spark, "uploads"), layout)["verdicts"]
+    uploads = DataFolder(spark, folder).uploads()
+    return modelling.validate_uploads(spark, uploads, scratch_folder(spark, "uploads"))["verdicts"]
 
 
 def stream_score_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +61,7 @@ def stream_series_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_forecasts_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The live sites' predictions from a plain ridge model saved beforehand, kept current under raw deliveries."""
-    models = _saved_model(train_rows(chain.features_of_merged(inputs.merged(spark, folder))), PLAIN_RIDGE)
+    models = _saved_model(inputs.live_train(spark, folder), PLAIN_RIDGE)
     return LivePredictions(spark, folder, models, scratch_folder(spark, "stream")).run()
 
 

@@ -109,13 +109,13 @@ def load_settings(path: str) -> Settings:
 
     The file's list `plugins` names modules to import first, which register the user's own operations.
     """
-    with open(path, "rb") as file:
-        try:
+    try:
+        with open(path, "rb") as file:
             content = tomllib.load(file)
-        except tomllib.TOMLDecodeError as error:
-            raise ConfigurationError(f"{path}: {error}") from error
-    for module in content.pop("plugins", ()):
-        importlib.import_module(module)
+        for module in content.pop("plugins", ()):
+            importlib.import_module(module)
+    except (OSError, tomllib.TOMLDecodeError, ModuleNotFoundError) as error:
+        raise ConfigurationError(f"{path}: {error}") from error
     return _section(Settings, content, Settings(), "settings")
 
 
@@ -134,7 +134,7 @@ def describe(value: Any) -> Any:
 def _section(kind: type, content: dict, default: Any, where: str) -> Any:
     hints = typing.get_type_hints(kind)
     require_known(content, hints, f"key in {where}")
-    values = {key: _value(hints[key], raw, getattr(default, key, None), f"{where}.{key}") for key, raw in content.items()}
+    values = {key: _value(hints[key], content[key], getattr(default, key, None), f"{where}.{key}") for key in content}
     try:
         return dataclasses.replace(default, **values) if isinstance(default, kind) else kind(**values)
     except TypeError as error:

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +52,7 @@ def read_table(spark: SparkSession, source: Source, declared: StructType | None
         rows, what = source, "the input"
     else:
         table, what = Table(spark, source), str(source)
-        rows = table.read() if table.exists() else nan_to_null(spark.read.parquet(what))
+        rows = table.read() if table.exists() else _read_parquet(spark.read, what)
     if declared is not None:
         check_columns(rows, declared, what)
     return rows
@@ -99,4 +100,13 @@ class DataFolder:
         return self._read("score_uploads")
 
     def _read(self, table: str) -> DataFrame:
-        return nan_to_null(self.spark.read.schema(DELIVERED_SCHEMAS[table]).parquet(self.path(table)))
+        return _read_parquet(self.spark.read.schema(DELIVERED_SCHEMAS[table]), self.path(table))
+
+
+def _read_parquet(reader: DataFrameReader, path: str) -> DataFrame:
+    try:
+        return nan_to_null(reader.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise DataError(f"there is no finished table at {path}") from error
