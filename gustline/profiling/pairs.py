@@ -83,14 +83,21 @@ def merge_moments(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pool the moments of disjoint sets of rows. A pair has one partial row per task and category."""
     group, count = [*keys, "x", "y"], F.col("n_pairs")
     pool = Window.partitionBy(*group)
-    pooled = {f"_{s}": F.try_divide(F.sum(count * F.col(f"{s}_mean")).over(pool), F.sum(count).over(pool)) for s in "xy"}
-    offset = {side: F.col(f"{side}_mean") - F.col(f"_{side}") for side in "xy"}
-    groups = partials.withColumns(pooled).groupBy(*group)
+
+    def pooled_mean(name: str) -> Column:
+        return F.try_divide(F.sum(count * F.col(name)).over(pool), F.sum(count).over(pool))
+
+    dx, dy = F.col("x_mean") - F.col("_x"), F.col("y_mean") - F.col("_y")
+    groups = partials.withColumns({"_x": pooled_mean("x_mean"), "_y": pooled_mean("y_mean")}).groupBy(*group)
     return groups.agg(
         F.sum(count).alias("n_pairs"),
-        *(F.max(f"_{side}").alias(f"{side}_mean") for side in "xy"),
-        *(F.sum(F.col(a + b) + count * offset[a] * offset[b]).alias(a + b) for a, b in ("xx", "yy", "xy")),
-        *(end(f"{side}_{name}").alias(f"{side}_{name}") for side in "xy" for name, end in (("min", F.min), ("max", F.max))),
+        F.max("_x").alias("x_mean"),
+        F.max("_y").alias("y_mean"),
+        F.sum(F.col("xx") + count * dx * dx).alias("xx"),
+        F.sum(F.col("yy") + count * dy * dy).alias("yy"),
+        F.sum(F.col("xy") + count * dx * dy).alias("xy"),
+        *(F.min(F.when(count > 0, F.col(name))).alias(name) for name in ("x_min", "y_min")),
+        *(F.max(F.when(count > 0, F.col(name))).alias(name) for name in ("x_max", "y_max")),
     )
 
 
@@ -104,8 +111,8 @@ def correlations(moments: DataFrame, keys: Sequence[str] = (), decimals: int | N
 def regressions(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The least-squares line of y on x per pair, with the range of x to draw it over."""
     slope = F.when(_varies("x"), F.try_divide("xy", "xx"))
-    intercept = F.col("y_mean") - slope * F.col("x_mean")
-    return moments.select(*keys, "x", "y", "n_pairs", slope.alias("slope"), intercept.alias("intercept"), "x_min", "x_max")
+    line = slope.alias("slope"), (F.col("y_mean") - slope * F.col("x_mean")).alias("intercept")
+    return moments.select(*keys, "x", "y", "n_pairs", *line, "x_min", "x_max")
 
 
 def strategy_correlations(merged: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Running DuckDB over a folder of delivered tables, and comparing its answer with Spark's."""
+"""Helpers that several test modules share: DuckDB as a second opinion, small frames, and looking at plans."""
 
 import os
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gustline.sources.readers import DELIVERED_SCHEMAS
 
@@ -16,6 +19,44 @@ def given_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def hourly(spark: SparkSession, column: str = "ws", **farms: Sequence[float | None]) -> DataFrame:
+    """A series of consecutive hours at site 1 for each named farm, in several partitions. NaN becomes null."""
+    parts = [
+        pa.table(
+            {
+                "site_id": [1] * len(values),
+                "windfarm": [farm] * len(values),
+                "valid_at": [datetime(2011, 1, 1) + timedelta(hours=hour) for hour in range(len(values))],
+                column: pa.array(values, pa.float64(), from_pandas=True),
+            }
+        )
+        for farm, values in farms.items()
+    ]
+    schema = f"site_id bigint, windfarm string, valid_at timestamp_ntz, {column} double"
+    return spark.createDataFrame(pa.concat_tables(parts), schema).repartition(3)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of SQL in which the delivered tables are views."""
     with duckdb.connect() as connection:
