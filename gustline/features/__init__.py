@@ -13,7 +13,7 @@ from gustline.features.history import (
     WindowReducer,
 )
 from gustline.features.rowwise import Calendar, Combine, Math, Sector
-from gustline.features.spec import FeatureSpec, build_features, row_features
+from gustline.features.spec import FeatureSpec, build_features, row_features, with_features
 from gustline.features.standard import STANDARD_FEATURES
 
 __all__ = [
@@ -37,4 +37,5 @@ __all__ = [
     "WindowReducer",
     "build_features",
     "row_features",
+    "with_features",
 ]

@@ -1,4 +1,4 @@
-"""One ordered pass over all series, to which features add their columns."""
+"""One ordered pass over many series, to which features add their columns."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
@@ -7,37 +7,33 @@ from pyspark.sql import functions as F
 
 from gustline.features.arrow_windows import Slide, with_slides
 from gustline.names import TIME
-from gustline.operators.panel import Panel
 from gustline.operators.skew import max_group_rows
 from gustline.sources.scratch import materialize
 
-# A row's number in its whole series, from 0.
+# A row's number in its whole series, from 0. A scan is given rows that have it.
 POSITION = "_position"
 
 _SEGMENT = "_segment"
 
+# Segments are well below the size that a task could take, so that hashing spreads them evenly.
+_SEGMENTS_PER_TASK = 10
 
-class SeriesScan:
-    """Gathers the features' definitions, so that they share one shuffle, one sort and one Arrow pass.
 
-    The series of a panel that isn't compact are cut into segments for separate tasks. Each segment
-    begins with copies of the `reach` rows before it, so its own rows see all the history they need.
-    """
+class SeriesScan:
+    """Gathers the features' definitions, so that they share one shuffle, one sort and one Arrow pass."""
 
-    def __init__(self, panel: Panel, reach: int) -> None:
-        self._series = list(panel.keys)
-        self._reach = reach
-        self._segment_rows = None if panel.compact else max(max_group_rows(panel.rows.sparkSession), reach)
-        self._rows = self._segmented(panel.with_positions(POSITION).rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        self.in_order = Window.partitionBy(*keys).orderBy(TIME)
+        self._rows = rows
+        # What has been added, but not yet applied to the rows.
         self._columns: dict[str, Column] = {}
         self._slides: list[Slide] = []
-        self.keys = self._series if panel.compact else [*self._series, _SEGMENT]
-        self.in_order = Window.partitionBy(*self.keys).orderBy(TIME)
 
     def define(self, inputs: Collection[str], columns: Mapping[str, Column]) -> None:
-        """Add or replace columns by expressions, which may use `in_order` as their window."""
+        """Add or replace columns by expressions of the inputs, which may use `in_order` as their window."""
         if self._slide_outputs() & {*inputs, *columns} or any(slide.column in columns for slide in self._slides):
-            self._apply_slides()
+            self._apply_all()
         elif self._columns.keys() & set(inputs):
             self._apply_columns()
         self._columns.update(columns)
@@ -45,47 +41,26 @@ class SeriesScan:
     def slide(self, slide: Slide) -> None:
         """Add columns from a numpy function of trailing windows."""
         if self._slide_outputs() & {slide.column, *slide.outputs}:
-            self._apply_slides()
+            self._apply_all()
         self._slides.append(slide)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a step that keeps all rows, after everything added so far."""
-        self._apply_slides()
+        self._apply_all()
         self._rows = function(self._rows)
 
     def fill_forward(self, names: Sequence[str]) -> None:
         """Replace nulls by the series' last value before them, however far back that lies."""
-        self._apply_slides()
-        so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        last = {name: F.last(name, ignorenulls=True).over(so_far) for name in names}
-        if self._segment_rows is None:
-            self._rows = self._rows.withColumns(last)
-            return
-        own = materialize(self._own_rows())
-        ends = own.groupBy(*self.keys).agg(
-            *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(POSITION))).alias(name) for name in names)
-        )
-        earlier = Window.partitionBy(*self._series).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        carried = ends.select(*self.keys, *(F.last(name, True).over(earlier).alias(f"_{name}_in") for name in names))
-        filled = own.join(carried, self.keys).withColumns({n: F.coalesce(last[n], f"_{n}_in") for n in names})
-        self._rows = self._segmented(filled.select(*own.columns).drop(_SEGMENT))
-
-    def finish(self, columns: Sequence[str], skip: int) -> DataFrame:
-        """The wanted columns of every series from its row number `skip` on."""
-        self._apply_slides()
-        rows = self._own_rows()
-        return (rows.where(F.col(POSITION) >= skip) if skip else rows).select(*columns)
+        self.define(names, {name: self._last_value(name) for name in names})
 
-    def _segmented(self, rows: DataFrame) -> DataFrame:
-        if self._segment_rows is None:
-            return rows
-        own, also_needed_by = (F.floor((F.col(POSITION) + ahead) / self._segment_rows) for ahead in (0, self._reach))
-        return rows.withColumn(_SEGMENT, F.explode(F.sequence(own, also_needed_by)))
+    def result(self) -> DataFrame:
+        """Every row once, with all that was added."""
+        self._apply_all()
+        return self._rows
 
-    def _own_rows(self) -> DataFrame:
-        if self._segment_rows is None:
-            return self._rows
-        return self._rows.where(F.col(POSITION) >= F.col(_SEGMENT) * self._segment_rows)
+    def _last_value(self, name: str) -> Column:
+        so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(name, ignorenulls=True).over(so_far)
 
     def _slide_outputs(self) -> set[str]:
         return {name for slide in self._slides for name in slide.outputs}
@@ -94,7 +69,38 @@ class SeriesScan:
         if self._columns:
             self._rows, self._columns = self._rows.withColumns(self._columns), {}
 
-    def _apply_slides(self) -> None:
+    def _apply_all(self) -> None:
         self._apply_columns()
         if self._slides:
             self._rows, self._slides = with_slides(self._rows, self.keys, self._slides), []
+
+
+class SegmentedScan(SeriesScan):
+    """A scan of long series, which are cut into segments for separate tasks.
+
+    Each segment begins with copies of the `reach` rows before it, so its own rows see all the history they need.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], reach: int) -> None:
+        self._series = list(keys)
+        self._reach = reach
+        self._segment_rows = max(max_group_rows(rows.sparkSession) // _SEGMENTS_PER_TASK, reach, 1)
+        super().__init__(self._segmented(rows), [*keys, _SEGMENT])
+
+    def fill_forward(self, names: Sequence[str]) -> None:
+        """A gap can span many segments, so each is also handed the last values of all segments before it."""
+        own = materialize(self.result())
+        ends = own.groupBy(*self.keys).agg(
+            *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(POSITION))).alias(name) for name in names)
+        )
+        earlier = Window.partitionBy(*self._series).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+        carried = ends.select(*self.keys, *(F.last(name, True).over(earlier).alias(f"_{name}_in") for name in names))
+        filled = {name: F.coalesce(self._last_value(name), f"_{name}_in") for name in names}
+        self._rows = self._segmented(own.join(carried, self.keys).withColumns(filled).select(*own.columns))
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col(POSITION) >= F.col(_SEGMENT) * self._segment_rows)
+
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        own, also_needed_by = (F.floor((F.col(POSITION) + ahead) / self._segment_rows) for ahead in (0, self._reach))
+        return rows.withColumn(_SEGMENT, F.explode(F.sequence(own, also_needed_by)))

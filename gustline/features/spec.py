@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.errors import require, require_known
 from gustline.features.base import Feature
-from gustline.features.scan import SeriesScan
+from gustline.features.scan import POSITION, SegmentedScan, SeriesScan
 from gustline.names import FARM_HOUR
 from gustline.operators.panel import Panel
 
@@ -62,21 +63,33 @@ class FeatureSpec:
         return needed[::-1]
 
 
-def build_features(panel: Panel, spec: FeatureSpec, columns: Sequence[str] | None = None) -> DataFrame:
-    """The feature table without warm-up rows.
+def with_features(panel: Panel, spec: FeatureSpec, columns: Sequence[str] | None = None) -> Panel:
+    """The series with their features and without their warm-up rows.
 
     If only some `columns` are wanted, the features that they don't need aren't even planned.
     """
     available = spec.output_columns(panel.rows.columns)
     columns = available if columns is None else columns
     require_known(columns, available, "feature")
-    scan = SeriesScan(panel, spec.reach)
-    for feature in spec.needed_for(columns):
-        feature.add_to(scan)
-    return scan.finish(columns, spec.warmup)
+
+    def scanned(scan: SeriesScan) -> DataFrame:
+        for feature in spec.needed_for(columns):
+            feature.add_to(scan)
+        rows = scan.result()
+        return (rows.where(F.col(POSITION) >= spec.warmup) if spec.warmup else rows).select(*columns)
+
+    return panel.with_positions(POSITION).by_length(
+        lambda rows: scanned(SeriesScan(rows, panel.keys)),
+        lambda rows: scanned(SegmentedScan(rows, panel.keys, spec.reach)),
+    )
+
+
+def build_features(panel: Panel, spec: FeatureSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """The feature table of a panel."""
+    return with_features(panel, spec, columns).rows
 
 
 def row_features(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The feature table of a specification that neither looks back nor cuts rows: a plain projection."""
     require(spec.reach == spec.warmup == 0, "features that look back or cut rows need a panel")
-    return build_features(Panel(rows, FARM_HOUR, longest=1), spec)
+    return build_features(Panel(FARM_HOUR, short=rows), spec)

@@ -64,23 +64,42 @@ def tree_gains(inputs: np.ndarray, target: np.ndarray, min_leaf_rows: int, rando
     gains = np.zeros(len(inputs))
     sizes = np.array([len(target)] if len(target) >= 2 * min_leaf_rows else [], dtype=int)
     while len(sizes):
-        starts = np.cumsum(sizes) - sizes
-        low, high = (end.reduceat(inputs, starts, axis=1) for end in (np.minimum, np.maximum))
-        cuts = low + random.random(low.shape, dtype=np.float32) * (high - low)
-        right = np.repeat(cuts, sizes, axis=1)
-        np.greater(inputs, right, out=right)
-        n_right = np.add.reduceat(right, starts, axis=1)
-        right *= (target - np.repeat(np.add.reduceat(target, starts) / sizes, sizes)).astype(np.float32)
-        n_left = sizes - n_right
-        gain = np.add.reduceat(right, starts, axis=1) ** 2 * sizes / np.maximum(n_left * n_right, 1)
-        gain[np.minimum(n_left, n_right) < min_leaf_rows] = 0
-        best, best_gain = gain.argmax(axis=0), gain.max(axis=0)
-        np.add.at(gains, best, best_gain)
+        cuts = _random_cuts(inputs, sizes, random)
+        cut_gains = _cut_gains(inputs, target, sizes, cuts, min_leaf_rows)
+        best_input, best_gain = cut_gains.argmax(axis=0), cut_gains.max(axis=0)
+        np.add.at(gains, best_input, best_gain)
 
+        # Regroup the records by child, without those of the children that are leaves.
         node = np.repeat(np.arange(len(sizes)), sizes)
-        child = 2 * node + (inputs[best[node], np.arange(len(node))] > cuts[best[node], node])
+        asked = best_input[node]
+        child = 2 * node + (inputs[asked, np.arange(len(node))] > cuts[asked, node])
         sizes = np.bincount(child, minlength=2 * len(sizes))
         grows = (sizes >= 2 * min_leaf_rows) & np.repeat(best_gain > 0, 2)
         order = np.argsort(child, kind="stable")[np.repeat(grows, sizes)]
         inputs, target, sizes = inputs.take(order, axis=1), target[order], sizes[grows]
     return gains
+
+
+def _per_node(combine: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return combine.reduceat(values, np.cumsum(sizes) - sizes, axis=-1)
+
+
+def _random_cuts(inputs: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Per input and node, a point drawn evenly between the extremes."""
+    low, high = _per_node(np.minimum, inputs, sizes), _per_node(np.maximum, inputs, sizes)
+    return low + random.random(low.shape, dtype=np.float32) * (high - low)
+
+
+def _cut_gains(
+    inputs: np.ndarray, target: np.ndarray, sizes: np.ndarray, cuts: np.ndarray, min_leaf_rows: int
+) -> np.ndarray:
+    """Per input and node, the squared error that its cut removes; 0 if a side would be too small."""
+    residuals = target - np.repeat(_per_node(np.add, target, sizes) / sizes, sizes)
+    # One buffer holds in turn each record's cut, whether it lies right of that, and its residual if so.
+    right = np.repeat(cuts, sizes, axis=1)
+    np.greater(inputs, right, out=right)
+    n_right = _per_node(np.add, right, sizes)
+    right *= residuals.astype(np.float32)
+    n_left = sizes - n_right
+    gains = _per_node(np.add, right, sizes) ** 2 * sizes / np.maximum(n_left * n_right, 1)
+    return np.where(np.minimum(n_left, n_right) >= min_leaf_rows, gains, 0)

@@ -61,30 +61,34 @@ class Trees(NamedTuple):
     def predict_with_swaps(self, inputs: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predictions, and for each cell the change if it alone is replaced by its substitute.
 
-        A swap matters only from the first node at which it turns the other way, so only those detours
-        are followed, instead of one whole path per feature.
+        A swap matters only from the first node at which it turns the other way. So only those few detours
+        are followed, where calling the forest would walk every tree again for every feature.
         """
-        n_rows, width = inputs.shape
-        own, other, starts = inputs.ravel(), substitutes.ravel(), np.arange(n_rows) * width
-        predictions, changes = np.zeros(n_rows), np.zeros(own.size)
+        predictions, changes = np.zeros(len(inputs)), np.zeros(inputs.shape)
         for root in self.roots:
-            node, has_turned = np.full(n_rows, root), np.zeros(own.size, bool)
-            swapped = row_start = detour = np.empty(0, np.intp)
-            for _ in range(self.depth):
-                asked = row_start + self.feature[detour]
-                goes_right = np.where(asked == swapped, other[swapped], own[asked]) > self.threshold[detour]
-                detour = self.children[2 * detour + goes_right]
-
-                asked, threshold = starts + self.feature[node], self.threshold[node]
-                goes_right = own[asked] > threshold
-                turns = np.flatnonzero((goes_right != (other[asked] > threshold)) & ~has_turned[asked])
-                has_turned[asked[turns]] = True
-                swapped, row_start = np.append(swapped, asked[turns]), np.append(row_start, starts[turns])
-                detour = np.append(detour, self.children[2 * node[turns] + ~goes_right[turns]])
-                node = self.children[2 * node + goes_right]
-            predictions += self.value[node]
-            changes[swapped] += self.value[detour] - self.value[node[row_start // width]]
-        return predictions / len(self.roots), changes.reshape(inputs.shape) / len(self.roots)
+            leaves, (rows, features, detour_leaves) = self._walk(root, inputs, substitutes)
+            predictions += self.value[leaves]
+            changes[rows, features] += self.value[detour_leaves] - self.value[leaves[rows]]
+        return predictions / len(self.roots), changes / len(self.roots)
+
+    def _walk(self, root: int, inputs: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's leaf in one tree, and the row, swapped feature and leaf of each detour."""
+        every_row, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
+        detours, has_detour = np.empty((3, 0), np.intp), np.zeros(inputs.shape, bool)
+        for _ in range(self.depth):
+            rows, swapped, at = detours
+            asked = self.feature[at]
+            detours[2] = self._child(at, np.where(asked == swapped, substitutes[rows, asked], inputs[rows, asked]))
+
+            asked = self.feature[nodes]
+            own, other = (self._child(nodes, values[every_row, asked]) for values in (inputs, substitutes))
+            turning = np.flatnonzero((own != other) & ~has_detour[every_row, asked])
+            has_detour[turning, asked[turning]] = True
+            detours, nodes = np.hstack([detours, [turning, asked[turning], other[turning]]]), own
+        return nodes, detours
+
+    def _child(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return self.children[2 * nodes + (values > self.threshold[nodes])]
 
 
 def permutation_importance(
@@ -96,11 +100,11 @@ def permutation_importance(
     sums = np.zeros((len(names) + 1, repeats))
     for place, repeat, amount in _error_sums(holdout, repeats, seed).collect():
         sums[place, repeat] = amount
-    means = sums / holdout.n_test
-    drops = dict(zip(names, means[:-1] / (variance or math.inf), strict=True))
+    added_errors, test_mae = sums[:-1] / holdout.n_test, sums[-1, 0] / holdout.n_test
+    drops = dict(zip(names, added_errors / (variance or math.inf), strict=True))
     ranking = sorted(names, key=lambda name: (-drops[name].mean(), name))
     rows = [
-        (name, holdout.n_test, drops[name].tolist(), drops[name].mean(), *_box(drops[name], whisker), rank, means[-1, 0])
+        (name, holdout.n_test, drops[name].tolist(), drops[name].mean(), *_box(drops[name], whisker), rank, test_mae)
         for rank, name in enumerate(ranking, 1)
     ]
     return small_frame(spark, rows, _SCHEMA)

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.features import FeatureSpec, Lags, build_features
+from gustline.features import FeatureSpec, Lags, with_features
 from gustline.functions.numeric import limited
 from gustline.models.fitting import fit_all
 from gustline.models.settings import ModelSettings
@@ -38,11 +38,14 @@ def repredict(
     settings = ModelSettings(inputs=inputs, categorical=(), alpha=alpha, standardise=False, select=False)
     estimates = [f"estimate_{number}" for number in range(passes + 1)]
 
-    rows = with_earlier_prediction(hours.rows.select(*FARM_HOUR, SPEED, POWER), earlier_predictions, estimates[0])
-    for previous, current in pairwise(estimates):
-        filled = rows.withColumn(_FILLED, limited(F.coalesce(POWER, previous), 0.0, 1.0))
-        lagged = checkpoint(build_features(Panel(filled, hours.keys, hours.longest), spec))
-        with training_set(lagged, settings) as data:
+    def next_pass(series: Panel, previous: str, current: str) -> Panel:
+        filled = series.transform(lambda rows: rows.withColumn(_FILLED, limited(F.coalesce(POWER, previous), 0.0, 1.0)))
+        lagged = with_features(filled, spec).transform(checkpoint)
+        with training_set(lagged.rows, settings) as data:
             estimate = fit_all(data, settings).model(settings).prediction() if data.n_rows else F.lit(None)
-        rows = lagged.withColumn(current, F.coalesce(estimate, previous)).drop(*lags.outputs)
-    return rows.where(F.col(POWER).isNull()).select(*FARM_HOUR, *estimates)
+        return lagged.transform(lambda rows: rows.withColumn(current, F.coalesce(estimate, previous)))
+
+    series = hours.transform(lambda rows: with_earlier_prediction(rows, earlier_predictions, estimates[0]))
+    for previous, current in pairwise(estimates):
+        series = next_pass(series, previous, current)
+    return series.rows.where(F.col(POWER).isNull()).select(*FARM_HOUR, *estimates)

@@ -49,20 +49,13 @@ class Draw:
 
 def draw_exactly(rows: DataFrame, draws: Sequence[Draw], cells: int = _CELLS) -> list[Column]:
     """For each draw, whether a row wins. All draws share their passes: one as a rule, two for billions of rows."""
-    thresholds = {i: -1 if d.size <= 0 else _TICKETS for i, d in enumerate(draws) if not 0 < d.size < d.population}
-    spans = {i: _likely_span(draw) for i, draw in enumerate(draws) if i not in thresholds}
-    while spans:
-        histograms = _histograms(rows, [draws[i].ticket for i in spans], list(spans.values()), cells)
-        for i, (counts, lows, highs) in zip(list(spans), histograms, strict=True):
-            ends = np.cumsum(counts)
-            cell = np.searchsorted(ends, draws[i].size)
-            low, high = spans[i] = int(lows[cell]), int(highs[cell])
-            if draws[i].size == ends[cell] or low == high:
-                thresholds[i] = high
-            elif draws[i].size == ends[cell] - counts[cell] + 1:
-                thresholds[i] = low
-        spans = {i: span for i, span in spans.items() if i not in thresholds}
-    return [F.coalesce(draw.ticket <= thresholds[i], F.lit(False)) for i, draw in enumerate(draws)]
+    # Each draw's threshold is sought in a span of tickets, which narrows until it is a single one.
+    spans = [_likely_span(draw) for draw in draws]
+    while unsettled := [number for number, (low, high) in enumerate(spans) if low < high]:
+        histograms = _histograms(rows, [draws[n].ticket for n in unsettled], [spans[n] for n in unsettled], cells)
+        for number, histogram in zip(unsettled, histograms, strict=True):
+            spans[number] = _span_of_last_winner(draws[number].size, *histogram)
+    return [F.coalesce(draw.ticket <= last, F.lit(False)) for draw, (_, last) in zip(draws, spans, strict=True)]
 
 
 def holdouts(rows: DataFrame, n_rows: int, splits: Splits, seed: int) -> tuple[list[Column], int]:
@@ -83,11 +76,23 @@ def assign_splits(rows: DataFrame, splits: Splits = Splits(), seed: int = 42) ->
 
 def _likely_span(draw: Draw) -> tuple[int, int]:
     """Five deviations around the expected threshold. If it lies outside, that only costs another pass."""
+    if not 0 < draw.size < draw.population:
+        return (-1, -1) if draw.size <= 0 else (_TICKETS, _TICKETS)
     share = draw.size / draw.population
     margin = 5 * math.sqrt(share * (1 - share) / draw.population)
     return int(max(share - margin, 0) * _TICKETS), int(min(share + margin, 1) * _TICKETS)
 
 
+def _span_of_last_winner(size: int, counts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[int, int]:
+    """The tickets of the cell in which the count reaches the size; just one, if that is at an end of the cell."""
+    ends = np.cumsum(counts)
+    cell = np.searchsorted(ends, size)
+    low, high = int(lows[cell]), int(highs[cell])
+    if size == ends[cell]:
+        return high, high
+    return (low, low) if size == ends[cell] - counts[cell] + 1 else (low, high)
+
+
 def _histograms(
     rows: DataFrame, tickets: Sequence[Column], spans: Sequence[tuple[int, int]], cells: int
 ) -> list[np.ndarray]:

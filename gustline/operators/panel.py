@@ -1,9 +1,9 @@
-"""Many time series in one table, with a proven bound on the longest.
+"""Many time series, sorted into the short and the long ones.
 
 Nearly all work here is done per series. That is cheapest when a series lies in one task: one shuffle
-then serves removing copies, clipping and all features. But it is only safe while no series is huge.
-A Panel carries the bound that settles this, and each operator on panels has a second plan, with the
-same result, that spreads long series over many tasks.
+then serves removing copies, clipping and all features. But it is only safe for series that are proven
+short. So each operator on panels has a second plan, with the same result, that spreads a series over
+many tasks. Only the long series pay for that plan, and a panel without any doesn't even build it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +17,8 @@ from gustline.names import FARM, TIME
 from gustline.operators.skew import join_groups, max_group_rows, task_count
 from gustline.sources.scratch import checkpoint, materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 _MONTH = "_month"
 _BEFORE = "_before"
 _SIZE = "_size"
@@ -30,71 +32,115 @@ def without_copies(rows: DataFrame, keys: Sequence[str] = FARM) -> DataFrame:
 
 @dataclass(frozen=True)
 class Panel:
-    """Rows that form one series per value of `keys`, none of which has more than `longest` hours."""
+    """Rows that form one series per value of `keys`. Each series lies wholly in `short` or in `long`."""
 
-    rows: DataFrame
     keys: tuple[str, ...]
-    longest: int
+    # The series that are proven to fit a single task, and all others. Either can be None, but not both.
+    short: DataFrame | None = None
+    long: DataFrame | None = None
+
+    @classmethod
+    def bounded(cls, rows: DataFrame, longest: int, keys: Sequence[str] = FARM) -> "Panel":
+        """Series that are known to have at most `longest` hours."""
+        if longest <= max_group_rows(rows.sparkSession):
+            return cls(tuple(keys), short=rows)
+        return cls(tuple(keys), long=rows)
 
     @classmethod
     def within(cls, rows: DataFrame, period: Period, keys: Sequence[str] = FARM) -> "Panel":
         """Rows at full hours of a period, whose length bounds every series without a look at the data."""
-        return cls(rows, tuple(keys), period.hours)
+        return cls.bounded(rows, period.hours, keys)
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str] = FARM) -> "Panel":
         """Rows of unknown extent. This runs a small job that reads the key columns only."""
-        longest, n_rows = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        panel = cls(rows, tuple(keys), longest or 0)
-        if not panel.compact:
-            return panel
-        return replace(panel, rows=rows.repartition(task_count(rows.sparkSession, n_rows or 0), *keys))
+        short, n_short_rows, long = _divide(rows, keys)
+        in_tasks = short.repartition(task_count(rows.sparkSession, n_short_rows), *keys)
+        return cls(tuple(keys), in_tasks, long).with_long_stored()
 
     @classmethod
     def distinct(cls, rows: DataFrame, keys: Sequence[str] = FARM) -> "Panel":
         """Rows of unknown extent, among which those of the same series and hour are copies."""
-        panel = cls.measured(rows, keys)
-        if not panel.compact:
-            return cls.measured(materialize(without_copies(rows, keys)), keys)
-        marked = rows.withColumn(_PREVIOUS, F.lag(TIME).over(panel.in_order))
-        return replace(panel, rows=marked.where(~F.col(TIME).eqNullSafe(F.col(_PREVIOUS))).drop(_PREVIOUS))
+        short, n_short_rows, long = _divide(rows, keys)
+        if long is not None:
+            # A series that is long only through its copies joins the short ones again.
+            shrunk, n_shrunk_rows, long = _divide(materialize(without_copies(long, keys)), keys)
+            short, n_short_rows = short.union(shrunk), n_short_rows + n_shrunk_rows
+        panel = cls(tuple(keys), short.repartition(task_count(rows.sparkSession, n_short_rows), *keys), long)
+        marked = panel.short.withColumn(_PREVIOUS, F.lag(TIME).over(panel.in_order))
+        return replace(panel, short=marked.where(~F.col(TIME).eqNullSafe(F.col(_PREVIOUS))).drop(_PREVIOUS))
 
     @property
-    def compact(self) -> bool:
-        """Whether every series is short enough for a single task."""
-        return self.longest <= max_group_rows(self.rows.sparkSession)
+    def rows(self) -> DataFrame:
+        """All series in one table."""
+        if self.long is None:
+            return self.short
+        return self.long if self.short is None else self.short.unionByName(self.long)
 
     @property
     def in_order(self) -> WindowSpec:
-        """Each series by time. For compact panels only."""
+        """A short series by time."""
         return Window.partitionBy(*self.keys).orderBy(TIME)
 
-    def transform(self, function: Callable[[DataFrame], DataFrame]) -> "Panel":
-        """The panel after a step that adds no hours."""
-        return replace(self, rows=function(self.rows))
+    @property
+    def whole(self) -> WindowSpec:
+        """All of a short series. Naming the order lets it share the sort of `in_order`."""
+        return self.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def by_length(self, on_short: Step, on_long: Step) -> "Panel":
+        """The panel after two plans for the same step, which adds no hours."""
+        short = None if self.short is None else on_short(self.short)
+        return replace(self, short=short, long=None if self.long is None else on_long(self.long))
+
+    def transform(self, step: Step) -> "Panel":
+        """The panel after a step that adds no hours and lets no series affect another."""
+        return self.by_length(step, step)
+
+    def subdivided(self, key: str) -> "Panel":
+        """The same rows with each series cut up by one more column."""
+        return replace(self, keys=(*self.keys, key))
+
+    def with_long_stored(self) -> "Panel":
+        """Compute the long series now, since their plans scan them several times."""
+        return self.by_length(lambda rows: rows, materialize)
 
     def with_aggregates(self, aggregates: Mapping[str, Column]) -> "Panel":
         """Give every row aggregates of its whole series."""
-        if self.compact:
-            whole = self.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return replace(self, rows=self.rows.withColumns({name: a.over(whole) for name, a in aggregates.items()}))
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        per_series = checkpoint(self.rows.groupBy(*self.keys).agg(F.count("*").alias(_SIZE), *named))
-        joined = join_groups(self.rows, per_series, self.keys, _SIZE)
-        return replace(self, rows=joined.select(*self.rows.columns, *aggregates))
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: aggregate.over(self.whole) for name, aggregate in aggregates.items()})
+
+        def by_join(rows: DataFrame) -> DataFrame:
+            named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+            per_series = checkpoint(rows.groupBy(*self.keys).agg(F.count("*").alias(_SIZE), *named))
+            return join_groups(rows, per_series, self.keys, _SIZE).select(*rows.columns, *aggregates)
+
+        return self.by_length(by_window, by_join)
 
     def with_positions(self, name: str) -> "Panel":
-        """Number each series' hours from 0. Rows of the same hour get the same number.
-
-        Long series are numbered month by month, each month starting at the count of those before it.
-        """
-        if self.compact:
-            position = F.dense_rank().over(self.in_order).cast("bigint") - 1
-            return replace(self, rows=self.rows.withColumn(name, position))
-        month_keys = [*self.keys, _MONTH]
-        by_month = self.rows.withColumn(_MONTH, F.year(TIME) * 12 + F.month(TIME))
-        months = by_month.groupBy(*month_keys).agg(F.count_distinct(TIME).alias(_SIZE))
-        before = F.sum(_SIZE).over(Window.partitionBy(*self.keys).orderBy(_MONTH)) - F.col(_SIZE)
-        position = F.col(_BEFORE) + F.dense_rank().over(Window.partitionBy(*month_keys).orderBy(TIME)) - 1
-        joined = by_month.join(months.select(*month_keys, before.alias(_BEFORE)), month_keys)
-        return replace(self, rows=joined.select(*self.rows.columns, position.alias(name)))
+        """Number each series' hours from 0. Rows of the same hour get the same number."""
+
+        def at_once(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.dense_rank().over(self.in_order).cast("bigint") - 1)
+
+        def month_by_month(rows: DataFrame) -> DataFrame:
+            month_keys = [*self.keys, _MONTH]
+            by_month = rows.withColumn(_MONTH, F.year(TIME) * 12 + F.month(TIME))
+            months = by_month.groupBy(*month_keys).agg(F.count_distinct(TIME).alias(_SIZE))
+            before = F.sum(_SIZE).over(Window.partitionBy(*self.keys).orderBy(_MONTH)) - F.col(_SIZE)
+            position = F.col(_BEFORE) + F.dense_rank().over(Window.partitionBy(*month_keys).orderBy(TIME)) - 1
+            joined = by_month.join(months.select(*month_keys, before.alias(_BEFORE)), month_keys)
+            return joined.select(*rows.columns, position.alias(name))
+
+        return self.by_length(at_once, month_by_month)
+
+
+def _divide(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, DataFrame | None]:
+    """The rows of the series that fit a task, their number, and the rows of the other series, if there are any."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
+    fits = F.col(_SIZE) <= max_group_rows(rows.sparkSession)
+    n_short_rows, n_long_series = sizes.agg(F.zeroifnull(F.sum(F.when(fits, F.col(_SIZE)))), F.count_if(~fits)).first()
+    if not n_long_series:
+        return rows, n_short_rows, None
+    marked, is_long = join_groups(rows, checkpoint(sizes.where(~fits)), keys, _SIZE), F.col(_SIZE).isNotNull()
+    return marked.where(~is_long).select(*rows.columns), n_short_rows, marked.where(is_long).select(*rows.columns)

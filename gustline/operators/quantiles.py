@@ -1,12 +1,11 @@
 """Exact quantiles and order statistics, for groups of any size.
 
-Spark's `percentile` gathers a group's distinct values in one task, so it is used for compact panels
+Spark's `percentile` gathers a group's distinct values in one task, so it is used for short series
 only. Larger groups are searched instead: each pass counts the values of the range that holds a wanted
 rank into a histogram, and the range narrows to the cell in which that rank falls.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,50 +36,52 @@ def long_values(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Col
 
 def quantile_table(panel: Panel, measures: Mapping[str, Column], probabilities: Sequence[float]) -> DataFrame:
     """Per series and measure with any value: their count and an array of linearly interpolated quantiles."""
-    values, keys = long_values(panel.rows, panel.keys, measures), [*panel.keys, MEASURE]
-    if panel.compact:
+    keys = [*panel.keys, MEASURE]
+
+    def gathered(values: DataFrame) -> DataFrame:
         exact = F.percentile(VALUE, list(probabilities))
         return values.groupBy(*keys).agg(F.count("*").alias(COUNT), exact.alias(QUANTILES))
 
-    def neighbours(count: Column) -> list[Column]:
-        return [side((count - 1) * probability) for probability in probabilities for side in (F.floor, F.ceil)]
-
-    def interpolated(index: int, probability: float) -> Column:
-        below, above = F.col("picked")[2 * index], F.col("picked")[2 * index + 1]
-        return below + (above - below) * ((F.col(COUNT) - 1) * probability % 1)
-
-    quantiles = F.array(*(interpolated(*numbered) for numbered in enumerate(probabilities)))
-    return order_statistics(values, keys, neighbours).select(*keys, COUNT, quantiles.alias(QUANTILES))
+    stacked = panel.transform(lambda rows: long_values(rows, panel.keys, measures))
+    return stacked.by_length(gathered, lambda values: _searched_quantiles(values, keys, probabilities)).rows
 
 
 def with_quantiles(panel: Panel, measures: Mapping[str, Column], probabilities: Sequence[float]) -> Panel:
     """Give every row, under each name, an array of quantiles of its whole series; null without values."""
-    if panel.compact:
-        return panel.with_aggregates({name: F.percentile(v, list(probabilities)) for name, v in measures.items()})
-    spread = [F.max(F.when(F.col(MEASURE) == name, F.col(QUANTILES))).alias(name) for name in measures]
-    per_series = quantile_table(panel, measures, probabilities).groupBy(*panel.keys).agg(*spread)
-    sizes = panel.rows.groupBy(*panel.keys).agg(F.count("*").alias(_SIZE))
-    sized = checkpoint(per_series.join(sizes, list(panel.keys)))
-    joined = join_groups(panel.rows, sized, panel.keys, _SIZE)
-    return replace(panel, rows=joined.select(*panel.rows.columns, *measures))
+    keys = list(panel.keys)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        exact = {name: F.percentile(value, list(probabilities)).over(panel.whole) for name, value in measures.items()}
+        return rows.withColumns(exact)
+
+    def by_search(rows: DataFrame) -> DataFrame:
+        found = _searched_quantiles(long_values(rows, keys, measures), [*keys, MEASURE], probabilities)
+        spread = [F.max(F.when(F.col(MEASURE) == name, F.col(QUANTILES))).alias(name) for name in measures]
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE))
+        per_series = checkpoint(found.groupBy(*keys).agg(*spread).join(sizes, keys))
+        return join_groups(rows, per_series, keys, _SIZE).select(*rows.columns, *measures)
+
+    return panel.by_length(by_window, by_search)
 
 
 def with_equal_count_bins(panel: Panel, bins: int, name: str) -> Panel:
     """Put each `value` in bin floor(bins * r / n), where r of its series' n values are smaller."""
-    if panel.compact:
+
+    def by_rank(rows: DataFrame) -> DataFrame:
         by_value = Window.partitionBy(*panel.keys).orderBy(VALUE)
         count = F.count("*").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        number = ((F.rank().over(by_value) - 1).cast("bigint") * bins / count).cast("int")
-        return replace(panel, rows=panel.rows.withColumn(name, number))
+        return rows.withColumn(name, ((F.rank().over(by_value) - 1).cast("bigint") * bins / count).cast("int"))
 
     def last_before_each_bin(count: Column) -> list[Column]:
         return [F.ceil(count * number / bins) - 1 for number in range(1, bins)]
 
-    edges = checkpoint(order_statistics(panel.rows, panel.keys, last_before_each_bin))
-    renamed = edges.withColumnsRenamed({COUNT: _SIZE, "picked": _EDGES})
-    joined = join_groups(panel.rows, renamed, panel.keys, _SIZE)
-    number = total(*((F.col(VALUE) > F.col(_EDGES)[edge]).cast("int") for edge in range(bins - 1)))
-    return replace(panel, rows=joined.select(*panel.rows.columns, number.alias(name)))
+    def by_edges(rows: DataFrame) -> DataFrame:
+        edges = checkpoint(order_statistics(rows, panel.keys, last_before_each_bin))
+        joined = join_groups(rows, edges.withColumnsRenamed({COUNT: _SIZE, "picked": _EDGES}), panel.keys, _SIZE)
+        number = total(*((F.col(VALUE) > F.col(_EDGES)[edge]).cast("int") for edge in range(bins - 1)))
+        return joined.select(*rows.columns, number.cast("int").alias(name))
+
+    return panel.by_length(by_rank, by_edges)
 
 
 def order_statistics(
@@ -106,6 +107,18 @@ def order_statistics(
     return searches.groupBy(*keys, COUNT).agg(in_order["low"].alias("picked"))
 
 
+def _searched_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    def neighbours(count: Column) -> list[Column]:
+        return [side((count - 1) * probability) for probability in probabilities for side in (F.floor, F.ceil)]
+
+    def interpolated(index: int, probability: float) -> Column:
+        below, above = F.col("picked")[2 * index], F.col("picked")[2 * index + 1]
+        return below + (above - below) * ((F.col(COUNT) - 1) * probability % 1)
+
+    quantiles = F.array(*(interpolated(*numbered) for numbered in enumerate(probabilities)))
+    return order_statistics(values, keys, neighbours).select(*keys, COUNT, quantiles.alias(QUANTILES))
+
+
 def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, cells: int) -> DataFrame:
     """One pass: shrink each search to the cell that holds its rank, counted from that cell's start."""
     span = [*keys, "low", "high"]

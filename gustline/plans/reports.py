@@ -68,7 +68,7 @@ def _correlations(rows: DataFrame, features: list[str], settings: ExplorationSet
 
 def _boxes(rows: DataFrame, features: list[str], settings: ExplorationSettings) -> DataFrame:
     measures = z_scores(rows, features) if settings.standardise_boxes else as_they_are(features)
-    boxes = box_statistics(Panel(rows, (), rows.count()), measures).drop(COUNT)
+    boxes = box_statistics(Panel.bounded(rows, rows.count(), keys=()), measures).drop(COUNT)
     named = boxes.withColumnsRenamed({MEASURE: "feature", "n_outliers": "outliers"})
     return named.unpivot("feature", None, "item", "value").select(F.lit(ALL_CATEGORIES).alias(CATEGORY), "*")
 

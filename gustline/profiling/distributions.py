@@ -64,13 +64,11 @@ def box_statistics(panel: Panel, measures: Mapping[str, Column], whisker: float
 
 def _values_with_quartiles(panel: Panel, measures: Mapping[str, Column]) -> DataFrame:
     probabilities = list(QUARTILES.values())
-    if panel.keys and panel.compact:
+    if panel.keys:
         wide = with_quantiles(panel, {f"_{name}_q": value for name, value in measures.items()}, probabilities).rows
-        entries = (
-            F.struct(F.lit(name).alias(MEASURE), value.cast("double").alias(VALUE), F.col(f"_{name}_q").alias(QUANTILES))
-            for name, value in measures.items()
-        )
-        values = wide.select(*panel.keys, F.inline(F.array(*entries))).where(F.col(VALUE).isNotNull())
+        cells = [c for name, value in measures.items() for c in (F.lit(name), value.cast("double"), f"_{name}_q")]
+        stacked = F.stack(F.lit(len(measures)), *cells).alias(MEASURE, VALUE, QUANTILES)
+        values = wide.select(*panel.keys, stacked).where(F.col(VALUE).isNotNull())
     else:
         table = checkpoint(quantile_table(panel, measures, probabilities))
         values = join_groups(long_values(panel.rows, panel.keys, measures), table, [*panel.keys, MEASURE], COUNT)

@@ -59,8 +59,9 @@ def partial_pair_moments(rows: DataFrame, columns: Sequence[str], category: Colu
     def as_batch(name: str | None, grid: _Grid) -> pa.RecordBatch:
         x, y = (_Grid(*(matrix[places] for matrix in grid)) for places in ((first, second), (second, first)))
         labels = [pa.array([name] * len(first), pa.string()), pa.array(names[first]), pa.array(names[second])]
-        numbers = [x.count.astype("int64"), x.mean, y.mean, x.squares, y.squares, x.products, *x[-2:], *y[-2:]]
-        return pa.record_batch([*labels, *numbers], [CATEGORY, "x", "y", "n_pairs", *_STATISTICS])
+        statistics = [x.mean, y.mean, x.squares, y.squares, x.products, x.low, x.high, y.low, y.high]
+        arrays = [*labels, x.count.astype("int64"), *statistics]
+        return pa.record_batch(arrays, [CATEGORY, "x", "y", "n_pairs", *_STATISTICS])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grids: dict[str | None, _Grid] = {}
@@ -152,15 +153,8 @@ class _Grid(NamedTuple):
         count, sums = weights.T @ weights, shifted.T @ weights
         offset = sums / np.maximum(count, 1)
         squares = np.maximum((shifted * shifted).T @ weights - sums * offset, 0.0)
-
-        is_complete = present.all(axis=1)
-        complete, gappy = matrix[is_complete], matrix[~is_complete]
-        if len(complete):
-            gappy = np.vstack([gappy, complete.min(axis=0), complete.max(axis=0)])
-        beside = [gappy[~np.isnan(other)] for other in gappy.T]
-        low = np.column_stack([np.fmin.reduce(part, axis=0, initial=np.inf) for part in beside])
-        high = np.column_stack([np.fmax.reduce(part, axis=0, initial=-np.inf) for part in beside])
-        return cls(count, centre[:, None] + offset, squares, shifted.T @ shifted - sums * offset.T, low, high)
+        products = shifted.T @ shifted - sums * offset.T
+        return cls(count, centre[:, None] + offset, squares, products, *_extremes_beside_each(matrix))
 
     def merged(self, other: "_Grid") -> "_Grid":
         count, gap = self.count + other.count, other.mean - self.mean
@@ -173,3 +167,16 @@ class _Grid(NamedTuple):
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
         )
+
+
+def _extremes_beside_each(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest value of column i in the rows that have column j."""
+    is_complete = ~np.isnan(matrix).any(axis=1)
+    complete, candidates = matrix[is_complete], matrix[~is_complete]
+    if len(complete):
+        # The complete rows count for every pair alike, so two rows of their extremes can stand in for them.
+        candidates = np.vstack([candidates, complete.min(axis=0), complete.max(axis=0)])
+    beside = [candidates[~np.isnan(column)] for column in candidates.T]
+    low = np.column_stack([np.fmin.reduce(rows, axis=0, initial=np.inf) for rows in beside])
+    high = np.column_stack([np.fmax.reduce(rows, axis=0, initial=-np.inf) for rows in beside])
+    return low, high

@@ -25,7 +25,6 @@ from gustline.operators.quantiles import (
 )
 from gustline.profiling.distributions import as_they_are
 from gustline.sources.formats import small_frame
-from gustline.sources.scratch import materialize
 
 _FOLD = "_fold"
 _MATRIX_SCHEMA = "x string, y string, baseline_mae double, model_mae double"
@@ -40,13 +39,13 @@ def predictive_power_by_series(panel: Panel, predictors: Sequence[str], bins: in
     keys, power = (*panel.keys, "x"), F.col(POWER)
     is_odd = F.dayofmonth(TIME) % 2 == 1
 
-    def stored_if_searched(step: Panel) -> Panel:
-        return step if step.compact else step.transform(materialize)
+    def paired_with_power(rows: DataFrame) -> DataFrame:
+        stacked = rows.where(power.isNotNull()).unpivot([*panel.keys, TIME, POWER], list(predictors), "x", VALUE)
+        return stacked.where(F.col(VALUE).isNotNull())
 
-    stacked = panel.rows.where(power.isNotNull()).unpivot([*panel.keys, TIME, POWER], list(predictors), "x", VALUE)
-    pairs = stored_if_searched(Panel(stacked.where(F.col(VALUE).isNotNull()), keys, panel.longest))
+    pairs = panel.transform(paired_with_power).subdivided("x").with_long_stored()
     binned = with_equal_count_bins(with_quantiles(pairs, {"overall": power}, [0.5]), bins, "bin")
-    by_bin = stored_if_searched(Panel(binned.rows.drop(VALUE), (*keys, "bin"), panel.longest))
+    by_bin = binned.subdivided("bin").with_long_stored()
     rows = with_quantiles(by_bin, {"odd": F.when(is_odd, power), "even": F.when(~is_odd, power)}, [0.5]).rows
 
     overall = F.col("overall")[0]
@@ -74,7 +73,8 @@ def predictive_power_matrix(
         measures = as_they_are(sources)
         sketch = F.percentile_approx(VALUE, [number / bins for number in range(1, bins)], 10 * bins)
         edges = dict(long_values(rows, (), measures).groupBy(MEASURE).agg(sketch).collect())
-        medians = dict(quantile_table(Panel(rows, (), n_rows), measures, [0.5]).select(MEASURE, QUANTILES).collect())
+        as_one_series = Panel.bounded(rows, n_rows, keys=())
+        medians = dict(quantile_table(as_one_series, measures, [0.5]).select(MEASURE, QUANTILES).collect())
         fold = F.pmod(F.xxhash64(F.lit(seed), *FARM_HOUR), F.lit(folds))
         in_folds = rows.select(packed(sources), fold.alias(_FOLD))
         edge_table, median_row = (np.array([found[name] for name in sources]) for found in (edges, medians))

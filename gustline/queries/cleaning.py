@@ -46,7 +46,8 @@ def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def attach_on_listed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each hour's power, filled with the earlier prediction only if its site listed that hour."""
     data = DataFolder(spark, folder)
-    hours = attach.attach_predictions(inputs.hours(spark, folder), data.prior_predictions(), wanted_hours(data.test_hours()))
+    listed = wanted_hours(data.test_hours())
+    hours = attach.attach_predictions(inputs.hours(spark, folder), data.prior_predictions(), listed)
     return hours.select(*FARM_HOUR, "listed", POWER, attach.FILLED)
 
 

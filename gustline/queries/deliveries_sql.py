@@ -18,7 +18,8 @@ MERGE_DATA = f"WITH {MERGED} SELECT * FROM merged"
 
 QUARANTINE_RAW_ROWS = f"""
 WITH raw_lines AS (
-    SELECT 'wind_forecasts' AS source_table, line_id AS row_id, site_id, issue_date AS raw_date, hors FROM wind_forecasts
+    SELECT 'wind_forecasts' AS source_table, line_id AS row_id, site_id, issue_date AS raw_date, hors
+    FROM wind_forecasts
     UNION SELECT 'power_wide', line_id, site_id, valid_date, 1 FROM power_wide
     UNION SELECT 'test_hours', test_id, site_id, valid_date, 1 FROM test_hours
 )

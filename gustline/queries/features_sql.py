@@ -119,7 +119,8 @@ FROM numbered ASOF LEFT JOIN ws_means USING ({FARM}, position) ASOF LEFT JOIN wd
 _MEANS = [*(rolling("avg", "ws", 2**level) for level in range(5)), "0"]
 
 DECOMPOSE_BANDS = _per_hour(
-    "ws", *(f"CASE WHEN {_MEANS[4]} IS NOT NULL THEN {_MEANS[i]} - {_MEANS[i + 1]} END AS ws_decomp_{i}" for i in range(5))
+    "ws",
+    *(f"CASE WHEN {_MEANS[4]} IS NOT NULL THEN {_MEANS[i]} - {_MEANS[i + 1]} END AS ws_decomp_{i}" for i in range(5)),
 )
 
 ATTACHED_TARGET_FEATURES = f"""

@@ -84,8 +84,10 @@ def forecasts(name: str = "forecasts", arrival: str = "DESC") -> str:
 
 def clipped(source: str, keys: str = FARM, fitted: str = "true") -> str:
     """`clipped`: the source with u, v and ws limited to their series' 5% and 95% quantiles."""
-    low, high = (f"quantile_cont(CASE WHEN {fitted} THEN {{0}} END, {q}) OVER (PARTITION BY {keys})" for q in (0.05, 0.95))
-    return f"clipped AS (SELECT * REPLACE ({each(limited('{0}', low, high) + ' AS {0}', 'u', 'v', 'ws')}) FROM {source})"
+    value = f"CASE WHEN {fitted} THEN {{0}} END"
+    low, high = (f"quantile_cont({value}, {q}) OVER (PARTITION BY {keys})" for q in (0.05, 0.95))
+    measures = each(limited("{0}", low, high) + " AS {0}", "u", "v", "ws")
+    return f"clipped AS (SELECT * REPLACE ({measures}) FROM {source})"
 
 
 def featured(keys: str = FARM) -> str:

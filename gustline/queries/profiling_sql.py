@@ -47,8 +47,10 @@ def _boxes(source: str, keys: str) -> str:
     FROM {source} JOIN quartiles USING ({keys})
 ), boxes AS (
     SELECT {keys}, n_values, q1, median, q3,
-           least(min(value) FILTER (is_near), q1) AS whisker_low, greatest(max(value) FILTER (is_near), q3) AS whisker_high,
-           median - 1.57 * (q3 - q1) / sqrt(n_values) AS notch_low, median + 1.57 * (q3 - q1) / sqrt(n_values) AS notch_high,
+           least(min(value) FILTER (is_near), q1) AS whisker_low,
+           greatest(max(value) FILTER (is_near), q3) AS whisker_high,
+           median - 1.57 * (q3 - q1) / sqrt(n_values) AS notch_low,
+           median + 1.57 * (q3 - q1) / sqrt(n_values) AS notch_high,
            count(*) FILTER (NOT is_near) AS n_outliers
     FROM placed GROUP BY {keys}, n_values, q1, median, q3
 )"""
@@ -98,7 +100,8 @@ WITH {HOURS}, binned AS (
     FROM archived UNPIVOT (value FOR x IN (u, v, ws, wd)) WHERE wp IS NOT NULL
     WINDOW predictor AS (PARTITION BY {FARM}, x)
 ), steps AS (
-    SELECT {FARM}, x, bin, 1 - binned.fold AS fold, median(wp) AS height FROM binned GROUP BY {FARM}, x, bin, binned.fold
+    SELECT {FARM}, x, bin, 1 - binned.fold AS fold, median(wp) AS height
+    FROM binned GROUP BY {FARM}, x, bin, binned.fold
 )
 SELECT {FARM}, x, count(*) AS n_rows, avg(abs(wp - coalesce(height, overall))) AS model_mae,
        avg(abs(wp - overall)) AS baseline_mae,

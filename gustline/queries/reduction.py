@@ -11,17 +11,18 @@ from gustline.plans import preparation
 from gustline.profiling.pairs import strategy_correlations
 from gustline.queries import inputs
 from gustline.settings import Settings
-from gustline.sources.scratch import scratch_folder
+from gustline.sources.scratch import cached, scratch_folder
 
 
 def aggregate_weather(spark: SparkSession, folder: str) -> DataFrame:
     """One forecast per farm and hour: the fourth where power is known, the freshest where it is not."""
-    return _reduced(spark, folder, ReductionSettings())
+    return _reduced(inputs.merged(spark, folder), ReductionSettings())
 
 
 def aggregate_weather_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean of each hour's forecasts, after thinning the history to look like the hours to predict."""
-    return _reduced(spark, folder, ReductionSettings(all_hours=("thinned_average",)))
+    with cached(inputs.merged(spark, folder)) as merged:
+        return _reduced(merged, ReductionSettings(all_hours=("thinned_average",)))
 
 
 def aggregate_weather_site_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,8 @@ def freshest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecasts_by_order(spark: SparkSession, folder: str) -> DataFrame:
     """Four data sets from the overlapping forecasts, oldest to freshest."""
-    return preparation.split_by_forecast_order(spark, inputs.merged(spark, folder), scratch_folder(spark, "orders"))["orders"]
+    merged, output = inputs.merged(spark, folder), scratch_folder(spark, "orders")
+    return preparation.split_by_forecast_order(spark, merged, output)["orders"]
 
 
 def random_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +74,7 @@ def compare_reduction_strategies(spark: SparkSession, folder: str) -> DataFrame:
     return strategy_correlations(inputs.merged(spark, folder))
 
 
-def _reduced(spark: SparkSession, folder: str, settings: ReductionSettings) -> DataFrame:
-    merged, output = inputs.merged(spark, folder), scratch_folder(spark, "reduced")
+def _reduced(merged: DataFrame, settings: ReductionSettings) -> DataFrame:
+    spark = merged.sparkSession
+    output = scratch_folder(spark, "reduced")
     return preparation.aggregate_weather(spark, merged, output, Settings(reduction=settings))["reduced"]

@@ -80,7 +80,7 @@ class BacktestUploads(_UploadStream):
     def store(self, scored: DataFrame) -> None:
         lines = _with_truth(scored).select(UPLOAD, LINE, F.col("date").alias("date_text"), POWER, "prediction")
         self.output.add_new(lines)
-        recompute(self.upload_errors, lines, [self.output], lambda rows: prediction_errors(rows, "prediction", [UPLOAD]))
+        recompute(self.upload_errors, lines, [self.output], _upload_errors)
 
     def result(self) -> DataFrame:
         """The lines, each with its upload's mean absolute error."""
@@ -108,6 +108,10 @@ def _with_truth(scored: DataFrame) -> DataFrame:
     return scored.withColumn(POWER, decimal_number(F.col(POWER)))
 
 
+def _upload_errors(lines: DataFrame) -> DataFrame:
+    return prediction_errors(lines, "prediction", [UPLOAD])
+
+
 def _daily_errors(upload_errors: DataFrame) -> DataFrame:
     n_lines = F.sum("n_compared")
     means = ((F.sum(F.col(name) * F.col("n_compared")) / n_lines).alias(name) for name in ("mae", "mse"))

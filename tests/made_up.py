@@ -109,7 +109,8 @@ def _meter_lines(random: np.random.Generator) -> Rows:
     lines = []
     for site, (first, hours, _) in LIVE_SITES.items():
         for moment in (first + hour * HOUR for hour in range(hours) if hour % 97 != 5):
-            cells = {farm: None if _is_blind(moment) else _power(random, _speed(site, moment)) for farm in METERED_FARMS}
+            metered = () if _is_blind(moment) else METERED_FARMS
+            cells = dict.fromkeys(METERED_FARMS) | {farm: _power(random, _speed(site, moment)) for farm in metered}
             lines.append({"site_id": site, "valid_date": hour_code(moment), **cells, "received_at": moment + HOUR})
     changes = ({"wp1": 1.02}, {"wp1": None}, {"wp2": NAN}, {"wp1": -1.0}, {})
     corrections = [

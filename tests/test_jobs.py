@@ -162,7 +162,8 @@ def test_training_records_how_the_model_came_about(spark, prepared, tmp_path):
 
 def test_exported_predictions_can_be_attached_in_a_later_run(spark, odd_folder, prepared, tmp_path):
     predictions = prepared["predict"].withColumn("wp", F.col("ws") / 13)
-    exported = modelling.export_predictions(spark, predictions, DataFolder(spark, odd_folder).test_hours(), tmp_path / "wide")
+    requests = DataFolder(spark, odd_folder).test_hours()
+    exported = modelling.export_predictions(spark, predictions, requests, tmp_path / "wide")
     header = next((tmp_path / "wide").rglob("*.csv")).read_text().splitlines()[0]
     assert header == "site_id,valid_at,wp1,wp2,wp3,wp4,wp5,wp6"
     assert 0 < exported.facts["n_hours_without_prediction"] < exported.facts["n_hours"]

@@ -74,7 +74,15 @@ def test_a_long_series_is_numbered_by_many_tasks(spark):
 def test_many_copies_do_not_make_a_short_series_long(spark):
     copies = hourly(spark, wp1=[1.0, 2.0]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
     panel = Panel.distinct(copies)
-    assert (panel.longest, panel.compact, panel.rows.count()) == (2, True, 2)
+    assert panel.long is None and panel.short.count() == 2
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_only_the_long_series_take_the_second_plan(spark):
+    rows = hourly(spark, long=np.zeros(101), short=np.zeros(100), tiny=np.zeros(3))
+    panel = Panel.distinct(rows.union(rows))
+    assert sorted(panel.short.groupBy("windfarm").count().collect()) == [("short", 100), ("tiny", 3)]
+    assert panel.long.groupBy("windfarm").count().collect() == [("long", 101)]
 
 
 def test_small_facts_are_broadcast(spark, groups):

@@ -37,7 +37,8 @@ def assert_true_density(curve, values):
 
 
 def test_sketched_clip_bounds_come_with_exact_counts(spark, odd_folder, hours):
-    found, farms = in_order(cleaning.approx_clip_bounds(spark, odd_folder), "measure"), hours.groupby(["site_id", "windfarm"])
+    found = in_order(cleaning.approx_clip_bounds(spark, odd_folder), "measure")
+    farms = hours.groupby(["site_id", "windfarm"])
     assert len(found) == 3 * farms.ngroups
     for row in found.itertuples():
         values = farms.get_group((row.site_id, row.windfarm))[row.measure].dropna()

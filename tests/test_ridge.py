@@ -116,7 +116,8 @@ def test_leaving_out_each_farm_name(spark, odd_folder, rows):
 
 def test_the_wide_export_has_every_requested_hour_of_the_archived_sites(spark, odd_folder, rows):
     sql = f"WITH {inputs_sql.WANTED} FROM wanted WHERE site_id IN (SELECT site_id FROM farm_hours)"
-    requested, predict = in_order(run_sql(sql, odd_folder).to_pandas(), "site_id", "valid_at"), subset(odd_folder, "predict")
+    requested = in_order(run_sql(sql, odd_folder).to_pandas(), "site_id", "valid_at")
+    predict = subset(odd_folder, "predict")
     cells = predict.assign(wp=Ridge(rows).predict(predict)).set_index(["site_id", "valid_at", "windfarm"]).wp.unstack()
     found = in_order(models.export_predictions_wide(spark, odd_folder), "site_id", "valid_at")
     assert found.iloc[:, :2].equals(requested)
@@ -132,7 +133,8 @@ def test_predicting_again_from_lagged_power(spark, odd_folder):
         filled = hours.wp.fillna(estimate).clip(0, 1).groupby([hours.site_id, hours.windfarm])
         lagged = hours[["ws"]].assign(**{f"l{back}": filled.shift(back) for back in (1, 3, 24)}, intercept=1.0)
         fitted = lagged.notna().all(axis=1) & (hours.wp > -0.1)
-        estimate = (np.exp(lagged @ penalised_least_squares(lagged[fitted], hours.wp[fitted], 30)) - 0.1).fillna(estimate)
+        weights = penalised_least_squares(lagged[fitted], hours.wp[fitted], 30)
+        estimate = (np.exp(lagged @ weights) - 0.1).fillna(estimate)
         assert_close(found[f"estimate_{number}"], estimate[hours.wp.isna()])
 
 

@@ -98,7 +98,7 @@ def test_importances_do_not_depend_on_the_layout(train, data):
 
 def test_rows_outside_a_subset_have_no_part_in_its_fit(train, data):
     inside, settings = F.hour("valid_at") < 18, ModelSettings()
-    spoiled = train.withColumns({name: F.when(inside, F.col(name)).otherwise(F.col(name) * 1.5) for name in ("ws", "side")})
+    spoiled = train.withColumns({name: F.col(name) * F.when(inside, 1).otherwise(1.5) for name in ("ws", "side")})
     with training_set(spoiled) as other:
         one, another = (fit_subsets(table, [inside], settings)[0].model(settings) for table in (data, other))
     assert one == another
@@ -122,7 +122,8 @@ def test_cross_validation_equals_fitting_each_split_on_its_own(data, rows, draw)
 
 
 def test_a_learning_curve_equals_fitting_each_sample_on_its_own(data, rows, draw):
-    found = in_order(validation.learning_curve(data, PLAIN, CurveSettings(shares=(0.325, 1.0), splits=Splits(2))), "step_no")
+    curve = CurveSettings(shares=(0.325, 1.0), splits=Splits(2))
+    found = in_order(validation.learning_curve(data, PLAIN, curve), "step_no")
     n_train = len(rows) - tenth(rows)
     assert list(found.train_size) == [n_train * 325 // 1000, n_train]
     splits = [draw(rows, f"split {number}", tenth(rows)) for number in range(2)]
