@@ -25,7 +25,8 @@ ANGLES: Registry[Callable[[Column], Column]] = Registry(
 
 def finite(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder by infinity is a finite value itself and NaN for any other, so the value is computed only once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def limited(value: Column, low: Column | float, high: Column | float) -> Column:

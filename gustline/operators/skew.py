@@ -14,8 +14,8 @@ BROADCAST_BYTES_SETTING = "spark.gustline.maxBroadcastBytes"
 # Hot groups are cut into pieces of at least this share of all rows, so there are fewer than 1 / share.
 _SMALLEST_PIECE_SHARE = 1e-5
 
-# Work that is heavy per row is spread over all cores from the first size on, and cut up further at the second.
-_SMALLEST_TASK_ROWS = 5_000
+# Work that is heavy per row is spread over all cores, as far as its tasks stay between these sizes.
+_SMALLEST_TASK_ROWS = 1_000
 _LARGEST_TASK_ROWS = 1_000_000
 
 _PIECES = "_pieces"

@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 def get_session(name: str = "gustline") -> SparkSession:
     """The running session, or a new one with the master and settings that spark-submit was given."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    # Recording the Python line behind every column takes about a third of the time of planning the features.
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", False)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

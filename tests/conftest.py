@@ -5,10 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from gustline.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from gustline.sources.readers import DELIVERED_SCHEMAS
 from tests import made_up
-from tests.support import session_settings
+from tests.support import LOW_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Small batches make every series cross Arrow batches.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
         # A zone with daylight saving shows up anything that depends on the session's zone.
@@ -36,8 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the plans meant for huge series and for facts too large to broadcast."""
-    with session_settings(spark, {GROUP_ROWS_SETTING: 100, BROADCAST_BYTES_SETTING: 0}):
+    with session_settings(spark, LOW_LIMITS):
         yield
 
 

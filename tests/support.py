@@ -11,8 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from gustline.sources.readers import DELIVERED_SCHEMAS
 
+# Limits so low that small tables take the plans meant for huge series and for facts too large to broadcast.
+LOW_LIMITS = {GROUP_ROWS_SETTING: 100, BROADCAST_BYTES_SETTING: 0}
+
 
 def given_folder(scale: str) -> str:
     """A folder of the shared test tables."""

@@ -13,7 +13,11 @@ from gustline.sources.scratch import checkpoint
 from tests.support import hourly, physical_plan, session_settings
 
 # Without these, Spark would put all of a small table into one task or broadcast it.
-AS_ON_A_CLUSTER = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_ON_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="module")

@@ -1,10 +1,11 @@
 """Every query that SQL can state returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, given_folder, run_sql
+from tests.support import LOW_LIMITS, assert_same_rows, given_folder, run_sql, session_settings
 
 MODULES = ("deliveries", "reduction", "cleaning", "features", "extensions", "profiling", "models", "streams")
 
@@ -37,27 +38,54 @@ WITH_SECOND_PLAN = (
 )
 
 
-def check(spark, name, folder):
-    query, sql = QUERIES[name]
-    assert_same_rows(query(spark, folder), run_sql(sql, folder))
+def run_comparisons(request, spark, folder):
+    """Compare all queries that the selected tests ask for. Small queries leave cores idle, so several run at once."""
+
+    def compare(name):
+        query, sql = QUERIES[name]
+        assert_same_rows(query(spark, folder), run_sql(sql, folder))
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark):
+    return run_comparisons(request, spark, given_folder("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_folder):
+    return run_comparisons(request, spark, odd_folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_folder):
+    return run_comparisons(request, spark, empty_folder)
+
+
+@pytest.fixture(scope="module")
+def with_second_plan(request, spark, odd_folder):
+    with session_settings(spark, LOW_LIMITS):
+        return run_comparisons(request, spark, odd_folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_given_tables(spark, name):
-    check(spark, name, given_folder("sf0.001"))
+def test_on_the_given_tables(on_given_tables, name):
+    on_given_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_folder, name):
-    check(spark, name, odd_folder)
+def test_on_odd_rows(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
-@pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("name", WITH_SECOND_PLAN)
-def test_with_series_spread_over_many_tasks(spark, odd_folder, name):
-    check(spark, name, odd_folder)
+def test_with_series_spread_over_many_tasks(with_second_plan, name):
+    with_second_plan[name].result()
