@@ -29,7 +29,7 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
     """The squared error that splits on each input remove, with a row per subset."""
     design, seed, min_leaf_rows = data.design, settings.seed, settings.min_leaf_rows
     shards = max(1, math.ceil(data.n_rows / settings.rows_per_tree))
-    trees_per_shard = math.ceil(settings.min_trees / shards)
+    trees_per_shard = min(math.ceil(settings.min_rows_seen / max(data.n_rows, 1)), settings.max_trees_per_row)
     trees = shards * trees_per_shard
     tasks = min(trees, max(data.rows.sparkSession.sparkContext.defaultParallelism, trees // _TREES_PER_TASK))
 

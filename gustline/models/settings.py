@@ -33,15 +33,18 @@ class ModelSettings:
     factor: float = 1.0
     min_leaf_rows: int = 30
     # Every row is used: a larger table gets more trees, not larger ones.
-    min_trees: int = 16
     rows_per_tree: int = 12_000
+    # A few small trees would be noisy, so a small table is used again until the trees have seen this many rows.
+    min_rows_seen: int = 100_000
+    max_trees_per_row: int = 100
     seed: int = 42
 
     def __post_init__(self) -> None:
         require(self.name and "/" not in self.name, "a model's name is one part of a path")
         require(self.alpha > 0, "the ridge penalty must be positive")
         require(self.factor >= 0, "the selection factor can't be negative")
-        require(min(self.min_leaf_rows, self.min_trees, self.rows_per_tree) >= 1, "tree sizes start at 1")
+        sizes = (self.min_leaf_rows, self.rows_per_tree, self.min_rows_seen, self.max_trees_per_row)
+        require(min(sizes) >= 1, "tree sizes start at 1")
 
 
 @dataclass(frozen=True)

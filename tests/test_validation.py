@@ -27,6 +27,11 @@ def rows(odd_folder):
     return model_rows(subset(odd_folder, "train"))
 
 
+@pytest.fixture(scope="module")
+def given_rows():
+    return model_rows(subset(given_folder("sf0.01"), "train"))
+
+
 @pytest.fixture(scope="module")
 def train(spark, odd_folder):
     return materialize(inputs.train(spark, odd_folder))
@@ -150,30 +155,24 @@ def test_tuning_equals_a_plain_nested_search(data, rows, draw):
         assert_close((winner.test_mae, winner.test_mse), np.round(Ridge(rest, winner.alpha).errors(test), 5))
 
 
-class TestOnTheGivenTables:
-    @pytest.fixture(scope="class")
-    def folder(self):
-        return given_folder("sf0.01")
-
-    @pytest.fixture(scope="class")
-    def rows(self, folder):
-        return model_rows(subset(folder, "train"))
-
-    def test_every_split_beats_the_median(self, spark, folder, rows):
-        found = in_order(models.cross_validate_model(spark, folder), "split_no")
-        assert list(found.n_test) == [tenth(rows)] * 5 and set(found.n_train + found.n_test) == {len(rows)}
-        assert (found.test_mae < median_error(rows.wp)).all()
-
-    def test_more_data_does_no_harm(self, spark, folder, rows):
-        found = in_order(models.learning_curve(spark, folder), "step_no")
-        assert list(found.train_size) == [(len(rows) - tenth(rows)) * n // 1000 for n in (100, 325, 550, 775, 1000)]
-        assert found.test_mean.iloc[-1] < min(median_error(rows.wp), 1.05 * found.test_mean[0])
-
-    def test_tuning_chooses_the_most_dependable_winner(self, spark, folder, rows):
-        found = in_order(models.tune_and_train_model(spark, folder), "split_no")
-        for row in found.itertuples():
-            assert_close(row.mae_median, (np.median(row.inner_maes) + row.test_mae) / 2, 1e-5)
-            assert_close(row.mae_std, np.std([*row.inner_maes, row.test_mae]), 1e-5)
-        assert_close(found.mae_eval, found.mae_median + found.mae_std)
-        assert list(found.index[found.chosen]) == [found.mae_eval.idxmin()]
-        assert (found.test_mae < median_error(rows.wp)).all()
+def test_every_split_of_the_given_tables_beats_the_median(spark, given_rows):
+    found = in_order(models.cross_validate_model(spark, given_folder("sf0.01")), "split_no")
+    assert list(found.n_test) == [tenth(given_rows)] * 5 and set(found.n_train + found.n_test) == {len(given_rows)}
+    assert (found.test_mae < median_error(given_rows.wp)).all()
+
+
+def test_more_of_the_given_tables_does_no_harm(spark, given_rows):
+    found = in_order(models.learning_curve(spark, given_folder("sf0.01")), "step_no")
+    n_train = len(given_rows) - tenth(given_rows)
+    assert list(found.train_size) == [n_train * thousandths // 1000 for thousandths in (100, 325, 550, 775, 1000)]
+    assert found.test_mean.iloc[-1] < min(median_error(given_rows.wp), 1.05 * found.test_mean[0])
+
+
+def test_tuning_on_the_given_tables_chooses_the_most_dependable_winner(spark, given_rows):
+    found = in_order(models.tune_and_train_model(spark, given_folder("sf0.01")), "split_no")
+    for row in found.itertuples():
+        assert_close(row.mae_median, (np.median(row.inner_maes) + row.test_mae) / 2, 1e-5)
+        assert_close(row.mae_std, np.std([*row.inner_maes, row.test_mae]), 1e-5)
+    assert_close(found.mae_eval, found.mae_median + found.mae_std)
+    assert list(found.index[found.chosen]) == [found.mae_eval.idxmin()]
+    assert (found.test_mae < median_error(given_rows.wp)).all()
