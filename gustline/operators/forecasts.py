@@ -3,11 +3,24 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.times import MODELLED_PERIOD, Period, add_hours, hour_code, is_real_hour, parse_hour
-from gustline.names import FARM, FARM_HOUR, FARM_NAME, LEAD, MAX_LEAD, MEASURES, METERED_FARMS, POWER, SITE_HOUR, TIME
+from gustline.names import (
+    FARM,
+    FARM_HOUR,
+    FARM_NAME,
+    LEAD,
+    MAX_LEAD,
+    MEASURES,
+    METERED_FARMS,
+    POWER,
+    SITE,
+    SITE_HOUR,
+    TIME,
+)
+from gustline.operators.skew import max_group_rows, split_off
 
 ISSUED = "issued_at"
 
@@ -57,9 +70,20 @@ def usable_meter_lines(lines: DataFrame, period: Period | None = None) -> DataFr
     return dated.select(*SITE_HOUR, *METERED_FARMS, "line_id", "received_at")
 
 
+def oldest_run_first(*then_by: Column) -> WindowSpec:
+    """A farm hour's forecasts by falling lead. Site and hour come first, so one sort also serves joins on them."""
+    return Window.partitionBy(*SITE_HOUR, FARM_NAME).orderBy(F.desc(LEAD), *then_by)
+
+
 def current_forecasts(lines: DataFrame, period: Period | None = None) -> DataFrame:
-    """One row per farm, valid hour and lead, from the line that counts."""
-    return last_delivered(usable_forecast_lines(lines, period), FORECAST_KEY).select(*FARM_HOUR, LEAD, *MEASURES)
+    """One row per farm, valid hour and lead, from the line that counts.
+
+    The lines are shuffled by site and hour, which then also serves joining the power and reducing the hours.
+    """
+    usable = _with_crowded_sites_settled(usable_forecast_lines(lines, period))
+    lead_before = F.lag(LEAD, default=0).over(oldest_run_first(*map(F.desc, ARRIVAL)))
+    marked = usable.repartition(*SITE_HOUR).withColumn("_is_newest", F.col(LEAD) != lead_before)
+    return marked.where("_is_newest").select(*FARM_HOUR, LEAD, *MEASURES)
 
 
 def current_readings(lines: DataFrame, period: Period | None = None) -> DataFrame:
@@ -106,3 +130,17 @@ def with_power(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
 def merge_lines(forecast_lines: DataFrame, meter_lines: DataFrame, period: Period = MODELLED_PERIOD) -> DataFrame:
     """The merged table of a period, from the lines as delivered."""
     return with_power(current_forecasts(forecast_lines, period), current_readings(meter_lines, period))
+
+
+def _with_crowded_sites_settled(usable: DataFrame) -> DataFrame:
+    """Drop the superseded lines of the sites at which one hour's lines might be too many for a task.
+
+    An hour's lines come from at most 48 runs, so a count of each run's lines, a small job, clears all other sites.
+    """
+    runs = usable.groupBy(SITE, ISSUED).count()
+    most_per_run = max_group_rows(usable.sparkSession) // MAX_LEAD
+    if (runs.agg(F.max("count")).first()[0] or 0) <= most_per_run:
+        return usable
+    sites = runs.groupBy(SITE).agg(F.max("count").alias("_largest_run"), F.sum("count").alias("_n_lines"))
+    others, crowded = split_off(usable, sites.where(F.col("_largest_run") > most_per_run), [SITE], "_n_lines")
+    return others.unionByName(last_delivered(crowded, FORECAST_KEY))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.times import Period
 from gustline.names import FARM, TIME
-from gustline.operators.skew import join_groups, max_group_rows, task_count
+from gustline.operators.skew import join_groups, max_group_rows, split_off, task_count
 from gustline.sources.scratch import checkpoint, materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -142,5 +142,5 @@ def _divide(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, DataF
     n_short_rows, n_long_series = sizes.agg(F.zeroifnull(F.sum(F.when(fits, F.col(_SIZE)))), F.count_if(~fits)).first()
     if not n_long_series:
         return rows, n_short_rows, None
-    marked, is_long = join_groups(rows, checkpoint(sizes.where(~fits)), keys, _SIZE), F.col(_SIZE).isNotNull()
-    return marked.where(~is_long).select(*rows.columns), n_short_rows, marked.where(is_long).select(*rows.columns)
+    short, long = split_off(rows, sizes.where(~fits), keys, _SIZE)
+    return short, n_short_rows, long

@@ -6,7 +6,7 @@ All groups here are small by construction: an hour has at most one current forec
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gustline.errors import require, require_known
@@ -14,6 +14,7 @@ from gustline.functions.numeric import cosine, sine
 from gustline.functions.times import MODELLED_PERIOD, Period
 from gustline.names import DIRECTION, FARM_HOUR, FORECASTS_PER_HOUR, LEAD, MEASURES, POWER, SITE_HOUR, SPEED
 from gustline.operators.cycles import CYCLE_POSITION, Cycle, thin_history
+from gustline.operators.forecasts import oldest_run_first
 from gustline.registry import Registry
 
 ORDER = "forecast_order"
@@ -102,7 +103,7 @@ def ranked(forecasts: DataFrame) -> DataFrame:
 
     The other forecasts stay, with a null order.
     """
-    oldest_first = _oldest_first()
+    oldest_first = oldest_run_first()
     so_far = oldest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_hour = oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return forecasts.withColumns(
@@ -130,7 +131,7 @@ def per_hour(forecasts: DataFrame, aggregates: Mapping[str, Column]) -> DataFram
 @STRATEGIES.register("wide")
 def side_by_side(forecasts: DataFrame, settings: ReductionSettings | None = None) -> DataFrame:
     """An hour's first four forecasts in one row, oldest first. A forecast's missing measures become 0."""
-    placed = forecasts.withColumn(ORDER, F.row_number().over(_oldest_first()) - 1)
+    placed = forecasts.withColumn(ORDER, F.row_number().over(oldest_run_first()) - 1)
     cells = {
         f"{measure}_{place}": F.max(F.when(F.col(ORDER) == place, F.coalesce(measure, F.lit(0.0))))
         for measure in MEASURES
@@ -158,9 +159,7 @@ def hour_statistics(forecasts: DataFrame, statistics: Sequence[str]) -> DataFram
         F.struct(F.lit(name).alias("statistic"), *(value.alias(m) for m, value in _summaries(name).items()))
         for name in statistics
     ]
-    # An hour's few forecasts are smaller than their partial aggregates would be, so they are shuffled as they are.
-    hours = per_hour(forecasts.repartition(*FARM_HOUR), {"rows": F.array(*rows)})
-    stacked = hours.select(*FARM_HOUR, "n_forecasts", F.inline("rows"))
+    stacked = per_hour(forecasts, {"rows": F.array(*rows)}).select(*FARM_HOUR, "n_forecasts", F.inline("rows"))
     return stacked.select(*FARM_HOUR, "statistic", "n_forecasts", *_summaries(statistics[0]))
 
 
@@ -193,7 +192,7 @@ def _pick_by_power(
     if losses is not None:
         served = F.greatest(*(order.between(0, F.col(CANDIDATES) - 1) for order in wanted.values()))
         first = F.col(_FIRST_OF_HOUR)
-        rows = rows.withColumn(_FIRST_OF_HOUR, F.row_number().over(_oldest_first()) == 1).observe(
+        rows = rows.withColumn(_FIRST_OF_HOUR, F.row_number().over(oldest_run_first()) == 1).observe(
             losses, F.count_if(first).alias("n_hours"), F.count_if(first & ~served).alias("n_lost_hours")
         )
     picks = [F.when(F.col(ORDER) == order, name) for name, order in wanted.items()]
@@ -208,7 +207,3 @@ def _summaries(statistic: str) -> dict[str, Column]:
     values = {name: F.col(name) for name in MEASURES if name != DIRECTION}
     values |= {f"{DIRECTION}_sin": sine(F.col(DIRECTION)), f"{DIRECTION}_cos": cosine(F.col(DIRECTION))}
     return {name: STATISTICS[statistic](value) for name, value in values.items()}
-
-
-def _oldest_first() -> WindowSpec:
-    return Window.partitionBy(*FARM_HOUR).orderBy(F.desc(LEAD))

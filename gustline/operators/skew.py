@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.names import TIME
+from gustline.sources.scratch import checkpoint
 
 GROUP_ROWS_SETTING = "spark.gustline.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.gustline.maxBroadcastBytes"
@@ -59,3 +60,9 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn(_SALT, salt)
     repeated = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.greatest(pieces - 1, F.lit(0)))))
     return salted.join(repeated, [*keys, _SALT], "left").drop(_PIECES, _SALT)
+
+
+def split_off(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> tuple[DataFrame, DataFrame]:
+    """The hourly rows outside some groups and those inside them, so that each part can take its own plan."""
+    marked, is_inside = join_groups(rows, checkpoint(groups), keys, size), F.col(size).isNotNull()
+    return marked.where(~is_inside).select(*rows.columns), marked.where(is_inside).select(*rows.columns)

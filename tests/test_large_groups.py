@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.names import FARM
+from gustline.operators.forecasts import current_forecasts
 from gustline.operators.panel import Panel
 from gustline.operators.quantiles import order_statistics, quantile_table, with_equal_count_bins
+from gustline.operators.reduction import reduce_forecasts
 from gustline.operators.skew import join_groups
 from gustline.queries import inputs
+from gustline.sources.readers import DataFolder
 from gustline.sources.scratch import checkpoint
-from tests.support import hourly, physical_plan, session_settings
+from tests.support import assert_same_rows, hourly, physical_plan, session_settings
 
 # Without these, Spark would put all of a small table into one task or broadcast it.
 AS_ON_A_CLUSTER = {
@@ -106,9 +109,19 @@ def test_beyond_the_broadcast_limit_a_hot_group_is_salted(spark):
     assert found == {("hot", 6000, 6000), ("cold", 50, 50), ("unknown", None, 7)}
 
 
-def test_superseded_lines_are_dropped_before_the_shuffle(spark, odd_folder):
-    before_shuffle = physical_plan(inputs.forecasts(spark, odd_folder)).split("Exchange ")[-1]
-    assert "WindowGroupLimit" in before_shuffle
+def test_forecasts_are_shuffled_once_for_revisions_power_and_reduction(spark, odd_folder):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        plan = physical_plan(reduce_forecasts(inputs.merged(spark, odd_folder)))
+    assert plan.count("Exchange ") == plan.count("FileScan ") == 2
+
+
+def test_a_forecast_that_is_revised_all_the_time_is_settled_before_any_shuffle(spark, odd_folder):
+    lines = DataFolder(spark, odd_folder).forecast_lines()
+    revisions = lines.where("line_id = 1").withColumn("line_id", F.explode(F.sequence(F.lit(-1), F.lit(-20_000))))
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        current = current_forecasts(lines.union(revisions))
+        assert "WindowGroupLimit" in physical_plan(current).split("Exchange hashpartitioning")[-1]
+        assert_same_rows(current, inputs.forecasts(spark, odd_folder))
 
 
 def test_the_period_and_the_leads_reach_the_scan(spark, odd_folder):
