@@ -64,28 +64,34 @@ class Trees(NamedTuple):
         A swap matters only from the first node at which it turns the other way. So only those few detours
         are followed, where calling the forest would walk every tree again for every feature.
         """
-        predictions, changes = np.zeros(len(inputs)), np.zeros(inputs.shape)
+        n_rows, width = inputs.shape
+        predictions, changes = np.zeros(n_rows), np.zeros(inputs.size)
         for root in self.roots:
-            leaves, (rows, features, detour_leaves) = self._walk(root, inputs, substitutes)
-            predictions += self.value[leaves]
-            changes[rows, features] += self.value[detour_leaves] - self.value[leaves[rows]]
-        return predictions / len(self.roots), changes / len(self.roots)
-
-    def _walk(self, root: int, inputs: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's leaf in one tree, and the row, swapped feature and leaf of each detour."""
-        every_row, nodes = np.arange(len(inputs)), np.full(len(inputs), root)
-        detours, has_detour = np.empty((3, 0), np.intp), np.zeros(inputs.shape, bool)
+            leaves, swapped, detour_leaves = self._walk(root, inputs.ravel(), substitutes.ravel(), width)
+            estimates = self.value[leaves]
+            predictions += estimates
+            changes[swapped] += self.value[detour_leaves] - estimates[swapped // width]
+        return predictions / len(self.roots), changes.reshape(inputs.shape) / len(self.roots)
+
+    def _walk(self, root: int, inputs: np.ndarray, substitutes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """Walk flattened rows down one tree. Returns their leaves, and each detour's swapped cell and leaf."""
+        row_starts = np.arange(0, len(inputs), width)
+        nodes, has_detour = np.full(len(row_starts), root), np.zeros(len(inputs), bool)
+        swapped = detour_starts = detour_nodes = np.empty(0, np.intp)
         for _ in range(self.depth):
-            rows, swapped, at = detours
-            asked = self.feature[at]
-            detours[2] = self._child(at, np.where(asked == swapped, substitutes[rows, asked], inputs[rows, asked]))
-
-            asked = self.feature[nodes]
-            own, other = (self._child(nodes, values[every_row, asked]) for values in (inputs, substitutes))
-            turning = np.flatnonzero((own != other) & ~has_detour[every_row, asked])
-            has_detour[turning, asked[turning]] = True
-            detours, nodes = np.hstack([detours, [turning, asked[turning], other[turning]]]), own
-        return nodes, detours
+            asked = detour_starts + self.feature[detour_nodes]
+            values, meets_swap = inputs[asked], np.flatnonzero(asked == swapped)
+            values[meets_swap] = substitutes[asked[meets_swap]]
+            detour_nodes = self._child(detour_nodes, values)
+
+            asked = row_starts + self.feature[nodes]
+            nodes, other_nodes = self._child(nodes, inputs[asked]), self._child(nodes, substitutes[asked])
+            turning = np.flatnonzero((nodes != other_nodes) & ~has_detour[asked])
+            has_detour[asked[turning]] = True
+            swapped = np.append(swapped, asked[turning])
+            detour_starts = np.append(detour_starts, row_starts[turning])
+            detour_nodes = np.append(detour_nodes, other_nodes[turning])
+        return nodes, swapped, detour_nodes
 
     def _child(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         return self.children[2 * nodes + (values > self.threshold[nodes])]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gustline.errors import require, require_known
 from gustline.functions.numeric import cosine, sine
 from gustline.functions.times import MODELLED_PERIOD, Period
-from gustline.names import DIRECTION, FARM_HOUR, FORECASTS_PER_HOUR, LEAD, MEASURES, POWER, SITE_HOUR, SPEED
+from gustline.names import DIRECTION, FARM_HOUR, FORECASTS_PER_HOUR, MEASURES, POWER, SITE_HOUR, SPEED
 from gustline.operators.cycles import CYCLE_POSITION, Cycle, thin_history
 from gustline.operators.forecasts import oldest_run_first
 from gustline.registry import Registry

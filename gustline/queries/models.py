@@ -7,6 +7,7 @@ from gustline.functions.times import BLIND_PERIOD
 from gustline.models import validation
 from gustline.models.encoding import Encoding
 from gustline.models.fitting import fit_all, selection_table
+from gustline.models.power_model import PowerModel
 from gustline.models.repredict import repredict
 from gustline.models.sampling import assign_splits
 from gustline.models.settings import LogSpace, ModelSettings, TuningSettings
@@ -15,9 +16,11 @@ from gustline.models.training_set import training_set
 from gustline.names import FARM_HOUR, FARM_NAME, MEASURES, POWER, SPEED
 from gustline.operators.clipping import clip
 from gustline.operators.panel import without_copies
+from gustline.operators.reduction import ORDER, ReductionSettings
 from gustline.operators.selection import predict_rows, train_rows
-from gustline.plans import modelling, reports, stages
+from gustline.plans import chain, modelling, reports, stages
 from gustline.plans.result import JobResult
+from gustline.profiling.summaries import prediction_errors
 from gustline.queries import inputs
 from gustline.settings import Settings
 from gustline.sources.files import subpath
@@ -69,9 +72,7 @@ def export_predictions_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The plain ridge model's predictions for the archived sites' requested hours, with a column per farm."""
     data, output = DataFolder(spark, folder), scratch_folder(spark, "export")
     with cached(inputs.features(spark, folder)) as features:
-        with training_set(train_rows(features)) as rows:
-            model = fit_all(rows, PLAIN_RIDGE.model).model(PLAIN_RIDGE.model)
-        predictions = modelling.scored_hours(predict_rows(features), model)
+        predictions = modelling.scored_hours(predict_rows(features), _plain_ridge(train_rows(features)))
         return modelling.export_predictions(spark, predictions, data.test_hours(), output, data.farm_hours())["wide"]
 
 
@@ -132,6 +133,17 @@ def leave_one_farm_out(spark: SparkSession, folder: str) -> DataFrame:
         return validation.leave_one_out(data, ModelSettings())
 
 
+def errors_by_forecast_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors of the plain ridge model, fitted on each hour's fourth forecast, when it is given each of the four.
+
+    Late in a blind stretch only the oldest forecast exists, so this shows how far predictions there fall off.
+    """
+    with cached(chain.features_by_order(inputs.merged(spark, folder))) as orders:
+        model = _plain_ridge(orders.where(F.col(ORDER) == ReductionSettings.order).drop(ORDER))
+        predicted = orders.withColumn("prediction", model.prediction())
+        return materialize(prediction_errors(predicted, "prediction", [ORDER]))
+
+
 def forest_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest's estimates for the rows that it was fitted on and for a held-out quarter."""
     return reports.forest_yardstick(spark, inputs.train(spark, folder), scratch_folder(spark, "forest"))["predictions"]
@@ -147,6 +159,11 @@ def repredict_with_attached(spark: SparkSession, folder: str) -> DataFrame:
     return repredict(clip(inputs.series(spark, folder, SPEED, POWER)), DataFolder(spark, folder).prior_predictions())
 
 
+def _plain_ridge(train: DataFrame) -> PowerModel:
+    with training_set(train) as data:
+        return fit_all(data, PLAIN_RIDGE.model).model(PLAIN_RIDGE.model)
+
+
 def _trained(spark: SparkSession, folder: str, settings: Settings) -> JobResult:
     return train_and_save(spark, inputs.train(spark, folder), settings)[1]
 

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from importlib import import_module
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from gustline.settings import AttachSettings, ExplorationSettings, ImportanceSet
 from gustline.sources.readers import DataFolder, read_table
 from gustline.sources.table import Table
 from tests import made_up
+from tests.brute_force import assert_close, in_order
 from tests.support import assert_same_rows, run_sql
 
 # A short specification keeps the many runs here quick.
@@ -72,6 +74,16 @@ def test_reducing_reports_the_hours_that_it_loses(spark, odd_folder, tmp_path):
     assert result.facts["n_farms_with_broken_cycles"] == read_table(spark, f"{tmp_path}/broken_cycles").count() > 0
 
 
+def test_the_jobs_run_a_users_methods_by_name(spark, odd_folder, tmp_path):
+    import_module("gustline.queries.extensions")
+    settings = Settings(reduction=ReductionSettings(all_hours=("lead_weighted",)), clip=ClipSettings("three_sigma"))
+    merged, reduced = inputs.merged(spark, odd_folder).where("site_id = 1 AND windfarm = 'wp1'"), tmp_path / "reduced"
+    speeds = in_order(preparation.aggregate_weather(spark, merged, reduced, settings)["reduced"]).ws
+    clipped = in_order(preparation.clip_outliers(spark, reduced, tmp_path / "clipped", settings)["clipped"]).ws
+    assert clipped.max() < speeds.max()
+    assert_close(clipped, speeds.clip(*(speeds.mean() + sigmas * speeds.std(ddof=0) for sigmas in (-3, 3))))
+
+
 def test_the_predict_table_has_no_power(prepared):
     assert prepared["predict"].columns == [name for name in prepared["train"].columns if name != "wp"]
 
@@ -106,6 +118,7 @@ def test_stages_are_redone_from_the_first_one_that_is_unfinished_or_changed(spar
 def test_a_stopped_run_ends_with_the_predictions_of_an_uninterrupted_one(spark, odd_folder, tmp_path):
     whole = stages.raw_to_predictions(spark, odd_folder, f"{tmp_path}/whole", SMALL)
     stages.raw_to_predictions(spark, odd_folder, f"{tmp_path}/stopped", SMALL, stop_after="train")
+    modelling.promote_model(spark, f"{tmp_path}/stopped/models", "power@1", "staging")
     resumed = stages.raw_to_predictions(spark, odd_folder, f"{tmp_path}/stopped", SMALL)
     assert resumed.facts["stages_done"] == ["predict"]
     assert_same_rows(resumed["predictions"], whole["predictions"])

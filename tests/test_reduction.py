@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from gustline.errors import ConfigurationError
 from gustline.functions.times import Period

@@ -114,6 +114,14 @@ def test_leaving_out_each_farm_name(spark, odd_folder, rows):
         assert_close((row.test_mae, row.test_mse), Ridge(rows[~held_out]).errors(rows[held_out]))
 
 
+def test_errors_by_forecast_order(spark, odd_folder):
+    orders = run_sql(features_sql.FEATURES_BY_FORECAST_ORDER, odd_folder).to_pandas().groupby("forecast_order")
+    expected = Ridge(model_rows(orders.get_group(3)))
+    found = in_order(models.errors_by_forecast_order(spark, odd_folder), "forecast_order")
+    assert list(found.n_metered) == list(orders.size())
+    assert_close(found[["mae", "mse"]], [expected.errors(own) for _, own in orders])
+
+
 def test_the_wide_export_has_every_requested_hour_of_the_archived_sites(spark, odd_folder, rows):
     sql = f"WITH {inputs_sql.WANTED} FROM wanted WHERE site_id IN (SELECT site_id FROM farm_hours)"
     requested = in_order(run_sql(sql, odd_folder).to_pandas(), "site_id", "valid_at")
@@ -138,6 +146,13 @@ def test_predicting_again_from_lagged_power(spark, odd_folder):
         assert_close(found[f"estimate_{number}"], estimate[hours.wp.isna()])
 
 
+@pytest.mark.parametrize(
+    "query", [models.ridge_alpha_grid, models.leave_one_farm_out, models.ridge_per_site, models.repredict_with_attached]
+)
+def test_without_rows_to_fit_there_is_nothing_to_report(spark, empty_folder, query):
+    assert query(spark, empty_folder).isEmpty()
+
+
 def test_moments_are_the_same_when_pooled_in_two_steps(spark, odd_folder):
     with training_set(inputs.train(spark, odd_folder).repartition(7)) as data:
         subsets = [F.col("site_id") == 11, F.lit(False)]
