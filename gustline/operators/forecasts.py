@@ -27,7 +27,8 @@ ISSUED = "issued_at"
 # Of the lines that deliver the same thing, the one that is last in these columns counts.
 ARRIVAL = ("received_at", "line_id")
 
-FORECAST_KEY = (*FARM, ISSUED, LEAD)
+# Hour and lead together also name the run that a forecast is from.
+FORECAST_KEY = (TIME, *FARM, LEAD)
 
 
 def last_delivered(lines: DataFrame, keys: Sequence[str], tie_break: Column | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def usable_forecast_lines(lines: DataFrame, period: Period | None = None) -> Dat
         touches = code.between(hour_code(period.first - reach), hour_code(period.last))
         lies_inside = code.between(hour_code(period.first), hour_code(period.last - reach))
         dated = dated.where(touches & (lies_inside | period.contains()))
-    return dated.select(*FORECAST_KEY, TIME, *MEASURES, "line_id", "received_at")
+    return dated.select(*FARM, ISSUED, LEAD, TIME, *MEASURES, "line_id", "received_at")
 
 
 def usable_meter_lines(lines: DataFrame, period: Period | None = None) -> DataFrame:

@@ -5,15 +5,17 @@ the subfolders that make up the table. So a stopped job leaves the previous stat
 never see unfinished output, and nothing under an output path is ever deleted.
 """
 
+import operator
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gustline.errors import DataError
+from gustline.names import TIME
 from gustline.sources.files import VersionLog, locate, subpath
 from gustline.sources.formats import load, save
 
@@ -21,9 +23,16 @@ _PART_PREFIX = "data-"
 _WRITTEN_IN = "_written_in"
 _REPLACED_IN = "_replaced_in"
 
+# The files of a table that is keyed by hour are in order of time and have this extra column.
+# Spark can skip Parquet pages by a date, but not by a timestamp without a zone.
+_DAY = "_day"
+
 # A keyed table folds its changes together once a read would have to combine more parts than this.
 MAX_PARTS = 8
 
+# A lookup that touches more months than this scans the whole table.
+_MAX_RANGES = 60
+
 
 class Table:
     """A stored table that each run of a job replaces as a whole."""
@@ -93,24 +102,25 @@ class Table:
         parts = [*kept, {**part, "version": self.version() + 1}]
         self._log.append({"format": file_format, "keys": list(keys), "parts": parts, "schema": schema.jsonValue()})
 
-    def _stack(self, state: dict, parts: list[dict], role: str) -> DataFrame | None:
+    def _stack(self, state: dict, parts: list[dict], role: str, days: Column | None = None) -> DataFrame | None:
         """The rows of the parts, or the keys that they replace, each with its part's version."""
         schema = StructType.fromJson(state["schema"])
         if role == "replaces":
             schema = StructType([schema[key] for key in state["keys"]])
-        frames = [
-            load(self.spark, [subpath(self.folder, part[role])], schema, state["format"]).withColumn(
-                _WRITTEN_IN, F.lit(part["version"])
-            )
-            for part in parts
-            if part[role]
-        ]
+
+        def scan(name: str) -> DataFrame:
+            paths = [subpath(self.folder, name)]
+            if days is None:
+                return load(self.spark, paths, schema, state["format"])
+            return load(self.spark, paths, StructType([*schema, StructField(_DAY, DateType())])).where(days).drop(_DAY)
+
+        frames = [scan(part[role]).withColumn(_WRITTEN_IN, F.lit(part["version"])) for part in parts if part[role]]
         return reduce(DataFrame.union, frames) if frames else None
 
-    def _combine(self, state: dict, parts: list[dict]) -> DataFrame:
-        """The rows of the parts, without those whose key a later part replaces."""
-        rows = self._stack(state, parts, "rows")
-        replaced = self._stack(state, parts[1:], "replaces")
+    def _combine(self, state: dict, parts: list[dict], days: Column | None = None) -> DataFrame:
+        """The rows of the parts, without those whose key a later part replaces; on request only of some days."""
+        rows = self._stack(state, parts, "rows", days)
+        replaced = self._stack(state, parts[1:], "replaces", days)
         if replaced is None:
             return rows
         last = replaced.groupBy(*state["keys"]).agg(F.max(_WRITTEN_IN).alias(_REPLACED_IN))
@@ -150,14 +160,14 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that equal a wanted row in all of its columns.
 
-        The range of each wanted column goes to the scan, which skips the row groups outside it.
+        The scan skips what lies outside the wanted days or, without hours, outside the first column's range.
+        Days get a range per month, so that one late line doesn't pull in the whole history since then.
         """
-        stored = self.read()
-        ends = [end(name).cast("string") for name in wanted.columns for end in (F.min, F.max)]
-        limits = wanted.agg(*ends).first()
-        for field, low, high in zip(wanted.schema, limits[::2], limits[1::2], strict=True):
-            typed = [F.lit(end).cast(field.dataType) for end in (low, high)]
-            stored = stored.where(F.col(field.name).between(*typed))
+        if TIME in self.keys and TIME in wanted.columns:
+            state, days = self._state(), _in_ranges(_with_day(wanted), _DAY, F.trunc(_DAY, "month"))
+            stored = self._combine(state, state["parts"], days).drop(_WRITTEN_IN)
+        else:
+            stored = self.read().where(_in_ranges(wanted, wanted.columns[0]))
         return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
     def compact(self, max_parts: int = MAX_PARTS) -> None:
@@ -181,6 +191,11 @@ class KeyedTable(Table):
         }
         self._commit(rows.schema, parts[:start], part, self.keys)
 
+    def _save(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+        if TIME in self.keys:
+            rows = _with_day(rows.sortWithinPartitions(TIME))
+        return super()._save(rows, file_format, partition_by)
+
     def _add(self, schema: StructType, rows: str, replaces: str | None) -> None:
         state = self._log.last()
         if state is not None:
@@ -196,3 +211,17 @@ class KeyedTable(Table):
     def _bytes(self, name: str) -> int:
         system, located = locate(self.spark, subpath(self.folder, name))
         return system.getContentSummary(located).getLength()
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_DAY, F.col(TIME).cast("date"))
+
+
+def _in_ranges(wanted: DataFrame, name: str, *groups: Column) -> Column:
+    """Whether a column lies within the extremes that it has in any group of the wanted rows."""
+    ranges = wanted.groupBy(*groups).agg(*(end(name).cast("string") for end in (F.min, F.max))).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return F.lit(True)
+    kind = wanted.schema[name].dataType
+    tests = (F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for *_, low, high in ranges)
+    return reduce(operator.or_, tests, F.lit(False))

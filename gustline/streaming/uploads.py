@@ -95,7 +95,7 @@ class DailyUploadErrors(_UploadStream):
 
     def open_tables(self) -> None:
         self.upload_errors = self.table("upload_errors", [UPLOAD])
-        self.output = self.table("daily_errors", _SITE_DAY)
+        self.output = self.table("daily_errors", ("received_on", SITE))
 
     def store(self, scored: DataFrame) -> None:
         lines = _with_truth(scored).withColumn("received_on", F.col("received_at").cast("date"))

@@ -11,12 +11,13 @@ from gustline.errors import DataError
 from gustline.models.encoding import Design, Encoding
 from gustline.models.power_model import PowerModel
 from gustline.models.store import ModelStore
+from gustline.names import FARM_HOUR
 from gustline.sources import schemas
 from gustline.sources.farm_files import read_farm_files, write_farm_files
 from gustline.sources.files import VersionLog
 from gustline.sources.formats import small_frame
 from gustline.sources.readers import DataFolder, read_table
-from gustline.sources.scratch import cached, materialized, scratch_folder
+from gustline.sources.scratch import cached, materialize, materialized, scratch_folder
 from gustline.sources.table import KeyedTable, Table
 from tests.support import assert_same_rows, hourly, session_settings
 
@@ -83,6 +84,17 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_compactions(spar
     assert table.lookup(wanted.where("false")).isEmpty()
 
 
+def test_looking_up_the_newest_hours_and_a_late_one_skips_the_history_between(spark, tmp_path):
+    hours, table = hourly(spark, wp1=range(200_000)), KeyedTable(spark, tmp_path, FARM_HOUR)
+    table.replace(hours.coalesce(1))
+    wanted = materialize(hours.where("ws IN (1, 199998, 199999)").select(*FARM_HOUR))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.lookup(wanted)
+        assert sorted(row.ws for row in found.collect()) == [1, 199_998, 199_999]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 3 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_keyed_table_refuses_rows_of_another_shape(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.replace(pairs(spark, [(1, 1)]))
