@@ -17,7 +17,8 @@ class JobResult:
     facts: dict[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        log.info("%s wrote %s %s", self.job, ", ".join(self.tables) or "no table", self.facts or "")
+        figures = "".join(f"; {name} {value}" for name, value in self.facts.items())
+        log.info("%s is done with %s%s", self.job, ", ".join(self.tables) or "no table", figures)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
