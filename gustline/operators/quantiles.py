@@ -89,11 +89,12 @@ def order_statistics(
     keys: Sequence[str],
     ranks: Callable[[Column], Sequence[Column]],
     cells: int = HISTOGRAM_CELLS,
+    spread_by: str = TIME,
 ) -> DataFrame:
     """Per group: its count and, as the array `picked`, the values at some places of its sorted order.
 
-    `values` has the keys, the hour and a finite `value`. `ranks` turns a group's count into the wanted
-    places, from 0. No task ever handles more of a group than one histogram.
+    `values` has the keys, a finite `value` and the column `spread_by`, which varies within a group. `ranks`
+    turns a group's count into the wanted places, from 0. No task ever handles more of a group than one histogram.
     """
     keys = list(keys)
     groups = values.groupBy(*keys).agg(F.count("*").alias(COUNT), F.min(VALUE).alias("low"), F.max(VALUE).alias("high"))
@@ -101,7 +102,7 @@ def order_statistics(
     searches = checkpoint(groups.select("*", F.col(COUNT).alias("n_inside"), wanted))
     is_open = F.col("low") < F.col("high")
     while not searches.where(is_open).isEmpty():
-        narrowed = _narrow(values, keys, searches.where(is_open), cells)
+        narrowed = _narrow(values, keys, searches.where(is_open), cells, spread_by)
         searches = checkpoint(searches.where(~is_open).unionByName(narrowed))
     in_order = F.sort_array(F.collect_list(F.struct("slot", "low")))
     return searches.groupBy(*keys, COUNT).agg(in_order["low"].alias("picked"))
@@ -119,12 +120,13 @@ def _searched_quantiles(values: DataFrame, keys: Sequence[str], probabilities: S
     return order_statistics(values, keys, neighbours).select(*keys, COUNT, quantiles.alias(QUANTILES))
 
 
-def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, cells: int) -> DataFrame:
+def _narrow(values: DataFrame, keys: list[str], searches: DataFrame, cells: int, spread_by: str) -> DataFrame:
     """One pass: shrink each search to the cell that holds its rank, counted from that cell's start."""
     span = [*keys, "low", "high"]
     value, low, high = F.col(VALUE), F.col("low"), F.col("high")
     spans = searches.select(*span, COUNT, "n_inside").distinct()
-    inside = join_groups(values.select(*keys, TIME, VALUE), spans, keys, COUNT).where(value.between(low, high))
+    joined = join_groups(values.select(*keys, spread_by, VALUE), spans, keys, COUNT, spread_by)
+    inside = joined.where(value.between(low, high))
     cell = F.when(F.col("n_inside") <= cells, value).otherwise(F.width_bucket(value, low, high, F.lit(cells)))
     histogram = inside.groupBy(*span, cell.alias("cell")).agg(
         F.count("*").alias("n_cell"), F.min(VALUE).alias("cell_low"), F.max(VALUE).alias("cell_high")

@@ -39,12 +39,12 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, busy_cores, math.ceil(n_rows / _LARGEST_TASK_ROWS))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Left-join facts about groups to the groups' hourly rows.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str = TIME) -> DataFrame:
+    """Left-join facts about groups to the groups' rows.
 
     `groups` is scanned more than once, so pass it stored; its column `size` counts each group's rows.
-    It is broadcast if it measures small enough. Otherwise the rows of hot groups are salted by their
-    hour, and only those groups' facts are repeated.
+    It is broadcast if it measures small enough. Otherwise the rows of hot groups are salted by the
+    column `spread_by`, and only those groups' facts are repeated.
     """
     spark, keys = rows.sparkSession, list(keys)
     # Twice the length of a row's JSON is more than Spark needs for it, whatever strings and arrays it has.
@@ -56,7 +56,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     piece_rows = max(max_group_rows(spark), math.ceil(n_rows * _SMALLEST_PIECE_SHARE))
     pieces = F.ceil(F.col(size) / piece_rows)
     hot = groups.where(pieces > 1).select(*keys, pieces.alias(_PIECES)).distinct()
-    salt = F.pmod(F.xxhash64(TIME), F.coalesce(_PIECES, F.lit(1)))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce(_PIECES, F.lit(1)))
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn(_SALT, salt)
     repeated = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.greatest(pieces - 1, F.lit(0)))))
     return salted.join(repeated, [*keys, _SALT], "left").drop(_PIECES, _SALT)
