@@ -149,7 +149,9 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
 
     def decode(lists: pa.ListArray) -> pa.Array:
         numbers = lists.flatten().fill_null(-1).to_numpy()
-        data, offsets = arrays.flat_bytes(spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
+        data, offsets = arrays.flat_bytes(
+            spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        )
         joined = arrays.cut_bytes(data, offsets[arrays.offsets_of(arrays.sizes(lists))], pa.binary())
         return pa.array([spelled.decode(errors="replace") for spelled in joined.to_pylist()], pa.string())
 

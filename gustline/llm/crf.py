@@ -40,7 +40,9 @@ class ChainModel:
 
     def potentials(self, features: Features) -> np.ndarray:
         """How well each label suits each item by its features alone, scaled so that the best has 1."""
-        scores = np.array([np.bincount(features.items, row[features.numbers], features.n_items) for row in self.weights])
+        scores = np.array(
+            [np.bincount(features.items, row[features.numbers], features.n_items) for row in self.weights]
+        )
         return np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T, np.float32)
 
     def marginals(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -54,7 +56,9 @@ class ChainModel:
         places, forward, marginals = _forward_backward(self.potentials(features), chains.lengths, moves)
         forward, marginals, observed = forward[places], marginals[places], np.eye(len(moves))[chains.labels]
         surplus = np.ascontiguousarray((observed - marginals).T)
-        by_weight = np.array([np.bincount(features.numbers, row[features.items], self.weights.shape[1]) for row in surplus])
+        by_weight = np.array(
+            [np.bincount(features.numbers, row[features.items], self.weights.shape[1]) for row in surplus]
+        )
         later = np.flatnonzero(spread(chains.lengths)[1])
         expected_moves = moves * (forward[later - 1].T @ (marginals[later] / (forward[later - 1] @ moves)))
         return by_weight, observed[later - 1].T @ observed[later] - expected_moves

@@ -151,7 +151,9 @@ def _sample_passages(labelled: DataFrame, settings: LanguageSettings) -> pa.Tabl
     passages = first_by_lot(drawn, TEXT, settings.documents).select(
         LANG, F.explode(F.regexp_extract_all(TEXT, F.lit(cut), 0)).alias("passage")
     )
-    chosen = first_by_lot(passages.distinct().withColumn("lot", lottery_number("passage")), "passage", settings.passages)
+    chosen = first_by_lot(
+        passages.distinct().withColumn("lot", lottery_number("passage")), "passage", settings.passages
+    )
     return chosen.toArrow().sort_by([(LANG, "ascending"), ("place", "ascending")])
 
 

@@ -61,7 +61,9 @@ def top_k(
     hits = (
         blocks.groupBy("shard", "block")
         .cogroup(shards.groupBy("shard", "block"))
-        .applyInArrow(lambda block, shard: _search(block, shard, k, skip_own), "query_id bigint, id bigint, score bigint")
+        .applyInArrow(
+            lambda block, shard: _search(block, shard, k, skip_own), "query_id bigint, id bigint, score bigint"
+        )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

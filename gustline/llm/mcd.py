@@ -100,17 +100,20 @@ def _moments(size: int) -> dict[str, Column]:
 
 def _starts(points: DataFrame, size: int, ridge: float) -> DataFrame:
     """The plain mean and covariance, and a sphere around the medians of the rounded values."""
-    medians = F.array(*(F.median(F.rint(F.col(POINT)[axis] / math.sqrt(ridge))) * math.sqrt(ridge) for axis in range(size)))
-    sums = points.groupBy(GROUP).agg(*(F.sum(term).alias(name) for name, term in _moments(size).items()), medians.alias("m"))
+    unit, moments = math.sqrt(ridge), (F.sum(term).alias(name) for name, term in _moments(size).items())
+    medians = F.array(*(F.median(F.rint(F.col(POINT)[axis] / unit)) * unit for axis in range(size)))
+    sums = points.groupBy(GROUP).agg(*moments, medians.alias("center"))
     identity = F.lit([float(row == column) for row, column in product(range(size), repeat=2)])
-    sphere = F.struct(F.col("m").alias("center"), identity.alias("precision"), F.lit(0.0).alias("log_det"))
+    sphere = F.struct("center", identity.alias("precision"), F.lit(0.0).alias("log_det"))
     starts = sums.select(
         GROUP,
         F.col("weight").cast("bigint").alias("n_points"),
         F.posexplode(F.concat(_estimate(size, 1, ridge), F.array(sphere))).alias("start", "fit"),
     )
     unknown = F.lit(math.inf)
-    return starts.select(GROUP, "n_points", "start", "fit.center", "fit.precision", unknown.alias("log_det"), unknown.alias("gain"))
+    return starts.select(
+        GROUP, "n_points", "start", "fit.center", "fit.precision", unknown.alias("log_det"), unknown.alias("gain")
+    )
 
 
 def _concentrate(points: DataFrame, fits: DataFrame, size: int, settings: McdSettings) -> DataFrame:
@@ -154,7 +157,9 @@ def _estimate(size: int, share: float, ridge: float) -> Column:
 
     def finish(state: Column) -> Column:
         precision = F.transform(state["matrix"], lambda value: -value)
-        return F.array(F.struct(F.array(*means).alias("center"), precision.alias("precision"), state["log_det"].alias("log_det")))
+        return F.array(
+            F.struct(F.array(*means).alias("center"), precision.alias("precision"), state["log_det"].alias("log_det"))
+        )
 
     matrix = F.array(*(covariance(*cell) for cell in product(range(size), repeat=2)))
     first = F.struct(matrix.alias("matrix"), F.lit(0.0).alias("log_det"))

@@ -106,7 +106,9 @@ def count_ngrams(trusted: DataFrame, settings: NgramSettings = NgramSettings())
     frequencies = stored(partial.groupBy("word").agg(F.sum("n").alias("n")))
     n_types, n_words = frequencies.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
     words = frequencies.orderBy(F.desc("n"), "word").limit((1 << settings.word_bits) - FIRST_WORD).toArrow()["word"]
-    coder = NgramCoder(settings, words.combine_chunks(), shard_count(trusted.sparkSession, n_words, settings.shard_ngrams))
+    coder = NgramCoder(
+        settings, words.combine_chunks(), shard_count(trusted.sparkSession, n_words, settings.shard_ngrams)
+    )
 
     def occurrences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in arrays.slices(arrays.sizes(batch[TEXT]), arrays.SLICE_BYTES):
@@ -138,13 +140,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": counted.field("values"), "n": counted.field("counts")})
 
 
-def _gather(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[tuple]], coder: NgramCoder, order: int) -> DataFrame:
+def _gather(
+    rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[tuple]], coder: NgramCoder, order: int
+) -> DataFrame:
     """Count within each batch, deal the counts out by context, and sum them up in a row per shard."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in (counted for batch in batches for counted in count(batch)):
             dealt = by_shard(coder.shards(coder.first_words(keys, order - 1)))
-            if found := [{"shard": shard, "keys": pack_sorted(keys[at]), "counts": pack(counts[at])} for shard, at in dealt]:
+            found = [{"shard": shard, "keys": pack_sorted(keys[at]), "counts": pack(counts[at])} for shard, at in dealt]
+            if found:
                 yield pa.RecordBatch.from_pylist(found)
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +164,8 @@ def _gather(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[tuple]],
             [{"shard": shard[0].as_py(), "keys": pack_sorted(keys), "counts": pack(counts), "rare": rare}]
         )
 
-    return stored(rows.mapInArrow(deal, _COUNTS).groupBy("shard").applyInArrow(add_up, f"{_COUNTS}, rare array<bigint>"))
+    shards = rows.mapInArrow(deal, _COUNTS).groupBy("shard")
+    return stored(shards.applyInArrow(add_up, f"{_COUNTS}, rare array<bigint>"))
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

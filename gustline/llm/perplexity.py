@@ -61,11 +61,14 @@ def filter_by_perplexity(docs: DataFrame, model: NgramCounts, keep_share: float
     alphabet; rows without an id take no part. Other columns are ignored.
     """
     require(0 < keep_share <= 1, "keep_share must be above 0 and at most 1")
-    languages = docs.where(F.col(DOC_ID).isNotNull()).groupBy(DOC_ID).agg(F.coalesce(F.min(LANG), F.lit(UNDETERMINED)).alias(LANG))
+    language = F.coalesce(F.min(LANG), F.lit(UNDETERMINED)).alias(LANG)
+    languages = docs.where(F.col(DOC_ID).isNotNull()).groupBy(DOC_ID).agg(language)
     scored = stored(languages.join(perplexities(docs, model), DOC_ID, "left"))
     values = scored.select(DOC_ID, LANG, F.col("perplexity").alias(VALUE)).dropna()
     share = F.lit(keep_share).cast("decimal(10, 9)")
-    picked = order_statistics(values, [LANG], lambda count: [F.ceil(count * share).cast("bigint") - 1], spread_by=DOC_ID)
+    picked = order_statistics(
+        values, [LANG], lambda count: [F.ceil(count * share).cast("bigint") - 1], spread_by=DOC_ID
+    )
     thresholds = stored(picked.select(LANG, F.col("picked")[0].alias("threshold")))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return scored.join(broadcast_if_small(thresholds), LANG, "left").select(
@@ -75,7 +78,7 @@ def filter_by_perplexity(docs: DataFrame, model: NgramCounts, keep_share: float
 
 def perplexities(docs: DataFrame, model: NgramCounts) -> DataFrame:
     """`doc_id`, `n_tokens` (words and the end mark) and `perplexity` of each document with an id and a word."""
-    texts = docs.select(F.col(DOC_ID).cast("bigint"), arrays.whole_text(TEXT).alias(TEXT)).where(F.col(DOC_ID).isNotNull())
+    texts = docs.select(F.col(DOC_ID).cast("bigint"), arrays.whole_text(TEXT).alias(TEXT)).dropna(subset=DOC_ID)
     coder, lanes = model.coder, np.ones(model.coder.n_shards, np.int64)
     sampled = _requests(texts.where(lottery_number(DOC_ID) < _DEMAND_SAMPLE), coder, lanes.copy())
     for shard, size in sampled.groupBy("shard").sum("size").collect():
@@ -116,7 +119,8 @@ def _unigrams(model: NgramCounts) -> _Unigrams:
             _, words, shares, _ = _normalised(counts, coder.first_words(keys, 1), discounts[2])
             yield pa.record_batch({"word": words.view(np.int64), "share": shares})
 
-    terms, as_context = np.log(probabilities), model.shards[2].mapInArrow(word_shares, "word bigint, share double").toArrow()
+    terms = np.log(probabilities)
+    as_context = model.shards[2].mapInArrow(word_shares, "word bigint, share double").toArrow()
     terms[as_context["word"].to_numpy()] += np.log(as_context["share"].to_numpy())
     terms[UNKNOWN] -= math.log(model.n_unknown_types + 1)
     return _Unigrams(probabilities, terms)
@@ -201,7 +205,10 @@ class _Shard:
             is_known, places = arrays.find_sorted(known, self._coder.last_words(keys, top, order))
             terms[is_known] += values[places]
         numbers = unpack(request["numbers"], np.uint32)
-        sums = {"n_tokens": np.bincount(numbers, keys != BEGIN), "units": np.bincount(numbers, np.rint(terms / _LOG_UNIT))}
+        sums = {
+            "n_tokens": np.bincount(numbers, keys != BEGIN),
+            "units": np.bincount(numbers, np.rint(terms / _LOG_UNIT)),
+        }
         return pa.record_batch(
             {DOC_ID: unpack(request["doc_ids"], np.int64)} | {name: own.astype(np.int64) for name, own in sums.items()}
         )

@@ -49,7 +49,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     distance = F.sqrt(squared_distance(len(axes), center="fit.center", precision="fit.precision"))
     is_outlier = F.col("distance") > math.sqrt(chi_square_quantile(rules.coverage, len(axes)))
-    measured = rows.withColumn("fit", F.coalesce("own", "wider")).select(*counted.columns, "base_failed", distance.alias("distance"))
+    measured = rows.withColumn("fit", F.coalesce("own", "wider")).select(
+        *counted.columns, "base_failed", distance.alias("distance")
+    )
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False)))
 
 

@@ -101,7 +101,9 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, mask: s
             part = F.substring(wide, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-        return F.array_join(F.transform(let(merged(F.col(secrets)), lambda runs: gaps(runs, F.length(TEXT))), kept), mask)
+        return F.array_join(
+            F.transform(let(merged(F.col(secrets)), lambda runs: gaps(runs, F.length(TEXT))), kept), mask
+        )
 
     text = F.when(F.size(secrets) > 0, let(F.encode(TEXT, "UTF-32"), masked)).otherwise(F.col(TEXT))
     return with_text(find_secrets(docs, rules, name=secrets), text).drop(secrets)

@@ -26,7 +26,9 @@ def running_totals(amounts: Column) -> Column:
     """
 
     def scan(values: Column, first: Column) -> Column:
-        return F.aggregate(values, F.array(first), lambda sums, value: F.array_append(sums, sums[F.size(sums) - 1] + value))
+        return F.aggregate(
+            values, F.array(first), lambda sums, value: F.array_append(sums, sums[F.size(sums) - 1] + value)
+        )
 
     def in_blocks(values: Column) -> Column:
         width = F.ceil(F.sqrt(F.size(values))).cast("int")

@@ -144,7 +144,9 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], window: int, slack: int) ->
             data, offsets = arrays.flat_bytes(batch["data"][part])
             rows, starts, lengths, anchors, recurs = _cut(data, offsets, window, slack)
             view, bounds = data.data, zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
-            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(view[start:end]) for start, end in bounds), np.int64)
+            digests = np.frombuffer(
+                b"".join(xxhash.xxh3_128_digest(view[start:end]) for start, end in bounds), np.int64
+            )
             yield pa.record_batch(
                 {name: batch[name][part].take(rows) for name in KEY}
                 | {"start": (starts - offsets[rows]).astype(np.int32), "length": lengths.astype(np.int32)}

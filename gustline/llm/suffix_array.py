@@ -65,7 +65,9 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, counts: np.ndarray, seeds:
     top, tails = len(counts) - 1, np.cumsum(counts)
     heads, mirrored_heads = tails - counts, (len(text) - tails)[::-1]
     n_larger = np.bincount(text[~is_smaller], minlength=len(counts))
-    holds_smaller = np.repeat(np.tile([False, True], len(counts)), np.column_stack([n_larger, counts - n_larger]).ravel())
+    holds_smaller = np.repeat(
+        np.tile([False, True], len(counts)), np.column_stack([n_larger, counts - n_larger]).ravel()
+    )
 
     order = np.where(holds_smaller, np.int32(_UNUSED), np.int32(_PENDING))
     _append_to_buckets(order[::-1], mirrored_heads.copy(), seeds[::-1], top - text[seeds[::-1]])

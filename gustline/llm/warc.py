@@ -143,7 +143,9 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("page"), F.count("*").alias("n"))
     )
-    marked = attach(rows, stored(latest.where("n > 1").select("digest", "page.*")), {"digest": F.col("digest")}, "original")
+    marked = attach(
+        rows, stored(latest.where("n > 1").select("digest", "page.*")), {"digest": F.col("digest")}, "original"
+    )
     is_revisit = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     return marked.withColumns(
         {"payload": F.when(~is_revisit, F.col("payload")), "original": F.when(is_revisit, F.col("original"))}

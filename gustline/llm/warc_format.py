@@ -23,7 +23,9 @@ _READ_BYTES = 1 << 14
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that aren't None, and the block with its length."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    lines = (
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    )
     return b"".join(["\r\n".join([_VERSION_LINE, *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 

@@ -27,8 +27,8 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c ",
     "x",
     "12 34 -- !!",
-    "It's  a b   c\x85 d\n\n e\x1c f 　\n",
-    "﻿é ΟΔΟΣ İß 漢字かな 😀👩‍🔬 \x00 end",
+    "It's  a\u00a0b \u2003 c\x85 d\n\n e\x1c f \u3000\n",
+    "\ufeffe\u0301 ΟΔΟΣ İß 漢字かな 😀👩\u200d🔬 \x00 end",
     "a<|endoftext|> <|endoftext|>b <|startoftext|> <|endof",
 )
 

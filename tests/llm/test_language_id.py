@@ -40,7 +40,9 @@ def path_probabilities(field, features):
 
 def test_marginals_equal_sums_over_all_paths():
     field, features = random_field()
-    expected = [np.bincount(labels, odds) for _, paths, odds in path_probabilities(field, features) for labels in paths.T]
+    expected = [
+        np.bincount(labels, odds) for _, paths, odds in path_probabilities(field, features) for labels in paths.T
+    ]
     np.testing.assert_allclose(field.marginals(field.potentials(features), LENGTHS), expected, atol=1e-5)
 
 

@@ -43,7 +43,9 @@ def test_links_at_the_threshold_chains_and_odd_texts(spark):
     chain = [numbered_words(1000 + 8 * step, 1100 + 8 * step) for step in range(25)]
     long_text = prose(1, 30_000)
     short = ["One", "one\n", "ONE two", "one  TWO", "É", "é"]
-    assert_all_pairs_result(spark, [*ODD_TEXTS * 2, *at_threshold, *chain, *short, long_text, edited(long_text, 1, 300)])
+    assert_all_pairs_result(
+        spark, [*ODD_TEXTS * 2, *at_threshold, *chain, *short, long_text, edited(long_text, 1, 300)]
+    )
 
 
 def test_large_groups_with_members_on_both_sides_of_the_threshold(spark, spread_out):

@@ -47,27 +47,42 @@ class PlainModel:
 
     def perplexity(self, text):
         ngrams = Counter(self.ngrams(text))
-        logs = [math.log(self.probability(g[:-1], g[-1]) / (self.n_unknown + 1 if g[-1] == "unknown" else 1)) for g in ngrams]
+        logs = [
+            math.log(self.probability(g[:-1], g[-1]) / (self.n_unknown + 1 if g[-1] == "unknown" else 1))
+            for g in ngrams
+        ]
         return math.exp(-np.average(logs, weights=list(ngrams.values())))
 
 
 @pytest.mark.parametrize(("order", "word_bits"), [(2, 4), (3, 8), (5, 7)])
 def test_perplexities_equal_the_recursion(spark, order, word_bits):
     trusted = [*ODD_TEXTS, *(prose(seed % 70, 60) for seed in range(80))]
-    texts = [*ODD_TEXTS, *(prose(seed, 1 + seed % 40) for seed in range(50, 300)), prose(1, 50, "cc"), "ka lo " * 20_000]
+    texts = [
+        *ODD_TEXTS,
+        *(prose(seed, 1 + seed % 40) for seed in range(50, 300)),
+        prose(1, 50, "cc"),
+        "ka lo " * 20_000,
+    ]
     model = count_ngrams(documents(spark, list(enumerate(trusted))), NgramSettings(order, word_bits, shard_ngrams=1000))
     plain = PlainModel(trusted, order, 2**word_bits - 3)
     assert sum(plain.probability(("begin",), word) for word in [*plain.known, "unknown", "end"]) == pytest.approx(1)
-    assert model.coder.n_shards > 3 and all(model.discounts[n] == pytest.approx(plain.discounts[n]) for n in plain.discounts)
+    assert model.coder.n_shards > 3
+    assert all(model.discounts[n] == pytest.approx(plain.discounts[n]) for n in plain.discounts)
 
-    found = {row.doc_id: row.perplexity for row in perplexities(documents(spark, list(enumerate(texts))), model).collect()}
-    assert found == pytest.approx({n: plain.perplexity(text) for n, text in enumerate(texts) if plain.ngrams(text)}, rel=1e-5)
+    found = {
+        row.doc_id: row.perplexity for row in perplexities(documents(spark, list(enumerate(texts))), model).collect()
+    }
+    assert found == pytest.approx(
+        {n: plain.perplexity(text) for n, text in enumerate(texts) if plain.ngrams(text)}, rel=1e-5
+    )
 
 
 def test_a_pair_of_words_in_every_document_is_served_in_several_lanes(spark):
     trusted, texts = [prose(0, 900)], [f"{prose(seed, 3)} {'ka ' * 60}" for seed in range(400)]
     model = count_ngrams(documents(spark, list(enumerate(trusted))), NgramSettings(3, 6, shard_ngrams=500))
-    found = {row.doc_id: row.perplexity for row in perplexities(documents(spark, list(enumerate(texts))), model).collect()}
+    found = {
+        row.doc_id: row.perplexity for row in perplexities(documents(spark, list(enumerate(texts))), model).collect()
+    }
     plain = PlainModel(trusted, 3, 61)
     assert found == pytest.approx(dict(enumerate(map(plain.perplexity, texts))), rel=1e-5)
 
@@ -75,7 +90,12 @@ def test_a_pair_of_words_in_every_document_is_served_in_several_lanes(spark):
 def test_each_language_has_its_own_threshold(spark):
     model = count_ngrams(documents(spark, [(seed, prose(seed, 200)) for seed in range(1000, 1020)]))
     rows = [(seed, prose(seed, 40, language or "bb"), language) for seed, language in enumerate(["aa", None] * 10)]
-    rows += [*((seed, "tied text", "cc") for seed in range(30, 35)), (30, "tied text", "dd"), (40, None, "aa"), (None, "ka", "aa")]
+    rows += [
+        *((seed, "tied text", "cc") for seed in range(30, 35)),
+        (30, "tied text", "dd"),
+        (40, None, "aa"),
+        (None, "ka", "aa"),
+    ]
     judged = filter_by_perplexity(documents(spark, rows), model, keep_share=0.7).collect()
     assert Counter(row.lang for row in judged if row.kept) == {"aa": 7, "und": 7, "cc": 5} and len(judged) == 26
     assert all(row.kept == (row.perplexity is not None and row.perplexity <= row.threshold) for row in judged)

@@ -36,11 +36,15 @@ def test_every_stage_takes_effect(spark):
         docs, columns = stored(stage(spark, docs, "")), docs.dtypes
         texts = {number: text for number, text in (texts | changed).items() if text}
         assert docs.dtypes == columns
-        assert {(row.doc_id, row.text, row.n_chars) for row in docs.collect()} == {(n, t, len(t)) for n, t in texts.items()}
+        assert {(row.doc_id, row.text, row.n_chars) for row in docs.collect()} == {
+            (n, t, len(t)) for n, t in texts.items()
+        }
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").orderBy("doc_id", "start").collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    expected = [token for text in texts.values() for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+    expected = [
+        token for text in texts.values() for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    ]
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 

@@ -49,8 +49,17 @@ def plain_mcd(points, support):
 
 
 def test_statistics_equal_plain_counting(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c A b c", "a b c x a b c d", "x\r\nx\n \n \nx\r\n#<é>|", prose(0, 40_000)]
-    rows = documents(spark, list(enumerate(texts))).select("text", text_statistics(F.col("text")).alias("counts")).collect()
+    texts = [
+        *ODD_TEXTS,
+        "a a a",
+        "a a a a",
+        "a b c A b c",
+        "a b c x a b c d",
+        "x\r\nx\n \n \nx\r\n#<é>|",
+        prose(0, 40_000),
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    rows = docs.select("text", text_statistics(F.col("text")).alias("counts")).collect()
     assert all(plain_statistics(row.text).items() <= row.counts.asDict().items() for row in rows)
 
 
@@ -63,7 +72,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     draw = np.random.default_rng(1)
     slanted = draw.normal(size=(1000, 3)) @ np.array([[3, 2, 0], [0, 1, 1], [0, 0, 1]])
     groups = {"clean": slanted + 50, "spoilt": np.vstack([slanted, draw.normal((9, -9, 9), 2, (500, 3))])}
-    rows = [(name, point) for name, points in groups.items() for point in points.tolist()] + [("tied", [1.0, 2.0, 3.0])] * 9
+    rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
+    rows += [("tied", [1.0, 2.0, 3.0])] * 9
     points = stored(spark.createDataFrame(rows, "group string, point array<double>"))
     fits = {fit.group: fit for fit in fit_mcd(points, 3, McdSettings(ridge=1e-4)).collect()}
     for name, own in groups.items():
@@ -80,9 +90,21 @@ def test_documents_are_judged_within_their_group(spark, spread_out):
 
     kept = [(seed, prose(seed, 60 + seed), "aa", "blog") for seed in range(150)]
     kept += [(seed, table(seed), "aa", None) for seed in range(200, 260)]
-    kept += [(None, prose(300, 80), "aa", "rare"), (301, table(301), None, "rare"), kept[0], (302, prose(302, 50), "aa", "blog")]
-    outliers = [*((seed, table(400), "aa", "blog") for seed in range(400, 600)), (600, prose(600, 90).upper(), "aa", "rare")]
-    failed = [(700, prose(700, 49), "aa", "blog"), (701, f"{prose(701, 40)} " * 2, "aa", "blog"), (702, None, None, None)]
+    kept += [
+        (None, prose(300, 80), "aa", "rare"),
+        (301, table(301), None, "rare"),
+        kept[0],
+        (302, prose(302, 50), "aa", "blog"),
+    ]
+    outliers = [
+        *((seed, table(400), "aa", "blog") for seed in range(400, 600)),
+        (600, prose(600, 90).upper(), "aa", "rare"),
+    ]
+    failed = [
+        (700, prose(700, 49), "aa", "blog"),
+        (701, f"{prose(701, 40)} " * 2, "aa", "blog"),
+        (702, None, None, None),
+    ]
     judged = judge_quality(documents(spark, kept + outliers + failed)).collect()
     assert Counter((row.doc_id, row.base_failed, row.kept) for row in judged) == Counter(
         (row[0], rows is failed, rows is kept) for rows in (kept, outliers, failed) for row in rows
@@ -99,5 +121,8 @@ def test_the_ready_made_run_agrees_with_the_labels(spark):
     for doc in given_rows("documents", "sf0.01"):
         assert plain_statistics(doc["text"]).items() <= judged[doc["doc_id"]].asDict().items()
     passed = [(label["quality"], judged[label["doc_id"]]) for label in given_rows("labels", "sf0.01")]
-    kept = {value: np.mean([row.kept for quality, row in passed if quality == value and not row.base_failed]) for value in (0, 1)}
+    kept = {
+        value: np.mean([row.kept for quality, row in passed if quality == value and not row.base_failed])
+        for value in (0, 1)
+    }
     assert kept[1] > 0.97 and kept[0] < 0.1

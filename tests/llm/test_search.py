@@ -30,7 +30,9 @@ def search_all(spark, rows, **options):
     return top_k(vectors.where("id % 50 = 0"), vectors, 5, skip_own=True, **options).withColumnRenamed("id", "vec_id")
 
 
-@pytest.mark.parametrize(("least", "most", "density"), [(-100, 100, 1), (-1, 1, 0.5), (0, 9, 0.1), (-9, -1, 1), (0, 0, 1)])
+@pytest.mark.parametrize(
+    ("least", "most", "density"), [(-100, 100, 1), (-1, 1, 0.5), (0, 9, 0.1), (-9, -1, 1), (0, 0, 1)]
+)
 def test_a_shard_finds_the_true_best(least, most, density):
     draw = np.random.default_rng(0)
     matrix = draw.integers(least, most + 1, (400, 24)) * (draw.random((400, 24)) < density)
@@ -60,7 +62,16 @@ def test_shards_and_blocks_merge_to_the_exact_result(spark):
     draw = np.random.default_rng(1)
     vectors = dict(enumerate(draw.normal(0, 0.2, (600, 8)).tolist()))
     vectors |= dict.fromkeys(range(0, 600, 3), vectors[0])
-    vectors |= {50: None, 100: [0.0] * 8, 200: [], 250: [0.1, None], 1: [math.nan], 2: [-math.inf], 4: [9.0], 350: [-1.0] * 11}
+    vectors |= {
+        50: None,
+        100: [0.0] * 8,
+        200: [],
+        250: [0.1, None],
+        1: [math.nan],
+        2: [-math.inf],
+        4: [9.0],
+        350: [-1.0] * 11,
+    }
     rows = list(vectors.items())
     found = search_all(spark, [*rows, *rows[:10], (None, [5.0] * 8)], shard_rows=150, block_rows=4)
     assert_same_rows(found, run_sql(queries_sql.TOP_K_SEARCH, embeddings=embedding_table(rows)))

@@ -55,7 +55,10 @@ def all_of(*parts):
         ("abcd?", "abc"),
         (r"abc\d+(xyz|uvw+)", "abc"),
         ("(abc)+.*x{5}", all_of("abc", "xxx")),
-        *((pattern, ANY_TEXT) for pattern in ("[0-9a-f]{16,}", "abc|d", "(abc)*", r"\p{L}abc", "[a[b]]cde", "(?iu)ask")),
+        *(
+            (pattern, ANY_TEXT)
+            for pattern in ("[0-9a-f]{16,}", "abc|d", "(abc)*", r"\p{L}abc", "[a[b]]cde", "(?iu)ask")
+        ),
     ],
 )
 def test_queries_derived_from_patterns(pattern, query):
@@ -79,7 +82,8 @@ def test_a_query_never_rules_out_a_match(pattern, text):
 
 def test_the_index_finds_exactly_the_documents_with_the_trigrams(spark):
     texts = {number: prose(number, 12) for number in [*range(-70, 70), 2**63 - 1]}
-    docs, asked = documents(spark, list(texts.items())), [trigram_query(pattern) for pattern in ("kalo.*(mine|tar)", "zzz")]
+    docs = documents(spark, list(texts.items()))
+    asked = [trigram_query(pattern) for pattern in ("kalo.*(mine|tar)", "zzz")]
     index = stored(build_index(docs))
     blocks = search_index(index, asked).collect()
     for place, query in enumerate(asked):
@@ -99,7 +103,7 @@ def test_spans_equal_a_plain_scan(spark, either_plan):
 
 
 def test_masking_joins_overlaps_and_touches_nothing_else(spark):
-    texts = {f"😀 token={'0a' * 10}-x﻿, {ACCESS_KEY}": "😀 token=[SECRET]﻿, [SECRET]", ACCESS_KEY: "[SECRET]"}
+    texts = {f"😀 token={'0a' * 10}-x\ufeff, {ACCESS_KEY}": "😀 token=[SECRET]\ufeff, [SECRET]", ACCESS_KEY: "[SECRET]"}
     texts |= {text: text for text in ODD_TEXTS}
     masked = mask_secrets(documents(spark, list(enumerate(texts))))
     assert in_order(masked.collect()) == in_order(documents(spark, list(enumerate(texts.values()))).collect())
@@ -107,11 +111,17 @@ def test_masking_joins_overlaps_and_touches_nothing_else(spark):
 
 
 def test_the_ready_made_run(spark):
-    unfiltered = (BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", min_length=18), Rule("hex", "[0-9a-f]+", min_length=16))
+    unfiltered = (
+        BASE_RULES[0],
+        Rule("access", "AKIA[A-Z0-9]+", min_length=18),
+        Rule("hex", "[0-9a-f]+", min_length=16),
+    )
 
     def expected(doc):
         base, every = (plain_scan(doc["text"], rules) for rules in (unfiltered, DEFAULT_RULES))
-        base_listed, listed = (",".join(f"{kind}:{start}:{end}" for kind, start, end in spans) for spans in (base, every))
+        base_listed, listed = (
+            ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans) for spans in (base, every)
+        )
         counts = (sum(kind == rule.kind for kind, _, _ in base) for rule in unfiltered)
         return doc["doc_id"], *counts, hashlib.sha256(base_listed.encode()).hexdigest(), listed
 

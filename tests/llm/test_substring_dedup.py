@@ -26,7 +26,8 @@ def plain_repeats(texts, length):
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 covered[at : at + length] = True
-        yield [run.span() for run in re.finditer(b"\x01+", covered.tobytes())], np.frombuffer(data, np.uint8)[~covered].tobytes()
+        runs = [run.span() for run in re.finditer(b"\x01+", covered.tobytes())]
+        yield runs, np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
 def assert_plain_result(spark, rows, length, **options):
@@ -83,7 +84,14 @@ def test_short_windows(spark, length):
 def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     passage = prose(1, 30)
     # The repeat begins in the last byte of é and ũ, and ends in the first byte of ö and ü.
-    rows = [(1, f"one é{passage}ö two"), (2, f"three ũ{passage}ü four"), (3, f" {passage}\n"), (4, None), (5, " "), (6, "é")]
+    rows = [
+        (1, f"one é{passage}ö two"),
+        (2, f"three ũ{passage}ü four"),
+        (3, f" {passage}\n"),
+        (4, None),
+        (5, " "),
+        (6, "é"),
+    ]
     expected = documents(spark, [(1, "one  two"), (2, "three  four"), *rows[3:]])
     assert in_order(remove_repeats(documents(spark, rows), 60).collect()) == in_order(expected.collect())
     assert remove_repeats(documents(spark, [])).collect() == []
@@ -92,7 +100,13 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
 def test_the_ready_made_run(spark):
     docs = given_rows("documents")
     expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (
+            doc["doc_id"],
+            size := len(doc["text"].encode()),
+            size - len(kept),
+            len(runs),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, (runs, kept) in zip(docs, plain_repeats([doc["text"] for doc in docs], 400), strict=True)
     ]
     assert in_order(queries.substring_dedup(spark, given_folder("sf0.001")).collect()) == in_order(expected)

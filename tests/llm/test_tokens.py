@@ -23,7 +23,13 @@ from tests.llm.support import ODD_TEXTS, documents, given_rows, in_order, prose
 from tests.support import given_folder
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　'sdle10.éÀ漢😀́Σ", "  ", "'ll", "<|endoftext|>", "aaa"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2009\u205f\u3000'sdle10.éÀ漢😀\u0301Σ",
+    "  ",
+    "'ll",
+    "<|endoftext|>",
+    "aaa",
+]
 
 
 def library_ids(name, texts):
@@ -70,7 +76,7 @@ def test_encoding_equals_the_library_and_decoding_undoes_it(spark, vocabulary):
 def test_decoding_copes_with_broken_ids(spark, vocabulary):
     half_a_character = library_ids(BYTE_LEVEL, ["😀"])[0][:1]
     rows = spark.createDataFrame([(None,), ([64, None, -5, 99_999, 65],), (half_a_character,)], "ids array<int>")
-    assert [row.decoded for row in decode_ids(rows, vocabulary).collect()] == ["", "ab", "�"]
+    assert [row.decoded for row in decode_ids(rows, vocabulary).collect()] == ["", "ab", "\ufffd"]
 
 
 def test_other_kinds_of_vocabulary_are_refused():
@@ -107,7 +113,9 @@ def test_pieces_follow_the_binary_digits_and_hold_every_id(spark):
     for number, ids in enumerate(library_ids(WORD_LEVEL, texts)):
         own, total = by_document[number], len(ids) + 1
         lengths = [64] * (total // 64) + [1 << bit for bit in range(5, -1, -1) if total >> bit & 1]
-        assert [(p.start, p.length, p.doc_tokens) for p in own] == [(sum(lengths[:at]), n, total) for at, n in enumerate(lengths)]
+        assert [(p.start, p.length, p.doc_tokens) for p in own] == [
+            (sum(lengths[:at]), n, total) for at, n in enumerate(lengths)
+        ]
         assert np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist() == [*ids, 7]
 
     assert sorted(piece.sequence_id for piece in pieces) == list(range(len(pieces)))
@@ -129,7 +137,9 @@ def test_the_ready_made_runs_report_true_digests(spark):
         (doc["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(doc["text"]))
         for doc, ids in zip(docs, library_ids(BYTE_LEVEL, texts), strict=True)
     )
-    ids = {doc["doc_id"]: np.array([*own, 1], "<u4") for doc, own in zip(docs, library_ids(WORD_LEVEL, texts), strict=True)}
+    ids = {
+        doc["doc_id"]: np.array([*own, 1], "<u4") for doc, own in zip(docs, library_ids(WORD_LEVEL, texts), strict=True)
+    }
     pieces = queries.power_of_two_packing(spark, given_folder("sf0.001")).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)

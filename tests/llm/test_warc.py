@@ -29,7 +29,12 @@ def digest(html):
 def test_round_trip_with_revisits_and_odd_pages(spark, either_plan, tmp_path):
     # A made-up payload and address that imitate the end of a record and a header.
     tricky, folder = "é\r\n\r\nWARC/1.1\r\n\r\n\x00", str(tmp_path / "with space")
-    responses = [(9, "http://a/", "same"), (9, "http://a/", "same"), (4, None, ""), (5, "http://é/\r\nPage-ID: 0", tricky)]
+    responses = [
+        (9, "http://a/", "same"),
+        (9, "http://a/", "same"),
+        (4, None, ""),
+        (5, "http://é/\r\nPage-ID: 0", tricky),
+    ]
     responses += [(None, "http://b/", "alone"), (6, "http://c/", prose(0, 700_000))]
     revisits = {(1, "http://d/", "same"): 9, (None, "http://e/", "same"): 9, (3, "http://f/", None): 4}
     manifest = write_archives(pages(spark, [*responses, *revisits]), folder, NOON).collect()
@@ -38,11 +43,18 @@ def test_round_trip_with_revisits_and_odd_pages(spark, either_plan, tmp_path):
     def size(html):
         return len((html or "").encode())
 
-    assert in_order((r.page_id, r.record_type, r.refers_to, r.payload, r.payload_bytes, r.payload_digest) for r in records) == in_order(
+    found = [(r.page_id, r.record_type, r.refers_to, r.payload, r.payload_bytes, r.payload_digest) for r in records]
+    assert in_order(found) == in_order(
         [(page, "response", None, html.encode(), size(html), digest(html)) for page, _, html in responses]
-        + [(page, "revisit", original, None, size(html), digest(html)) for (page, _, html), original in revisits.items()]
+        + [
+            (page, "revisit", original, None, size(html), digest(html))
+            for (page, _, html), original in revisits.items()
+        ]
     )
-    assert {record.url for record in records if record.page_id in (4, 5)} == {"about:blank", "http://%C3%A9/%0D%0APage-ID:%200"}
+    assert {record.url for record in records if record.page_id in (4, 5)} == {
+        "about:blank",
+        "http://%C3%A9/%0D%0APage-ID:%200",
+    }
     assert {record.date for record in records} == {"2024-05-01T12:00:00Z"}
     assert sum(file.n_records for file in manifest) == len(records)
     with pytest.raises(ConfigurationError, match="not empty"):
@@ -52,7 +64,12 @@ def test_round_trip_with_revisits_and_odd_pages(spark, either_plan, tmp_path):
 def test_small_payloads_can_be_left_as_responses(spark, tmp_path):
     rows = [(number, "http://a/", html) for number, html in enumerate(["abc", "abc", "abcd", "abcd"])]
     write_archives(pages(spark, rows), str(tmp_path), NOON, ArchiveSettings(min_revisit_bytes=4))
-    assert dict(read_archives(spark, str(tmp_path)).select("page_id", "refers_to").collect()) == {0: None, 1: None, 2: 3, 3: None}
+    assert dict(read_archives(spark, str(tmp_path)).select("page_id", "refers_to").collect()) == {
+        0: None,
+        1: None,
+        2: 3,
+        3: None,
+    }
 
 
 def test_each_record_opens_alone_with_the_embedded_dictionary(spark, tmp_path):
@@ -79,5 +96,7 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_the_ready_made_run(spark):
-    expected = [(p["page_id"], len(p["html"].encode()), digest(p["html"]), "response", None) for p in given_rows("pages")]
+    expected = [
+        (p["page_id"], len(p["html"].encode()), digest(p["html"]), "response", None) for p in given_rows("pages")
+    ]
     assert in_order(queries.warc_round_trip(spark, given_folder("sf0.001")).collect()) == in_order(expected)
