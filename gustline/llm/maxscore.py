@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.errors import DataError, require
@@ -40,7 +40,12 @@ def quantized(embeddings: DataFrame, id_column: str, vector_column: str, scale:
 
 
 def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, skip_own: bool = False, shard_rows: int = 1 << 15, block_rows: int = 1 << 15
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    skip_own: bool = False,
+    shard_rows: int = 1 << 15,
+    block_rows: int = 1 << 15,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `id` and `score` of each query's k best vectors, or all if there are fewer.
 
@@ -53,7 +58,7 @@ def top_k(
     n_shards = shard_count(corpus.sparkSession, corpus.count(), shard_rows)
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
 
-    def each_of(count: int) -> F.Column:
+    def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
     blocks = queries.withColumn("shard", each_of(n_shards)).withColumn("block", shard_of(n_blocks, "id"))

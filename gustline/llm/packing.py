@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.errors import require
@@ -58,13 +58,14 @@ def bucket_pieces(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0)
     stretch = F.shiftright(lot, 64 - min(_MAX_STRETCH_BITS, n_tasks.bit_length() + 3))
     dealt = stored(pieces).select(F.struct("*").alias("piece"), "length", lot.alias("lot"), stretch.alias("stretch"))
 
-    def before(window: Window) -> F.Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("count").over(window.orderBy(F.desc("length"), "stretch")) - F.col("count")
 
     firsts = (
         dealt.groupBy("length", "stretch")
         .count()
-        .withColumns({"first_id": before(Window), "first_in_bucket": before(Window.partitionBy("length"))})
+        .withColumn("first_id", before(Window.partitionBy()))
+        .withColumn("first_in_bucket", before(Window.partitionBy("length")))
     )
     place = F.row_number().over(Window.partitionBy("length", "stretch").orderBy("lot", F.xxhash64("piece"))) - 1
     numbered = dealt.withColumn("place", place).join(F.broadcast(firsts), ["length", "stretch"])
