@@ -7,6 +7,8 @@ the end gives the encoding, in time linear in the text.
 """
 
 import json
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -14,18 +16,15 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gustline.errors import require
 from gustline.llm import arrays
-from gustline.llm.frames import TEXT
+from gustline.llm.frames import TEXT, spare_name
 from gustline.llm.tokenization import WordMemo, id_lists
 
-# The pieces within which byte-level tokenizers merge.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # The last but one byte of every white space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -69,9 +68,10 @@ class PrefixEncoder:
         self._parts = {result: (left, right) for left, right, result in vocabulary.merges}
         self._never = len(vocabulary.merges)
         self._special = vocabulary.special
-        self._pieces = regex.compile(_PIECE)
+        # What counts as a letter changes with the version of Unicode, so pieces are cut with the library's own tables.
+        self._splitter = ByteLevel(add_prefix_space=False)
         longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_tokens = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(lambda left, right: self._stay_apart(left, right, self._never))
 
         single_bytes = {token for token, length in enumerate(self._lengths) if length == 1}
@@ -92,8 +92,8 @@ class PrefixEncoder:
             if number % 2:
                 ids.append(self._special[part])
             else:
-                for piece in self._pieces.findall(part):
-                    ids += self._encode_piece(piece.encode().decode("latin-1"))
+                for _, (start, stop) in self._splitter.pre_tokenize_str(part):
+                    ids += self._encode_piece(part[start:stop].encode().decode("latin-1"))
         return ids
 
     def _encode_piece(self, piece: str) -> list[int]:
@@ -130,13 +130,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = TEXT, ids:
 
     A null or empty text has no ids. Rows are independent, so repeated ones stay repeated.
     """
-
-    def build() -> WordMemo:
-        encoder = PrefixEncoder(vocabulary)
-        return WordMemo(lambda words: id_lists([encoder.encode(word) for word in words]))
-
-    memo = arrays.per_worker(docs.sparkSession, build)
-    encode = arrays.sliced_udf(lambda texts: memo().encode(*_cut_before_spaces(texts)), "array<int>")
+    encode = arrays.sliced_udf(_batch_encoder(docs.sparkSession, vocabulary), "array<int>")
     return docs.withColumn(ids, encode(arrays.whole_text(text)))
 
 
@@ -145,6 +139,32 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
 
     A null array is empty, null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
+    decode = arrays.sliced_udf(_batch_decoder(vocabulary), "string", arrays.SLICE_BYTES // 4)
+    return rows.withColumn(text, decode(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `ids` and `decoded` as `encode_texts` and then `decode_ids` would, with a single trip to Python."""
+    encode, decode = _batch_encoder(docs.sparkSession, vocabulary), _batch_decoder(vocabulary)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = encode(texts)
+        return arrays.as_structs(ids=ids, decoded=decode(ids))
+
+    name, result = spare_name(docs), arrays.sliced_udf(both, "ids array<int>, decoded string")(arrays.whole_text(TEXT))
+    return docs.withColumn(name, result).withColumns({own: F.col(name)[own] for own in ("ids", "decoded")}).drop(name)
+
+
+def _batch_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    def build() -> WordMemo:
+        encoder = PrefixEncoder(vocabulary)
+        return WordMemo(lambda words: id_lists([encoder.encode(word) for word in words]))
+
+    memo = arrays.per_worker(spark, build)
+    return lambda texts: memo().encode(*_cut_before_spaces(texts))
+
+
+def _batch_decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
     spellings, unknown = pa.array([*vocabulary.tokens, b""]), len(vocabulary.tokens)
 
     def decode(lists: pa.ListArray) -> pa.Array:
@@ -155,7 +175,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
         joined = arrays.cut_bytes(data, offsets[arrays.offsets_of(arrays.sizes(lists))], pa.binary())
         return pa.array([spelled.decode(errors="replace") for spelled in joined.to_pylist()], pa.string())
 
-    return rows.withColumn(text, arrays.sliced_udf(decode, "string", arrays.SLICE_BYTES // 8)(F.col(ids)))
+    return decode
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -186,7 +206,7 @@ def _require_plain_byte_level(definition: dict, path: str) -> None:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, model_options))
         and not any(
-            added["single_word"] or added["lstrip"] or added["rstrip"] or regex.search(r"\s", added["content"])
+            added["single_word"] or added["lstrip"] or added["rstrip"] or re.search(r"\s", added["content"])
             for added in definition["added_tokens"]
         )
     )

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.bpe import Vocabulary, decode_ids, encode_texts
+from gustline.llm.bpe import Vocabulary, round_trip
 from gustline.llm.frames import DOC_ID, TEXT, broadcast_if_small
 from gustline.llm.language_id import identify_languages, train_language_model
 from gustline.llm.maxscore import quantized, top_k
@@ -110,8 +110,7 @@ def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and the decoded text."""
     vocabulary = Vocabulary.load(tokenizer_file("byte_bpe_50k.json"))
-    encoded = encode_texts(read_corpus_table(spark, folder, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return round_trip(read_corpus_table(spark, folder, "documents"), vocabulary).select(
         DOC_ID,
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

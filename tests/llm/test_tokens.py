@@ -64,7 +64,8 @@ def test_prefixes_give_what_merging_by_rank_gives(picks, text):
 
 
 def test_encoding_equals_the_library_and_decoding_undoes_it(spark, vocabulary):
-    texts = [*ODD_TEXTS, *jumbled_texts(3000), "=" * 70_001, prose(0, 40_000, "cc")]
+    every_letter = "".join(f"{chr(code)}'s" for code in range(0x3000))
+    texts = [*ODD_TEXTS, *jumbled_texts(3000), "=" * 70_001, prose(0, 40_000, "cc"), every_letter]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")]).withColumnRenamed("lang", "ids")
     rows = decode_ids(encode_texts(docs, vocabulary), vocabulary).collect()
     assert len(rows) == len(texts) + 2
