@@ -2,8 +2,9 @@
 
 import math
 import operator
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from gustline.operators.skew import max_broadcast_bytes
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import materialize, materialized
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -29,6 +30,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # More than a broadcast hash table needs for an entry, apart from its values.
 _ENTRY_BYTES = 96
 
+# The tables that have been stored on the way to the innermost `stored_alone`.
+_on_the_way: ContextVar[ExitStack | None] = ContextVar("tables on the way", default=None)
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -44,7 +48,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows into the shared folder, where no lost executor can take them along."""
     with releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        tables = _on_the_way.get()
+        return materialize(rows) if tables is None else tables.enter_context(materialized(rows))
+
+
+def stored_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a function returns, and give back the space of all the tables that it stored to get there."""
+    with ExitStack() as tables:
+        outer = _on_the_way.set(tables)
+        try:
+            rows = compute()
+        finally:
+            _on_the_way.reset(outer)
+        return stored(rows)
 
 
 def broadcast_if_small(facts: DataFrame) -> DataFrame:

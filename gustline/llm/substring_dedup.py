@@ -27,6 +27,7 @@ from gustline.llm.frames import (
     shard_count,
     shard_of,
     stored,
+    stored_alone,
     with_text,
 )
 from gustline.llm.spans import gaps, let, merged, span
@@ -58,8 +59,9 @@ def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 3 <<
     require(0 < min_length <= _CHUNK_BYTES // 2, f"min_length must be from 1 to {_CHUNK_BYTES // 2}")
     data = F.coalesce(TEXT, F.lit("")).cast("binary")
     texts = docs.select(*(value.alias(name) for name, value in row_key().items()), data.alias("data"))
-    covered = _covered_spans(texts, min_length, min_length * 5 // 6, shard_bytes)
-    runs = stored(covered.groupBy(*KEY).agg(merged(F.collect_list(F.struct("start", "end"))).alias("runs")))
+    joined = merged(F.collect_list(F.struct("start", "end"))).alias("runs")
+    slack = min_length * 5 // 6
+    runs = stored_alone(lambda: _covered_spans(texts, min_length, slack, shard_bytes).groupBy(*KEY).agg(joined))
     marked = attach(docs.drop("repeats"), runs, row_key(), "repeats")
     marked = marked.withColumn("repeats", F.coalesce(F.col("repeats")["runs"], F.array().cast(_SPANS)))
     return marked.withColumn("kept_bytes", _joined(data, gaps(F.col("repeats"), F.length(data))).cast("binary"))
@@ -132,7 +134,7 @@ def _covered_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int)
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Anchor, digest and bytes of the segments. A text that is there twice delivers its segments once per task."""
+    """Anchor, digest and bytes of the segments. A repeated row delivers its segments again, which does no harm."""
     wanted = broadcast_if_small(stored(segments.select(*KEY, "start", "length", "anchor", *_DIGEST)))
     data = F.substring("data", F.col("start") + 1, F.col("length"))
     return texts.join(wanted, KEY).select("anchor", *_DIGEST, data.alias("data"))
