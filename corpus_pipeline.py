@@ -17,8 +17,8 @@ from gustline.llm.tokenization import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, or in which none of the corpus's languages has half of the letters."""
-    return keep_identified(docs, train_language_model(docs), min_score=0.5)
+    """Drop documents without a letter, or in which none of the corpus's languages has 65% of the letters."""
+    return keep_identified(docs, train_language_model(docs), min_score=0.65)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
