@@ -12,9 +12,6 @@ from pyspark.sql.types import NumericType
 from gustline.errors import DataError
 from gustline.operators.batches import Batch, as_matrix
 
-# A model is solved and shipped as a whole, so a column with more values than this isn't a category.
-MAX_LEVELS = 1000
-
 
 def indicator_prefix(column: str) -> str:
     """How the names of a categorical column's indicators begin."""
@@ -30,14 +27,17 @@ class Design:
     levels: tuple[tuple[str, str], ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple["Design", int]:
+    def of(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_levels: int | None = None
+    ) -> tuple["Design", int]:
         """The design with the values that occur in the rows, in byte order, and the number of rows."""
         every_row = F.lit(None).cast("string")
         values = F.posexplode(F.array(every_row, *(F.col(name).cast("string") for name in categorical)))
         stacked = rows.select(values).where((F.col("pos") == 0) | F.col("col").isNotNull())
-        found = sorted(stacked.groupBy("pos", "col").count().take(MAX_LEVELS + 2))
-        if len(found) > MAX_LEVELS + 1:
-            raise DataError(f"{', '.join(categorical)} can't be encoded: there are over {MAX_LEVELS} values")
+        counted = stacked.groupBy("pos", "col").count()
+        found = sorted(counted.collect() if max_levels is None else counted.take(max_levels + 2))
+        if max_levels is not None and len(found) > max_levels + 1:
+            raise DataError(f"{', '.join(categorical)} can't be encoded: more values than max_levels, {max_levels}")
         levels = tuple((categorical[place - 1], value) for place, value, _ in found[1:])
         return cls(tuple(numeric), tuple(categorical), levels), found[0][2] if found else 0
 
@@ -86,5 +86,9 @@ class Encoding:
         """Add `<column>_scaled` for each number, and the array `indicators`: all 0 for an unseen value."""
         numbers = zip(self.design.numeric, self.centres, self.scales, strict=True)
         scaled = {f"{name}_scaled": (F.col(name) - F.lit(centre)) / scale for name, centre, scale in numbers}
-        flags = (F.col(column).cast("string").eqNullSafe(value) for column, value in self.design.levels)
-        return rows.withColumns({**scaled, "indicators": F.array(*flags).cast("array<int>")})
+        flags = F.concat(F.array().cast("array<int>"), *map(self._indicators, self.design.categorical))
+        return rows.withColumns({**scaled, "indicators": flags})
+
+    def _indicators(self, column: str) -> Column:
+        values = F.lit([value for name, value in self.design.levels if name == column]).cast("array<string>")
+        return F.transform(values, lambda value: F.col(column).cast("string").eqNullSafe(value).cast("int"))

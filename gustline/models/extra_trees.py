@@ -1,9 +1,9 @@
 """The importance of inputs in extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
 
 Spark ML has no such trees, and selection needs only their importances. So the rows are dealt out by
-hash into shards of a bounded size, each shard grows a full tree, and Spark adds up what the splits
-gained (pasting; Breiman, 1999). One shuffle serves every subset of a cross-validation, every row is
-used, and the result doesn't depend on the layout of the input.
+hash into shards of a bounded size, a fixed number of times. Each shard grows a full tree, and Spark adds
+up what the splits gained (pasting; Breiman, 1999). One shuffle serves every subset of a cross-validation,
+every row is used equally often, and the result doesn't depend on the layout of the input.
 """
 
 import math
@@ -25,12 +25,17 @@ _TREES_PER_TASK = 32
 _LARGEST_INPUT = 1e37
 
 
+def deal_to_trees(n_rows: int, settings: ModelSettings) -> tuple[int, Column]:
+    """The number of trees, and the array of those that a row feeds: one from each deal."""
+    shards, deals = max(1, math.ceil(n_rows / settings.rows_per_tree)), range(settings.trees_per_row)
+    own = (ticket(settings.seed, f"trees {deal}") % shards + deal * shards for deal in deals)
+    return shards * len(deals), F.array(*own).cast("array<int>")
+
+
 def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSettings) -> np.ndarray:
     """The squared error that splits on each input remove, with a row per subset."""
     design, seed, min_leaf_rows = data.design, settings.seed, settings.min_leaf_rows
-    shards = max(1, math.ceil(data.n_rows / settings.rows_per_tree))
-    trees_per_shard = min(math.ceil(settings.min_rows_seen / max(data.n_rows, 1)), settings.max_trees_per_row)
-    trees = shards * trees_per_shard
+    trees, own_trees = deal_to_trees(data.n_rows, settings)
     tasks = min(trees, max(data.rows.sparkSession.sparkContext.defaultParallelism, trees // _TREES_PER_TASK))
 
     def grow(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -43,9 +48,7 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
         ]
         return pa.table({"cell": np.arange(np.size(gains)), "gain": np.ravel(gains)})
 
-    first_tree = (ticket(seed, "trees") % shards * trees_per_shard).cast("int")
-    own_trees = F.explode(F.sequence(first_tree, first_tree + trees_per_shard - 1))
-    dealt = data.for_tasks(subsets, ROW_HASH).withColumn(_TREE, own_trees).repartitionById(tasks, _TREE)
+    dealt = data.for_tasks(subsets, ROW_HASH).withColumn(_TREE, F.explode(own_trees)).repartitionById(tasks, _TREE)
     grown = dealt.groupBy(_TREE).applyInArrow(grow, "cell bigint, gain double")
     # Decimals add up to the same in any order, so a rerun selects exactly the same inputs.
     sums = grown.groupBy("cell").agg(F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double"))

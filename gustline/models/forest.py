@@ -34,6 +34,16 @@ class HoldoutForest:
         """The trees."""
         return self.fitted.stages[-1]
 
+    def leaf_counts(self) -> dict[str, int]:
+        """How many leaves there are, and how many of them lie at the depth limit, where they couldn't split further."""
+        n_leaves = n_deepest = 0
+        for tree in self.forest.trees:
+            _, *lines = tree.toDebugString.splitlines()
+            deepest = " " * (len(lines[0]) - len(lines[0].lstrip()) + self.forest.getMaxDepth()) + "Predict"
+            n_leaves += (tree.numNodes + 1) // 2
+            n_deepest += sum(line.startswith(deepest) for line in lines)
+        return {"n_leaves": n_leaves, "n_leaves_at_max_depth": n_deepest}
+
     def predictions(self) -> DataFrame:
         """Every row's power beside the forest's estimate."""
         return self.fitted.transform(self.rows).select(*FARM_HOUR, POWER, IS_TEST, "prediction")

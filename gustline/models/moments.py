@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.errors import DataError
 from gustline.models.encoding import Design
 from gustline.models.training_set import TrainingSet, log_power, memberships
 from gustline.operators.batches import Batch, rows_by_value
@@ -22,11 +23,14 @@ KEY = "key"
 # No more partial results of one key than this ever meet in one place.
 FAN_IN = 64
 
+# The most that the partial results of one pass may take on the Spark driver.
+_MAX_GATHERED_BYTES = 512 << 20
+
 # A task hands over its oldest group once it is tracking this many.
 _OPEN_GROUPS = 512
 
 _ARRAYS = ("mean", "scatter", "low", "high")
-_SCHEMA = f"{KEY} bigint, n_rows bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
+_SCHEMA = f"{KEY} string, n_rows bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
 
 
 class Moments(NamedTuple):
@@ -45,6 +49,13 @@ class Moments(NamedTuple):
         centred = columns - mean[:, None]
         return cls(columns.shape[1], mean, centred @ centred.T, columns.min(axis=1), columns.max(axis=1))
 
+    def with_constants(self, values: Sequence[float]) -> "Moments":
+        """The moments with more inputs, placed before the target, that have the same value in all rows."""
+        places = [len(self.mean) - 1] * len(values)
+        mean, low, high = (np.insert(row, places, values) for row in (self.mean, self.low, self.high))
+        scatter = np.insert(np.insert(self.scatter, places, 0, axis=0), places, 0, axis=1)
+        return Moments(self.n_rows, mean, scatter, low, high)
+
     def merged(self, other: "Moments") -> "Moments":
         """The moments of both sets together (Chan, Golub and LeVeque, 1979)."""
         gap, share = other.mean - self.mean, other.n_rows / (self.n_rows + other.n_rows)
@@ -68,28 +79,35 @@ def unpacked(batches: Iterable[Batch]) -> Iterator[Moments]:
 
 def subset_moments(data: TrainingSet, subsets: Sequence[Column], fan_in: int = FAN_IN) -> list[Moments | None]:
     """The moments of each subset, or None for an empty one. Subsets may overlap."""
-    rows = data.for_tasks(subsets)
-    partials = _partials(rows, data.design, lambda b: enumerate(map(np.flatnonzero, memberships(b))), fan_in).toArrow()
-    by_subset = (partials.filter(partials[KEY].to_numpy() == number) for number in range(len(subsets)))
+    width = len(data.design.names) + 1
+    fan_in = min(fan_in, _MAX_GATHERED_BYTES // (8 * width**2 * len(subsets)))
+    if not fan_in:
+        raise DataError(f"{len(subsets)} fits of {width - 1} inputs are too many for one pass")
+
+    def members(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        return ((str(number), np.flatnonzero(flags)) for number, flags in enumerate(memberships(batch)))
+
+    partials = _partials(data.for_tasks(subsets), data.design, members, fan_in).toArrow()
+    by_subset = (partials.filter(partials[KEY].to_numpy() == str(number)) for number in range(len(subsets)))
     return [pooled(unpacked([table])) if len(table) else None for table in by_subset]
 
 
-def group_partials(data: TrainingSet, column: str, fan_in: int = FAN_IN) -> DataFrame:
-    """Partial moments under each value of a whole-number column, for any number of groups."""
-    rows = data.for_tasks((), F.col(column).alias("_group"))
+def group_partials(data: TrainingSet, group: Column, fan_in: int = FAN_IN) -> DataFrame:
+    """Partial moments under each value of a text, for any number of groups."""
+    rows = data.for_tasks((), group.alias("_group"))
     return _partials(rows, data.design, lambda batch: rows_by_value(batch["_group"]), fan_in)
 
 
 def _partials(
     rows: DataFrame,
     design: Design,
-    groups: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
+    groups: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]],
     fan_in: int,
 ) -> DataFrame:
     """At most `fan_in` rows of moments per key, also for a key that has rows in every task."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_groups: dict[int, Moments] = {}
+        open_groups: dict[str, Moments] = {}
         for batch in filter(len, batches):
             columns = design.by_input(batch, log_power(batch))
             for key, members in groups(batch):
@@ -111,6 +129,6 @@ def _partials(
     return salted.groupBy(KEY, "_salt").applyInArrow(merge, _SCHEMA)
 
 
-def _packed(key: int, moments: Moments) -> pa.RecordBatch:
+def _packed(key: str, moments: Moments) -> pa.RecordBatch:
     arrays = {name: pa.array([getattr(moments, name).ravel()]) for name in _ARRAYS}
     return pa.record_batch({KEY: [key], "n_rows": [moments.n_rows], **arrays})

@@ -1,5 +1,6 @@
 """A ridge model for every site, kept as a table so that there can be any number of them."""
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
@@ -33,19 +34,31 @@ def fit_site_models(data: TrainingSet, settings: ModelSettings = ModelSettings()
     """A row per site with its own scaling, indicators and coefficients, without selection.
 
     Only moments are shuffled, never a site's rows, so a huge site costs no more than its share of the scan.
+    They are kept apart by category value and get their indicators from the site's own values, so the data's
+    design needs no levels, and no site widens another's matrix.
     """
-    design, settings = data.design, replace(settings, select=False)
+    design, settings = replace(data.design, levels=()), replace(settings, select=False)
     schema = StructType.fromDDL(SITE_MODEL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = pooled(unpacked(batches))
-        model = Fit(design, moments).model(settings)
+        parts = [
+            (set(zip(design.categorical, json.loads(group)[1:], strict=True)), part)
+            for batch in batches
+            for group, part in zip(batch[KEY].to_pylist(), unpacked([batch]), strict=True)
+        ]
+        found = sorted({level for levels, _ in parts for level in levels if level[1] is not None})
+        own = replace(design, levels=tuple(sorted(found, key=lambda level: design.categorical.index(level[0]))))
+        moments = pooled(part.with_constants([level in levels for level in own.levels]) for levels, part in parts)
+        model = Fit(own, moments).model(settings)
         arrays = (model.design.names, model.coefficients, model.encoding.centres, model.encoding.scales)
         row = (key[0].as_py(), moments.n_rows, model.intercept, design.numeric, design.categorical, *arrays)
         yield pa.record_batch([[value] for value in row], schema=arrow_schema)
 
-    return group_partials(data, SITE).groupBy(KEY).applyInArrow(solve, schema)
+    group = F.to_json(F.array(*(F.col(name).cast("string") for name in (SITE, *design.categorical))))
+    partials = group_partials(replace(data, design=design), group)
+    by_site = partials.withColumn(SITE, F.get_json_object(KEY, "$[0]").cast("bigint")).groupBy(SITE)
+    return by_site.applyInArrow(solve, schema)
 
 
 def with_site_prediction(rows: DataFrame, models: DataFrame, name: str = "prediction") -> DataFrame:

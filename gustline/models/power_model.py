@@ -33,6 +33,12 @@ class PowerModel:
         """The inputs that it was fitted on."""
         return self.encoding.design
 
+    @property
+    def kept_inputs(self) -> list[str]:
+        """The names of the selected inputs, in byte order."""
+        pairs = zip(self.design.names, self.coefficients, strict=True)
+        return sorted(name for name, coefficient in pairs if coefficient is not None)
+
     def can_score(self) -> Column:
         """Whether a row has all numeric inputs, selected or not, as the fitted rows had."""
         return self.design.is_complete()

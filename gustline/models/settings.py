@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from gustline.errors import require
+from gustline.errors import require, require_known
 from gustline.features.standard import SECOND_DIFFERENCES, STANDARD_COLUMNS
 from gustline.functions.times import MODELLED_PERIOD
 from gustline.names import FARM_NAME
@@ -16,6 +16,9 @@ _IGNORED_FEATURES = tuple(name for feature in SECOND_DIFFERENCES for name in fea
 # The numeric inputs that the standard settings take from the standard feature table.
 STANDARD_INPUTS = tuple(name for name in STANDARD_COLUMNS if name not in _IGNORED_FEATURES)
 
+# Mean absolute and mean squared error.
+ERROR_NAMES = ("mae", "mse")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -24,6 +27,8 @@ class ModelSettings:
     name: str = "power"
     inputs: Selection = Selection(exclude=_IGNORED_FEATURES, period=MODELLED_PERIOD)
     categorical: tuple[str, ...] = (FARM_NAME,)
+    # One model of all rows is solved as a matrix with a row per input, so more category values than this are refused.
+    max_levels: int = 1000
     # The weight of the summed squared coefficients against the summed squared error.
     alpha: float = 30.0
     fit_intercept: bool = True
@@ -34,17 +39,20 @@ class ModelSettings:
     min_leaf_rows: int = 30
     # Every row is used: a larger table gets more trees, not larger ones.
     rows_per_tree: int = 12_000
-    # A few small trees would be noisy, so a small table is used again until the trees have seen this many rows.
-    min_rows_seen: int = 100_000
-    max_trees_per_row: int = 100
+    # At any size of table, each row feeds this many trees, and is dealt afresh for each.
+    trees_per_row: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
         require(self.name and "/" not in self.name, "a model's name is one part of a path")
         require(self.alpha > 0, "the ridge penalty must be positive")
         require(self.factor >= 0, "the selection factor can't be negative")
-        sizes = (self.min_leaf_rows, self.rows_per_tree, self.min_rows_seen, self.max_trees_per_row)
-        require(min(sizes) >= 1, "tree sizes start at 1")
+        require(min(self.min_leaf_rows, self.rows_per_tree, self.trees_per_row) >= 1, "tree sizes start at 1")
+
+    @property
+    def trees(self) -> tuple[int, ...]:
+        """All that the importances depend on besides the rows."""
+        return self.min_leaf_rows, self.rows_per_tree, self.trees_per_row, self.seed
 
 
 @dataclass(frozen=True)
@@ -79,8 +87,11 @@ class TuningSettings:
     factors: tuple[float, ...] | LogSpace = (0.2, 0.6, 0.8, 1.0, 1.1)
     outer: Splits = Splits()
     inner: Splits = Splits()
+    # The error by which the inner splits choose.
+    decide_by: str = "mae"
 
     def __post_init__(self) -> None:
+        require_known([self.decide_by], ERROR_NAMES, "error")
         require(self.candidates, "the tuning grid is empty")
         require(all(factor >= 0 and alpha > 0 for factor, alpha in self.candidates), "a grid value is out of range")
 
@@ -108,7 +119,8 @@ class ForestSettings:
 
     test_share: float = 0.25
     trees: int = 20
-    max_depth: int = 10
+    # Spark ML keeps the whole forest in one process, so it needs a bound. Deeper trees gain under half a percent.
+    max_depth: int = 18
     min_leaf_rows: int = 10
     seed: int = 42
 

@@ -40,8 +40,13 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(train: DataFrame, settings: ModelSettings = ModelSettings()) -> Iterator[TrainingSet]:
-    """The configured rows and inputs of a train table, which is read once for all passes inside the block."""
+def training_set(
+    train: DataFrame, settings: ModelSettings = ModelSettings(), with_levels: bool = True
+) -> Iterator[TrainingSet]:
+    """The configured rows and inputs of a train table, which is read once for all passes inside the block.
+
+    Models of groups find their own category values, and ask for a design without levels.
+    """
     numeric, categorical = _input_columns(train, settings)
     is_usable = (F.col(POWER) > -POWER_OFFSET) & Design(numeric).is_complete()
     if settings.inputs.period is not None:
@@ -50,7 +55,10 @@ def training_set(train: DataFrame, settings: ModelSettings = ModelSettings()) ->
     flagged = train.select(*plain, packed(numeric), F.coalesce(is_usable, F.lit(False)).alias(_USABLE))
     with cached(with_row_hash(flagged)) as stored:
         rows, left_out = stored.where(_USABLE), stored.where(~F.col(_USABLE)).select(*FARM_HOUR)
-        design, n_rows = Design.of(rows, numeric, categorical)
+        if with_levels:
+            design, n_rows = Design.of(rows, numeric, categorical, settings.max_levels)
+        else:
+            design, n_rows = Design(numeric, categorical), rows.count()
         yield TrainingSet(rows, design, n_rows, left_out)
 
 

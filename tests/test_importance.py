@@ -11,6 +11,7 @@ from gustline.errors import DataError
 from gustline.models.forest import holdout_forest
 from gustline.models.permutation import Trees, permutation_importance
 from gustline.models.settings import ForestSettings
+from gustline.operators.selection import Selection
 from gustline.queries import models
 from tests.brute_force import FARM_HOUR, assert_close, in_order, median_error, subset
 from tests.support import hourly
@@ -49,6 +50,13 @@ def test_a_constant_feature_drops_nothing(small_forest):
     assert len(set(found.drops[0])) == 4 and not found.drops[2].any()
 
 
+@pytest.mark.parametrize(("max_depth", "counts"), [(1, [2, 2]), (5, [4, 0])])
+def test_the_leaves_that_the_depth_limit_stops_are_counted(spark, max_depth, counts):
+    train = hourly(spark, wp1=np.arange(200.0) % 4).withColumn("wp", F.col("ws") / 4)
+    with holdout_forest(train, Selection(include=("ws",)), ForestSettings(trees=1, max_depth=max_depth)) as holdout:
+        assert list(holdout.leaf_counts().values()) == counts
+
+
 def test_one_row_is_too_few(spark):
     with pytest.raises(DataError, match="too few"), holdout_forest(hourly(spark, "wp", wp1=[0.5])):
         pass

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.models import validation
-from gustline.models.extra_trees import split_gains, tree_gains
+from gustline.models.extra_trees import deal_to_trees, split_gains, tree_gains
 from gustline.models.fitting import fit_subsets
 from gustline.models.sampling import Draw, assign_splits, draw_exactly, ticket, with_row_hash
 from gustline.models.settings import CurveSettings, ModelSettings, Splits, TuningSettings
@@ -101,6 +101,16 @@ def test_importances_do_not_depend_on_the_layout(train, data):
         assert (split_gains(data, everything, settings) == split_gains(shuffled, everything, settings)).all()
 
 
+@pytest.mark.parametrize("rows_per_tree", [300, 10**6])
+def test_each_row_feeds_the_same_number_of_trees_at_any_size(data, rows_per_tree):
+    settings = ModelSettings(rows_per_tree=rows_per_tree)
+    n_trees, own_trees = deal_to_trees(data.n_rows, settings)
+    dealt, shards = np.array(data.rows.select(own_trees).collect())[:, 0], -(-data.n_rows // rows_per_tree)
+    assert (dealt // shards == np.arange(settings.trees_per_row)).all() and n_trees == len(np.unique(dealt))
+    assert np.bincount(dealt.ravel()).max() < 1.2 * rows_per_tree
+    assert len(np.unique(dealt[:, :2], axis=0)) == shards**2
+
+
 def test_rows_outside_a_subset_have_no_part_in_its_fit(train, data):
     inside, settings = F.hour("valid_at") < 18, ModelSettings()
     spoiled = train.withColumns({name: F.col(name) * F.when(inside, 1).otherwise(1.5) for name in ("ws", "side")})
