@@ -1,4 +1,4 @@
-"""Numbers inside text."""
+"""Lines and numbers inside text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,16 @@ from gustline.functions.numeric import finite
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
+def text_lines(text: Column) -> Column:
+    """The lines that aren't empty, whether they end in LF or CRLF. A null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "\r?\n"), "")
+
+
+def whole_number(text: Column, kind: str) -> Column:
+    """The number that the whole text spells in optionally signed digits, if it fits that integer type, else null."""
+    return F.when(text.rlike(r"\A[+-]?+[0-9]++\z"), text.try_cast(kind))
+
+
 def decimal_number(text: Column) -> Column:
     """The finite decimal number that the whole text spells, else null.
 

@@ -12,6 +12,9 @@ FARM = (SITE, FARM_NAME)
 FARM_HOUR = (SITE, FARM_NAME, TIME)
 SITE_HOUR = (SITE, TIME)
 
+# The order of the rows in files that are handed to people.
+TIME_ORDER = (SITE, TIME, FARM_NAME)
+
 # East and north wind components, speed and direction.
 MEASURES = ("u", "v", "ws", "wd")
 

@@ -21,6 +21,7 @@ from gustline.names import (
     TIME,
 )
 from gustline.operators.skew import max_group_rows, split_off
+from gustline.sources.scratch import cached
 
 ISSUED = "issued_at"
 
@@ -76,12 +77,14 @@ def oldest_run_first(*then_by: Column) -> WindowSpec:
     return Window.partitionBy(*SITE_HOUR, FARM_NAME).orderBy(F.desc(LEAD), *then_by)
 
 
-def current_forecasts(lines: DataFrame, period: Period | None = None) -> DataFrame:
+def current_forecasts(lines: DataFrame, period: Period | None = None, runs: DataFrame | None = None) -> DataFrame:
     """One row per farm, valid hour and lead, from the line that counts.
 
     The lines are shuffled by site and hour, which then also serves joining the power and reducing the hours.
+    A caller that already has the `count` of usable lines in each run of each site passes that as `runs`.
     """
-    usable = _with_crowded_sites_settled(usable_forecast_lines(lines, period))
+    usable = usable_forecast_lines(lines, period)
+    usable = _with_crowded_sites_settled(usable, usable.groupBy(SITE, ISSUED).count() if runs is None else runs)
     lead_before = F.lag(LEAD, default=0).over(oldest_run_first(*map(F.desc, ARRIVAL)))
     marked = usable.repartition(*SITE_HOUR).withColumn("_is_newest", F.col(LEAD) != lead_before)
     return marked.where("_is_newest").select(*FARM_HOUR, LEAD, *MEASURES)
@@ -128,20 +131,21 @@ def with_power(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     return with_farm_cell(forecasts.select(*FARM_HOUR, LEAD, *MEASURES), readings, POWER)
 
 
-def merge_lines(forecast_lines: DataFrame, meter_lines: DataFrame, period: Period = MODELLED_PERIOD) -> DataFrame:
+def merge_lines(
+    forecast_lines: DataFrame, meter_lines: DataFrame, period: Period = MODELLED_PERIOD, runs: DataFrame | None = None
+) -> DataFrame:
     """The merged table of a period, from the lines as delivered."""
-    return with_power(current_forecasts(forecast_lines, period), current_readings(meter_lines, period))
+    return with_power(current_forecasts(forecast_lines, period, runs), current_readings(meter_lines, period))
 
 
-def _with_crowded_sites_settled(usable: DataFrame) -> DataFrame:
+def _with_crowded_sites_settled(usable: DataFrame, runs: DataFrame) -> DataFrame:
     """Drop the superseded lines of the sites at which one hour's lines might be too many for a task.
 
     An hour's lines come from at most 48 runs, so a count of each run's lines, a small job, clears all other sites.
     """
-    runs = usable.groupBy(SITE, ISSUED).count()
-    most_per_run = max_group_rows(usable.sparkSession) // MAX_LEAD
-    if (runs.agg(F.max("count")).first()[0] or 0) <= most_per_run:
-        return usable
     sites = runs.groupBy(SITE).agg(F.max("count").alias("_largest_run"), F.sum("count").alias("_n_lines"))
-    others, crowded = split_off(usable, sites.where(F.col("_largest_run") > most_per_run), [SITE], "_n_lines")
+    with cached(sites.where(F.col("_largest_run") > max_group_rows(usable.sparkSession) // MAX_LEAD)) as found:
+        if not found.count():
+            return usable
+        others, crowded = split_off(usable, found, [SITE], "_n_lines")
     return others.unionByName(last_delivered(crowded, FORECAST_KEY))

@@ -41,6 +41,12 @@ def predict_rows(features: DataFrame, settings: SplitSettings = SplitSettings())
     return features.where(settings.is_predict()).drop(POWER)
 
 
+def with_subset(features: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """The rows of both tables, with a column that says which one a row belongs to."""
+    subset = F.when(settings.is_train(), "train").when(settings.is_predict(), "predict")
+    return features.withColumn(SUBSET, subset).where(F.col(SUBSET).isNotNull())
+
+
 def stack_subsets(train: DataFrame, predict: DataFrame) -> DataFrame:
     """Both tables in one, with a first column that says where a row is from."""
     labelled = [rows.select(F.lit(name).alias(SUBSET), "*") for name, rows in (("train", train), ("predict", predict))]

@@ -1,12 +1,12 @@
 """Taking apart the comma-separated files that clients send for scoring."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.text import decimal_number
+from gustline.functions.text import decimal_number, text_lines
 from gustline.names import SITE
 
 UPLOAD = "upload_id"
@@ -26,6 +26,8 @@ class UploadLayout:
 
     numbers: Sequence[str]
     texts: Sequence[str]
+    # Other spellings in headers, each with the name that it stands for.
+    header_names: Mapping[str, str] = field(default_factory=dict)
 
 
 def inspect_uploads(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
@@ -66,8 +68,11 @@ def _read_headers(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
         wanted = F.lit(list(names)).cast("array<string>")
         return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
 
-    lines = F.array_remove(F.split(F.coalesce("body", F.lit("")), "\r?\n"), "")
-    with_header = uploads.withColumn("lines", lines).withColumn("header", F.split(F.get("lines", 0), ","))
+    header = F.split(F.get("lines", 0), ",")
+    if layout.header_names:
+        meanings = F.create_map(*(F.lit(name) for pair in layout.header_names.items() for name in pair))
+        header = F.transform(header, lambda name: F.coalesce(F.try_element_at(meanings, name), name))
+    with_header = uploads.withColumn("lines", text_lines(F.col("body"))).withColumn("header", header)
     located = with_header.withColumns(
         {
             "n_lines": F.greatest(F.size("lines") - 1, F.lit(0)),

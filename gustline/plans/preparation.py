@@ -1,25 +1,27 @@
 """The jobs that lead from raw deliveries to the train and predict tables. A rerun replaces their outputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import DataError, require
-from gustline.operators import forecasts, quality
+from gustline.names import POWER, TIME_ORDER
+from gustline.operators import attach, forecasts, quality
 from gustline.operators.clipping import clip
 from gustline.operators.cycles import cycle_report
 from gustline.operators.panel import Panel, without_copies
 from gustline.operators.reduction import ORDER, reduce_forecasts, split_by_order
-from gustline.operators.selection import predict_rows, train_rows
+from gustline.operators.selection import SUBSET, predict_rows, train_rows, with_subset
 from gustline.plans import chain
-from gustline.plans.deliveries import quarantine_lines
 from gustline.plans.result import JobResult
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources import schemas
-from gustline.sources.files import subpath
+from gustline.sources.files import on_one_file_system, subpath
 from gustline.sources.readers import DataFolder, Source, check_columns, read_table
-from gustline.sources.scratch import cached
-from gustline.sources.table import Table
+from gustline.sources.scratch import cached, materialized
+from gustline.sources.table import Table, write_apart
 
 
 def merge_data(
@@ -30,13 +32,19 @@ def merge_data(
     The lines that can't be used go to the table `quarantine` inside the merged table's folder.
     """
     raw = DataFolder(spark, input_folder)
-    merged, test_hours, quarantined = run_together(
-        spark,
-        lambda: Table(spark, merged_output).write(_merged(raw, settings)),
-        lambda: Table(spark, test_hours_output).write(forecasts.parse_test_hours(raw.test_hours())),
-        lambda: quarantine_lines(spark, input_folder, subpath(merged_output, "quarantine")),
-    )
-    return JobResult("merge", {"merged": merged, "test_hours": test_hours, **quarantined.tables}, quarantined.facts)
+    with materialized(quality.forecast_census(raw.forecast_lines())) as census:
+        lines = forecasts.merge_lines(
+            raw.forecast_lines(), raw.meter_lines(), settings.period, census.where("is_usable")
+        )
+        faults = quality.unusable_lines(census.where("NOT is_usable"), raw.meter_lines(), raw.test_hours())
+        merged, test_hours, quarantine = run_together(
+            spark,
+            lambda: Table(spark, merged_output).write(lines),
+            lambda: Table(spark, test_hours_output).write(forecasts.parse_test_hours(raw.test_hours())),
+            lambda: Table(spark, subpath(merged_output, "quarantine")).write(faults),
+        )
+    tables = {"merged": merged, "test_hours": test_hours, "quarantine": quarantine}
+    return JobResult("merge", tables, {"n_unusable_lines": quarantine.count()})
 
 
 def aggregate_weather(spark: SparkSession, source: Source, output: str, settings: Settings = Settings()) -> JobResult:
@@ -79,14 +87,24 @@ def create_features(
 def split_train_predict(
     spark: SparkSession, source: Source, train_output: str, predict_output: str, settings: Settings = Settings()
 ) -> JobResult:
-    """Split a stored feature table into the rows to train on and, without the power, the rows to predict."""
+    """Split a feature table into the rows to train on and, without the power, the rows to predict."""
     features = read_table(spark, source, schemas.LABELLED_HOURS)
-    train, predict = run_together(
-        spark,
-        lambda: Table(spark, train_output).write(train_rows(features, settings.split)),
-        lambda: Table(spark, predict_output).write(predict_rows(features, settings.split)),
-    )
-    return JobResult("split", {"train": train, "predict": predict})
+    train, predict = Table(spark, train_output), Table(spark, predict_output)
+    if on_one_file_system(spark, train_output, predict_output):
+        write_train_predict(features, train, predict, settings)
+    else:
+        train.write(train_rows(features, settings.split))
+        predict.write(predict_rows(features, settings.split))
+    return JobResult("split", {"train": train.read(), "predict": predict.read()})
+
+
+def write_train_predict(
+    features: DataFrame, train: Table, predict: Table, settings: Settings, keys: DataFrame | None = None
+) -> None:
+    """Fill both tables, or some of their keys, from a single pass over the features."""
+    without_power = [name for name in features.columns if name != POWER]
+    outputs = {"train": (train, features.columns), "predict": (predict, without_power)}
+    write_apart(with_subset(features, settings.split), SUBSET, outputs, keys)
 
 
 def raw_to_train_predict(
@@ -94,10 +112,10 @@ def raw_to_train_predict(
 ) -> JobResult:
     """Merge, reduce, clip and make features in one plan, and store the tables `train` and `predict`."""
     chain.feature_columns(spark, settings)
-    merged = _merged(DataFolder(spark, input_folder), settings)
-    with cached(chain.features_of_merged(merged, settings)) as features:
-        outputs = (subpath(output_folder, name) for name in ("train", "predict"))
-        return split_train_predict(spark, features, *outputs, settings)
+    raw = DataFolder(spark, input_folder)
+    merged = forecasts.merge_lines(raw.forecast_lines(), raw.meter_lines(), settings.period)
+    outputs = (subpath(output_folder, name) for name in ("train", "predict"))
+    return split_train_predict(spark, chain.features_of_merged(merged, settings), *outputs, settings)
 
 
 def split_by_forecast_order(spark: SparkSession, source: Source, output: str) -> JobResult:
@@ -119,18 +137,27 @@ def attach_predictions(spark: SparkSession, source: Source, output: str, setting
     """
     require(settings.attach.predictions, "the settings name no predictions to attach")
     hours = read_table(spark, source, schemas.LABELLED_HOURS)
+    attached = chain.with_attached(without_copies(hours), settings.attach)
+    return JobResult("attach", {"attached": Table(spark, output).write(attached, check=partial(_same_hours, hours))})
 
-    def has_the_same_hours(written: DataFrame) -> None:
-        wrong = quality.hour_counts(hours, written).where("n_left = 0 OR n_right <> 1").count()
-        if wrong:
-            raise DataError(f"attaching predictions added, lost or repeated {wrong} farm hours")
 
-    attached = chain.with_attached(without_copies(hours), settings.attach)
-    return JobResult("attach", {"attached": Table(spark, output).write(attached, check=has_the_same_hours)})
+def deliver_power_history(spark: SparkSession, source: Source, predictions: Source, output: str) -> JobResult:
+    """Deliver all farms' hourly power as CSV, with gaps filled from another model's wide predictions.
+
+    Taken in order of their names, the files list the rows by site, hour and farm. Each task sorts and writes one
+    range of them. The delivery is published only if it has each of the input's farms and hours exactly once.
+    """
+    hours = read_table(spark, source, schemas.LABELLED_HOURS, only_declared=True)
+    earlier = read_table(spark, predictions, schemas.WIDE_PREDICTIONS, only_declared=True)
+    filled = attach.attach_predictions(without_copies(hours), earlier).orderBy(*TIME_ORDER)
+    stored = Table(spark, output).write(filled, "csv", check=partial(_same_hours, hours))
+    return JobResult("deliver", {"history": stored})
 
 
-def _merged(raw: DataFolder, settings: Settings) -> DataFrame:
-    return forecasts.merge_lines(raw.forecast_lines(), raw.meter_lines(), settings.period)
+def _same_hours(hours: DataFrame, written: DataFrame) -> None:
+    wrong = quality.hour_counts(hours, written).where("n_left = 0 OR n_right <> 1").count()
+    if wrong:
+        raise DataError(f"attaching predictions added, lost or repeated {wrong} farm hours")
 
 
 def _hourly_panel(spark: SparkSession, source: Source | Panel, settings: Settings) -> Panel:

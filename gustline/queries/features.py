@@ -28,7 +28,7 @@ from gustline.operators.selection import stack_subsets
 from gustline.plans import preparation
 from gustline.queries import inputs
 from gustline.sources.readers import DataFolder
-from gustline.sources.scratch import cached, scratch_folder
+from gustline.sources.scratch import scratch_folder
 
 
 def create_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,7 @@ def create_features(spark: SparkSession, folder: str) -> DataFrame:
 def split_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The archived hours' train and predict tables, stacked."""
     outputs = scratch_folder(spark, "train"), scratch_folder(spark, "predict")
-    with cached(inputs.features(spark, folder)) as features:
-        return stack_subsets(**preparation.split_train_predict(spark, features, *outputs).tables)
+    return stack_subsets(**preparation.split_train_predict(spark, inputs.features(spark, folder), *outputs).tables)
 
 
 def raw_to_train_predict(spark: SparkSession, folder: str) -> DataFrame:

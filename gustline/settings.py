@@ -6,17 +6,19 @@ import tomllib
 import types
 import typing
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import product
 from typing import Any
 
 from gustline.errors import ConfigurationError, require, require_known
 from gustline.features import FEATURE_KINDS, STANDARD_FEATURES, Feature, FeatureSpec
 from gustline.functions.times import MODELLED_PERIOD, Period
-from gustline.models.settings import CurveSettings, ForestSettings, ModelSettings, TuningSettings
-from gustline.names import FARM_NAME
+from gustline.models.settings import ERROR_NAMES, CurveSettings, ForestSettings, ModelSettings, TuningSettings
+from gustline.names import FARM_NAME, TIME
 from gustline.operators.clipping import ClipSettings
 from gustline.operators.reduction import ReductionSettings
 from gustline.operators.selection import Selection, SplitSettings
+from gustline.sources.table import Partitioning, by_months, by_site
 
 EXPLORED_FEATURES = (
     *("hour", "ws", "wd_sin", "wd_cos", "side", "ws_wd_cos"),
@@ -79,6 +81,75 @@ class StreamSettings:
     # A limit on the number of files takes the place of the limit on their size.
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int = 64 << 30
+    # If set, a running stream deletes the folders that it wrote itself once this many newer versions do without them.
+    keep_versions: int | None = None
+
+
+@dataclass(frozen=True)
+class StorageSettings:
+    """The folders of the tables that change batch by batch. A batch rewrites only the folders that it touches."""
+
+    site_buckets: int = 256
+    # Tables that are looked up by hour have a folder per month. Those that are looked up by site have one per
+    # bucket of sites and this many months.
+    history_months: int = 6
+
+    def __post_init__(self) -> None:
+        require(min(self.site_buckets, self.history_months) >= 1, "folder sizes start at 1")
+
+    @property
+    def by_time(self) -> tuple[Partitioning, ...]:
+        """For rows that are looked up by hour."""
+        return (by_months(),)
+
+    @property
+    def by_site(self) -> tuple[Partitioning, ...]:
+        """For rows that are replaced a farm or a site at a time."""
+        return (by_site(self.site_buckets),)
+
+    def history(self, column: str = TIME) -> tuple[Partitioning, ...]:
+        """For rows that are looked up by site and grow with a time column."""
+        return *self.by_site, by_months(self.history_months, column)
+
+
+@dataclass(frozen=True)
+class CheckSettings:
+    """Which data checks run, and whether a finding fails the job once the report is written."""
+
+    # Without a list, all checks run whose tables are there.
+    names: tuple[str, ...] | None = None
+    fail: bool = False
+
+
+@dataclass(frozen=True)
+class UploadSettings:
+    """How the files that are sent for scoring are read."""
+
+    # Other spellings in headers, each with the name that it stands for.
+    header_names: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class BacktestSettings:
+    """The candidates that a backtest compares, and the error that chooses among them."""
+
+    # Values for any keys of the section `model`. On a tie, earlier values win, and earlier keys count first.
+    grid: Mapping[str, list] = field(
+        default_factory=lambda: {"min_leaf_rows": [30, 10], "alpha": [30.0, 0.5], "fit_intercept": [True, False]}
+    )
+    decide_by: str = "mse"
+
+    def __post_init__(self) -> None:
+        require_known([self.decide_by], ERROR_NAMES, "error")
+        require(
+            all(isinstance(values, list) and values for values in self.grid.values()), "a grid needs lists of values"
+        )
+        self.candidates(ModelSettings())
+
+    def candidates(self, base: ModelSettings) -> list[ModelSettings]:
+        """The base settings with every combination of the grid's values, in the order that settles ties."""
+        combinations = (dict(zip(self.grid, values, strict=True)) for values in product(*self.grid.values()))
+        return [_section(ModelSettings, changes, base, "the backtest grid") for changes in combinations]
 
 
 @dataclass(frozen=True)
@@ -96,7 +167,11 @@ class Settings:
     model: ModelSettings = ModelSettings()
     tuning: TuningSettings = TuningSettings()
     learning_curve: CurveSettings = CurveSettings()
+    backtest: BacktestSettings = field(default_factory=BacktestSettings)
+    checks: CheckSettings = CheckSettings()
+    uploads: UploadSettings = UploadSettings()
     stream: StreamSettings = StreamSettings()
+    storage: StorageSettings = StorageSettings()
 
     @property
     def preparation(self) -> tuple:
@@ -122,7 +197,7 @@ def load_settings(path: str) -> Settings:
 def describe(value: Any) -> Any:
     """Settings as plain data for JSON, to be recorded with what they produced."""
     if dataclasses.is_dataclass(value):
-        fields = {field.name: describe(getattr(value, field.name)) for field in dataclasses.fields(value)}
+        fields = {own.name: describe(getattr(value, own.name)) for own in dataclasses.fields(value)}
         return {"kind": type(value).__name__, **fields} if isinstance(value, Feature) else fields
     if isinstance(value, Mapping):
         return {name: describe(item) for name, item in value.items()}

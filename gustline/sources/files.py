@@ -1,6 +1,7 @@
 """Small files on whatever file system Spark itself can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -33,6 +34,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(located)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to that folder."""
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", str(folder))
+    system, located = locate(spark, subpath(literal, pattern))
+    found = (status.getPath().toString().split("/") for status in system.globStatus(located) or ())
+    return sorted("/".join(names[-1 - pattern.count("/") :]) for names in found)
+
+
+def on_one_file_system(spark: SparkSession, *paths: str) -> bool:
+    """Whether files can be moved between the paths."""
+    return len({locate(spark, path)[0].getUri().toString() for path in paths}) == 1
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse one JSON file."""
     system, located = locate(spark, path)

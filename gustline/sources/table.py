@@ -1,37 +1,49 @@
 """Output tables that change in one step.
 
-Every change writes its files into a new subfolder and then appends a record to `_versions` naming
-the subfolders that make up the table. So a stopped job leaves the previous state readable, readers
-never see unfinished output, and nothing under an output path is ever deleted.
+Every change writes its files into a new subfolder and then appends a record to `_versions` naming the
+folders that make up the table. So a stopped job leaves the previous state readable, readers never see
+unfinished output, and reading is a plain scan of those folders.
 """
 
-import operator
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from gustline.errors import DataError
-from gustline.names import TIME
-from gustline.sources.files import VersionLog, locate, subpath
+from gustline.names import SITE, TIME
+from gustline.sources.files import VersionLog, locate, matching, subpath
 from gustline.sources.formats import load, save
+from gustline.sources.scratch import materialized
 
-_PART_PREFIX = "data-"
+_DATA_PREFIX = "data-"
 _WRITTEN_IN = "_written_in"
-_REPLACED_IN = "_replaced_in"
 
-# The files of a table that is keyed by hour are in order of time and have this extra column.
-# Spark can skip Parquet pages by a date, but not by a timestamp without a zone.
-_DAY = "_day"
 
-# A keyed table folds its changes together once a read would have to combine more parts than this.
-MAX_PARTS = 8
+@dataclass(frozen=True)
+class Partitioning:
+    """A level of folders, named by a whole number that an SQL expression makes of one column."""
 
-# A lookup that touches more months than this scans the whole table.
-_MAX_RANGES = 60
+    column: str
+    expression: str
+
+    @property
+    def name(self) -> str:
+        """What the folders' names begin with."""
+        return f"{self.column}_part"
+
+
+def by_site(buckets: int = 256) -> Partitioning:
+    """A bounded number of folders over which the sites are dealt."""
+    return Partitioning(SITE, f"pmod({SITE}, {buckets})")
+
+
+def by_months(months: int = 1, column: str = TIME) -> Partitioning:
+    """A folder for every stretch of that many calendar months."""
+    return Partitioning(column, f"(12 * year({column}) + month({column}) - 1) div {months}")
 
 
 class Table:
@@ -40,7 +52,9 @@ class Table:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self.partitioning: tuple[Partitioning, ...] = ()
         self._log = VersionLog(spark, subpath(folder, "_versions"))
+        self._own_parts: set[str] = set()
 
     def version(self) -> int:
         """How many changes have been finished."""
@@ -61,29 +75,37 @@ class Table:
 
         A `check` sees the written rows before any reader does, and withholds them by raising.
         """
-        name = self._save(rows, file_format, partition_by)
+        name = self._new_name()
+        save(rows, subpath(self.folder, name), file_format, partition_by)
         written = load(self.spark, [subpath(self.folder, name)], rows.schema, file_format)
         if check is not None:
             check(written)
-        self._commit(rows.schema, [], {"rows": name, "replaces": None}, file_format=file_format)
+        self._publish(name, rows.schema, file_format=file_format)
         return written
 
     def read(self, version_column: str | None = None) -> DataFrame:
         """The current rows; on request with a column for the version in which each was written."""
         state = self._state()
-        rows = self._combine(state, state["parts"])
+        rows = self._scan(state, state["parts"])
         return rows.withColumnRenamed(_WRITTEN_IN, version_column) if version_column else rows.drop(_WRITTEN_IN)
 
     def data_folders(self) -> list[str]:
-        """The subfolders that the current version consists of."""
-        names = (part[role] for part in self._state()["parts"] for role in ("rows", "replaces"))
-        return [subpath(self.folder, name) for name in dict.fromkeys(names) if name]
+        """The folders that the current version consists of. Any reader of their format can open them."""
+        return [subpath(self.folder, part) for part in self._state()["parts"]]
 
     def superseded_folders(self) -> list[str]:
-        """Subfolders of older versions and stopped runs, for a retention policy to clear between runs."""
-        system, located = locate(self.spark, subpath(self.folder, f"{_PART_PREFIX}*"))
-        found = {subpath(self.folder, status.getPath().getName()) for status in system.globStatus(located)}
-        return sorted(found - set(self.data_folders()))
+        """The folders of older versions and stopped runs, for a retention policy to clear between runs."""
+        state = self._state()
+        found = matching(self.spark, self.folder, f"{_DATA_PREFIX}*" + "/*=*" * len(state["layout"]))
+        return [subpath(self.folder, part) for part in sorted(set(found) - set(state["parts"]))]
+
+    def discard_own_superseded(self, keep_versions: int) -> None:
+        """Delete the folders that this very object wrote and that none of the newest versions still uses."""
+        newest = range(self.version(), 0, -1)[: max(keep_versions, 1)]
+        for part in self._own_parts.difference(*(self._log.read(number)["parts"] for number in newest)):
+            system, written_here = locate(self.spark, subpath(self.folder, part))
+            system.delete(written_here, True)
+            self._own_parts.remove(part)
 
     def _state(self) -> dict:
         state = self._log.last()
@@ -91,137 +113,131 @@ class Table:
             raise DataError(f"no table has been finished at {self.folder}")
         return state
 
-    def _save(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> str:
-        name = f"{_PART_PREFIX}{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
-        save(rows, subpath(self.folder, name), file_format, partition_by)
-        return name
-
-    def _commit(
-        self, schema: StructType, kept: list[dict], part: dict, keys: Sequence[str] = (), file_format: str = "parquet"
-    ) -> None:
-        parts = [*kept, {**part, "version": self.version() + 1}]
-        self._log.append({"format": file_format, "keys": list(keys), "parts": parts, "schema": schema.jsonValue()})
-
-    def _stack(self, state: dict, parts: list[dict], role: str, days: Column | None = None) -> DataFrame | None:
-        """The rows of the parts, or the keys that they replace, each with its part's version."""
-        schema = StructType.fromJson(state["schema"])
-        if role == "replaces":
-            schema = StructType([schema[key] for key in state["keys"]])
-
-        def scan(name: str) -> DataFrame:
-            paths = [subpath(self.folder, name)]
-            if days is None:
-                return load(self.spark, paths, schema, state["format"])
-            return load(self.spark, paths, StructType([*schema, StructField(_DAY, DateType())])).where(days).drop(_DAY)
-
-        frames = [scan(part[role]).withColumn(_WRITTEN_IN, F.lit(part["version"])) for part in parts if part[role]]
-        return reduce(DataFrame.union, frames) if frames else None
-
-    def _combine(self, state: dict, parts: list[dict], days: Column | None = None) -> DataFrame:
-        """The rows of the parts, without those whose key a later part replaces; on request only of some days."""
-        rows = self._stack(state, parts, "rows", days)
-        replaced = self._stack(state, parts[1:], "replaces", days)
-        if replaced is None:
-            return rows
-        last = replaced.groupBy(*state["keys"]).agg(F.max(_WRITTEN_IN).alias(_REPLACED_IN))
-        still_valid = F.col(_WRITTEN_IN) >= F.coalesce(_REPLACED_IN, F.lit(0))
-        return rows.join(last, state["keys"], "left").where(still_valid).select(*rows.columns)
+    def _scan(self, state: dict, parts: Sequence[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(state["schema"]), [subpath(self.folder, part) for part in parts]
+        if not state["layout"]:
+            return load(self.spark, paths, schema, state["format"]).withColumn(_WRITTEN_IN, F.lit(state["version"]))
+        stamped = StructType([*schema, StructField(_WRITTEN_IN, IntegerType())])
+        return load(self.spark, paths, stamped) if paths else self.spark.createDataFrame([], stamped).limit(0)
+
+    def _new_name(self) -> str:
+        return f"{_DATA_PREFIX}{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _save(self, rows: DataFrame, name: str, *outer: str) -> None:
+        """Rebalancing gives a small folder a single file, and a large one as many as it needs."""
+        levels = {level.name: F.expr(level.expression) for level in self.partitioning}
+        arranged = rows.withColumns(levels).hint("rebalance", *outer, *levels) if levels else rows
+        save(arranged, subpath(self.folder, name), partition_by=[*outer, *levels])
+
+    def _publish(self, name: str, schema: StructType, kept: Sequence[str] = (), file_format: str = "parquet") -> None:
+        written = matching(self.spark, self.folder, name + "/*=*" * len(self.partitioning))
+        layout = [level.expression for level in self.partitioning]
+        record = {"format": file_format, "layout": layout, "parts": [*kept, *written], "schema": schema.jsonValue()}
+        self._log.append(record)
+        self._own_parts.update(written)
+
+    def _remainder(self, keys: DataFrame | None, schema: StructType) -> tuple[list[str], list[DataFrame]]:
+        """What outlives replacing some keys: whole folders, and rows that have to be written again."""
+        return [], []
 
 
 class KeyedTable(Table):
-    """A stored table in which the rows of some keys can change while all other files stay as they are.
+    """A stored table in partition folders. A change rewrites the folders that it touches, and no others.
 
-    Keys are never null, and a key may have many rows. Making a change twice equals making it once,
-    which is what lets a stream replay a batch after a stop.
+    Keys are never null, a key may have many rows, and all of them lie in one folder. Making a change twice
+    equals making it once, which is what lets a stream replay a batch after a stop.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], *partitioning: Partitioning) -> None:
         super().__init__(spark, folder)
         self.keys = list(keys)
+        self.partitioning = partitioning
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put the rows in place of the stored rows with the same keys.
 
-        To let keys lose their rows, pass `keys`: all keys to replace, including those of `rows`.
+        To let keys lose their rows, pass `keys`, stored: all keys to replace, including those of `rows`.
         """
-        if not self.exists():
-            self._add(rows.schema, self._save(rows), replaces=None)
-            return
-        name = self._save(self._conformed(rows))
-        self._add(rows.schema, name, replaces=name if keys is None else self._save(keys.select(*self.keys)))
+        if self.exists() and keys is None:
+            with materialized(rows) as stored:
+                self.replace(stored, stored)
+        elif not self.exists() or not keys.isEmpty():
+            (kept, carried), name = self._remainder(keys, rows.schema), self._new_name()
+            self._save(_stacked(rows.withColumn(_WRITTEN_IN, F.lit(self.version() + 1)), carried), name)
+            self._publish(name, rows.schema, kept)
 
     def add_new(self, rows: DataFrame) -> None:
-        """Append those of the rows whose key isn't stored yet."""
-        if self.exists():
-            stored = self.lookup(rows.select(*self.keys)).select(*self.keys)
-            rows = self._conformed(rows.join(stored, self.keys, "left_anti"))
-        self._add(rows.schema, self._save(rows), replaces=None)
+        """Add those of the rows whose key isn't stored yet."""
+        self.replace(self.unseen(rows))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that equal a wanted row in all of its columns.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key isn't stored."""
+        if not self.exists():
+            return rows
+        return rows.join(self.near(rows).select(*self.keys), self.keys, "left_anti").select(*rows.columns)
 
-        The scan skips what lies outside the wanted days or, without hours, outside the first column's range.
-        Days get a range per month, so that one late line doesn't pull in the whole history since then.
-        """
-        if TIME in self.keys and TIME in wanted.columns:
-            state, days = self._state(), _in_ranges(_with_day(wanted), _DAY, F.trunc(_DAY, "month"))
-            stored = self._combine(state, state["parts"], days).drop(_WRITTEN_IN)
-        else:
-            stored = self.read().where(_in_ranges(wanted, wanted.columns[0]))
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that equal a wanted row in all of its columns."""
+        stored = self.near(wanted)
         return stored.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
 
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """Keep reads cheap by folding the newest parts into one, if there are too many.
-
-        An older part is rewritten only once the parts after it have grown to half its size.
-        """
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the folders that the wanted rows fall into, as far as their columns tell."""
         state = self._state()
-        parts = state["parts"]
-        if len(parts) <= max_parts:
-            return
-        sizes = [self._bytes(part["rows"]) for part in parts]
-        start = max_parts - 1
-        while start > 0 and 2 * sum(sizes[start:]) >= sizes[start - 1]:
-            start -= 1
-        rows = self._combine(state, parts[start:]).drop(_WRITTEN_IN)
-        replaced = self._stack(state, parts[start:], "replaces") if start else None
-        part = {
-            "rows": self._save(rows),
-            "replaces": None if replaced is None else self._save(replaced.select(*self.keys).distinct()),
-        }
-        self._commit(rows.schema, parts[:start], part, self.keys)
-
-    def _save(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> str:
-        if TIME in self.keys:
-            rows = _with_day(rows.sortWithinPartitions(TIME))
-        return super()._save(rows, file_format, partition_by)
-
-    def _add(self, schema: StructType, rows: str, replaces: str | None) -> None:
-        state = self._log.last()
-        if state is not None:
-            schema = StructType.fromJson(state["schema"])
-        self._commit(schema, state["parts"] if state else [], {"rows": rows, "replaces": replaces}, self.keys)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        stored = StructType.fromJson(self._state()["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise DataError(f"{self.folder} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        return rows.select(*stored.names)
-
-    def _bytes(self, name: str) -> int:
-        system, located = locate(self.spark, subpath(self.folder, name))
-        return system.getContentSummary(located).getLength()
-
+        return self._scan(state, self._parts_of(state, wanted)).drop(_WRITTEN_IN)
+
+    def _parts_of(self, state: dict, wanted: DataFrame) -> list[str]:
+        if state["layout"] != [level.expression for level in self.partitioning]:
+            raise DataError(
+                f"{self.folder} is partitioned differently: by {' and '.join(state['layout']) or 'nothing'}"
+            )
+        known = [level for level in self.partitioning if level.column in wanted.columns]
+        names = (F.concat(F.lit(f"{level.name}="), F.expr(level.expression).cast("string")) for level in known)
+        touched = set(map(tuple, wanted.select(*names).distinct().collect()))
+        depths = [1 + self.partitioning.index(level) for level in known]
+        return [part for part in state["parts"] if tuple(part.split("/")[depth] for depth in depths) in touched]
+
+    def _remainder(self, keys: DataFrame | None, schema: StructType) -> tuple[list[str], list[DataFrame]]:
+        if keys is None or not self.exists():
+            return [], []
+        state = self._state()
+        stored = StructType.fromJson(state["schema"])
+        if {field.simpleString() for field in stored} != {field.simpleString() for field in schema}:
+            raise DataError(f"{self.folder} holds {stored.simpleString()}, not {schema.simpleString()}")
+        touched = self._parts_of(state, keys)
+        others = self._scan(state, touched).join(keys.select(*self.keys).distinct(), self.keys, "left_anti")
+        return sorted(set(state["parts"]) - set(touched)), [others]
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_DAY, F.col(TIME).cast("date"))
 
+def write_apart(
+    rows: DataFrame, column: str, outputs: Mapping[str, tuple[Table, Sequence[str]]], keys: DataFrame | None = None
+) -> None:
+    """Fill several tables from one pass over the rows, with nothing cached.
 
-def _in_ranges(wanted: DataFrame, name: str, *groups: Column) -> Column:
-    """Whether a column lies within the extremes that it has in any group of the wanted rows."""
-    ranges = wanted.groupBy(*groups).agg(*(end(name).cast("string") for end in (F.min, F.max))).take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return F.lit(True)
-    kind = wanted.schema[name].dataType
-    tests = (F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for *_, low, high in ranges)
-    return reduce(operator.or_, tests, F.lit(False))
+    `outputs` maps each value of the column to a table and its columns. The tables lie on one file system and
+    are partitioned alike. With `keys`, only those keys of keyed tables are replaced.
+    """
+    first = next(iter(outputs.values()))[0]
+    staging, schemas, kept = first._new_name(), {}, {}
+    if first.partitioning:
+        versions = (F.when(F.col(column) == value, table.version() + 1) for value, (table, _) in outputs.items())
+        rows = rows.withColumn(_WRITTEN_IN, F.coalesce(*versions))
+    for value, (table, columns) in outputs.items():
+        schemas[value] = rows.select(*columns).schema
+        kept[value], carried = table._remainder(keys, schemas[value])
+        rows = _stacked(rows, [own.withColumn(column, F.lit(value)) for own in carried])
+    first._save(rows, staging, column)
+
+    for value, (table, _) in outputs.items():
+        name = table._new_name()
+        system, written = locate(table.spark, subpath(first.folder, staging, f"{column}={value}"))
+        final = locate(table.spark, subpath(table.folder, name))[1]
+        if not (system.mkdirs(written) and system.mkdirs(final.getParent()) and system.rename(written, final)):
+            raise DataError(f"the rows for {table.folder} couldn't be moved there")
+        table._publish(name, schemas[value], kept[value])
+
+
+def _stacked(rows: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    return rows

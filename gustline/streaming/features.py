@@ -1,23 +1,31 @@
 """A stream that keeps features of hourly series current, also when hours arrive late."""
 
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.errors import require
 from gustline.features import Smooth, build_features
-from gustline.names import FARM, FARM_HOUR, TIME
+from gustline.functions.times import add_hours
+from gustline.names import FARM, FARM_HOUR, SITE, TIME
 from gustline.operators.panel import Panel, without_copies
+from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources import schemas
 from gustline.sources.scratch import materialized
 from gustline.streaming.job import StreamJob
 
+# How much further a farm's window reaches each time that gaps leave it too few rows.
+_WIDENING = 16
+
 
 class SeriesFeatures(StreamJob):
     """Keeps the table `features` of unclipped hours, by the settings' specification, and the hours in `hours`.
 
     A new hour can change only so many rows after it, and their values depend only on so many before.
-    So per farm, a batch redoes the stretch of its new hours with that margin at both ends.
+    So per farm, a batch reads and redoes the stretch of its new hours with that margin at both ends.
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = Settings()):
@@ -27,30 +35,64 @@ class SeriesFeatures(StreamJob):
         is_bounded = not any(isinstance(feature, Smooth) for feature in self._spec.features)
         require(is_bounded, "a stream can't keep smoothing current: a late hour may change all rows after it")
         self._margin = max(self._spec.reach, self._spec.warmup)
-        self.hours = self.table("hours", FARM_HOUR)
-        self.output = self.table("features", FARM_HOUR)
+        self.hours = self.table("hours", FARM_HOUR, settings.storage.history())
+        self.extents = self.table("extents", FARM, settings.storage.by_site)
+        self.output = self.table("features", FARM_HOUR, settings.storage.history())
 
     def source(self) -> DataFrame:
         return self.arriving("farm_hours")
 
     def process(self, batch: DataFrame) -> None:
-        self.hours.add_new(without_copies(batch))
-        if not self.output.exists():
-            self.output.replace(build_features(Panel.measured(self.hours.read()), self._spec))
-            return
-        spans = batch.groupBy(*FARM).agg(F.min(TIME).alias("_first_new"), F.max(TIME).alias("_last_new"))
-        with materialized(self._stretches(spans)) as stretches:
-            # A stretch either begins where its series begins or has a whole margin to lose as warm-up.
-            featured = build_features(Panel.measured(stretches), self._spec)
-            self.output.replace(featured.where("_is_affected").drop("_is_affected"))
-
-    def _stretches(self, spans: DataFrame) -> DataFrame:
-        history = self.hours.lookup(spans.select(*FARM))
-        rows, hour = history.join(spans, list(FARM)), F.col(TIME)
+        with ExitStack() as scratch:
+            new = batch.groupBy(*FARM).agg(F.min(TIME).alias("_first_new"), F.max(TIME).alias("_last_new"))
+            spans = scratch.enter_context(materialized(self._with_extents(new)))
+            run_together(
+                self.spark,
+                lambda: self.hours.add_new(without_copies(batch)),
+                lambda: self.extents.replace(spans.select(*FARM, "first_at", "last_at"), spans),
+            )
+            if not self.output.exists():
+                self.output.replace(build_features(Panel.measured(self.hours.read()), self._spec))
+            elif not spans.isEmpty():
+                stretches = scratch.enter_context(materialized(self._stretches(self._surroundings(spans, scratch))))
+                # A stretch either begins where its series begins or has a whole margin to lose as warm-up.
+                featured = build_features(Panel.measured(stretches), self._spec)
+                self.output.replace(featured.where("_is_affected").drop("_is_affected"))
+
+    def _with_extents(self, spans: DataFrame) -> DataFrame:
+        """Add each farm's first and last hour so far, which tell where looking for more rows can stop."""
+        if not self.extents.exists():
+            return spans.withColumns({"first_at": F.col("_first_new"), "last_at": F.col("_last_new")})
+        known = spans.join(self.extents.near(spans), list(FARM), "left")
+        ends = {"first_at": F.least("first_at", "_first_new"), "last_at": F.greatest("last_at", "_last_new")}
+        return known.withColumns(ends)
+
+    def _surroundings(self, spans: DataFrame, scratch: ExitStack) -> DataFrame:
+        """The stored hours in a window around each span. It is widened only for the farms that lack rows in it."""
+        hour, reach, found = F.col(TIME), 2 * self._margin, []
+        while not spans.isEmpty():
+            start = F.greatest(add_hours(F.col("_first_new"), F.lit(-reach)), "first_at")
+            end = F.least(add_hours(F.col("_last_new"), F.lit(reach)), "last_at")
+            days = spans.select(SITE, F.explode(F.sequence(start.cast("date"), end.cast("date"))).alias(TIME))
+            inside = self.hours.near(days).join(spans, list(FARM)).where(hour.between(start, end))
+            rows = scratch.enter_context(materialized(inside))
+            counted = rows.groupBy(*spans.columns).agg(
+                F.count_if(hour < F.col("_first_new")).alias("_before"),
+                F.count_if(hour > F.col("_last_new")).alias("_after"),
+            )
+            lacks_before = (F.col("_before") < self._margin) & (start > F.col("first_at"))
+            lacks_after = (F.col("_after") < self._margin) & (end < F.col("last_at"))
+            lacking = counted.where(lacks_before | lacks_after).select(*spans.columns)
+            spans, reach = scratch.enter_context(materialized(lacking)), _WIDENING * reach
+            found.append(rows.join(spans, list(FARM), "left_anti"))
+        return reduce(DataFrame.union, found)
+
+    def _stretches(self, rows: DataFrame) -> DataFrame:
+        hour = F.col(TIME)
         before = self._nearest(rows.where(hour < F.col("_first_new")), hour.desc())
         after = self._nearest(rows.where(hour > F.col("_last_new")), hour.asc())
         stretches = before.union(rows.where(hour.between(F.col("_first_new"), F.col("_last_new")))).union(after)
-        return stretches.select(*history.columns, (hour >= F.col("_first_new")).alias("_is_affected"))
+        return stretches.select(*schemas.HOURS.names, (hour >= F.col("_first_new")).alias("_is_affected"))
 
     def _nearest(self, rows: DataFrame, order: Column) -> DataFrame:
         """Each farm's first rows in that order. Spark cuts every task's share down before the shuffle."""

@@ -1,12 +1,13 @@
 """Streams over raw forecast and meter lines."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.models.store import ModelStore
-from gustline.names import FARM_HOUR, LEAD, MEASURES, SITE, SITE_HOUR
+from gustline.names import FARM, FARM_HOUR, LEAD, MEASURES, SITE, SITE_HOUR
 from gustline.operators.forecasts import FORECAST_KEY, usable_forecast_lines, usable_meter_lines, with_power
 from gustline.operators.quality import forecast_faults, meter_faults
 from gustline.operators.reduction import freshest
@@ -16,6 +17,8 @@ from gustline.plans.modelling import scored_hours
 from gustline.plans.updates import upsert_lines
 from gustline.session import run_together
 from gustline.settings import Settings
+from gustline.sources.scratch import materialized
+from gustline.sources.table import Partitioning
 from gustline.streaming.job import StreamJob, recompute
 
 
@@ -27,8 +30,8 @@ class FreshestForecasts(StreamJob):
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = Settings()):
         super().__init__(spark, input_folder, output_folder, settings)
-        self.forecasts = self.table("forecasts", FORECAST_KEY)
-        self.output = self.table("freshest", FARM_HOUR)
+        self.forecasts = self.table("forecasts", FORECAST_KEY, settings.storage.by_time)
+        self.output = self.table("freshest", FARM_HOUR, settings.storage.by_time)
 
     def source(self) -> DataFrame:
         return usable_forecast_lines(self.arriving("wind_forecasts"))
@@ -47,15 +50,15 @@ class _FromBothDeliveries(StreamJob):
     Both inputs travel in one stream, so that either may come first and one checkpoint covers them.
     """
 
-    def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, settings: Settings) -> None:
-        super().__init__(spark, input_folder, output_folder, settings)
-        self.forecasts = self.table("forecasts", FORECAST_KEY)
-        self.readings = self.table("readings", SITE_HOUR)
-        self.quarantine = self.table("quarantine", ("source_table", "row_id"))
+    def open_line_tables(self, partitioning: Sequence[Partitioning]) -> None:
+        """Set the three tables, with the lines in folders that suit the way in which they are looked up."""
+        self.forecasts = self.table("forecasts", FORECAST_KEY, partitioning)
+        self.readings = self.table("readings", SITE_HOUR, partitioning)
+        self.quarantine = self.table("quarantine", ("source_table", "row_id"), self.settings.storage.by_site)
 
     @abstractmethod
-    def derive(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-        """The output's rows from the current lines of the same keys."""
+    def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
+        """Bring the output up to date after these usable lines have been stored."""
 
     def source(self) -> DataFrame:
         forecasts = self.arriving("wind_forecasts").withColumn("is_forecast", F.lit(True))
@@ -72,8 +75,7 @@ class _FromBothDeliveries(StreamJob):
             lambda: upsert_lines(self.readings, readings),
             lambda: self.quarantine.add_new(forecast_faults(forecast_lines).union(meter_faults(meter_lines))),
         )
-        touched = forecasts.select(*SITE_HOUR).union(readings.select(*SITE_HOUR))
-        recompute(self.output, touched, [self.forecasts, self.readings], self.derive)
+        self.update(forecasts, readings)
 
 
 class MergedData(_FromBothDeliveries):
@@ -81,16 +83,19 @@ class MergedData(_FromBothDeliveries):
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = Settings()):
         super().__init__(spark, input_folder, output_folder, settings)
-        self.output = self.table("merged", SITE_HOUR)
+        self.open_line_tables(settings.storage.by_time)
+        self.output = self.table("merged", SITE_HOUR, settings.storage.by_time)
 
-    def derive(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-        return with_power(forecasts, readings)
+    def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
+        touched = forecasts.select(*SITE_HOUR).union(readings.select(*SITE_HOUR))
+        recompute(self.output, touched, [self.forecasts, self.readings], with_power)
 
 
 class LivePredictions(_FromBothDeliveries):
     """Keeps the table `predictions` with a saved model, which is loaded once and never refitted.
 
-    Any line can move its farm's clip bounds and thereby all its predictions, so a touched site is redone whole.
+    Any line can move its farm's clip bounds and thereby all its predictions, so a touched farm is redone whole.
+    Only the folders of its site are read for that.
     """
 
     def __init__(
@@ -105,8 +110,18 @@ class LivePredictions(_FromBothDeliveries):
         super().__init__(spark, input_folder, output_folder, settings)
         chain.feature_columns(spark, settings)
         self.model = ModelStore(spark, model_folder).load(model).model
-        self.output = self.table("predictions", [SITE])
-
-    def derive(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+        self.open_line_tables(settings.storage.history())
+        self.output = self.table("predictions", FARM, settings.storage.by_site)
+
+    def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
+        if not self.output.exists():
+            self.output.replace(self._predictions(self.forecasts.read(), self.readings.read()))
+            return
+        metered = self.forecasts.lookup(readings.select(*SITE_HOUR))
+        with materialized(forecasts.select(*FARM).union(metered.select(*FARM)).distinct()) as farms:
+            history = self.forecasts.lookup(farms), self.readings.lookup(farms.select(SITE))
+            self.output.replace(self._predictions(*history), farms)
+
+    def _predictions(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
         features = chain.features_of_merged(with_power(forecasts, readings), self.settings)
         return scored_hours(predict_rows(features, self.settings.split), self.model).drop("scored")

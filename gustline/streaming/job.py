@@ -10,7 +10,7 @@ from gustline.settings import Settings
 from gustline.sources.files import is_folder, subpath
 from gustline.sources.readers import DELIVERED_SCHEMAS, DataFolder, nan_to_null
 from gustline.sources.scratch import materialized
-from gustline.sources.table import KeyedTable
+from gustline.sources.table import KeyedTable, Partitioning
 
 
 def recompute(
@@ -52,7 +52,7 @@ class StreamJob(ABC):
         """Start the stream in the background."""
         interval = self.settings.stream.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source().writeStream.foreachBatch(self._process_and_compact).trigger(**trigger)
+        writer = self.source().writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", subpath(self._output_folder, "_checkpoint")).start()
 
     def run(self) -> DataFrame:
@@ -60,9 +60,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def table(self, name: str, keys: Sequence[str], partitioning: Sequence[Partitioning]) -> KeyedTable:
         """One of the stream's tables."""
-        self._tables.append(KeyedTable(self.spark, subpath(self._output_folder, name), keys))
+        self._tables.append(KeyedTable(self.spark, subpath(self._output_folder, name), keys, *partitioning))
         return self._tables[-1]
 
     def arriving(self, table: str) -> DataFrame:
@@ -76,7 +76,8 @@ class StreamJob(ABC):
             limit = {"maxFilesPerTrigger": limits.max_files_per_batch}
         return nan_to_null(self.spark.readStream.schema(DELIVERED_SCHEMAS[table]).options(**limit).parquet(path))
 
-    def _process_and_compact(self, batch: DataFrame, batch_id: int) -> None:
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch)
-        for table in self._tables:
-            table.compact()
+        if self.settings.stream.keep_versions:
+            for table in self._tables:
+                table.discard_own_superseded(self.settings.stream.keep_versions)

@@ -13,10 +13,15 @@ from gustline.profiling.summaries import prediction_errors
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.scratch import materialized
+from gustline.sources.table import Partitioning, by_months
 from gustline.streaming.job import StreamJob, recompute
 
 _SITE_DAY = (SITE, "received_on")
 
+# Uploads are numbered as they come, so a batch falls into few of these folders; their number is bounded anyway.
+_BY_UPLOAD = (Partitioning(UPLOAD, f"pmod({UPLOAD} div 65536, 4096)"),)
+_BY_DAY = (by_months(column="received_on"),)
+
 
 class _UploadStream(StreamJob):
     """Scores each batch's accepted uploads and appends the refused ones, with the reason, to `quarantine`."""
@@ -35,8 +40,9 @@ class _UploadStream(StreamJob):
     ) -> None:
         super().__init__(spark, input_folder, output_folder, settings)
         self.model = ModelStore(spark, model_folder).load(model).model
-        self.layout = UploadLayout(self.model.design.numeric, (*self.model.design.categorical, *self.also_required))
-        self.quarantine = self.table("quarantine", [UPLOAD])
+        texts = (*self.model.design.categorical, *self.also_required)
+        self.layout = UploadLayout(self.model.design.numeric, texts, settings.uploads.header_names)
+        self.quarantine = self.table("quarantine", [UPLOAD], _BY_UPLOAD)
         self.open_tables()
 
     @abstractmethod
@@ -61,7 +67,7 @@ class ScoreUploads(_UploadStream):
     """Appends a prediction for every line of every usable upload to the table `predictions`."""
 
     def open_tables(self) -> None:
-        self.output = self.table("predictions", [UPLOAD])
+        self.output = self.table("predictions", [UPLOAD], _BY_UPLOAD)
 
     def store(self, scored: DataFrame) -> None:
         speed = [SPEED] if SPEED in self.layout.numbers else []
@@ -74,8 +80,8 @@ class BacktestUploads(_UploadStream):
     also_required = ("date", POWER)
 
     def open_tables(self) -> None:
-        self.output = self.table("predictions", [UPLOAD])
-        self.upload_errors = self.table("upload_errors", [UPLOAD])
+        self.output = self.table("predictions", [UPLOAD], _BY_UPLOAD)
+        self.upload_errors = self.table("upload_errors", [UPLOAD], _BY_UPLOAD)
 
     def store(self, scored: DataFrame) -> None:
         lines = _with_truth(scored).select(UPLOAD, LINE, F.col("date").alias("date_text"), POWER, "prediction")
@@ -94,8 +100,8 @@ class DailyUploadErrors(_UploadStream):
     also_required = ("date", POWER)
 
     def open_tables(self) -> None:
-        self.upload_errors = self.table("upload_errors", [UPLOAD])
-        self.output = self.table("daily_errors", ("received_on", SITE))
+        self.upload_errors = self.table("upload_errors", [UPLOAD], _BY_DAY)
+        self.output = self.table("daily_errors", _SITE_DAY, _BY_DAY)
 
     def store(self, scored: DataFrame) -> None:
         lines = _with_truth(scored).withColumn("received_on", F.col("received_at").cast("date"))

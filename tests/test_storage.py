@@ -18,8 +18,10 @@ from gustline.sources.files import VersionLog
 from gustline.sources.formats import small_frame
 from gustline.sources.readers import DataFolder, read_table
 from gustline.sources.scratch import cached, materialize, materialized, scratch_folder
-from gustline.sources.table import KeyedTable, Table
-from tests.support import assert_same_rows, hourly, session_settings
+from gustline.sources.table import KeyedTable, Partitioning, Table, by_months, write_apart
+from tests.support import assert_same_rows, hourly, physical_plan, session_settings
+
+BY_KEY = Partitioning("key", "key div 1000")
 
 
 def pairs(spark, rows):
@@ -61,9 +63,9 @@ def test_an_unfinished_table_is_never_read(spark, tmp_path):
             read()
 
 
-def test_a_keyed_table_follows_a_dictionary_through_changes_and_compactions(spark, tmp_path):
-    table, expected, choose = KeyedTable(spark, tmp_path, ["key"]), {}, random.Random(1)
-    for step in range(12):
+def test_a_keyed_table_follows_a_dictionary_through_changes(spark, tmp_path):
+    table, expected, choose = KeyedTable(spark, tmp_path, ["key"], BY_KEY), {}, random.Random(1)
+    for step in range(8):
         keys = range(5000) if step == 0 else choose.sample(range(4996, 5006), 4)
         rows = {key: [(key, choose.randrange(10**9)) for _ in range(choose.randint(1, 2))] for key in keys[1:]}
         frame = pairs(spark, [row for own in rows.values() for row in own])
@@ -77,7 +79,6 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_compactions(spar
         else:
             table.add_new(frame)
             expected = rows | expected
-        table.compact(max_parts=3)
         assert content(table) == sorted(row for own in expected.values() for row in own)
     wanted = small_frame(spark, [(7,), (7,), (4000,), (9999,)], "key bigint")
     assert sorted(table.lookup(wanted).collect()) == sorted(expected[7] + expected[4000])
@@ -85,21 +86,53 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_compactions(spar
 
 
 def test_looking_up_the_newest_hours_and_a_late_one_skips_the_history_between(spark, tmp_path):
-    hours, table = hourly(spark, wp1=range(200_000)), KeyedTable(spark, tmp_path, FARM_HOUR)
-    table.replace(hours.coalesce(1))
-    wanted = materialize(hours.where("ws IN (1, 199998, 199999)").select(*FARM_HOUR))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        found = table.lookup(wanted)
-        assert sorted(row.ws for row in found.collect()) == [1, 199_998, 199_999]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 3 < scan.metrics().apply("numOutputRows").value() < 50_000
+    hours, table = hourly(spark, wp1=range(5000)), KeyedTable(spark, tmp_path, FARM_HOUR, by_months())
+    table.replace(hours)
+    wanted = materialize(hours.where("ws IN (1, 4998, 4999)"))
+    assert sorted(row.ws for row in table.lookup(wanted.select(*FARM_HOUR)).collect()) == [1, 4998, 4999]
+    assert len(table.near(wanted).inputFiles()) == 2
+
+    before = table.data_folders()
+    table.replace(wanted)
+    assert table.superseded_folders() == [before[0], before[-1]] and table.read().count() == 5000
+    assert "Join" not in physical_plan(table.read())
+
+
+def test_only_superseded_folders_of_the_same_run_are_discarded(spark, tmp_path):
+    earlier_run, table = (KeyedTable(spark, tmp_path, ["key"], BY_KEY) for _ in range(2))
+    earlier_run.replace(pairs(spark, [(1, 0)]))
+    table.replace(pairs(spark, [(1, 1), (1000, 1)]))
+    for value in (2, 3, 4):
+        table.replace(pairs(spark, [(1, value)]))
+    table.discard_own_superseded(keep_versions=2)
+    assert [Path(folder).parent.name[:13] for folder in table.superseded_folders()] == [
+        "data-00000001",
+        "data-00000004",
+    ]
+    assert content(table) == [(1, 4), (1000, 1)]
+
+
+def test_several_tables_are_filled_from_one_pass(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(4, numPartitions=1).mapInArrow(counted, "id bigint")
+    rows = rows.selectExpr("*", "if(id < 3, 'a', 'b') AS part")
+    tables = {name: Table(spark, tmp_path / name) for name in "abc"}
+    write_apart(rows, "part", {name: (table, ["id"]) for name, table in tables.items()})
+    assert passes.value == 1 and [content(table) for table in tables.values()] == [[(0,), (1,), (2,)], [(3,)], []]
 
 
 def test_a_keyed_table_refuses_rows_of_another_shape(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"])
+    table = KeyedTable(spark, tmp_path, ["key"], BY_KEY)
     table.replace(pairs(spark, [(1, 1)]))
     with pytest.raises(DataError, match="holds"):
         table.replace(pairs(spark, [(1, 1)]).withColumn("value", F.lit("one")))
+    with pytest.raises(DataError, match="partitioned differently"):
+        KeyedTable(spark, tmp_path, ["key"], Partitioning("key", "key div 7")).replace(pairs(spark, [(1, 1)]))
 
 
 def test_a_log_finds_its_newest_record(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams end with the batch result, in whatever order files arrive and wherever a run is stopped."""
 
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from gustline.errors import ConfigurationError
 from gustline.features import FeatureSpec, Smooth
 from gustline.queries import deliveries_sql, features_sql, inputs, models, streams, streams_sql
 from gustline.settings import Settings, StreamSettings
+from gustline.sources.table import KeyedTable
 from gustline.streaming.features import SeriesFeatures
 from gustline.streaming.forecasts import FreshestForecasts, LivePredictions, MergedData
 from gustline.streaming.uploads import BacktestUploads, DailyUploadErrors, ScoreUploads
@@ -38,7 +40,9 @@ def stream(tmp_path, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
             # Outputs that are replaced stop with the state tables ahead of them; appended ones after their write.
             patch.setattr(job.output, "replace", stop)
-            patch.setattr(job.output, "compact", stop)
+            patch.setattr(
+                job.output, "add_new", lambda rows: stop(KeyedTable.replace(job.output, job.output.unseen(rows)))
+            )
             job.run()
 
     return run
@@ -63,6 +67,19 @@ def stream_uploads(spark, stream, odd_tables, ridge_folder):
     return run
 
 
+@pytest.fixture
+def folders_read(monkeypatch):
+    """Collects, as table and folder names, all partitions of keyed tables that are read."""
+    found, scan = set(), KeyedTable._scan
+
+    def noted(table, state, parts):
+        found.update((table.folder.rpartition("/")[2], *map(int, re.findall(r"=(\d+)", part))) for part in parts)
+        return scan(table, state, parts)
+
+    monkeypatch.setattr(KeyedTable, "_scan", noted)
+    return found
+
+
 def overlapping_thirds(rows):
     return rows[::3], rows[1::3], rows[2::3] + rows[::6]
 
@@ -142,6 +159,48 @@ def test_late_hours_correct_the_features_after_them(spark, stream, odd_tables, o
     assert newest_rows.where("version > 2").isEmpty()
 
 
+def test_a_batch_reads_only_around_its_hours_and_further_only_across_a_gap(spark, tmp_path, folders_read):
+    def hours(site, *starts):
+        moments = (datetime(*start) + timedelta(hours=hour) for start in starts for hour in range(400))
+        return [
+            {"site_id": site, "windfarm": "wp1", "valid_at": moment, "ws": moment.hour + moment.day / 7}
+            for moment in moments
+        ]
+
+    old, middle, recent = (2009, 8, 1), (2011, 2, 1), (2012, 2, 1)
+    # Site 9 delivers again after a gap of a year. Site 5 lies between the two that deliver.
+    first = hours(1, old, middle, recent)[:-2] + hours(5, old, recent) + hours(9, old, middle)
+    second = hours(1, recent)[-2:] + hours(9, recent)[:2]
+    job = SeriesFeatures(spark, tmp_path, tmp_path / "output", Settings(features=streams.SPEED_FEATURES))
+    for rows in (first, second):
+        made_up.deliver(tmp_path, "farm_hours", rows)
+        folders_read.clear()
+        job.start().awaitTermination()
+    assert {site for _, site, *_ in folders_read} == {1, 9}
+    assert {folder for folder in folders_read if folder[:2] == ("hours", 1)} == {("hours", 1, 2 * 2012)}
+    assert_same_rows(job.result(), run_sql(streams_sql.STREAM_SERIES_FEATURES, tmp_path))
+
+
+def test_new_lines_redo_their_farms_without_reading_other_sites(
+    spark, odd_tables, ridge_folder, tmp_path, folders_read
+):
+    job, lines = LivePredictions(spark, tmp_path, ridge_folder, tmp_path / "output"), odd_tables["wind_forecasts"]
+    revised = [
+        next(line for line in lines if (line["site_id"], line["windfarm"], line["hors"]) == (site, farm, 48))
+        | {"line_id": -site, "received_at": datetime(2020, 1, 1)}
+        for site, farm in ((1, "wp2"), (3, "wp3"))
+    ]
+    made_up.deliver(tmp_path, "power_wide", odd_tables["power_wide"])
+    for rows in (lines, revised):
+        made_up.deliver(tmp_path, "wind_forecasts", rows)
+        folders_read.clear()
+        job.start().awaitTermination()
+    assert {site for _, site, *_ in folders_read} == {1, 3}
+    assert job.output.read("version").where("version = 2").select(
+        "site_id", "windfarm"
+    ).distinct().collect() == [(1, "wp2")]
+
+
 def test_smoothing_cannot_be_streamed(spark, tmp_path):
     with pytest.raises(ConfigurationError, match="smoothing"):
         SeriesFeatures(spark, tmp_path, tmp_path, Settings(features=FeatureSpec((Smooth(("ws",), 0.2),))))
