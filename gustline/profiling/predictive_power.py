@@ -18,7 +18,6 @@ from gustline.operators.quantiles import (
     MEASURE,
     QUANTILES,
     VALUE,
-    long_values,
     quantile_table,
     with_equal_count_bins,
     with_quantiles,
@@ -64,48 +63,61 @@ def predictive_power_matrix(
     """The score of every ordered pair among the power and the features, which map names to columns.
 
     The rows must be complete, and stored, as they are scanned several times. Each scan serves all pairs.
-    The steps are quantile bins of x, and a step's height is the mean of y, like a regression tree's leaf.
+    The steps are exact quantile bins of x. A step's height is the median of y, as the nearest of y's own
+    quantiles on a grid twice as fine as the bins.
     """
     columns = {**features, POWER: POWER}
     spark, sources, n_rows = rows.sparkSession, list(columns.values()), rows.count()
     cells = []
     if n_rows:
-        measures = as_they_are(sources)
-        sketch = F.percentile_approx(VALUE, [number / bins for number in range(1, bins)], 10 * bins)
-        edges = dict(long_values(rows, (), measures).groupBy(MEASURE).agg(sketch).collect())
-        as_one_series = Panel.bounded(rows, n_rows, keys=())
-        medians = dict(quantile_table(as_one_series, measures, [0.5]).select(MEASURE, QUANTILES).collect())
+        shares = [number / (2 * bins) for number in range(1, 2 * bins)]
+        quantiles = quantile_table(Panel.bounded(rows, n_rows, keys=()), as_they_are(sources), shares)
+        found = dict(quantiles.select(MEASURE, QUANTILES).collect())
+        grid = np.sort([found[name] for name in sources])
+        edges, medians = grid[:, 1::2], grid[:, bins - 1]
         fold = F.pmod(F.xxhash64(F.lit(seed), *FARM_HOUR), F.lit(folds))
         in_folds = rows.select(packed(sources), fold.alias(_FOLD))
-        edge_table, median_row = (np.array([found[name] for name in sources]) for found in (edges, medians))
-        heights = _step_heights(in_folds, sources, edge_table, median_row.ravel(), folds)
-        *model, baseline = _absolute_errors(in_folds, sources, edge_table, median_row.ravel(), heights) / n_rows
+        heights = _step_heights(in_folds, grid, edges, folds)
+        *model, baseline = _absolute_errors(in_folds, sources, edges, medians, heights) / n_rows
         numbered = list(enumerate(columns))
         cells = [(x, y, baseline[j], 0.0 if i == j else model[i][j]) for i, x in numbered for j, y in numbered]
     score = F.when(F.col("x") == F.col("y"), 1.0).otherwise(_score())
     return small_frame(spark, cells, _MATRIX_SCHEMA).withColumn("score", score)
 
 
-def _step_heights(
-    rows: DataFrame, names: Sequence[str], edges: np.ndarray, medians: np.ndarray, folds: int
-) -> np.ndarray:
-    """The mean of y in a bin of x outside a fold, indexed [x, fold, bin, y]; the median where there is none."""
-    bins = edges.shape[1] + 1
-    shape = (len(names), folds, bins, len(names) + 1)
-
-    def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
-        values = np.column_stack([as_matrix(batch), np.ones(len(batch))])
-        result = np.empty(shape)
-        for fold in range(folds):
-            part = values[batch[_FOLD].to_numpy() == fold]
-            for x, x_edges in enumerate(edges):
-                result[x, fold] = np.eye(bins)[np.searchsorted(x_edges, part[:, x])].T @ part
-        return result
-
-    inside = sum_over_batches(rows, sums_and_counts, shape)
-    outside = np.stack([np.delete(inside, fold, axis=1).sum(axis=1) for fold in range(folds)], axis=1)
-    sums, counts = outside[..., :-1], outside[..., -1:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), medians)
+def _step_heights(rows: DataFrame, grid: np.ndarray, edges: np.ndarray, folds: int) -> np.ndarray:
+    """The median of y in a bin of x outside a fold, indexed [x, fold, bin, y]; the overall one where there is none.
+
+    All medians are found together by halving ranges of the grid. A pass only counts, so no group is gathered.
+    """
+    (width, n_levels), bins = grid.shape, edges.shape[1] + 1
+    low, high = np.zeros((width, folds, bins, width), int), np.full((width, folds, bins, width), n_levels - 1)
+    while (low < high).any():
+        tried = (low + high) // 2
+        counts = _count_up_to(rows, grid, edges, tried.astype(np.min_scalar_type(n_levels)))
+        n_up_to, n_all = counts[..., :-1], counts[..., -1:]
+        is_enough = np.where(n_all > 0, 2 * n_up_to >= n_all, tried >= n_levels // 2)
+        low, high = np.where(is_enough, low, tried + 1), np.where(is_enough, tried, high)
+    return grid[np.arange(width), low]
+
+
+def _count_up_to(rows: DataFrame, grid: np.ndarray, edges: np.ndarray, tried: np.ndarray) -> np.ndarray:
+    """For each step, its rows outside the fold whose y is at most the tried level; and in the last place, all."""
+    (width, folds, bins, _), between = tried.shape, (grid[:, 1:] + grid[:, :-1]) / 2
+    by_bin = np.pad(tried, [(0, 0), (0, 0), (0, 0), (0, 1)]).swapaxes(1, 2)
+
+    def counts(batch: pa.RecordBatch) -> np.ndarray:
+        columns = as_matrix(batch).T
+        levels = np.column_stack([*map(np.searchsorted, between, columns), np.zeros(len(batch))]).astype(tried.dtype)
+        is_own_fold = batch[_FOLD].to_numpy()[:, None, None] == np.arange(folds)[:, None]
+        levels = np.where(is_own_fold, tried.dtype.type(grid.shape[1]), levels[:, None])
+        result = np.empty((width, bins, folds, width + 1))
+        for x, own_bins in enumerate(map(np.searchsorted, edges, columns)):
+            is_counted = (levels <= by_bin[x][own_bins]).reshape(len(batch), -1).astype(np.float32)
+            result[x].flat = np.eye(bins, dtype=np.float32)[own_bins].T @ is_counted
+        return result.swapaxes(1, 2)
+
+    return sum_over_batches(rows, counts, (width, folds, bins, width + 1))
 
 
 def _absolute_errors(

@@ -90,6 +90,16 @@ def test_predictive_power_sees_what_a_correlation_misses(spark):
     assert found["stuck", "wp"] == found["wp", "stuck"] == 0 and found["stuck", "stuck"] == 1
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_predictive_power_is_repeatable_and_not_misled_by_spikes(spark):
+    # Every twentieth power is a spike. Steps at the mean would lie far above all other rows, and score 0.
+    rows = hourly(spark, "u", wp1=np.random.default_rng(5).uniform(0, 1, 6000))
+    rows = rows.withColumn("wp", F.col("u") + F.when(F.xxhash64("valid_at") % 20 == 0, 10).otherwise(0))
+    one, other = (in_order(predictive_power_matrix(rows.repartition(n), {"u": "u"}), "x", "y") for n in (2, 5))
+    assert_close(one.score, other.score, 1e-12)
+    assert one.set_index(["x", "y"]).score["u", "wp"] > 0.25
+
+
 def test_the_predictive_power_matrix_of_the_train_table(spark, odd_folder):
     found = in_order(profiling.predictive_power_matrix(spark, odd_folder), "x", "y").set_index(["x", "y"])
     rows = subset(odd_folder, "train").dropna().drop(columns=["site_id", "valid_at"])
