@@ -123,12 +123,14 @@ class Difference(_OfColumn, ColumnFeature):
 class Rolling(_OfColumn):
     """A reducer over the `length` rows that end `shift` rows back; null unless all have a value.
 
-    It is named `<column>_<reducer><length>`, or `<column>_rol<shift>a<length>` if it is shifted.
+    It is named `<column>_<reducer><length>`, or `<column>_rol<shift>a<length>` if it is shifted. A `suffix`
+    takes the place of all that follows the column's name.
     """
 
     reducer: str
     length: int
     shift: int = 0
+    suffix: str | None = None
 
     def __post_init__(self) -> None:
         WINDOW_REDUCERS.check(self.reducer)
@@ -137,7 +139,7 @@ class Rolling(_OfColumn):
     @property
     def outputs(self) -> tuple[str, ...]:
         kind = f"rol{self.shift}a" if self.shift else self.reducer
-        return (f"{self.column}_{kind}{self.length}",)
+        return (f"{self.column}_{self.suffix or kind + str(self.length)}",)
 
     @property
     def reach(self) -> int:

@@ -44,11 +44,17 @@ class FeatureSpec:
         return max(by_column.values(), default=0)
 
     def output_columns(self, input_columns: Sequence[str]) -> list[str]:
-        """The columns of the feature table. A column that is used before it exists is rejected."""
+        """The columns of the feature table.
+
+        A column that is used before it exists is rejected. So is a name that is taken, unless a feature works in
+        place on the column of that name.
+        """
         columns = dict.fromkeys(input_columns)
         for feature in self.features:
             absent = [name for name in feature.inputs if name not in columns]
             require(not absent, f"{feature} uses {', '.join(absent)} before it exists")
+            taken = [name for name in feature.outputs if name in columns and name not in feature.inputs]
+            require(not taken, f"{feature} would overwrite {', '.join(taken)}; give it a suffix or another name")
             columns |= dict.fromkeys(feature.outputs)
         require_known(self.drop, columns, "column to drop")
         return [name for name in columns if name not in self.drop]

@@ -172,3 +172,11 @@ def test_features_that_look_back_are_no_row_features(spark):
 def test_impossible_features_are_rejected(kind, arguments):
     with pytest.raises(ConfigurationError):
         kind(*arguments)
+
+
+def test_features_cannot_overwrite_each_other():
+    mean, deviation = Rolling("ws", "mean", 24, shift=8), Rolling("ws", "std", 24, shift=8)
+    with pytest.raises(ConfigurationError, match="would overwrite ws_rol8a24"):
+        FeatureSpec((mean, deviation)).output_columns(["ws"])
+    told_apart = FeatureSpec((mean, Rolling("ws", "std", 24, 8, "spread"), Smooth(("ws",), 0.2, in_place=True)))
+    assert told_apart.output_columns(["ws"]) == ["ws", "ws_rol8a24", "ws_spread"]
