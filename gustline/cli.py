@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from gustline.errors import ConfigurationError, DataError
-from gustline.plans import deliveries, modelling, preparation, reports, stages, updates
+from gustline.plans import checks, deliveries, modelling, preparation, reports, stages, updates
 from gustline.plans.result import JobResult
 from gustline.session import get_session
 from gustline.settings import describe, load_settings
@@ -23,7 +23,7 @@ COMMANDS: dict[str, Callable[..., JobResult | StreamJob]] = {
     "prepare-in-stages": stages.prepare_in_stages,
     "load-files": deliveries.load_site_files,
     "quarantine": deliveries.quarantine_lines,
-    "check": deliveries.check_deliveries,
+    "check": checks.data_quality_report,
     "merge": preparation.merge_data,
     "reduce": preparation.aggregate_weather,
     "clip": preparation.clip_outliers,
@@ -40,11 +40,14 @@ COMMANDS: dict[str, Callable[..., JobResult | StreamJob]] = {
     "to-csv": reports.copy_as_csv,
     "train": modelling.train_model,
     "learning-curve": modelling.draw_learning_curve,
+    "backtest": modelling.backtest_model,
     "promote": modelling.promote_model,
     "predict": modelling.predict_power,
     "train-per-site": modelling.train_site_models,
     "predict-per-site": modelling.predict_per_site,
     "export": modelling.export_predictions,
+    "deliver-history": preparation.deliver_power_history,
+    "score-files": modelling.score_files,
     "validate-uploads": modelling.validate_uploads,
     "stream-freshest": FreshestForecasts,
     "stream-merge": MergedData,
@@ -74,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print the figures that it reports as JSON. Returns the exit status."""
+    """Run one command and print as JSON its figures and the folders of its tables. Returns the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -86,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if isinstance(outcome, StreamJob):
             outcome.start().awaitTermination()
         else:
-            print(json.dumps(describe(outcome.facts), indent=2))
+            print(json.dumps(describe(outcome.facts) | {"folders": outcome.folders}, indent=2))
     except (ConfigurationError, DataError) as error:
         print(f"gustline {command}: {error}", file=sys.stderr)
         return 2

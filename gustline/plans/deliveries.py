@@ -1,36 +1,72 @@
-"""The jobs that take in raw deliveries and check them before anything is built on them."""
+"""The jobs that take in raw deliveries."""
 
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from gustline.operators import forecasts, quality
-from gustline.operators.cycles import cycle_report
+from gustline.names import SITE
+from gustline.operators import quality
 from gustline.plans.result import JobResult
 from gustline.session import run_together
-from gustline.settings import Settings
 from gustline.sources import site_files
-from gustline.sources.files import exists, subpath
+from gustline.sources.files import VersionLog, exists, subpath
 from gustline.sources.readers import DataFolder
-from gustline.sources.table import Table
+from gustline.sources.scratch import materialize
+from gustline.sources.site_files import DELIVERY
+from gustline.sources.table import KeyedTable, Partitioning, Table
+from gustline.sources.text_files import FILE_ID, PATH, read_text_files
+
+# A folder of the loader's own tables covers this many bytes of delivered files.
+_FOLDER_BYTES = 1 << 36
 
 
 def load_site_files(spark: SparkSession, files_folder: str, input_folder: str) -> JobResult:
     """Append the sites' comma-separated files to the delivered tables, which all other jobs and streams read.
 
-    Loading the same files again changes no later result.
+    Lines are numbered by file and by place in it, so a correction further down wins. Skipped files and lines go
+    to the table `quarantine`, with the reason. The table `loaded_files` remembers each file, so loading it again
+    changes nothing. It is written first: after a stop, the same lines get the same numbers, and are mere copies.
     """
-    raw = DataFolder(spark, input_folder)
-    test_hours = site_files.read_test_hours(spark, files_folder)
-    if exists(spark, raw.path("test_hours")):
-        test_hours = test_hours.join(raw.test_hours(), "test_id", "left_anti")
-    lines = {
-        "wind_forecasts": site_files.read_forecast_lines(spark, files_folder),
-        "power_wide": site_files.read_meter_lines(spark, files_folder),
-        "test_hours": test_hours,
-    }
-    run_together(spark, *(partial(rows.write.mode("append").parquet, raw.path(name)) for name, rows in lines.items()))
-    return JobResult("load", dict(zip(lines, (raw.forecast_lines(), raw.meter_lines(), raw.test_hours()), strict=True)))
+    raw, loads = DataFolder(spark, input_folder), VersionLog(spark, subpath(input_folder, "_loads"))
+    known, quarantine = (
+        KeyedTable(spark, subpath(input_folder, name), [key], Partitioning(number, f"{number} div {_FOLDER_BYTES}"))
+        for name, key, number in (("loaded_files", DELIVERY, "lines_after"), ("quarantine", "line_id", "line_id"))
+    )
+    files = site_files.as_deliveries(read_text_files(spark, files_folder))
+    reserved = known.read().agg(F.max("lines_until")).first()[0] if known.exists() else None
+    listing = known.unseen(files.select(DELIVERY, PATH, FILE_ID, "modified_at", "n_bytes"))
+    known.replace(site_files.with_line_numbers_reserved(listing, reserved or 0))
+
+    pending = known.read().where(F.col("lines_until") > (loads.last() or {}).get("lines_until", 0))
+    n_files, until, oldest = pending.agg(
+        F.count("*"), F.max("lines_until"), F.min(F.unix_micros("modified_at"))
+    ).first()
+    # This test reaches the scan, so older files aren't even opened.
+    is_recent = (F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))) | (F.col("n_bytes") == 0)
+    lines = materialize(site_files.parse_lines(files.where(is_recent).join(pending[DELIVERY, "lines_after"], DELIVERY)))
+
+    def append(table: str) -> None:
+        rows, path = site_files.lines_for(lines, table), raw.path(table)
+        if table == "test_hours" and exists(spark, path):
+            rows = rows.join(raw.test_hours(), "test_id", "left_anti")
+        rows.write.mode("append").parquet(path)
+
+    skipped = lines.where(F.col("reason").isNotNull()).select(PATH, FILE_ID, SITE, "line_no", "line_id", "reason")
+    readers = {"wind_forecasts": raw.forecast_lines, "power_wide": raw.meter_lines, "test_hours": raw.test_hours}
+    if n_files or loads.last() is None:
+        run_together(spark, *(partial(append, table) for table in readers), partial(quarantine.add_new, skipped))
+        loads.append({"lines_until": until or 0})
+
+    facts = lines.agg(
+        F.count_if(F.col("reason").isNull()).alias("n_lines"),
+        F.count_if(F.col("line_no") == 0).alias("n_skipped_files"),
+        F.count_if(F.col("reason") == "field_count").alias("n_skipped_lines"),
+        F.zeroifnull(F.sum("n_unreadable")).alias("n_unreadable_cells"),
+    )
+    tables = {name: read() for name, read in readers.items()} | {"quarantine": quarantine.read()}
+    loaded = lines.where(F.col("reason").isNull()).drop(PATH, "reason")
+    return JobResult("load", tables, {"n_files": n_files, **facts.first().asDict()}, {"lines": loaded})
 
 
 def quarantine_lines(spark: SparkSession, input_folder: str, output: str) -> JobResult:
@@ -39,25 +75,3 @@ def quarantine_lines(spark: SparkSession, input_folder: str, output: str) -> Job
     faults = quality.unusable_lines(raw.forecast_lines(), raw.meter_lines(), raw.test_hours())
     stored = Table(spark, output).write(faults)
     return JobResult("quarantine", {"quarantine": stored}, {"n_unusable_lines": stored.count()})
-
-
-def check_deliveries(
-    spark: SparkSession, input_folder: str, report_folder: str, settings: Settings = Settings()
-) -> JobResult:
-    """Report on the raw deliveries: lines per farm, whole cycles, repeated readings and uncovered hours."""
-    raw = DataFolder(spark, input_folder)
-    lines = raw.forecast_lines()
-    findings = {
-        "lines": quality.delivery_summary(lines),
-        "cycles": cycle_report(forecasts.usable_forecast_lines(lines, settings.period), settings.reduction.cycle),
-        "repeated_readings": quality.repeated_readings(raw.meter_lines()),
-        "coverage": quality.coverage_of_wanted_hours(forecasts.current_forecasts(lines), raw.test_hours()),
-    }
-    writes = (partial(Table(spark, subpath(report_folder, name)).write, rows) for name, rows in findings.items())
-    tables = dict(zip(findings, run_together(spark, *writes), strict=True))
-    facts = {
-        "n_farms_with_broken_cycles": tables["cycles"].where("NOT whole_cycles").count(),
-        "n_hours_with_conflicting_readings": tables["repeated_readings"].where("n_conflicting_farms > 0").count(),
-        "n_farms_with_uncovered_hours": tables["coverage"].where("n_covered < n_wanted").count(),
-    }
-    return JobResult("check", tables, facts)

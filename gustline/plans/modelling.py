@@ -1,5 +1,6 @@
 """The jobs that train, save and apply the power model."""
 
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.models import per_site, validation
+from gustline.models.backtest import backtest
 from gustline.models.fitting import coefficient_table, fit_all, mean_absolute_error
 from gustline.models.power_model import PowerModel
 from gustline.models.settings import STANDARD_INPUTS
@@ -14,15 +16,20 @@ from gustline.models.store import ModelStore
 from gustline.models.training_set import training_set
 from gustline.names import FARM_HOUR, FARM_NAME, METERED_FARMS, POWER, SITE, SITE_HOUR, SPEED, TIME
 from gustline.operators.forecasts import pivot_farms, wanted_hours
-from gustline.operators.uploads import UploadLayout, inspect_uploads, refused, verdicts
+from gustline.operators.uploads import LINE, UPLOAD, UploadLayout, accepted_lines, inspect_uploads, refused, verdicts
 from gustline.plans.result import JobResult
 from gustline.profiling.summaries import time_span
 from gustline.session import run_together
 from gustline.settings import Settings, describe
 from gustline.sources import schemas
 from gustline.sources.files import subpath, write_json
+from gustline.sources.formats import small_frame
 from gustline.sources.readers import Source, read_table
+from gustline.sources.scratch import materialized
 from gustline.sources.table import Table
+from gustline.sources.text_files import FILE_ID, PATH, read_text_files
+
+_SETTING_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
 
 
 def train_model(
@@ -66,6 +73,30 @@ def draw_learning_curve(spark: SparkSession, source: Source, output: str, settin
     return JobResult("learning curve", {"learning_curve": Table(spark, output).write(curve)})
 
 
+def backtest_model(
+    spark: SparkSession, source: Source, report_folder: str, settings: Settings = Settings()
+) -> JobResult:
+    """Replay a train table quarter by quarter, and store each candidate's train and test errors in `backtest`.
+
+    The table has a column for each key of the grid; values that are lists or sections appear as JSON.
+    """
+    candidates, keys = settings.backtest.candidates(settings.model), list(settings.backtest.grid)
+    trials = backtest(read_table(spark, source, schemas.LABELLED_HOURS), candidates, settings.backtest.decide_by)
+
+    def cell(value: object) -> object:
+        return value if type(value) in _SETTING_TYPES else json.dumps(describe(value))
+
+    cells = [[cell(getattr(candidate, key)) for key in keys] for candidate in candidates]
+    columns = [
+        "quarter_start date",
+        *(f"`{key}` {_SETTING_TYPES[type(value)]}" for key, value in zip(keys, cells[0], strict=True)),
+        "n_train bigint, n_test bigint, kept_inputs array<string>, train_mae double, train_mse double",
+        "test_mae double, test_mse double, baseline_mae double, chosen boolean",
+    ]
+    rows = small_frame(spark, [(start, *cells[number], *rest) for start, number, *rest in trials], ", ".join(columns))
+    return JobResult("backtest", {"backtest": Table(spark, subpath(report_folder, "backtest")).write(rows)})
+
+
 def promote_model(spark: SparkSession, model_folder: str, model: str, stage: str) -> JobResult:
     """Make a saved version, such as power@3, the one that a stage, such as staging, stands for."""
     store = ModelStore(spark, model_folder)
@@ -95,7 +126,7 @@ def train_site_models(
 ) -> JobResult:
     """Fit a ridge model per site. The table `models` holds them for scoring, `coefficients` for reading."""
     models, coefficients = (Table(spark, subpath(output_folder, name)) for name in ("models", "coefficients"))
-    with training_set(read_table(spark, source, schemas.LABELLED_HOURS), settings.model) as data:
+    with training_set(read_table(spark, source, schemas.LABELLED_HOURS), settings.model, with_levels=False) as data:
         fitted = models.write(per_site.fit_site_models(data, settings.model))
         listed = coefficients.write(per_site.site_coefficient_table(data, fitted))
     return JobResult("site models", {"models": fitted, "coefficients": listed})
@@ -114,33 +145,67 @@ def export_predictions(
 ) -> JobResult:
     """Deliver predictions for the requested hours as CSV with a column per farm, which later runs can attach.
 
+    Taken in order of their names, the files list the rows by site and hour.
     Only the requests of sites that occur in the table `sites` are served; by default, those with predictions.
     """
     predictions = read_table(spark, source, schemas.LABELLED_HOURS)
     served = (predictions if sites is None else read_table(spark, sites)).select(SITE).distinct()
     requested = wanted_hours(read_table(spark, test_hours, schemas.TEST_HOURS).join(served, SITE, "left_semi"))
-    stored = Table(spark, output).write(requested.join(pivot_farms(predictions), list(SITE_HOUR), "left"), "csv")
+    answered = requested.join(pivot_farms(predictions), list(SITE_HOUR), "left")
+    stored = Table(spark, output).write(answered.orderBy(*SITE_HOUR), "csv")
     unanswered = F.count_if(F.coalesce(*METERED_FARMS).isNull()).alias("n_hours_without_prediction")
     return JobResult("export", {"wide": stored}, stored.agg(F.count("*").alias("n_hours"), unanswered).first().asDict())
 
 
 def validate_uploads(
-    spark: SparkSession, source: Source, output_folder: str, model_folder: str | None = None, model: str = "power"
+    spark: SparkSession,
+    source: Source,
+    output_folder: str,
+    model_folder: str | None = None,
+    model: str = "power",
+    settings: Settings = Settings(),
 ) -> JobResult:
     """Store a verdict on every upload in the table `verdicts`, and the refusals also in `quarantine`.
 
     An upload needs the inputs of the saved model or, without a model folder, those of the standard one.
     """
-    layout = UploadLayout(STANDARD_INPUTS, [FARM_NAME])
+    layout = UploadLayout(STANDARD_INPUTS, [FARM_NAME], settings.uploads.header_names)
     if model_folder is not None:
         design = ModelStore(spark, model_folder).load(model).model.design
-        layout = UploadLayout(design.numeric, design.categorical)
+        layout = replace(layout, numbers=design.numeric, texts=design.categorical)
     found = verdicts(inspect_uploads(read_table(spark, source, schemas.UPLOADS), layout))
     stored = Table(spark, subpath(output_folder, "verdicts")).write(found)
     quarantine = Table(spark, subpath(output_folder, "quarantine")).write(refused(stored))
     return JobResult("validate", {"verdicts": stored, "quarantine": quarantine})
 
 
+def score_files(
+    spark: SparkSession,
+    files_folder: str,
+    model_folder: str,
+    output_folder: str,
+    model: str = "power",
+    settings: Settings = Settings(),
+) -> JobResult:
+    """Score every CSV file of features below a folder with a saved model, by the rules for uploads.
+
+    The table `predictions` has a row per line of each usable file. `quarantine` has the others, with the verdict.
+    """
+    saved = ModelStore(spark, model_folder).load(model)
+    layout = UploadLayout(saved.model.design.numeric, saved.model.design.categorical, settings.uploads.header_names)
+    files = read_text_files(spark, files_folder)
+    uploads = files.withColumns({UPLOAD: F.struct(PATH, FILE_ID), SITE: F.lit(None).cast("bigint")})
+    with materialized(inspect_uploads(uploads, layout)) as inspected:
+        scored = accepted_lines(inspected, layout).withColumn("prediction", saved.model.prediction())
+        outputs = {
+            "predictions": scored.select(f"{UPLOAD}.*", LINE, *layout.texts, "prediction"),
+            "quarantine": refused(verdicts(inspected)).select(f"{UPLOAD}.*", "*").drop(UPLOAD, SITE),
+        }
+        tables = {name: Table(spark, subpath(output_folder, name)).write(rows) for name, rows in outputs.items()}
+    counts = {"n_predictions": tables["predictions"].count(), "n_refused_files": tables["quarantine"].count()}
+    return JobResult("score files", tables, {"model_version": saved.version, **counts})
+
+
 def _prediction_facts(predictions: DataFrame) -> dict[str, object]:
     counts = (F.count("*").alias("n_rows"), F.count_if("scored").alias("n_predictions"))
     return predictions.agg(*counts, *time_span(F.when(F.col("scored"), F.col(TIME)))).first().asDict()

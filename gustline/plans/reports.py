@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.errors import require_known
 from gustline.models.forest import IS_TEST, holdout_forest
 from gustline.models.permutation import permutation_importance
-from gustline.names import POWER
+from gustline.names import POWER, TIME_ORDER
 from gustline.operators.panel import Panel
 from gustline.operators.quantiles import COUNT, MEASURE
 from gustline.plans.result import JobResult
@@ -45,8 +45,13 @@ def exploratory_report(
 
 
 def copy_as_csv(spark: SparkSession, source: Source, output: str) -> JobResult:
-    """Copy a stored table to comma-separated files with a header, for plotting. Arrays are written as JSON."""
+    """Copy a stored table to comma-separated files with a header, for plotting.
+
+    The rows are in order of site, hour and farm, as far as they have those. Arrays are written as JSON.
+    """
     rows = read_table(spark, source)
+    if order := [name for name in TIME_ORDER if name in rows.columns]:
+        rows = rows.orderBy(*order)
     flat = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
     table = Table(spark, output)
     return JobResult("copy", {"csv": table.write(flat, "csv")}, {"folder": table.data_folders()[0]})
@@ -95,7 +100,7 @@ def importance_report(
         if chosen.predictive_power:
             reports["predictive_power"] = predictive_power_matrix(holdout.rows, holdout.features, chosen.forest.seed)
     tables = {name: Table(spark, subpath(report_folder, name)).write(rows) for name, rows in reports.items()}
-    return JobResult("importance", tables, {"n_test": holdout.n_test})
+    return JobResult("importance", tables, {"n_test": holdout.n_test, **holdout.leaf_counts()})
 
 
 def forest_yardstick(spark: SparkSession, source: Source, output: str, settings: Settings = Settings()) -> JobResult:
@@ -104,4 +109,5 @@ def forest_yardstick(spark: SparkSession, source: Source, output: str, settings:
     with holdout_forest(train, chosen.features, chosen.forest) as holdout:
         stored = Table(spark, output).write(holdout.predictions())
     errors = prediction_errors(stored.where(IS_TEST), "prediction", keys=()).first()
-    return JobResult("forest", {"predictions": stored}, {"n_test": errors.n_compared, "test_mae": errors.mae})
+    facts = {"n_test": errors.n_compared, "test_mae": errors.mae, **holdout.leaf_counts()}
+    return JobResult("forest", {"predictions": stored}, facts)

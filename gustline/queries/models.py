@@ -121,6 +121,13 @@ def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
         return validation.cross_validate(data, ModelSettings(alpha=0.01, factor=0.2))
 
 
+def backtest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight candidates' errors on each quarter when fitted on the time before it, and the one that would be chosen."""
+    trials = modelling.backtest_model(spark, inputs.train(spark, folder), scratch_folder(spark, "report"))["backtest"]
+    renamed = trials.withColumnsRenamed({"min_leaf_rows": "min_leaf", "fit_intercept": "with_intercept"})
+    return renamed.withColumn("min_leaf", F.col("min_leaf").cast("int"))
+
+
 def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The model's train and test errors at five amounts of training data."""
     output = scratch_folder(spark, "curve")

@@ -21,5 +21,4 @@ def write_farm_files(lines: DataFrame, folder: str) -> None:
 def read_farm_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files with the declared schema, taking site and farm from the path. Empty and NaN cells are null."""
     lines = load(spark, [folder], FORECAST_LINES, "csv")
-    # Spark reads the folder of an empty name as null.
-    return nan_to_null(lines.withColumn(FARM_NAME, F.url_decode(F.coalesce(FARM_NAME, F.lit("")))))
+    return nan_to_null(lines.withColumn(FARM_NAME, F.url_decode(FARM_NAME)))

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from gustline.names import MEASURES, METERED_FARMS, POWER
+from gustline.names import FARM_NAME, MEASURES, METERED_FARMS, POWER, TIME
 from gustline.registry import Registry
 
+# Only times of arrival need fractions of a second.
+_FULL_HOURS = "yyyy-MM-dd HH:mm:ss"
+
 FORMATS: Registry[dict] = Registry(
     "file format",
     {
@@ -18,7 +21,7 @@ FORMATS: Registry[dict] = Registry(
             "header": True,
             "enforceSchema": False,
             "mode": "FAILFAST",
-            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+            "timestampNTZFormat": f"{_FULL_HOURS}[.SSSSSS]",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         },
@@ -31,6 +34,8 @@ def save(rows: DataFrame, path: str, file_format: str = "parquet", partition_by:
     writer = rows.write.format(file_format).options(**FORMATS[file_format])
     if file_format == "parquet":
         writer = writer.options(**_plain_encoding(rows.schema))
+    elif [name for name, kind in rows.dtypes if kind == "timestamp_ntz"] == [TIME]:
+        writer = writer.option("timestampNTZFormat", _FULL_HOURS)
     writer.partitionBy(*partition_by).save(path)
 
 
@@ -38,6 +43,9 @@ def load(spark: SparkSession, paths: Sequence[str], schema: StructType, file_for
     """Read files whose schema is known, with the columns in the schema's order."""
     reader = spark.read.format(file_format).options(**FORMATS[file_format]).schema(schema)
     rows = reader.load(list(paths))
+    if file_format == "csv" and FARM_NAME in schema.names:
+        # An empty cell is null, but a farm always has a name, if an empty one.
+        rows = rows.fillna({FARM_NAME: ""})
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 

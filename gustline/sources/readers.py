@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gustline.errors import DataError
 from gustline.sources import schemas
-from gustline.sources.files import fingerprint, subpath
+from gustline.sources.files import exists, fingerprint, matching, subpath
+from gustline.sources.formats import load
 from gustline.sources.table import Table
 
 # A job's input: the path of a table, or rows that an earlier step left unwritten.
@@ -43,19 +44,25 @@ def check_columns(rows: DataFrame, declared: StructType, what: str) -> None:
         raise DataError(f"{what}: {'; '.join(faults)}")
 
 
-def read_table(spark: SparkSession, source: Source, declared: StructType | None = None) -> DataFrame:
-    """Open a job's output or plain Parquet, checking it against a declared schema.
+def read_table(
+    spark: SparkSession, source: Source, declared: StructType | None = None, only_declared: bool = False
+) -> DataFrame:
+    """Open a job's output, plain Parquet, or a file or folder of CSV, checking it against a declared schema.
 
-    Columns beyond the declared ones are kept.
+    Columns beyond the declared ones are kept, unless `only_declared` is set.
     """
+    what = "the input" if isinstance(source, DataFrame) else str(source)
     if isinstance(source, DataFrame):
-        rows, what = source, "the input"
+        rows = source
+    elif (table := Table(spark, what)).exists():
+        rows = table.read()
+    elif (what.endswith(".csv") and exists(spark, what)) or matching(spark, what, "*.csv"):
+        rows = _read_csv(spark, what, declared or StructType(), only_declared)
     else:
-        table, what = Table(spark, source), str(source)
-        rows = table.read() if table.exists() else _read_parquet(spark.read, what)
+        rows = _read_parquet(spark.read, what)
     if declared is not None:
         check_columns(rows, declared, what)
-    return rows
+    return rows.select(*declared.names) if only_declared else rows
 
 
 def table_fingerprint(spark: SparkSession, path: str) -> str:
@@ -77,29 +84,30 @@ class DataFolder:
 
     def forecast_lines(self) -> DataFrame:
         """Every delivered forecast line, with repeats, revisions and unusable dates."""
-        return self._read("wind_forecasts")
+        return self.read("wind_forecasts")
 
     def meter_lines(self) -> DataFrame:
         """Every delivered meter line: a site's hour with a column per farm."""
-        return self._read("power_wide")
+        return self.read("power_wide")
 
     def test_hours(self) -> DataFrame:
         """The hours for which sites want predictions."""
-        return self._read("test_hours")
+        return self.read("test_hours")
 
     def farm_hours(self) -> DataFrame:
         """Archived hours with one forecast each, possibly repeated."""
-        return self._read("farm_hours")
+        return self.read("farm_hours")
 
     def prior_predictions(self) -> DataFrame:
         """An older model's predictions with a column per farm, possibly repeated."""
-        return self._read("prior_predictions")
+        return self.read("prior_predictions")
 
     def uploads(self) -> DataFrame:
         """Files that clients sent for scoring, possibly repeated."""
-        return self._read("score_uploads")
+        return self.read("score_uploads")
 
-    def _read(self, table: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        """A delivered table by its name."""
         return _read_parquet(self.spark.read.schema(DELIVERED_SCHEMAS[table]), self.path(table))
 
 
@@ -110,3 +118,21 @@ def _read_parquet(reader: DataFrameReader, path: str) -> DataFrame:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         raise DataError(f"there is no finished table at {path}") from error
+
+
+def _read_csv(spark: SparkSession, path: str, declared: StructType, only_declared: bool) -> DataFrame:
+    """All files have the same header. Telling whether undeclared columns hold numbers or text costs one more pass."""
+    header = spark.read.csv(path, header=True)
+    others = [name for name in header.columns if name not in declared.names]
+    has_text = dict.fromkeys(others, True)
+    if others and not only_declared:
+        cells = [header[f"`{name}`"] for name in others]
+        found = header.agg(*(F.count(cell) > F.count(cell.try_cast("double")) for cell in cells)).first()
+        has_text = dict(zip(others, found, strict=True))
+    fields = [
+        declared[name] if name in declared.names else StructField(
+            name, StringType() if has_text[name] else DoubleType()
+        )
+        for name in header.columns
+    ]
+    return nan_to_null(load(spark, [path], StructType(fields), "csv"))

@@ -4,50 +4,105 @@
     site-7/train.csv               the meter readings: date, wp1, ..., wp6
     site-7/test.csv                the hours to predict: date
 
-Dates are written yyyyMMddHH. A file counts as received when it was last modified.
+Dates are written yyyyMMddHH. Columns are found by name in each file's own header, and only `date` is required.
+Fields are never trimmed or unquoted. See `text_files` for numbering files and stating when they arrived.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from gustline.functions.numeric import total
+from gustline.functions.text import decimal_number, text_lines, whole_number
 from gustline.names import FARM_NAME, LEAD, MEASURES, METERED_FARMS, SITE
-from gustline.sources import schemas
-from gustline.sources.files import subpath
-from gustline.sources.readers import nan_to_null
+from gustline.sources.readers import DELIVERED_SCHEMAS
+from gustline.sources.text_files import FILE_ID, FILE_NAME, PATH
 
+TARGET = "target"
+RAW_DATE = "raw_date"
 
-def read_forecast_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all sites' farm files. A farm is named after its file."""
-    lines = _read(spark, folder, "wp*.csv", schemas.FORECAST_LINES, "issue_date", LEAD, *MEASURES)
-    named = lines.withColumn(FARM_NAME, F.regexp_replace("file_name", r"\.csv$", ""))
-    return _numbered(named, schemas.FORECAST_LINES)
+# A file that is modified or grows is a new delivery.
+DELIVERY = "delivery"
 
+_CELLS = {"wind_forecasts": (LEAD, *MEASURES), "power_wide": METERED_FARMS}
+_SITE_NUMBER = r"\A[^/]*?((?:(?<![^=])-)?[0-9]+)/"
 
-def read_meter_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all sites' meter files."""
-    lines = _read(spark, folder, "train.csv", schemas.METER_LINES, "valid_date", *METERED_FARMS)
-    return _numbered(lines, schemas.METER_LINES)
 
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """Text files with the site that their first folder names, and a text that identifies the delivery."""
+    site = F.regexp_extract(PATH, _SITE_NUMBER, 1).try_cast("bigint")
+    return files.withColumns({SITE: site, DELIVERY: F.concat_ws(" ", "n_bytes", F.unix_micros("modified_at"), PATH)})
 
-def read_test_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours that all sites want predicted, each once."""
-    return _numbered(_read(spark, folder, "test.csv", schemas.TEST_HOURS, "valid_date"), schemas.TEST_HOURS).distinct()
 
+def with_line_numbers_reserved(deliveries: DataFrame, after: int) -> DataFrame:
+    """Give each delivery a number for every byte, since it has no more lines than that, in order of file id.
 
-def _read(spark: SparkSession, folder: str, name: str, table: StructType, date: str, *values: str) -> DataFrame:
-    """Read the files of one name. A wrong header stops the job; a cell that isn't a number is null."""
-    declared = StructType([StructField("date", table[date].dataType), *(table[value] for value in values)])
-    reader = spark.read.schema(declared).options(header=True, enforceSchema=False, pathGlobFilter=name)
-    lines = reader.csv(subpath(folder, "*[0-9]"), mode="PERMISSIVE")
-    site = F.regexp_extract("_metadata.file_path", r"([0-9]+)/[^/]+$", 1).cast("bigint")
-    modified = F.unix_micros("_metadata.file_modification_time")
-    in_utc = F.timestamp_add("MICROSECOND", modified, F.lit("1970-01-01").cast("timestamp_ntz"))
-    columns = (site.alias(SITE), "_metadata.file_name", F.col("date").alias(date), *values, in_utc.alias("received_at"))
-    return nan_to_null(lines.select(*columns))
+    Its numbers follow `lines_after` and reach `lines_until`. The listing alone is enough for this.
+    """
+    until = after + F.sum(F.col("n_bytes") + 1).over(Window.orderBy(FILE_ID, PATH))
+    return deliveries.withColumns({"lines_after": until - F.col("n_bytes") - 1, "lines_until": until})
 
 
-def _numbered(lines: DataFrame, table: StructType) -> DataFrame:
-    """A line's number is the hash of its content, so loading a file again only adds copies."""
-    number, *content = table.names
-    return lines.select(F.xxhash64(F.to_json(F.struct(*content))).alias(number), *content)
+def parse_lines(deliveries: DataFrame) -> DataFrame:
+    """A row per data line of numbered deliveries, with its target table and its cells.
+
+    A skipped file has one row, with line 0, and a line with the wrong number of fields has no cells; both have a
+    `reason`. Empty and NaN cells are null. So are the cells that aren't numbers, which `n_unreadable` counts.
+    """
+    name = F.col(FILE_NAME)
+    target = (
+        F.when(name.rlike(r"\Awp[0-9]+\.csv\z"), "wind_forecasts")
+        .when(name == "train.csv", "power_wide")
+        .when(name == "test.csv", "test_hours")
+    )
+    all_lines = text_lines(F.regexp_replace("body", "\\A\ufeff", ""))
+    files = deliveries.withColumns({TARGET: target, "lines": all_lines}).drop("body")
+    files = files.withColumn("header", F.split(F.get("lines", 0), ","))
+
+    def place(column: str) -> Column:
+        return F.array_position("header", column).cast("int") - 1
+
+    places = {RAW_DATE: place("date")}
+    places |= {cell: F.when(F.col(TARGET) == table, place(cell)) for table, cells in _CELLS.items() for cell in cells}
+    skipped = (
+        F.when(F.col(SITE).isNull(), "no_site")
+        .when(F.col(TARGET).isNull(), "unknown_name")
+        .when(F.size("lines") == 0, "empty")
+        .when(place("date") < 0, "no_date_column")
+    )
+    files = files.withColumns(
+        {"reason": skipped, "n_names": F.size("header"), **{f"_{cell}": found for cell, found in places.items()}}
+    )
+    data_lines = F.when(F.col("reason").isNull(), F.slice("lines", 2, F.size("lines"))).otherwise(F.array(F.lit("")))
+    lines = files.select("*", F.posexplode(data_lines).alias("index", "line"))
+    lines = lines.withColumn("fields", F.split("line", ","))
+    fits = F.size("fields") == F.col("n_names")
+    lines = lines.withColumns(
+        {
+            "line_no": F.when(F.col("reason").isNull(), F.col("index") + 1).otherwise(0),
+            "reason": F.coalesce("reason", F.when(~fits, "field_count")),
+            **{f"_{cell}": F.when(fits, F.get("fields", f"_{cell}")) for cell in places},
+        }
+    )
+    numbers = {cell: decimal_number(F.col(f"_{cell}")) for cell in places}
+    numbers |= {cell: whole_number(F.col(f"_{cell}"), kind) for cell, kind in ((RAW_DATE, "bigint"), (LEAD, "int"))}
+    unreadable = (F.when(F.col(cell).isNull() & ~F.col(f"_{cell}").isin("", "NaN"), 1).otherwise(0) for cell in places)
+    return lines.withColumns(numbers).select(
+        FILE_ID,
+        "line_no",
+        TARGET,
+        (F.col("lines_after") + F.col("line_no")).alias("line_id"),
+        SITE,
+        F.when(F.col(TARGET) == "wind_forecasts", F.substring_index(name, ".", 1)).alias(FARM_NAME),
+        *places,
+        "received_at",
+        total(*unreadable).alias("n_unreadable"),
+        PATH,
+        "reason",
+    )
+
+
+def lines_for(lines: DataFrame, table: str) -> DataFrame:
+    """The loaded lines of one delivered table, with its columns."""
+    sources = {"test_id": "line_id", "issue_date": RAW_DATE, "valid_date": RAW_DATE}
+    own = lines.where(F.col("reason").isNull() & (F.col(TARGET) == table))
+    return own.select(*(F.col(sources.get(name, name)).alias(name) for name in DELIVERED_SCHEMAS[table].names))

@@ -43,13 +43,15 @@ def median_error(power: pd.Series) -> float:
 class Ridge:
     """The model on all standard inputs, or on the `kept` ones, by least squares on the rows themselves."""
 
-    def __init__(self, rows: pd.DataFrame, alpha: float = 30.0, kept: Iterable[str] | None = None) -> None:
+    def __init__(
+        self, rows: pd.DataFrame, alpha: float = 30.0, kept: Iterable[str] | None = None, with_intercept: bool = True
+    ) -> None:
         numbers = rows[INPUTS]
         self._farms = sorted(rows.windfarm.unique())
         self._mean, self._scale = numbers.mean(), numbers.std(ddof=0).where(numbers.nunique() > 1, 1.0)
         encoded = self._encoded(rows)
         if kept is not None:
-            encoded = encoded[list(dict.fromkeys([*kept, "intercept"]))]
+            encoded = encoded[list(dict.fromkeys([*kept, *["intercept"] * with_intercept]))]
         self.coefficients = penalised_least_squares(encoded, rows.wp, alpha)
 
     def predict(self, rows: pd.DataFrame) -> pd.Series:

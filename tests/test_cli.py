@@ -22,7 +22,10 @@ def gustline(spark, capsys):
 
     def run(*arguments):
         assert main([str(argument) for argument in arguments]) == 0
-        return json.loads(capsys.readouterr().out or "{}")
+        printed = json.loads(capsys.readouterr().out or "{}")
+        folders = (folder for own in printed.pop("folders", {}).values() for folder in own)
+        assert all(any(Path(folder.removeprefix("file://")).glob("part-*")) for folder in folders)
+        return printed
 
     return run
 
@@ -67,7 +70,7 @@ def test_site_files_are_loaded_and_a_newer_file_revises_an_older_one(spark, gust
     (site / "wp2.csv").write_text("date,hors,u,v,ws,wd\n2011010100,1,0,0,6,0\n")
     gustline("load-files", tmp_path / "files", raw)
     assert inputs.merged(spark, raw).select("ws", "wp").collect() == [(6.0, 0.2)]
-    assert DataFolder(spark, raw).test_hours().count() == 1
+    assert DataFolder(spark, raw).test_hours().count() == 2
 
 
 def test_from_site_files_to_delivered_predictions_step_by_step(spark, gustline, odd_tables, tmp_path):

@@ -17,9 +17,9 @@ from gustline.models.store import ModelStore
 from gustline.operators.clipping import ClipSettings
 from gustline.operators.reduction import ReductionSettings
 from gustline.operators.selection import Selection
-from gustline.plans import deliveries, modelling, preparation, reports, stages, updates
+from gustline.plans import checks, modelling, preparation, reports, stages, updates
 from gustline.queries import deliveries_sql, inputs, inputs_sql, reduction_sql
-from gustline.settings import AttachSettings, ExplorationSettings, ImportanceSettings, Settings
+from gustline.settings import AttachSettings, CheckSettings, ExplorationSettings, ImportanceSettings, Settings
 from gustline.sources.readers import DataFolder, read_table
 from gustline.sources.table import Table
 from tests import made_up
@@ -55,11 +55,31 @@ def test_checking_deliveries_counts_the_findings(spark, odd_folder, tmp_path):
     def counted(sql, condition):
         return len(run_sql(f"FROM ({sql}) WHERE {condition}", odd_folder))
 
-    assert deliveries.check_deliveries(spark, odd_folder, tmp_path).facts == {
-        "n_farms_with_broken_cycles": counted(deliveries_sql.CHECK_FORECAST_CYCLES, "remainder > 0"),
-        "n_hours_with_conflicting_readings": counted(deliveries_sql.CHECK_REPEATED_TARGETS, "n_conflicting_farms > 0"),
-        "n_farms_with_uncovered_hours": counted(deliveries_sql.CHECK_TEST_COVERAGE, "first_uncovered_at IS NOT NULL"),
+    report = checks.data_quality_report(spark, odd_folder, tmp_path)
+    assert report.facts == {
+        "raw_lines": counted(deliveries_sql.QUARANTINE_RAW_ROWS, "true"),
+        "forecast_cycles": counted(deliveries_sql.CHECK_FORECAST_CYCLES, "remainder > 0"),
+        "repeated_targets": counted(deliveries_sql.CHECK_REPEATED_TARGETS, "n_conflicting_farms > 0"),
+        "test_coverage": counted(deliveries_sql.CHECK_TEST_COVERAGE, "first_uncovered_at IS NOT NULL"),
+        "date_alignment": counted(deliveries_sql.CHECK_DATE_ALIGNMENT, "NOT aligned"),
     }
+    # Site 4 has a single line, which is unusable.
+    verdicts = {row.check_name: row[2:] for row in report["verdicts"].where("site_id = 4").collect()}
+    assert verdicts == dict.fromkeys(report.facts, (0, None, True)) | {"raw_lines": (1, None, False)}
+
+
+def test_chosen_checks_can_fail_the_job_once_the_report_is_written(spark, odd_folder, tmp_path):
+    def check(*names):
+        checks.data_quality_report(
+            spark, odd_folder, tmp_path, settings=Settings(checks=CheckSettings(names, fail=True))
+        )
+
+    with pytest.raises(DataError, match="failed: raw_lines"):
+        check("raw_lines")
+    assert {path.name for path in tmp_path.iterdir()} == {"raw_lines", "verdicts"}
+    for name, message in (("speeds", "unknown check"), ("expected_speeds", "need expectations")):
+        with pytest.raises(ConfigurationError, match=message):
+            check(name)
 
 
 def test_reducing_reports_the_hours_that_it_loses(spark, odd_folder, tmp_path):
@@ -138,17 +158,22 @@ def test_a_refresh_redoes_only_the_sites_with_new_lines(spark, odd_folder, prepa
     lines = raw.forecast_lines(), raw.meter_lines()
     is_known = (F.col("site_id") == 1) | (F.col("received_at") < timestamp(datetime(2012, 6, 20)))
     updates.refresh_sites(spark, *(table.where(is_known) for table in lines), tmp_path, SMALL)
-    refreshed = updates.refresh_sites(spark, *lines, tmp_path, SMALL)
+    before = Table(spark, tmp_path / "train").data_folders()
+    refreshed = updates.refresh_sites(spark, *(table.where(~is_known) for table in lines), tmp_path, SMALL)
     assert refreshed.facts == {"n_sites_refreshed": 1}
     assert_same_tables(refreshed, prepared)
     versions = Table(spark, tmp_path / "train").read("version").select("site_id", "version").distinct()
     assert sorted(versions.collect()) == [(1, 1), (2, 2), (3, 1)]
+    assert Table(spark, tmp_path / "train").superseded_folders() == [before[1]]
 
     files = set(tmp_path.rglob("*"))
-    assert updates.refresh_sites(spark, *lines, tmp_path, SMALL).facts == {"n_sites_refreshed": 0}
+    for batch in ([table.union(table) for table in lines], [table.where("site_id = 3") for table in lines]):
+        assert updates.refresh_sites(spark, *batch, tmp_path, SMALL).facts == {"n_sites_refreshed": 0}
     assert set(tmp_path.rglob("*")) == files
-    withdrawn = updates.refresh_sites(spark, *(table.where("site_id <> 1") for table in lines), tmp_path, SMALL)
-    assert_same_rows(withdrawn["train"], prepared["train"].where("site_id <> 1"))
+
+    fewer = replace(SMALL, features=replace(SMALL.features, drop=(*SMALL.features.drop, "ws_l1")))
+    redone = updates.refresh_sites(spark, *(table.limit(0) for table in lines), tmp_path, fewer)
+    assert_same_rows(redone["train"], prepared["train"].drop("ws_l1"))
 
 
 def test_training_records_how_the_model_came_about(spark, prepared, tmp_path):
@@ -177,8 +202,8 @@ def test_exported_predictions_can_be_attached_in_a_later_run(spark, odd_folder,
     predictions = prepared["predict"].withColumn("wp", F.col("ws") / 13)
     requests = DataFolder(spark, odd_folder).test_hours()
     exported = modelling.export_predictions(spark, predictions, requests, tmp_path / "wide")
-    header = next((tmp_path / "wide").rglob("*.csv")).read_text().splitlines()[0]
-    assert header == "site_id,valid_at,wp1,wp2,wp3,wp4,wp5,wp6"
+    header, *lines = next((tmp_path / "wide").rglob("*.csv")).read_text().splitlines()
+    assert header == "site_id,valid_at,wp1,wp2,wp3,wp4,wp5,wp6" and lines == sorted(lines)
     assert 0 < exported.facts["n_hours_without_prediction"] < exported.facts["n_hours"]
 
     settings = replace(SMALL, attach=AttachSettings(f"{tmp_path}/wide"))

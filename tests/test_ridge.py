@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.errors import ConfigurationError, DataError
-from gustline.models.encoding import MAX_LEVELS
+from gustline.models.encoding import Encoding
 from gustline.models.fitting import fit_all
 from gustline.models.moments import subset_moments
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import training_set
 from gustline.operators.selection import Selection
+from gustline.plans import modelling
 from gustline.queries import features_sql, inputs, inputs_sql, models
+from gustline.settings import BacktestSettings, Settings
 from tests.brute_force import (
     FARM_HOUR,
     Ridge,
@@ -93,6 +95,44 @@ def test_every_site_is_predicted_by_its_own_model(spark, odd_folder, rows):
     assert found.scored.equals(found.wp.notna())
 
 
+def test_a_thousand_and_one_farm_names_stop_neither_encoding_nor_the_models_of_sites(spark, tmp_path):
+    number = F.col("ws").cast("bigint")
+    names = {"site_id": number % 143, "windfarm": F.format_string("wp%04d", number % 1001), "wp": number % 9 / 10}
+    train = hourly(spark, wp1=np.arange(2002.0)).withColumns(names)
+    encoded = Encoding.fit(train, ["ws"], ["windfarm"]).apply(train).where("ws = 1000").first()
+    assert encoded.indicators == [0] * 1000 + [1]
+    fitted = modelling.train_site_models(spark, train, tmp_path, Settings(model=PLAIN))["models"].collect()
+    assert len(fitted) == 143 and {len(model.names) for model in fitted} == {1 + 7}
+
+
+def test_the_backtest_fits_on_the_past_and_chooses_by_the_last_quarter(spark):
+    folder = given_folder("sf0.001")
+    rows, found = model_rows(subset(folder, "train")), models.backtest_model(spark, folder).toArrow().to_pandas()
+    quarters, best = rows.valid_at.dt.to_period("Q").dt.start_time.dt.date, (30, 30.0, True)
+    assert sorted(set(found.quarter_start)) == sorted(set(quarters))[1:] and quarters.nunique() > 2
+    for start, trials in found.set_index(["min_leaf", "alpha", "with_intercept"]).groupby("quarter_start"):
+        past, test = rows[quarters < start], rows[quarters == start]
+        assert len(trials) == 8 and list(trials.index[trials.chosen]) == [best]
+        best = trials.test_mse.idxmin()
+        for (_, alpha, with_intercept), trial in trials.iterrows():
+            expected = Ridge(past, alpha, trial.kept_inputs, with_intercept)
+            assert (trial.n_train, trial.n_test) == (len(past), len(test))
+            assert_close(trial["train_mae":"test_mse"], (*expected.errors(past), *expected.errors(test)), 1e-7)
+            assert_close(trial.baseline_mae, (test.wp - past.wp.median()).abs().mean())
+
+
+def test_a_backtest_can_vary_any_setting_of_the_model(spark, tmp_path):
+    train = hourly(spark, wp1=np.arange(5000.0) % 12).withColumn("wp", F.col("ws") / 12)
+    grid = BacktestSettings({"inputs": [{"include": ["windfarm"]}, {"include": ["ws"]}], "select": [False]}, "mae")
+    trials = modelling.backtest_model(spark, train, tmp_path, Settings(model=PLAIN, backtest=grid))["backtest"]
+    assert [
+        '"ws"' in trial.inputs for trial in trials.where("chosen").orderBy("quarter_start").collect()
+    ] == [False, True]
+    for wrong in ({"grid": {"depth": [1]}}, {"grid": {"alpha": ["high"]}}, {"decide_by": "rmse"}):
+        with pytest.raises(ConfigurationError):
+            BacktestSettings(**wrong)
+
+
 def test_the_penalty_grid(spark, odd_folder, rows):
     is_later = rows.valid_at >= "2011-01-01 01:00"
     found = in_order(models.ridge_alpha_grid(spark, odd_folder), "grid_no")
@@ -147,7 +187,14 @@ def test_predicting_again_from_lagged_power(spark, odd_folder):
 
 
 @pytest.mark.parametrize(
-    "query", [models.ridge_alpha_grid, models.leave_one_farm_out, models.ridge_per_site, models.repredict_with_attached]
+    "query",
+    [
+        models.ridge_alpha_grid,
+        models.leave_one_farm_out,
+        models.ridge_per_site,
+        models.repredict_with_attached,
+        models.backtest_model,
+    ],
 )
 def test_without_rows_to_fit_there_is_nothing_to_report(spark, empty_folder, query):
     assert query(spark, empty_folder).isEmpty()
@@ -180,7 +227,7 @@ def test_a_model_without_intercept_or_scaling(spark):
 
 
 def test_tables_that_cannot_be_fitted_are_refused(spark):
-    train = hourly(spark, wp1=np.arange(MAX_LEVELS + 1.0)).withColumn("wp", F.lit(0.5))
+    train = hourly(spark, wp1=np.arange(PLAIN.max_levels + 1.0)).withColumn("wp", F.lit(0.5))
     refusals = [
         (train.withColumn("wp", F.lit(-1.0)), DataError, "too few"),
         (train.withColumn("windfarm", F.col("ws").cast("string")), DataError, "can't be encoded"),
