@@ -130,7 +130,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSetti
         n_lists, strays = lists.agg(F.count("*"), F.sum(in_long_lists)).first()
         if not n_lists:
             return labels
-        members = stored(postings.join(broadcast_if_small(lists), "list"))
+        members = stored(postings.join(lists, "list"))
         is_last = strays_before is not None and not 0 < strays < 0.9 * strays_before
         pairs = (_merged_pairs if is_last else _pivot_pairs)(members, nodes, settings)
         if not pairs.isEmpty():
@@ -151,7 +151,7 @@ def _prefix_postings(nodes: DataFrame, min_matches: int) -> DataFrame:
     postings = nodes.select("node", F.explode("signature").alias("list"))
     shared = stored(postings.groupBy("list").count().where("count > 1"))
     per_node = (
-        postings.join(broadcast_if_small(shared), "list")
+        postings.join(shared, "list")
         .groupBy("node")
         .agg(F.collect_list(F.struct("count", "list")).alias("lists"), F.sum(F.log2("count")).alias("centrality"))
     )
