@@ -36,23 +36,29 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_sorted_distinct(hashes[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
 
 
-def sketches(texts: pa.Array, width: int, n_coordinates: int) -> pa.StructArray:
-    """Per text: the size of its shingle set, a 128-bit digest of it, and its signature, empty for an empty set."""
-    sets = shingle_sets(texts, width)
+def signatures(sets: list[np.ndarray], n_coordinates: int) -> np.ndarray:
+    """A row per set that isn't empty. A coordinate stands for the least shingle under its own odd multiplier."""
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
-    filled = [shingles for shingles in sets if len(shingles)]
     multipliers = arrays.mixed(np.arange(1, n_coordinates + 1, dtype=np.uint64)) | 1
-    minima = np.empty((n_coordinates, len(filled)), np.uint64)
-    for part in arrays.slices(sizes[sizes > 0], _CACHED_SHINGLES):
-        shingles = np.concatenate(filled[part])
-        starts, permuted = arrays.offsets_of([len(own) for own in filled[part]])[:-1], np.empty_like(shingles)
+    minima = np.empty((n_coordinates, len(sets)), np.uint64)
+    for part in arrays.slices(sizes, _CACHED_SHINGLES):
+        shingles = np.concatenate(sets[part])
+        starts, permuted = arrays.offsets_of(sizes[part])[:-1], np.empty_like(shingles)
         for coordinate, multiplier in enumerate(multipliers):
             minima[coordinate, part] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
     values = arrays.mixed(minima.T) << COORDINATE_BITS | np.arange(n_coordinates, dtype=np.uint64)
+    return np.ascontiguousarray(values).view(np.int64)
+
+
+def sketches(texts: pa.Array, width: int, n_coordinates: int) -> pa.StructArray:
+    """Per text: the size of its shingle set, a 128-bit digest of it, and its signature, empty for an empty set."""
+    sets = shingle_sets(texts, width)
+    sizes = np.array([len(shingles) for shingles in sets], np.int64)
+    values = signatures([shingles for shingles in sets if len(shingles)], n_coordinates)
     return arrays.as_structs(
         n_shingles=sizes,
         digest=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary()),
-        signature=arrays.as_lists(n_coordinates * arrays.offsets_of(sizes > 0), values.ravel().view(np.int64)),
+        signature=arrays.as_lists(n_coordinates * arrays.offsets_of(sizes > 0), values.ravel()),
     )
 
 

@@ -6,16 +6,16 @@ join far from quadratic without losing such a pair:
 
 - Prefix. With all lists ordered by length, the pair must collide outside each node's T - 1 longest lists.
   Only that prefix is merged. The long lists are skipped, and probed in the signatures of pairs that collide.
-- Pivots. A list's most central node is compared with the others first, which joins a large group of near
-  copies in linear work.
-- Skip merging. In what is left of a list, a node skips all nodes that it is already connected with.
+- Pivots. The nodes that match a list's most central node are linked first, in blocks around it. That joins
+  a large group of near copies in linear work.
+- Skip merging. In a block, and in what is then left of a list, a node skips all that it is connected with.
 
-Every link is confirmed on the full shingle sets.
+Candidates travel as tiles of bounded size, never as pairs. Every link is confirmed on the full shingle sets.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ from gustline.llm.frames import (
     total_of,
 )
 
-_PAIRS = "node bigint, other bigint, tile bigint"
+_TILES = "tile bigint, node bigint, component bigint"
 
 _SHARD_POSTINGS = 20_000
 _SHARD_SHINGLES = 2_000_000
@@ -132,9 +132,9 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSetti
             return labels
         members = stored(postings.join(lists, "list"))
         is_last = strays_before is not None and not 0 < strays < 0.9 * strays_before
-        pairs = (_merged_pairs if is_last else _pivot_pairs)(members, nodes, settings)
-        if not pairs.isEmpty():
-            labels = connected_components(labels.union(_confirmed_links(pairs, nodes, texts, settings)))
+        tiles = (_merged_tiles if is_last else _pivot_tiles)(members, nodes, settings)
+        if not tiles.isEmpty():
+            labels = connected_components(labels.union(_confirmed_links(tiles, nodes, texts, settings)))
         if is_last:
             return labels
         rest = members.where(F.col("node") != F.col("pivot")).select(*postings.columns)
@@ -179,25 +179,26 @@ def _open_lists(postings: DataFrame) -> DataFrame:
     return stored(described.where("n_strays > 0"))
 
 
-def _pivot_pairs(members: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The candidate pairs of a pivot and a node of its list that isn't connected with it yet."""
+def _pivot_tiles(members: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each pivot with the nodes of its lists that are candidates for it, in blocks."""
     n_blocks = F.ceil(F.max(F.col("n_main") + F.col("n_strays")) / settings.block_size)
     colliding = (
         members.where(F.col("component") != F.col("pivot_component"))
-        .groupBy("node", F.col("pivot").alias("other"))
+        .groupBy("node", "component", "pivot", "pivot_component")
         .agg(n_blocks.alias("n_blocks"))
     )
-    signed = colliding.join(nodes.select("node", "signature"), "node").join(
-        nodes.select(F.col("node").alias("other"), F.col("signature").alias("other_signature")), "other"
-    )
-    matching = signed.where(F.size(F.array_intersect("signature", "other_signature")) >= settings.min_matches)
-    return stored(matching.select("node", "other", F.xxhash64("other", shard_of(F.col("n_blocks"), "node")).alias("tile")))
+    signatures = nodes.select("node", "signature")
+    signed = colliding.join(signatures, "node").join(signatures.toDF("pivot", "pivot_signature"), "pivot")
+    matching = signed.where(F.size(F.array_intersect("signature", "pivot_signature")) >= settings.min_matches)
+    tile = F.xxhash64("pivot", shard_of(F.col("n_blocks"), "node"))
+    both = F.stack(F.lit(2), "node", "component", "pivot", "pivot_component").alias("node", "component")
+    return stored(matching.select(tile.alias("tile"), both).distinct())
 
 
-def _merged_pairs(members: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """All candidate pairs across components. Lists are cut into blocks, strays first; a tile is two blocks.
+def _merged_tiles(members: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Tiles that hold all candidate pairs across components.
 
-    Blocks of the largest component never meet each other.
+    Lists are cut into blocks, strays first, and a tile is two blocks. Those of the largest component never meet.
     """
     stray_blocks, main_blocks = (F.ceil(F.col(count) / settings.block_size) for count in ("n_strays", "n_main"))
     is_stray = F.col("component") != F.col("main_component")
@@ -206,25 +207,23 @@ def _merged_pairs(members: DataFrame, nodes: DataFrame, settings: NearDuplicateS
     n_shards = shard_count(members.sparkSession, total_of(members, n_partners), _SHARD_POSTINGS)
 
     seats = F.collect_list(F.struct("list", block.alias("block"), n_partners.alias("n_partners")))
-    signed = members.groupBy("node", "component").agg(seats.alias("seats")).join(nodes.select("node", "signature"), "node")
+    signed = members.groupBy("node", "component").agg(seats.alias("seats")).join(nodes["node", "signature"], "node")
     seated = signed.select("node", "component", "signature", F.col("seats.list").alias("open"), F.inline("seats"))
     tile = F.xxhash64("list", F.least("block", "partner"), F.greatest("block", "partner"))
-    tiled = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).withColumn("tile", tile)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merge_tiles(pa.Table.from_batches(batches), settings.min_matches)
+    partner = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
+    tiled = seated.withColumn("partner", partner).withColumn("tile", tile)
+    shards = tiled.withColumn("shard", shard_of(n_shards, "tile")).groupBy("shard")
+    return stored(shards.applyInArrow(lambda own: _with_candidates(own, settings.min_matches), _TILES))
 
-    return stored(tiled.withColumn("shard", shard_of(n_shards, "tile")).groupBy("shard").applyInArrow(merge, _PAIRS))
 
+def _with_candidates(seats: pa.Table, min_matches: int) -> pa.Table:
+    """The nodes of each tile that collide often enough with a node of another component there.
 
-def _merge_tiles(seats: pa.Table, min_matches: int) -> Iterator[pa.RecordBatch]:
-    """Count the collisions of each node with the nodes of later components in its tile.
-
-    A pair that collides in several open lists is reported by the one of the lowest coordinate.
+    A pair that collides in several open lists counts only in the one of the lowest coordinate.
     """
     seats = seats.sort_by([("tile", "ascending"), ("component", "ascending")]).combine_chunks()
-    tiles, components, nodes, lists, blocks, partners = (
-        seats[name].to_numpy() for name in ("tile", "component", "node", "list", "block", "partner")
+    tiles, components, lists, blocks, partners = (
+        seats[name].to_numpy() for name in ("tile", "component", "list", "block", "partner")
     )
     coordinate_mask = (1 << minhash.COORDINATE_BITS) - 1
     signatures = seats["signature"].chunk(0).flatten().to_numpy().reshape(len(seats), -1)
@@ -232,52 +231,61 @@ def _merge_tiles(seats: pa.Table, min_matches: int) -> Iterator[pa.RecordBatch]:
     open_coordinates = seats["open"].chunk(0).flatten().to_numpy() & coordinate_mask
     is_open[arrays.spread(arrays.sizes(seats["open"]))[0], open_coordinates] = True
 
-    own_ends, tile_ends = (
-        np.repeat(bounds[1:], np.diff(bounds)) for bounds in (arrays.run_bounds(tiles, components), arrays.run_bounds(tiles))
-    )
+    def run_ends(*columns: np.ndarray) -> np.ndarray:
+        bounds = arrays.run_bounds(*columns)
+        return np.repeat(bounds[1:], np.diff(bounds))
+
+    own_ends, tile_ends, is_found = run_ends(tiles, components), run_ends(tiles), np.zeros(len(seats), bool)
     for part in arrays.slices(tile_ends - own_ends, _PAIRS_AT_ONCE):
         left, places = arrays.spread(tile_ends[part] - own_ends[part])
         left, right = left + part.start, own_ends[left + part.start] + places
-        meets = partners[left] == blocks[right]
-        left, right = left[meets], right[meets]
+        matters = (partners[left] == blocks[right]) & ~(is_found[left] & is_found[right])
+        left, right = left[matters], right[matters]
         collides = signatures[left] == signatures[right]
         is_first = (collides & is_open[left] & is_open[right]).argmax(axis=1) == lists[left] & coordinate_mask
-        found = is_first & (collides.sum(axis=1) >= min_matches)
-        yield pa.record_batch({"node": nodes[left[found]], "other": nodes[right[found]], "tile": tiles[left[found]]})
-
-
-def _confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Links that connect the nodes as the truly similar pairs do. A text travels once per shard of tiles, not per pair."""
-    in_tiles = pairs.select("tile", F.explode(F.array("node", "other")).alias("node")).distinct()
-    needed = stored(in_tiles.join(nodes.select("node", "n_shingles", *KEY), "node"))
-    shard = shard_of(shard_count(pairs.sparkSession, total_of(needed, "n_shingles"), _SHARD_SHINGLES), "tile")
-    wanted = stored(needed.groupBy(*KEY, "node").agg(F.collect_set(shard).alias("shards")))
-    fetched = texts.join(broadcast_if_small(wanted), KEY).select("node", TEXT, "shards").dropDuplicates(["node"])
-    sides = fetched.select("node", TEXT, F.explode("shards").alias("shard")).groupBy("shard")
-    return sides.cogroup(pairs.select("node", "other", shard.alias("shard")).groupBy("shard")).applyInArrow(
-        lambda own_texts, own_pairs: _confirm(own_texts, own_pairs, settings), "node bigint, other bigint"
-    )
-
-
-def _confirm(texts: pa.Table, pairs: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
-    sets, bar = {}, Fraction(str(settings.similarity))
-    for part in arrays.slices(arrays.sizes(texts[TEXT]), arrays.SLICE_BYTES):
-        shingles = minhash.shingle_sets(texts[TEXT][part].combine_chunks(), settings.shingle_words)
-        sets.update(zip(texts["node"][part].to_pylist(), shingles, strict=True))
-    parents = {node: node for node in sets}
-
-    def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = node = parents[parents[node]]
-        return node
-
-    for node, other in zip(pairs["node"].to_numpy().tolist(), pairs["other"].to_numpy().tolist(), strict=True):
-        low, high = sorted((root(node), root(other)))
-        if low != high:
-            both = np.concatenate([sets[node], sets[other]])
-            both.sort(kind="stable")
-            n_shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if n_shared * bar.denominator >= (len(both) - n_shared) * bar.numerator:
-                parents[high] = low
-    linked = [node for node in sets if root(node) != node]
-    return pa.table({"node": np.array(linked, np.int64), "other": np.array([root(node) for node in linked], np.int64)})
+        is_candidate = is_first & (collides.sum(axis=1) >= min_matches)
+        is_found[left[is_candidate]] = is_found[right[is_candidate]] = True
+    return seats.select(["tile", "node", "component"]).filter(is_found)
+
+
+def _confirmed_links(
+    tiles: DataFrame, nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Links that connect the components as all truly similar candidates in the tiles do."""
+    needed = stored(tiles.join(nodes.select("node", "n_shingles", *KEY), "node"))
+    shard = shard_of(shard_count(tiles.sparkSession, total_of(needed, "n_shingles"), _SHARD_SHINGLES), "tile")
+    wanted = stored(needed.groupBy(*KEY, "node", "component").agg(F.collect_list("tile").alias("tiles")))
+    fetched = texts.join(broadcast_if_small(wanted), KEY).dropDuplicates(["node"])
+    seats = fetched.select(F.explode("tiles").alias("tile"), "component", TEXT).withColumn("shard", shard)
+    return seats.groupBy("shard").applyInArrow(lambda own: _confirm(own, settings), "node bigint, component bigint")
+
+
+def _confirm(seats: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
+    seats, sets = seats.sort_by("tile"), []
+    for part in arrays.slices(arrays.sizes(seats[TEXT]), arrays.SLICE_BYTES):
+        sets += minhash.shingle_sets(seats[TEXT][part].combine_chunks(), settings.shingle_words)
+    signatures, before = minhash.signatures(sets, settings.coordinates), seats["component"].to_numpy()
+    tiles = starmap(slice, pairwise(arrays.run_bounds(seats["tile"].to_numpy()).tolist()))
+    after = np.concatenate([_link_tile(sets[tile], signatures[tile], before[tile], settings) for tile in tiles])
+    return pa.table({"node": before, "component": after}).filter(before != after)
+
+
+def _link_tile(
+    sets: list[np.ndarray], signatures: np.ndarray, components: np.ndarray, settings: NearDuplicateSettings
+) -> np.ndarray:
+    """The nodes' components once each is joined with the later candidates that are truly similar to it."""
+    bar, sizes = Fraction(settings.similarity).limit_denominator(), np.array([len(own) for own in sets])
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    coded, is_own, components = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool), components.copy()
+    for node in range(len(sets) - 1):
+        others = node + 1 + np.flatnonzero(components[node + 1 :] != components[node])
+        others = others[(signatures[others] == signatures[node]).sum(axis=1) >= settings.min_matches]
+        if len(others):
+            is_own[coded[node]] = True
+            is_shared = is_own[np.concatenate([coded[other] for other in others.tolist()])]
+            is_own[coded[node]] = False
+            n_shared = np.add.reduceat(is_shared, arrays.offsets_of(sizes[others])[:-1], dtype=np.int64)
+            is_similar = n_shared * bar.denominator >= (sizes[node] + sizes[others] - n_shared) * bar.numerator
+            joined = components[np.append(others[is_similar], node)]
+            components[np.isin(components, joined)] = joined.min()
+    return components
