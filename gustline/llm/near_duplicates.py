@@ -36,6 +36,7 @@ from gustline.llm.frames import (
     shard_of,
     spare_name,
     stored,
+    stored_alone,
     total_of,
 )
 
@@ -78,13 +79,13 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     an id are grouped each by its own text. A null id is never the smallest, unless its group has no other.
     Other columns are ignored.
     """
-    return _verdicts(docs, settings).drop(*KEY)
+    return stored_alone(lambda: _verdicts(docs, settings).drop(*KEY))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """One unchanged document of each group. Of rows with the same id and text, too, only one stays."""
-    rows = _verdicts(docs, settings).groupBy(*KEY, "kept").count()
-    special, verdict = stored(rows.where(~F.col("kept") | (F.col("count") > 1))), spare_name(docs)
+    is_special, verdict = ~F.col("kept") | (F.col("count") > 1), spare_name(docs)
+    special = stored_alone(lambda: _verdicts(docs, settings).groupBy(*KEY, "kept").count().where(is_special))
     marked = attach(docs, special, row_key(), verdict)
     single = marked.where(F.col(verdict).isNull()).drop(verdict)
     if special.where("kept").isEmpty():
