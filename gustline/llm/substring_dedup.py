@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gustline.errors import require
 from gustline.llm import arrays
 from gustline.llm.frames import (
+    DOC_ID,
     KEY,
     TEXT,
     attach,
@@ -40,6 +41,7 @@ _SEGMENTS = (
 )
 _SPANS = "array<struct<start: int, end: int>>"
 
+_CONTINUATION_BYTES = (b"\x80", b"\xbf")
 _SEPARATOR = 256
 _MAX_SEGMENT_WINDOWS = 1024
 
@@ -72,20 +74,19 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
     A document of which only white space is left is dropped. Those without repeats stay as they are.
     """
-    marked = find_repeats(docs.select(F.struct("*").alias("row"), "doc_id", TEXT), min_length)
-    data = F.col(TEXT).cast("binary")
+    marked = find_repeats(docs.select(F.struct("*").alias("row"), DOC_ID, TEXT), min_length)
 
-    def character_edge(at: Column, step: int) -> Column:
-        near = F.array(*(at + step * distance for distance in range(4)))
-        edges = F.filter(near, lambda place: ~F.substring(data, place + 1, 1).between(b"\x80", b"\xbf"))
-        return F.coalesce(F.get(edges, 0), at)
+    def whole_characters(data: Column) -> Column:
+        def edge(at: Column, step: int) -> Column:
+            near = F.array(*(at + step * distance for distance in range(4)))
+            edges = F.filter(near, lambda place: ~F.substring(data, place + 1, 1).between(*_CONTINUATION_BYTES))
+            return F.coalesce(F.get(edges, 0), at)
+
+        parts = gaps(F.col("repeats"), F.length(data))
+        return _joined(data, F.transform(parts, lambda part: span(edge(part["start"], 1), edge(part["end"], -1))))
 
-    whole = F.transform(
-        gaps(F.col("repeats"), F.length(data)),
-        lambda gap: span(character_edge(gap["start"], 1), character_edge(gap["end"], -1)),
-    )
     is_cut = F.size("repeats") > 0
-    rest = F.when(is_cut, _joined(data, whole)).otherwise(F.col(TEXT))
+    rest = F.when(is_cut, let(F.col(TEXT).cast("binary"), whole_characters)).otherwise(F.col(TEXT))
     kept = marked.where(~is_cut | rest.rlike(r"\S")).select(F.col("row").withField(TEXT, rest).alias("row"))
     return with_text(kept.select("row.*"), F.col(TEXT))
 
