@@ -34,7 +34,7 @@ _VERDICT = "lang_pred string, score double, segments array<struct<lang: string,
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The bounds of the training sample, which is all that reaches the Spark driver.
+    """The bounds of the training sample, which is all that is ever collected.
 
     Per language, `documents` are drawn by hash and cut into passages of up to 200 characters, of which
     `passages` are drawn in turn. More labels than `max_languages` are taken for a faulty column and refused.

@@ -99,7 +99,7 @@ class NgramCounts:
 def count_ngrams(trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramCounts:
     """Count all n-grams of all trusted texts. Null and wordless texts add nothing; repeated ones count each time.
 
-    The Spark driver gets the bounded vocabulary and four numbers per order.
+    Only the bounded vocabulary and four numbers per order are collected.
     """
     texts = trusted.select(arrays.whole_text(TEXT).alias(TEXT))
     partial = texts.mapInArrow(_count_words, "word string, n bigint")

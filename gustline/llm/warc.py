@@ -53,7 +53,7 @@ class ArchiveSettings:
     """Equal payloads of at least `min_revisit_bytes` are stored once.
 
     The dictionary is trained on the first `sample_bytes` of at most `sample_records` records, drawn by hash.
-    Nothing else of the pages reaches the Spark driver.
+    Nothing else of the pages is collected.
     """
 
     min_revisit_bytes: int = 0
