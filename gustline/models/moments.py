@@ -23,7 +23,7 @@ KEY = "key"
 # No more partial results of one key than this ever meet in one place.
 FAN_IN = 64
 
-# The most that the partial results of one pass may take on the Spark driver.
+# The most that the partial results of one pass may take once they are collected.
 _MAX_GATHERED_BYTES = 512 << 20
 
 # A task hands over its oldest group once it is tracking this many.

@@ -1,6 +1,6 @@
 """The Spark session of the command line, and running independent actions at the same time.
 
-The library itself works in any session and changes none of its settings.
+The library itself works in any session and leaves its settings as it finds them.
 """
 
 from collections.abc import Callable
