@@ -43,7 +43,8 @@ def repredict(
         lagged = with_features(filled, spec).transform(checkpoint)
         with training_set(lagged.rows, settings) as data:
             estimate = fit_all(data, settings).model(settings).prediction() if data.n_rows else F.lit(None)
-        return lagged.transform(lambda rows: rows.withColumn(current, F.coalesce(estimate, previous)))
+        best = F.coalesce(estimate, previous)
+        return lagged.transform(lambda rows: rows.withColumn(current, best).drop(*lags.outputs))
 
     series = hours.transform(lambda rows: with_earlier_prediction(rows, earlier_predictions, estimates[0]))
     for previous, current in pairwise(estimates):
