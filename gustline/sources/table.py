@@ -215,7 +215,8 @@ def write_apart(
     """Fill several tables from one pass over the rows, with nothing cached.
 
     `outputs` maps each value of the column to a table and its columns. The tables lie on one file system and
-    are partitioned alike. With `keys`, only those keys of keyed tables are replaced.
+    are partitioned alike. With `keys`, only those keys of keyed tables are replaced. A column that a table
+    doesn't have is still in its files, so it should be null in that table's rows.
     """
     first = next(iter(outputs.values()))[0]
     staging, schemas, kept = first._new_name(), {}, {}

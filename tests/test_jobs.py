@@ -176,6 +176,13 @@ def test_a_refresh_redoes_only_the_sites_with_new_lines(spark, odd_folder, prepa
     assert_same_rows(redone["train"], prepared["train"].drop("ws_l1"))
 
 
+def test_a_refresh_never_replaces_tables_whose_lines_it_lacks(spark, prepared, empty_folder, tmp_path):
+    raw = DataFolder(spark, empty_folder)
+    Table(spark, tmp_path / "train").write(prepared["train"])
+    with pytest.raises(DataError, match="lines weren't kept"):
+        updates.refresh_sites(spark, raw.forecast_lines(), raw.meter_lines(), tmp_path, SMALL)
+
+
 def test_training_records_how_the_model_came_about(spark, prepared, tmp_path):
     tuning = TuningSettings(True, alphas=(0.5, 5000.0), factors=(0.0,), outer=Splits(2), inner=Splits(2))
     settings = replace(SMALL, tuning=tuning, learning_curve=CurveSettings(True, (0.5, 1.0), Splits(2)))
