@@ -49,12 +49,16 @@ def features_of_clipped(clipped: Panel, settings: Settings, columns: Sequence[st
     return build_features(clipped, settings.features, columns)
 
 
-def features_of_hours(hours: Panel, settings: Settings = Settings(), columns: Sequence[str] | None = None) -> DataFrame:
-    """Clip the hours and make their features."""
+def clipped_for_features(hours: Panel, settings: Settings) -> Panel:
+    """The hours clipped, except in the columns that the features neither use nor keep."""
     spec = settings.features
     used = {name for feature in spec.features for name in feature.inputs}
-    unused = [name for name in spec.drop if name not in used]
-    return features_of_clipped(clip(hours, settings.clip, skip=unused), settings, columns)
+    return clip(hours, settings.clip, skip=[name for name in spec.drop if name not in used])
+
+
+def features_of_hours(hours: Panel, settings: Settings = Settings(), columns: Sequence[str] | None = None) -> DataFrame:
+    """Clip the hours and make their features."""
+    return features_of_clipped(clipped_for_features(hours, settings), settings, columns)
 
 
 def features_of_merged(merged: DataFrame, settings: Settings = Settings()) -> DataFrame:

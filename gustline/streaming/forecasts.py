@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.functions.times import timestamp
 from gustline.models.store import ModelStore
-from gustline.names import FARM, FARM_HOUR, LEAD, MEASURES, SITE, SITE_HOUR
+from gustline.names import FARM, FARM_HOUR, LEAD, MEASURES, SITE, SITE_HOUR, TIME
 from gustline.operators.forecasts import FORECAST_KEY, usable_forecast_lines, usable_meter_lines, with_power
+from gustline.operators.panel import Panel
 from gustline.operators.quality import forecast_faults, meter_faults
-from gustline.operators.reduction import freshest
+from gustline.operators.reduction import freshest, reduce_forecasts
 from gustline.operators.selection import predict_rows
 from gustline.plans import chain
 from gustline.plans.modelling import scored_hours
@@ -21,6 +23,9 @@ from gustline.sources.scratch import materialized
 from gustline.sources.table import Partitioning
 from gustline.streaming.job import StreamJob, recompute
 
+# The hour from which a farm's predictions are made again.
+_SINCE = "_since"
+
 
 class FreshestForecasts(StreamJob):
     """Keeps the table `freshest`: each farm hour's forecast with the smallest lead that has a speed.
@@ -94,8 +99,9 @@ class MergedData(_FromBothDeliveries):
 class LivePredictions(_FromBothDeliveries):
     """Keeps the table `predictions` with a saved model, which is loaded once and never refitted.
 
-    Any line can move its farm's clip bounds and thereby all its predictions, so a touched farm is redone whole.
-    Only the folders of its site are read for that.
+    A batch reduces only the hours that it touches, into the table `reduced`. Any line can move its farm's clip
+    bounds, so the reduced history of a touched farm is clipped again. If that changes the range of a column, which
+    `ranges` keeps track of, the farm is redone whole; otherwise only from its first touched hour on.
     """
 
     def __init__(
@@ -111,17 +117,56 @@ class LivePredictions(_FromBothDeliveries):
         chain.feature_columns(spark, settings)
         self.model = ModelStore(spark, model_folder).load(model).model
         self.open_line_tables(settings.storage.history())
-        self.output = self.table("predictions", FARM, settings.storage.by_site)
+        # Other strategies than picking may look beyond the hour, so for them a site is reduced and redone whole.
+        self._is_hourly = settings.reduction.only_picks
+        self.reduced = self.table("reduced", SITE_HOUR if self._is_hourly else [SITE], settings.storage.history())
+        self.ranges = self.table("ranges", FARM, settings.storage.by_site)
+        self.output = self.table("predictions", FARM_HOUR, settings.storage.history())
 
     def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
-        if not self.output.exists():
-            self.output.replace(self._predictions(self.forecasts.read(), self.readings.read()))
-            return
+        touched = forecasts.select(*SITE_HOUR).union(readings.select(*SITE_HOUR))
+        recompute(self.reduced, touched, [self.forecasts, self.readings], self._reduce)
         metered = self.forecasts.lookup(readings.select(*SITE_HOUR))
-        with materialized(forecasts.select(*FARM).union(metered.select(*FARM)).distinct()) as farms:
-            history = self.forecasts.lookup(farms), self.readings.lookup(farms.select(SITE))
-            self.output.replace(self._predictions(*history), farms)
-
-    def _predictions(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-        features = chain.features_of_merged(with_power(forecasts, readings), self.settings)
+        hours = forecasts.select(*FARM_HOUR).union(metered.select(*FARM_HOUR))
+        with (
+            materialized(hours.groupBy(*FARM).agg(F.min(TIME).alias(_SINCE))) as farms,
+            materialized(self._clipped(farms)) as clipped,
+            materialized(self._with_ranges(farms, clipped)) as due,
+            materialized(self._predictions(clipped.join(due.drop("ranges"), list(FARM)))) as predicted,
+            materialized(self._replaced_hours(predicted, due)) as keys,
+        ):
+            self.output.replace(predicted, keys)
+            self.ranges.replace(due.drop(_SINCE), due)
+
+    def _reduce(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+        return reduce_forecasts(with_power(forecasts, readings), self.settings.reduction)
+
+    def _clipped(self, farms: DataFrame) -> DataFrame:
+        history = Panel.within(self.reduced.lookup(farms.select(*FARM)), self.settings.period)
+        return chain.clipped_for_features(history, self.settings).rows
+
+    def _with_ranges(self, farms: DataFrame, clipped: DataFrame) -> DataFrame:
+        """Add each farm's extremes. As long as they stay the same, so do the clipped values of its untouched hours."""
+        extremes = (end(name) for name in clipped.columns if name not in FARM_HOUR for end in (F.min, F.max))
+        ranges = clipped.groupBy(*FARM).agg(F.to_json(F.struct(*extremes)).alias("ranges"))
+        due, start = farms.join(ranges, list(FARM), "left"), timestamp(self.settings.period.first)
+        if not (self._is_hourly and self.ranges.exists()):
+            return due.withColumn(_SINCE, start)
+        compared = due.join(self.ranges.near(farms).withColumnRenamed("ranges", "before"), list(FARM), "left")
+        since = F.when(F.col("ranges") == F.col("before"), F.col(_SINCE)).otherwise(start)
+        return compared.withColumn(_SINCE, since).drop("before")
+
+    def _predictions(self, clipped: DataFrame) -> DataFrame:
+        is_due, spec = F.col(TIME) >= F.col(_SINCE), self.settings.features
+        series = Panel.within(clipped, self.settings.period).with_positions("_place")
+        is_needed = F.col("_place") >= F.col("_n_before") - max(spec.reach, spec.warmup)
+        tails = series.with_aggregates({"_n_before": F.count_if(~is_due)}).transform(lambda rows: rows.where(is_needed))
+        features = chain.features_of_clipped(tails, self.settings).where(is_due)
         return scored_hours(predict_rows(features, self.settings.split), self.model).drop("scored")
+
+    def _replaced_hours(self, predicted: DataFrame, due: DataFrame) -> DataFrame:
+        """The hours predicted now, and those predicted before that may have lost their row."""
+        if not self.output.exists():
+            return predicted.select(*FARM_HOUR)
+        earlier = self.output.near(due).join(due, list(FARM)).where(F.col(TIME) >= F.col(_SINCE))
+        return predicted.select(*FARM_HOUR).union(earlier.select(*FARM_HOUR))

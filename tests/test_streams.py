@@ -181,24 +181,24 @@ def test_a_batch_reads_only_around_its_hours_and_further_only_across_a_gap(spark
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_SERIES_FEATURES, tmp_path))
 
 
-def test_new_lines_redo_their_farms_without_reading_other_sites(
+def test_lines_that_move_no_bound_redo_only_later_hours_of_their_farms(
     spark, odd_tables, ridge_folder, tmp_path, folders_read
 ):
+    def sent_again(site, farm, run):
+        own = (line for line in lines if (line["site_id"], line["windfarm"], line["issue_date"]) == (site, farm, run))
+        return [line | {"line_id": 10**6 + line["line_id"]} for line in own]
+
     job, lines = LivePredictions(spark, tmp_path, ridge_folder, tmp_path / "output"), odd_tables["wind_forecasts"]
-    revised = [
-        next(line for line in lines if (line["site_id"], line["windfarm"], line["hors"]) == (site, farm, 48))
-        | {"line_id": -site, "received_at": datetime(2020, 1, 1)}
-        for site, farm in ((1, "wp2"), (3, "wp3"))
-    ]
     made_up.deliver(tmp_path, "power_wide", odd_tables["power_wide"])
-    for rows in (lines, revised):
-        made_up.deliver(tmp_path, "wind_forecasts", rows)
-        folders_read.clear()
-        job.start().awaitTermination()
+    made_up.deliver(tmp_path, "wind_forecasts", lines)
+    before = job.run()
+    made_up.deliver(tmp_path, "wind_forecasts", sent_again(1, "wp2", 2011010500) + sent_again(3, "wp3", 2009070300))
+    folders_read.clear()
+    job.start().awaitTermination()
     assert {site for _, site, *_ in folders_read} == {1, 3}
-    assert job.output.read("version").where("version = 2").select(
-        "site_id", "windfarm"
-    ).distinct().collect() == [(1, "wp2")]
+    redone = job.output.read("version").where("version = 2").groupBy("site_id", "windfarm").agg({"valid_at": "min"})
+    assert redone.collect() == [(1, "wp2", datetime(2011, 1, 5, 1))]
+    assert_same_rows(job.result(), before)
 
 
 def test_smoothing_cannot_be_streamed(spark, tmp_path):
