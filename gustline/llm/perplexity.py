@@ -30,11 +30,16 @@ from gustline.operators.quantiles import VALUE, order_statistics
 _NGRAMS, _CONTEXTS, _REQUESTS = range(3)
 _MESSAGE = pa.schema(
     [
-        *((name, pa.int64()) for name in ("shard", "lane", "kind", "order", "size")),
+        *((name, pa.int64()) for name in ("shard", "lane", "kind", "order", "size", "origin")),
         *((name, pa.binary()) for name in ("keys", "ratios", "shares", "numbers", "doc_ids")),
     ]
 )
 
+# What a shard sends back to the task that asked. It stays packed, since a row per document and shard would come
+# close to a row per word.
+_SUMS = (DOC_ID, "n_tokens", "units")
+_ANSWER = "origin bigint, doc_id binary, n_tokens binary, units binary"
+
 # Terms are summed as whole multiples of this, so that a sum doesn't depend on the order of its terms.
 _LOG_UNIT = 2.0**-24
 
@@ -87,11 +92,12 @@ def perplexities(docs: DataFrame, model: NgramCounts) -> DataFrame:
     messages, unigrams = _requests(texts, coder, lanes), _unigrams(model)
     for order in range(2, coder.settings.order + 1):
         messages = messages.union(_weights(model, order, lanes))
-    sums = (
+    answers = (
         messages.repartition(int(lanes.sum()), "shard", "lane")
         .sortWithinPartitions("shard", "lane", "kind")
-        .mapInArrow(lambda batches: _answer(batches, coder, unigrams), "doc_id bigint, n_tokens bigint, units bigint")
+        .mapInArrow(lambda batches: _answer(batches, coder, unigrams), _ANSWER)
     )
+    sums = answers.groupBy("origin").applyInArrow(_add_answers, "doc_id bigint, n_tokens bigint, units bigint")
     perplexity = F.exp(-_LOG_UNIT * F.sum("units") / F.sum("n_tokens"))
     return sums.groupBy(DOC_ID).agg(F.sum("n_tokens").alias("n_tokens"), perplexity.alias("perplexity"))
 
@@ -160,6 +166,7 @@ def _requests(texts: DataFrame, coder: NgramCoder, lanes: np.ndarray) -> DataFra
     """The n-grams of each slice of documents, sorted and packed per shard, each with the number of its document."""
 
     def compose(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+        origin = TaskContext.get().partitionId()
         for part in arrays.slices(arrays.sizes(batch[TEXT]), 2 * arrays.SLICE_BYTES):
             keys, owners = coder.encode(batch[TEXT][part])
             by_key, doc_ids, found = np.argsort(keys), batch[DOC_ID][part].to_numpy(), []
@@ -167,9 +174,9 @@ def _requests(texts: DataFrame, coder: NgramCoder, lanes: np.ndarray) -> DataFra
             for shard, at in by_shard(coder.shards(coder.last_words(keys, coder.settings.order, 2))):
                 is_asking = np.bincount(owners[at], minlength=len(doc_ids)) > 0
                 numbers = (np.cumsum(is_asking) - 1).astype(np.uint32)[owners[at]]
-                lane = TaskContext.get().partitionId() % int(lanes[shard])
+                address = {"shard": shard, "lane": origin % int(lanes[shard]), "origin": origin}
                 content = {"keys": pack_sorted(keys[at]), "numbers": pack(numbers), "doc_ids": pack(doc_ids[is_asking])}
-                found.append({"shard": shard, "lane": lane, "kind": _REQUESTS, "size": len(at), **content})
+                found.append({**address, "kind": _REQUESTS, "size": len(at), **content})
             yield found
 
     return _messages(texts, compose)
@@ -205,13 +212,9 @@ class _Shard:
             is_known, places = arrays.find_sorted(known, self._coder.last_words(keys, top, order))
             terms[is_known] += values[places]
         numbers = unpack(request["numbers"], np.uint32)
-        sums = {
-            "n_tokens": np.bincount(numbers, keys != BEGIN),
-            "units": np.bincount(numbers, np.rint(terms / _LOG_UNIT)),
-        }
-        return pa.record_batch(
-            {DOC_ID: unpack(request["doc_ids"], np.int64)} | {name: own.astype(np.int64) for name, own in sums.items()}
-        )
+        sums = {"n_tokens": keys != BEGIN, "units": np.rint(terms / _LOG_UNIT)}
+        packed = {name: pack(np.bincount(numbers, amounts).astype(np.int64)) for name, amounts in sums.items()}
+        return pa.RecordBatch.from_pylist([{"origin": request["origin"], DOC_ID: request["doc_ids"], **packed}])
 
 
 def _answer(batches: Iterator[pa.RecordBatch], coder: NgramCoder, unigrams: _Unigrams) -> Iterator[pa.RecordBatch]:
@@ -225,3 +228,15 @@ def _answer(batches: Iterator[pa.RecordBatch], coder: NgramCoder, unigrams: _Uni
                 yield shard.answer(message)
             else:
                 weights.append(message)
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums per document of one asking task. No more than its documents and one batch are held at a time."""
+    total = []
+    for batch in batches:
+        new = pa.table(
+            {name: np.concatenate([unpack(own, np.int64) for own in batch[name].to_pylist()]) for name in _SUMS}
+        )
+        grouped = pa.concat_tables([*total, new]).group_by(DOC_ID, use_threads=False)
+        total = [grouped.aggregate([("n_tokens", "sum"), ("units", "sum")]).rename_columns(list(_SUMS))]
+    yield from total[0].to_batches()
