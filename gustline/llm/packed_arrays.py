@@ -33,6 +33,19 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64))
 
 
+def pack_recurring(values: np.ndarray) -> bytes:
+    """Numbers of which few are distinct, in single precision: how many are, those, and the place of each among them."""
+    distinct, places = np.unique(values.astype(np.float32), return_inverse=True)
+    return pack(np.concatenate([[len(distinct)], distinct.view(np.uint32), places]).astype(np.uint32))
+
+
+def unpack_recurring(packed: bytes) -> np.ndarray:
+    """The numbers that `pack_recurring` was given."""
+    content = unpack(packed, np.uint32)
+    distinct, places = np.split(content[1:], content[:1])
+    return distinct.view(np.float32)[places]
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard number that occurs, with its places in ascending order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")

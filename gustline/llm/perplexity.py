@@ -23,7 +23,15 @@ from gustline.errors import require
 from gustline.llm import arrays
 from gustline.llm.frames import DOC_ID, LANG, TEXT, UNDETERMINED, broadcast_if_small, lottery_number, stored
 from gustline.llm.ngram_counts import BEGIN, FIRST_WORD, UNKNOWN, NgramCoder, NgramCounts, unpack_counts
-from gustline.llm.packed_arrays import by_shard, pack, pack_sorted, unpack, unpack_sorted
+from gustline.llm.packed_arrays import (
+    by_shard,
+    pack,
+    pack_recurring,
+    pack_sorted,
+    unpack,
+    unpack_recurring,
+    unpack_sorted,
+)
 from gustline.operators.quantiles import VALUE, order_statistics
 
 # What a shard receives, in this order: the model's n-grams, its contexts, and the documents' n-grams.
@@ -147,7 +155,7 @@ def _weights(model: NgramCounts, order: int, lanes: np.ndarray) -> DataFrame:
         found = []
         for shard, at in by_shard(coder.shards(coder.last_words(keys, length, 2))):
             message = {"shard": shard, "kind": kind, "order": length, "keys": pack_sorted(keys[at])}
-            message |= {name: pack(values[at].astype(np.float32)) for name, values in columns.items()}
+            message |= {name: pack_recurring(values[at]) for name, values in columns.items()}
             found += [message | {"lane": lane} for lane in range(lanes[shard])]
         return found
 
@@ -189,7 +197,7 @@ class _Shard:
         def table(kind: int, order: int, column: str) -> tuple[np.ndarray, np.ndarray]:
             parts = [message for message in weights if (message["kind"], message["order"]) == (kind, order)]
             keys = np.concatenate([np.zeros(0, np.uint64), *(unpack_sorted(part["keys"]) for part in parts)])
-            values = np.concatenate([np.zeros(0), *(unpack(part[column], np.float32) for part in parts)])
+            values = np.concatenate([np.zeros(0), *(unpack_recurring(part[column]) for part in parts)])
             by_key = np.argsort(keys, kind="stable")
             return keys[by_key], values[by_key]
 
