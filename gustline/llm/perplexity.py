@@ -9,7 +9,7 @@ documents' n-grams are joined in shards by their last two words, where all order
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -38,7 +38,7 @@ from gustline.operators.quantiles import VALUE, order_statistics
 _NGRAMS, _CONTEXTS, _REQUESTS = range(3)
 _MESSAGE = pa.schema(
     [
-        *((name, pa.int64()) for name in ("shard", "lane", "kind", "order", "size", "origin")),
+        *((name, pa.int64()) for name in ("lane", "kind", "order", "size", "origin")),
         *((name, pa.binary()) for name in ("keys", "ratios", "shares", "numbers", "doc_ids")),
     ]
 )
@@ -92,17 +92,18 @@ def filter_by_perplexity(docs: DataFrame, model: NgramCounts, keep_share: float
 def perplexities(docs: DataFrame, model: NgramCounts) -> DataFrame:
     """`doc_id`, `n_tokens` (words and the end mark) and `perplexity` of each document with an id and a word."""
     texts = docs.select(F.col(DOC_ID).cast("bigint"), arrays.whole_text(TEXT).alias(TEXT)).dropna(subset=DOC_ID)
-    coder, lanes = model.coder, np.ones(model.coder.n_shards, np.int64)
-    sampled = _requests(texts.where(lottery_number(DOC_ID) < _DEMAND_SAMPLE), coder, lanes.copy())
-    for shard, size in sampled.groupBy("shard").sum("size").collect():
-        lanes[shard] = math.ceil(size / _DEMAND_SAMPLE / (_LANE_FACTOR * coder.settings.shard_ngrams))
+    coder, n_lanes = model.coder, np.ones(model.coder.n_shards, np.int64)
+    sampled = _requests(texts.where(lottery_number(DOC_ID) < _DEMAND_SAMPLE), coder, _lanes(n_lanes))
+    for shard, size in sampled.groupBy("lane").sum("size").collect():
+        n_lanes[shard] = math.ceil(size / _DEMAND_SAMPLE / (_LANE_FACTOR * coder.settings.shard_ngrams))
 
+    lanes = _lanes(n_lanes)
     messages, unigrams = _requests(texts, coder, lanes), _unigrams(model)
     for order in range(2, coder.settings.order + 1):
         messages = messages.union(_weights(model, order, lanes))
     answers = (
-        messages.repartition(int(lanes.sum()), "shard", "lane")
-        .sortWithinPartitions("shard", "lane", "kind")
+        messages.repartitionById(lanes[-1].stop, F.col("lane").cast("int"))
+        .sortWithinPartitions("lane", "kind")
         .mapInArrow(lambda batches: _answer(batches, coder, unigrams), _ANSWER)
     )
     sums = answers.groupBy("origin").applyInArrow(_add_answers, "doc_id bigint, n_tokens bigint, units bigint")
@@ -110,6 +111,11 @@ def perplexities(docs: DataFrame, model: NgramCounts) -> DataFrame:
     return sums.groupBy(DOC_ID).agg(F.sum("n_tokens").alias("n_tokens"), perplexity.alias("perplexity"))
 
 
+def _lanes(n_lanes: np.ndarray) -> list[range]:
+    """The numbers of each shard's lanes. A lane is a task."""
+    return list(starmap(range, pairwise(arrays.offsets_of(n_lanes).tolist())))
+
+
 def _normalised(counts: np.ndarray, contexts: np.ndarray, discounts: tuple) -> tuple[np.ndarray, ...]:
     """The ratio of each n-gram, the distinct contexts, the share that each sets aside, and each n-gram's context."""
     discounted = np.array([0, *discounts])[np.minimum(counts, 3)]
@@ -147,16 +153,16 @@ def _messages(rows: DataFrame, compose: Callable[[pa.RecordBatch], Iterator[list
     return rows.mapInArrow(run, from_arrow_schema(_MESSAGE))
 
 
-def _weights(model: NgramCounts, order: int, lanes: np.ndarray) -> DataFrame:
+def _weights(model: NgramCounts, order: int, lanes: list[range]) -> DataFrame:
     """The ratios of one order and the shares of its contexts, for every lane of the shards that need them."""
     coder, discounts = model.coder, model.discounts[order]
 
     def addressed(kind: int, length: int, keys: np.ndarray, **columns: np.ndarray) -> list[dict]:
         found = []
         for shard, at in by_shard(coder.shards(coder.last_words(keys, length, 2))):
-            message = {"shard": shard, "kind": kind, "order": length, "keys": pack_sorted(keys[at])}
+            message = {"kind": kind, "order": length, "keys": pack_sorted(keys[at])}
             message |= {name: pack_recurring(values[at]) for name, values in columns.items()}
-            found += [message | {"lane": lane} for lane in range(lanes[shard])]
+            found += [message | {"lane": lane} for lane in lanes[shard]]
         return found
 
     def compose(batch: pa.RecordBatch) -> Iterator[list[dict]]:
@@ -170,7 +176,7 @@ def _weights(model: NgramCounts, order: int, lanes: np.ndarray) -> DataFrame:
     return _messages(model.shards[order], compose)
 
 
-def _requests(texts: DataFrame, coder: NgramCoder, lanes: np.ndarray) -> DataFrame:
+def _requests(texts: DataFrame, coder: NgramCoder, lanes: list[range]) -> DataFrame:
     """The n-grams of each slice of documents, sorted and packed per shard, each with the number of its document."""
 
     def compose(batch: pa.RecordBatch) -> Iterator[list[dict]]:
@@ -182,7 +188,7 @@ def _requests(texts: DataFrame, coder: NgramCoder, lanes: np.ndarray) -> DataFra
             for shard, at in by_shard(coder.shards(coder.last_words(keys, coder.settings.order, 2))):
                 is_asking = np.bincount(owners[at], minlength=len(doc_ids)) > 0
                 numbers = (np.cumsum(is_asking) - 1).astype(np.uint32)[owners[at]]
-                address = {"shard": shard, "lane": origin % int(lanes[shard]), "origin": origin}
+                address = {"lane": lanes[shard][origin % len(lanes[shard])], "origin": origin}
                 content = {"keys": pack_sorted(keys[at]), "numbers": pack(numbers), "doc_ids": pack(doc_ids[is_asking])}
                 found.append({**address, "kind": _REQUESTS, "size": len(at), **content})
             yield found
@@ -228,7 +234,7 @@ class _Shard:
 def _answer(batches: Iterator[pa.RecordBatch], coder: NgramCoder, unigrams: _Unigrams) -> Iterator[pa.RecordBatch]:
     """A task holds one shard of the model at a time; the requests stream past it."""
     messages = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for _, of_lane in groupby(messages, itemgetter("shard", "lane")):
+    for _, of_lane in groupby(messages, itemgetter("lane")):
         weights, shard = [], None
         for message in of_lane:
             if message["kind"] == _REQUESTS:
