@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches just under two slices, unless the session has a limit of its own.
+
+    With texts, Spark's default fills buffers of 64 MB several times over, in the JVM and in Python. The setting
+    has to stay, since results are computed after an operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(15 * SLICE_BYTES // 8))
+
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what `build` makes; each Python worker builds it only once."""
@@ -33,7 +45,7 @@ def whole_text(text: Column | str) -> Column:
 
 
 def sliced_udf(
-    compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that hands `compute` strings or lists in slices of about `limit` bytes or elements."""
 
@@ -41,7 +53,9 @@ def sliced_udf(
         for values in batches:
             for part in slices(sizes(values), limit):
                 yield compute(values[part])
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(spark)
     return F.arrow_udf(in_slices, returns)
 
 

@@ -130,7 +130,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = TEXT, ids:
 
     A null or empty text has no ids. Rows are independent, so repeated ones stay repeated.
     """
-    encode = arrays.sliced_udf(_batch_encoder(docs.sparkSession, vocabulary), "array<int>")
+    encode = arrays.sliced_udf(docs.sparkSession, _batch_encoder(docs.sparkSession, vocabulary), "array<int>")
     return docs.withColumn(ids, encode(arrays.whole_text(text)))
 
 
@@ -139,7 +139,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text:
 
     A null array is empty, null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
-    decode = arrays.sliced_udf(_batch_decoder(vocabulary), "string", arrays.SLICE_BYTES // 4)
+    decode = arrays.sliced_udf(rows.sparkSession, _batch_decoder(vocabulary), "string", arrays.SLICE_BYTES // 4)
     return rows.withColumn(text, decode(F.col(ids)))
 
 
@@ -151,7 +151,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encode(texts)
         return arrays.as_structs(ids=ids, decoded=decode(ids))
 
-    name, result = spare_name(docs), arrays.sliced_udf(both, "ids array<int>, decoded string")(arrays.whole_text(TEXT))
+    name = spare_name(docs)
+    result = arrays.sliced_udf(docs.sparkSession, both, "ids array<int>, decoded string")(arrays.whole_text(TEXT))
     return docs.withColumn(name, result).withColumns({own: F.col(name)[own] for own in ("ids", "decoded")}).drop(name)
 
 

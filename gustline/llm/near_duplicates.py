@@ -15,6 +15,7 @@ Candidates travel as tiles of bounded size, never as pairs. Every link is confir
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -98,9 +99,8 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 def _verdicts(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     keys = (value.alias(name) for name, value in row_key().items())
     texts = docs.select(*keys, DOC_ID, arrays.whole_text(TEXT).alias(TEXT))
-    sketch = arrays.sliced_udf(
-        lambda part: minhash.sketches(part, settings.shingle_words, settings.coordinates), minhash.SKETCH
-    )
+    of_slice = partial(minhash.sketches, width=settings.shingle_words, n_coordinates=settings.coordinates)
+    sketch = arrays.sliced_udf(docs.sparkSession, of_slice, minhash.SKETCH)
     rows = stored(texts.select(*KEY, DOC_ID, sketch(F.col(TEXT)).alias("sketch")).select(*KEY, DOC_ID, "sketch.*"))
     nodes = stored(
         rows.where("n_shingles > 0")

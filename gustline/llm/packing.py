@@ -42,7 +42,7 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     require(max_length > 0 and max_length.bit_count() == 1, "max_length must be a power of two")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = arrays.per_worker(docs.sparkSession, lambda: TextEncoder(definition))
-    cut = arrays.sliced_udf(lambda texts: _cut(encoder().encode(texts), end_id, max_length), _PIECES)
+    cut = arrays.sliced_udf(docs.sparkSession, lambda texts: _cut(encoder().encode(texts), end_id, max_length), _PIECES)
     return docs.select(DOC_ID, F.inline(cut(arrays.whole_text(TEXT))))
 
 

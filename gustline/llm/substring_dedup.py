@@ -50,7 +50,7 @@ _CHUNK_BYTES = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 3 << 20) -> DataFrame:
+def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 2 << 20) -> DataFrame:
     """Add `repeats`, the maximal runs of UTF-8 bytes that repeated windows cover, and `kept_bytes`, the rest.
 
     A window is repeated if it also starts anywhere else, in the same document or another, overlapping or not.
@@ -59,6 +59,7 @@ def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 3 <<
     their 128-bit hashes are.
     """
     require(0 < min_length <= _CHUNK_BYTES // 2, f"min_length must be from 1 to {_CHUNK_BYTES // 2}")
+    arrays.limit_batches(docs.sparkSession)
     data = F.coalesce(TEXT, F.lit("")).cast("binary")
     texts = docs.select(*(value.alias(name) for name, value in row_key().items()), data.alias("data"))
     joined = merged(F.collect_list(F.struct("start", "end"))).alias("runs")
