@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages that each read the stored output of the one before.
 
-All stages but the last return the columns that they are given. The operators' docstrings say what happens to
-null, empty and repeated rows; an empty table passes through every stage.
+Every stage works on whole texts of any length, and an empty table passes through all of them. All but the last
+return the columns that they are given, whatever their names. A null or repeated id is no reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,40 @@ from gustline.llm.tokenization import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, or in which none of the corpus's languages has 65% of the letters."""
+    """Drop documents without a letter, or in which none of the corpus's languages has 65% of the letters.
+
+    So null and empty texts go, and so does a tie of languages. The model learns from the rows that have a `lang`;
+    if none has, all texts with a letter stay. Repeated rows share their fate.
+    """
     return keep_identified(docs, train_language_model(docs), min_score=0.65)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Null and wordless texts are copies of nothing.
+    """
     return drop_near_duplicates(docs, NearDuplicateSettings(shingle_words=5, similarity=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all that repeats for 250 bytes, which fifty words exceed, and drop documents that this empties."""
+    """Cut out all that repeats for 250 bytes, which fifty words exceed, and drop documents that this empties.
+
+    Every occurrence goes, so there are no ties. Null, empty and shorter texts stay as they are.
+    """
     return remove_repeats(docs, min_length=250)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and tokens with a mask."""
+    """Replace passwords, keys and tokens with a mask, one for those that overlap. Every row stays, null texts too."""
     return mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, as bucketed sequences whose lengths are powers of two up to 2,048."""
+    """The token ids of all documents, as bucketed sequences whose lengths are powers of two up to 2,048.
+
+    A null or empty text is a sequence of the end id alone. Repeated rows are packed once each.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, max_length=2048)
 
 
