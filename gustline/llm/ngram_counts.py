@@ -101,6 +101,7 @@ def count_ngrams(trusted: DataFrame, settings: NgramSettings = NgramSettings())
 
     Only the bounded vocabulary and four numbers per order are collected.
     """
+    arrays.limit_batches(trusted.sparkSession)
     texts = trusted.select(arrays.whole_text(TEXT).alias(TEXT))
     partial = texts.mapInArrow(_count_words, "word string, n bigint")
     frequencies = stored(partial.groupBy("word").agg(F.sum("n").alias("n")))
