@@ -1,6 +1,8 @@
 """Working on Arrow batches inside tasks, in slices of bounded size."""
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -26,6 +28,13 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(15 * SLICE_BYTES // 8))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library would each keep their own high-water mark."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what `build` makes; each Python worker builds it only once."""
     shipped = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
@@ -52,8 +61,9 @@ def sliced_udf(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for part in slices(sizes(values), limit):
+                release_memory()
                 yield compute(values[part])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     limit_batches(spark)
     return F.arrow_udf(in_slices, returns)

@@ -117,7 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     space. A text that is null or has no letter gets `und`, 0 and no segments. Repeated rows stay repeated.
     """
     local_model = arrays.per_worker(docs.sparkSession, lambda: model)
-    slice_bytes = 2 * arrays.SLICE_BYTES // max(4, len(model.languages))
+    slice_bytes = arrays.SLICE_BYTES // max(4, len(model.languages))
     judge = arrays.sliced_udf(docs.sparkSession, lambda texts: local_model().judge(texts), _VERDICT, slice_bytes)
     verdict = spare_name(docs)
     fields = {name: F.col(verdict)[name] for name in ("lang_pred", "score", "segments")}

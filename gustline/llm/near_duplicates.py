@@ -43,8 +43,8 @@ from gustline.llm.frames import (
 
 _TILES = "tile bigint, node bigint, component bigint"
 
-_SHARD_POSTINGS = 20_000
-_SHARD_SHINGLES = 2_000_000
+_SHARD_POSTINGS = 8_000
+_SHARD_SHINGLES = 800_000
 _PAIRS_AT_ONCE = 4096
 
 
@@ -222,6 +222,7 @@ def _with_candidates(seats: pa.Table, min_matches: int) -> pa.Table:
 
     A pair that collides in several open lists counts only in the one of the lowest coordinate.
     """
+    arrays.release_memory()
     seats = seats.sort_by([("tile", "ascending"), ("component", "ascending")]).combine_chunks()
     tiles, components, lists, blocks, partners = (
         seats[name].to_numpy() for name in ("tile", "component", "list", "block", "partner")
@@ -262,6 +263,7 @@ def _confirmed_links(
 
 
 def _confirm(seats: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
+    arrays.release_memory()
     seats, sets = seats.sort_by("tile"), []
     for part in arrays.slices(arrays.sizes(seats[TEXT]), arrays.SLICE_BYTES):
         sets += minhash.shingle_sets(seats[TEXT][part].combine_chunks(), settings.shingle_words)

@@ -201,6 +201,7 @@ def _minimizers(data: np.ndarray, window: int, slack: int) -> tuple[np.ndarray,
 
 def _search_shard(segments: pa.Table, window: int) -> pa.Table:
     """The runs of repeated windows in each segment, from the suffix array of all of them."""
+    arrays.release_memory()
     high, low = (segments[name].to_numpy() for name in _DIGEST)
     by_digest = np.lexsort([low, high])
     segments = segments.take(by_digest[arrays.run_bounds(high[by_digest], low[by_digest])[:-1]])

@@ -59,7 +59,10 @@ class WordMemo:
 
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         encoded = [self._encode_words(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        # Arrow's own allocator holds on to large freed blocks, which would double the memo's size.
+        self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, *encoded], pa.system_memory_pool())
+        arrays.release_memory()
         found = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._capacity:
             self._words, self._ids = distinct, found
