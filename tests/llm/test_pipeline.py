@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gustline.llm.frames import stored
 from gustline.llm.tokenization import tokenizer_file
-from tests.llm.support import SYLLABLES, document_table, documents, prose
+from tests.llm.support import ODD_TEXTS, SYLLABLES, document_table, documents, in_order, prose
 
 
 def test_every_stage_takes_effect(spark):
@@ -51,3 +51,10 @@ def test_every_stage_takes_effect(spark):
 def test_an_empty_table_passes_through(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_table_of_odd_rows_without_any_label(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, prose(1, 60_000))]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").select("doc_id").collect()
+    assert in_order(packed) == [(3,), (5,), (6,), (7,), (None,)]
