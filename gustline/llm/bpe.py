@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from gustline.errors import require
 from gustline.llm import arrays
 from gustline.llm.frames import TEXT, spare_name
-from gustline.llm.tokenization import WordMemo, id_lists
+from gustline.llm.tokenization import WordMemo, id_lists, in_calls
 
 # The last but one byte of every white space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -159,7 +159,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _batch_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     def build() -> WordMemo:
         encoder = PrefixEncoder(vocabulary)
-        return WordMemo(lambda words: id_lists([encoder.encode(word) for word in words]))
+        return WordMemo(partial(in_calls, lambda words: id_lists([encoder.encode(word) for word in words])))
 
     memo = arrays.per_worker(spark, build)
     return lambda texts: memo().encode(*_cut_before_spaces(texts))

@@ -1,5 +1,6 @@
-"""Token ids for whole texts, with each distinct word encoded only once per worker."""
+"""Token ids for whole texts, with the ids of recent words remembered by each worker."""
 
+import json
 import os
 from collections.abc import Callable
 from itertools import chain
@@ -12,12 +13,16 @@ from tokenizers import Tokenizer
 
 from gustline.errors import require
 from gustline.llm import arrays
+from gustline.llm.plain_words import PlainWordEncoder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
+# Where new words are merged in bulk, passing over a larger memo would cost more than it saves.
+_BULK_MEMO_BYTES = 16 << 20
+
 # Words between all kinds of white space, to see whether a tokenizer looks beyond a word.
 _PROBE = " It's a\ttest,  1 2\r\n\nof the\x0bwords\x0c. "
 
@@ -34,10 +39,16 @@ def id_lists(encoded: list[list[int]]) -> pa.ListArray:
     return arrays.as_lists(offsets, np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]))
 
 
+def in_calls(encode: Callable[[list[str]], pa.ListArray], words: pa.Array) -> pa.ListArray:
+    """The ids of each word, with only a few words turned into Python objects at a time."""
+    calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+    return pa.concat_arrays([id_lists([]), *(encode(call.to_numpy(zero_copy_only=False).tolist()) for call in calls)])
+
+
 class WordMemo:
     """Encodes texts that are cut into independent words, and remembers the words' ids up to a fixed size."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = _MEMO_BYTES) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = _MEMO_BYTES) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.string())
@@ -57,11 +68,10 @@ class WordMemo:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        encoded = [self._encode_words(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
+        encoded = self._encode_words(new)
         # Arrow's own allocator holds on to large freed blocks, which would double the memo's size.
         self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
-        self._ids = pa.concat_arrays([self._ids, *encoded], pa.system_memory_pool())
+        self._ids = pa.concat_arrays([self._ids, encoded], pa.system_memory_pool())
         arrays.release_memory()
         found = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._capacity:
@@ -72,7 +82,8 @@ class WordMemo:
 class TextEncoder:
     """Any tokenizer of the `tokenizers` library, without added special tokens, truncation or padding.
 
-    One that drops white space is run on distinct words. Any other is run on whole texts.
+    One that drops white space is run on distinct words, of which the plain ones are merged in bulk if that
+    gives its ids. Any other is run on whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -80,7 +91,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         drops_white_space = self._encode_text(_PROBE) == self._encode_words(_PROBE.split()).values.to_pylist()
-        self._memo = WordMemo(self._encode_words) if drops_white_space else None
+        self._plain = self._plain_word_encoder(json.loads(definition)["model"]) if drops_white_space else None
+        capacity = _BULK_MEMO_BYTES if self._plain else _MEMO_BYTES
+        self._memo = WordMemo(self._encode_distinct, capacity) if drops_white_space else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -88,6 +101,23 @@ class TextEncoder:
             return self._memo.encode(*arrays.split_words(texts))
         return id_lists([self._encode_text(text) for text in texts.to_pylist()])
 
+    def _plain_word_encoder(self, model: dict) -> PlainWordEncoder | None:
+        has_options = any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        if model.get("type") != "BPE" or has_options or self._tokenizer.pre_tokenizer is None:
+            return None
+        plain = PlainWordEncoder(self._tokenizer, model)
+        probe = plain.probe()
+        is_faithful = plain.accepts(probe).all() and plain.encode(probe).equals(in_calls(self._encode_words, probe))
+        return plain if is_faithful else None
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        if not self._plain:
+            return in_calls(self._encode_words, words)
+        is_plain = self._plain.accepts(words)
+        plain, other = self._plain.encode(words.filter(is_plain)), in_calls(self._encode_words, words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, other]).take(places)
+
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -1,6 +1,7 @@
 """BPE and packing against the `tokenizers` library."""
 
 import hashlib
+import json
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -18,6 +19,7 @@ from gustline.llm import queries
 from gustline.llm.arrays import split_words
 from gustline.llm.bpe import PrefixEncoder, Vocabulary, decode_ids, encode_texts
 from gustline.llm.packing import pack_documents
+from gustline.llm.plain_words import PlainWordEncoder
 from gustline.llm.tokenization import TextEncoder, WordMemo, id_lists, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, given_rows, in_order, prose
 from tests.support import given_folder
@@ -92,8 +94,33 @@ def test_encoding_by_words_changes_no_id(name):
     assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(name, texts)
 
 
+def test_plain_words_merged_in_bulk_get_the_ids_of_the_library():
+    definition = Path(tokenizer_file(WORD_LEVEL)).read_text(encoding="utf-8")
+    plain = PlainWordEncoder(Tokenizer.from_str(definition), json.loads(definition)["model"])
+    draw = np.random.default_rng(0)
+    words = [
+        "".join([*draw.choice([*letters], draw.integers(1, 20)), *draw.choice([*".,!?"], draw.integers(5))])
+        for letters in ("a", "ha", "etaoinshrTHE", "aéÉüßñçe", "ΟΔΣςσο", "данЯЁё")
+        for _ in range(1000)
+    ]
+    assert plain.accepts(pa.array(words)).all()
+    assert plain.encode(pa.array(words)).to_pylist() == library_ids(WORD_LEVEL, words)
+    assert plain.encode(pa.array([], pa.string())).to_pylist() == []
+    assert not plain.accepts(pa.array(["it's", "a1", "a.b", ".", "e\u0301", "İ", "漢", "a" * 65, "a\n"])).any()
+
+
+@pytest.mark.parametrize(
+    "cut", [{"type": "WhitespaceSplit"}, {"type": "BertPreTokenizer"}], ids=["never at marks", "at every mark"]
+)
+def test_a_tokenizer_that_cuts_words_differently_keeps_its_own_ids(cut):
+    definition = json.loads(Path(tokenizer_file(WORD_LEVEL)).read_text(encoding="utf-8")) | {"pre_tokenizer": cut}
+    text = "Wait... what?! Nothing, really."
+    expected = Tokenizer.from_str(json.dumps(definition)).encode(text, add_special_tokens=False).ids
+    assert TextEncoder(json.dumps(definition)).encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_a_full_memo_starts_afresh():
-    memo = WordMemo(lambda words: id_lists([list(word.encode()) for word in words]), capacity=2000)
+    memo = WordMemo(lambda words: id_lists([list(word.encode()) for word in words.to_pylist()]), capacity=2000)
     for seed in range(6):
         text = prose(seed, 40)
         assert memo.encode(*split_words(pa.array([text]))).to_pylist() == [list("".join(text.split()).encode())]
