@@ -8,7 +8,7 @@ the end gives the encoding, in time linear in the text.
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
@@ -28,6 +28,9 @@ from gustline.llm.tokenization import WordMemo, id_lists, in_calls
 # The last but one byte of every white space character that UTF-8 writes in several bytes.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# The pieces of a word in Latin letters: a line break or tab before it, the letters, and punctuation after them.
+_LATIN_WORD = re.compile(r"([\t\n\r]?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+
 _REMEMBERED_PAIRS = 1 << 18
 _UNMERGED = -1
 
@@ -92,10 +95,15 @@ class PrefixEncoder:
             if number % 2:
                 ids.append(self._special[part])
             else:
-                for _, (start, stop) in self._splitter.pre_tokenize_str(part):
-                    ids += self._encode_piece(part[start:stop].encode().decode("latin-1"))
+                for piece in self._pieces(part):
+                    ids += self._encode_piece(piece.encode().decode("latin-1"))
         return ids
 
+    def _pieces(self, text: str) -> Iterator[str]:
+        if word := _LATIN_WORD.fullmatch(text):
+            return filter(None, word.groups())
+        return (text[start:stop] for _, (start, stop) in self._splitter.pre_tokenize_str(text))
+
     def _encode_piece(self, piece: str) -> list[int]:
         last_tokens, settled, compatible = [], 0, self._compatible
         for end, (token, length) in self._automaton.iter(piece):

@@ -76,6 +76,16 @@ def test_encoding_equals_the_library_and_decoding_undoes_it(spark, vocabulary):
     assert decode_ids(encode_texts(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_single_words_are_cut_as_the_library_cuts_them(vocabulary):
+    words = [
+        f"{before}a{chr(code)}{after}"
+        for code in range(0x260)
+        for before in ("", " ", "  ", "\n", "\t ", "\r\n")
+        for after in ("", "s", "?!")
+    ]
+    assert [*map(PrefixEncoder(vocabulary).encode, words)] == library_ids(BYTE_LEVEL, words)
+
+
 def test_decoding_copes_with_broken_ids(spark, vocabulary):
     half_a_character = library_ids(BYTE_LEVEL, ["😀"])[0][:1]
     rows = spark.createDataFrame([(None,), ([64, None, -5, 99_999, 65],), (half_a_character,)], "ids array<int>")
