@@ -1,8 +1,8 @@
-"""The counts of a modified Kneser-Ney model (Chen and Goodman, 1998), in shards of bounded size.
+"""The counts of a modified Kneser-Ney model (Chen and Goodman, 1998) of all words, in shards.
 
-An n-gram is one unsigned 64-bit key: the ids of its words, the last word in the highest bits. Dropping the first
-word is then a shift, and dropping the last is a mask. Each order is sharded by context, so that a shard can
-normalise by itself; a context has at most one entry per word of the vocabulary, however frequent it is.
+A word's code is a short id if it is frequent, and else its 64-bit hash. N-grams are the columns of a matrix of
+codes, with the first words in the first row. Each order above the first is sharded by context, so that a shard
+can normalise by itself. Single words are sharded by their codes, and normalised by their totals.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,71 +21,98 @@ from gustline.llm import arrays
 from gustline.llm.frames import TEXT, shard_count, stored
 from gustline.llm.packed_arrays import by_shard, pack, pack_sorted, unpack, unpack_sorted
 
-BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
+BEGIN, END, HASHED, FIRST_WORD = range(4)
 
 # For counts of 1, 2, and 3 or more, where the counts of counts are too few to estimate from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_COUNTS = "shard bigint, keys binary, counts binary"
+_COUNTS = "shard bigint, order bigint, keys binary, hashes binary, counts binary"
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """Words are what lies between ASCII white space. The `2 ** word_bits - 3` most frequent ones get an id.
+    """Words are what lies between ASCII white space. Each is counted by itself, however rare it is.
 
-    All others count as one unknown word, whose probability is shared out evenly among them. `shard_ngrams` is
-    the work of one task, and never changes a result.
+    The `2 ** word_bits - 3` most frequent ones travel as short ids, which pack better than the others' hashes.
+    `shard_ngrams` is the work of one task. Scoring goes through the shards in up to `passes` turns, each of which
+    reads the texts again but shuffles only its part. None of these three changes a result.
     """
 
     order: int = 3
     word_bits: int = 15
     shard_ngrams: int = 2_000_000
+    passes: int = 6
 
     def __post_init__(self) -> None:
         require(self.order >= 2 and 2 <= self.word_bits <= 21, "the order starts at 2, and word_bits is 2 to 21")
         require(self.order * self.word_bits <= 64, "order times word_bits must not exceed 64")
+        require(self.passes >= 1, "passes must be at least 1")
 
 
 @dataclass(frozen=True)
 class NgramCoder:
-    """Turns texts into keys, and keys into shard numbers."""
+    """Turns texts into n-grams, and n-grams into bytes and shard numbers."""
 
     settings: NgramSettings
-    words: pa.Array
+    frequent_words: pa.Array
     n_shards: int
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys that end at the begin mark, each word and the end mark of the texts with a word, and their texts.
+        """The n-grams that end at the begin mark, each word and the end mark of texts with a word, and their texts.
 
-        Begin marks fill up the first keys of a text.
+        Begin marks fill up the first n-grams of a text.
         """
         words, offsets = arrays.split_words(texts)
-        ids = pc.index_in(words, self.words).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
         n_words = np.diff(offsets)
         owners, places = arrays.spread(np.where(n_words > 0, n_words + 2, 0))
         marked = np.where(places > 0, np.uint64(END), np.uint64(BEGIN))
-        marked[(places > 0) & (places <= n_words[owners])] = ids
-        keys = marked
-        for back in range(1, self.settings.order):
-            keys = keys << self.settings.word_bits | np.roll(marked, back) * (places >= back)
-        return keys, owners
-
-    def last_words(self, keys: np.ndarray, order: int, count: int) -> np.ndarray:
-        """The keys of the last words of n-grams of some order."""
-        return keys >> self.settings.word_bits * (order - count)
-
-    def first_words(self, keys: np.ndarray, count: int) -> np.ndarray:
-        """The keys of the first words of n-grams."""
-        return keys & (1 << self.settings.word_bits * count) - 1
-
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        """The shard that each key names."""
-        return (keys * 0x9E3779B97F4A7C15 >> 32) * self.n_shards >> 32
+        marked[(places > 0) & (places <= n_words[owners])] = self._codes(words)
+        rows = [np.roll(marked, back) * (places >= back) for back in range(self.settings.order - 1, 0, -1)]
+        return np.stack([*rows, marked]), owners
+
+    def is_hashed(self, codes: np.ndarray) -> np.ndarray:
+        """Which codes are hashes, and not short ids."""
+        return codes >= 1 << self.settings.word_bits
+
+    def shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard that each n-gram names, independent of the fingerprint that tells it apart there."""
+        return (fingerprints(ngrams, seed=2) >> 32) * self.n_shards >> 32
+
+    def scoring_shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """Where n-grams meet their endings: by the last word if that is hashed, and else by the last two."""
+        before = ngrams[-2] * ~self.is_hashed(ngrams[-1]) if len(ngrams) > 1 else np.zeros_like(ngrams[-1])
+        return self.shards(np.stack([before, ngrams[-1]]))
+
+    def pack(self, ngrams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, dict[str, bytes]]:
+        """Some places in the order of packing, and their n-grams as `keys` of short ids and the `hashes` left over."""
+        codes = ngrams.take(at, axis=1)
+        keys = np.bitwise_or.reduce(np.where(self.is_hashed(codes), HASHED, codes) << self._shifts(len(codes)))
+        codes = codes.take(by_key := np.argsort(keys), axis=1)
+        hashes = zstandard.compress(codes[self.is_hashed(codes)].tobytes())
+        return at[by_key], {"keys": pack_sorted(keys[by_key]), "hashes": hashes}
+
+    def unpack(self, packed: dict, order: int) -> np.ndarray:
+        """The n-grams of some order that `pack` was given, in the order of packing."""
+        codes = unpack_sorted(packed["keys"]) >> self._shifts(order) & (1 << self.settings.word_bits) - 1
+        codes[codes == HASHED] = np.frombuffer(zstandard.decompress(packed["hashes"]), np.uint64)
+        return codes
+
+    def _shifts(self, order: int) -> np.ndarray:
+        return np.arange(order, dtype=np.uint64)[:, None] * self.settings.word_bits
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        distinct = pc.dictionary_encode(words)
+        ids = pc.index_in(distinct.dictionary, self.frequent_words)
+        codes = (ids.fill_null(HASHED - FIRST_WORD).to_numpy() + FIRST_WORD).astype(np.uint64)
+        others = distinct.dictionary.filter(ids.is_null()).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, others), np.uint64, len(others))
+        codes[codes == HASHED] = np.maximum(hashes, 1 << self.settings.word_bits)
+        return codes[distinct.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """By order: the stored shards of keys and counts, and the three discounts.
+    """By order: the stored shards of n-grams and counts, and the three discounts.
 
     The highest order and n-grams at the start of a text count occurrences. All others count the distinct words
     that precede them.
@@ -91,7 +120,7 @@ class NgramCounts:
 
     coder: NgramCoder
     n_words: int
-    n_unknown_types: int
+    n_types: int
     shards: dict[int, DataFrame]
     discounts: dict[int, tuple[float, ...]]
 
@@ -99,7 +128,8 @@ class NgramCounts:
 def count_ngrams(trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramCounts:
     """Count all n-grams of all trusted texts. Null and wordless texts add nothing; repeated ones count each time.
 
-    Only the bounded vocabulary and four numbers per order are collected.
+    Only the words with short ids and four numbers per order are collected. Words, and the n-grams of one shard,
+    are taken as equal if their 64-bit hashes are.
     """
     arrays.limit_batches(trusted.sparkSession)
     texts = trusted.select(arrays.whole_text(TEXT).alias(TEXT))
@@ -113,25 +143,34 @@ def count_ngrams(trusted: DataFrame, settings: NgramSettings = NgramSettings())
 
     def occurrences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in arrays.slices(arrays.sizes(batch[TEXT]), arrays.SLICE_BYTES):
-            keys, _ = coder.encode(batch[TEXT][part])
-            yield np.unique(keys[keys != BEGIN], return_counts=True)
+            ngrams, _ = coder.encode(batch[TEXT][part])
+            ngrams = ngrams.compress(ngrams[-1] != BEGIN, axis=1)
+            yield _summed([(ngrams, np.ones(ngrams.shape[1], np.int64))])
 
     def continuations(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for keys, counts in unpack_counts(batch):
-            shorter = keys >> settings.word_bits
-            yield _summed([(shorter, np.where(coder.first_words(shorter, 1) == BEGIN, counts, 1))])
+        for ngrams, counts in unpack_counts(batch, coder):
+            yield _summed([(ngrams[1:], np.where(ngrams[1] == BEGIN, counts, 1))])
 
     shards = {settings.order: _gather(texts, occurrences, coder, settings.order)}
     for order in range(settings.order - 1, 0, -1):
         shards[order] = _gather(shards[order + 1], continuations, coder, order)
     discounts = {order: _discounts(rows) for order, rows in shards.items()}
-    return NgramCounts(coder, n_words, n_types - len(words), shards, discounts)
+    return NgramCounts(coder, n_words, n_types, shards, discounts)
 
 
-def unpack_counts(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sorted keys and the counts in each row."""
-    for keys, counts in zip(rows["keys"], rows["counts"], strict=True):
-        yield unpack_sorted(keys.as_py()), unpack(counts.as_py(), np.int64)
+def fingerprints(ngrams: np.ndarray, seed: int = 1) -> np.ndarray:
+    """A 64-bit hash of each n-gram, by which it is sorted and looked up."""
+    hashes = arrays.mixed(np.array([seed], np.uint64))
+    for codes in ngrams:
+        hashes = arrays.mixed(hashes + codes)
+    return hashes
+
+
+def unpack_counts(rows: pa.RecordBatch, coder: NgramCoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams and the counts in each row."""
+    for place in range(len(rows)):
+        (row,) = rows.slice(place, 1).to_pylist()
+        yield coder.unpack(row, row["order"]), unpack(row["counts"], np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,36 +183,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _gather(
     rows: DataFrame, count: Callable[[pa.RecordBatch], Iterator[tuple]], coder: NgramCoder, order: int
 ) -> DataFrame:
-    """Count within each batch, deal the counts out by context, and sum them up in a row per shard."""
+    """Count within each batch, deal the counts out by context or only word, and sum them up in a row per shard."""
+
+    def row(shard: int, ngrams: np.ndarray, counts: np.ndarray, at: np.ndarray) -> dict:
+        at, packed = coder.pack(ngrams, at)
+        return {"shard": shard, "order": order, **packed, "counts": pack(counts[at])}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in (counted for batch in batches for counted in count(batch)):
-            dealt = by_shard(coder.shards(coder.first_words(keys, order - 1)))
-            found = [{"shard": shard, "keys": pack_sorted(keys[at]), "counts": pack(counts[at])} for shard, at in dealt]
-            if found:
+        for ngrams, counts in (counted for batch in batches for counted in count(batch)):
+            dealt = by_shard(coder.shards(ngrams[: max(order - 1, 1)]))
+            if found := [row(shard, ngrams, counts, at) for shard, at in dealt]:
                 yield pa.RecordBatch.from_pylist(found)
+        arrays.release_memory()
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_new = [], 0
-        for keys, counts in (counted for batch in batches for counted in unpack_counts(batch)):
-            pending.append((keys, counts))
-            if (n_new := n_new + len(keys)) > coder.settings.shard_ngrams:
+        for ngrams, counts in (counted for batch in batches for counted in unpack_counts(batch, coder)):
+            pending.append((ngrams, counts))
+            if (n_new := n_new + len(counts)) > coder.settings.shard_ngrams:
                 pending, n_new = [_summed(pending)], 0
-        keys, counts = _summed(pending)
+        ngrams, counts = _summed(pending)
         rare = np.bincount(counts[counts <= 4], minlength=5)[1:].tolist()
-        yield pa.RecordBatch.from_pylist(
-            [{"shard": shard[0].as_py(), "keys": pack_sorted(keys), "counts": pack(counts), "rare": rare}]
-        )
+        totals = {"rare": rare, "size": len(counts), "total": int(counts.sum())}
+        yield pa.RecordBatch.from_pylist([row(shard[0].as_py(), ngrams, counts, np.arange(len(counts))) | totals])
 
     shards = rows.mapInArrow(deal, _COUNTS).groupBy("shard")
-    return stored(shards.applyInArrow(add_up, f"{_COUNTS}, rare array<bigint>"))
+    return stored(shards.applyInArrow(add_up, f"{_COUNTS}, rare array<bigint>, size bigint, total bigint"))
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(keys, kind="stable")
-    firsts = arrays.run_bounds(keys := keys[order])[:-1]
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    ngrams, counts = (np.concatenate(own, axis=-1) for own in zip(*parts, strict=True))
+    order = np.argsort(keys := fingerprints(ngrams))
+    firsts = arrays.run_bounds(keys[order])[:-1]
+    return ngrams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts)
 
 
 def _discounts(shards: DataFrame) -> tuple[float, ...]:

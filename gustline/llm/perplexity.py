@@ -3,12 +3,14 @@
 With the discounted counts as a ratio r to the mass that their context sets aside, and that mass as a share g of
 the context's total, interpolation is p(w | h) = g(h) * (r(h w) + p(w | shorter h)). The logarithm of a text's
 probability is therefore a plain sum with one term per n-gram, and no term needs its neighbours. Counts and
-documents' n-grams are joined in shards by their last two words, where all orders above the first meet.
+documents' n-grams are joined in shards where all orders meet: by the last word, or by the last two if that is one
+of the frequent words, whose own weights go to every shard.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
@@ -22,16 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gustline.errors import require
 from gustline.llm import arrays
 from gustline.llm.frames import DOC_ID, LANG, TEXT, UNDETERMINED, broadcast_if_small, lottery_number, stored
-from gustline.llm.ngram_counts import BEGIN, FIRST_WORD, UNKNOWN, NgramCoder, NgramCounts, unpack_counts
-from gustline.llm.packed_arrays import (
-    by_shard,
-    pack,
-    pack_recurring,
-    pack_sorted,
-    unpack,
-    unpack_recurring,
-    unpack_sorted,
-)
+from gustline.llm.ngram_counts import BEGIN, NgramCoder, NgramCounts, fingerprints, unpack_counts
+from gustline.llm.packed_arrays import by_shard, pack, pack_recurring, unpack, unpack_recurring
 from gustline.operators.quantiles import VALUE, order_statistics
 
 # What a shard receives, in this order: the model's n-grams, its contexts, and the documents' n-grams.
@@ -39,7 +33,7 @@ _NGRAMS, _CONTEXTS, _REQUESTS = range(3)
 _MESSAGE = pa.schema(
     [
         *((name, pa.int64()) for name in ("lane", "kind", "order", "size", "origin")),
-        *((name, pa.binary()) for name in ("keys", "ratios", "shares", "numbers", "doc_ids")),
+        *((name, pa.binary()) for name in ("keys", "hashes", "ratios", "shares", "numbers", "doc_ids")),
     ]
 )
 
@@ -59,10 +53,11 @@ _DEMAND_SAMPLE = 0.01
 
 @dataclass(frozen=True)
 class _Unigrams:
-    """By word id: the probability, and the sum of all terms that depend on the word alone."""
+    """What all single words share: the count that they set aside, its share, and the even probability below them."""
 
-    probabilities: np.ndarray
-    terms: np.ndarray
+    set_aside: float
+    share: float
+    even: float
 
 
 def filter_by_perplexity(docs: DataFrame, model: NgramCounts, keep_share: float = 0.9) -> DataFrame:
@@ -93,141 +88,147 @@ def perplexities(docs: DataFrame, model: NgramCounts) -> DataFrame:
     """`doc_id`, `n_tokens` (words and the end mark) and `perplexity` of each document with an id and a word."""
     arrays.limit_batches(docs.sparkSession)
     texts = docs.select(F.col(DOC_ID).cast("bigint"), arrays.whole_text(TEXT).alias(TEXT)).dropna(subset=DOC_ID)
-    coder, n_lanes = model.coder, np.ones(model.coder.n_shards, np.int64)
-    sampled = _requests(texts.where(lottery_number(DOC_ID) < _DEMAND_SAMPLE), coder, _lanes(n_lanes))
+    coder, demand = model.coder, np.zeros(model.coder.n_shards)
+    one_each = _lanes(range(coder.n_shards), demand)
+    sampled = _requests(texts.where(lottery_number(DOC_ID) < _DEMAND_SAMPLE), coder, one_each)
     for shard, size in sampled.groupBy("lane").sum("size").collect():
-        n_lanes[shard] = math.ceil(size / _DEMAND_SAMPLE / (_LANE_FACTOR * coder.settings.shard_ngrams))
+        demand[shard] = size / _DEMAND_SAMPLE / (_LANE_FACTOR * coder.settings.shard_ngrams)
 
-    lanes = _lanes(n_lanes)
-    messages, unigrams = _requests(texts, coder, lanes), _unigrams(model)
-    for order in range(2, coder.settings.order + 1):
-        messages = messages.union(_weights(model, order, lanes))
-    answers = (
-        messages.repartitionById(lanes[-1].stop, F.col("lane").cast("int"))
-        .sortWithinPartitions("lane", "kind")
-        .mapInArrow(lambda batches: _answer(batches, coder, unigrams), _ANSWER)
-    )
-    sums = answers.groupBy("origin").applyInArrow(_add_answers, "doc_id bigint, n_tokens bigint, units bigint")
+    unigrams, n_passes = _unigrams(model), min(coder.settings.passes, coder.n_shards, int(demand.sum()) + 1)
+    passes = (_lanes(range(first, coder.n_shards, n_passes), demand) for first in range(n_passes))
+    sums = reduce(DataFrame.union, (stored(_sums(texts, model, unigrams, lanes)) for lanes in passes))
     perplexity = F.exp(-_LOG_UNIT * F.sum("units") / F.sum("n_tokens"))
     return sums.groupBy(DOC_ID).agg(F.sum("n_tokens").alias("n_tokens"), perplexity.alias("perplexity"))
 
 
-def _lanes(n_lanes: np.ndarray) -> list[range]:
-    """The numbers of each shard's lanes. A lane is a task."""
-    return list(starmap(range, pairwise(arrays.offsets_of(n_lanes).tolist())))
+def _lanes(shards: range, demand: np.ndarray) -> dict[int, range]:
+    """The numbers of the lanes of some shards, at least one for each. A lane is a task."""
+    bounds = arrays.offsets_of(np.maximum(np.ceil(demand[shards]), 1).astype(np.int64))
+    return dict(zip(shards, starmap(range, pairwise(bounds.tolist())), strict=True))
 
 
-def _normalised(counts: np.ndarray, contexts: np.ndarray, discounts: tuple) -> tuple[np.ndarray, ...]:
-    """The ratio of each n-gram, the distinct contexts, the share that each sets aside, and each n-gram's context."""
-    discounted = np.array([0, *discounts])[np.minimum(counts, 3)]
-    distinct, owners = np.unique(contexts, return_inverse=True)
-    set_aside = np.bincount(owners, discounted)
-    return (counts - discounted) / set_aside[owners], distinct, set_aside / np.bincount(owners, counts), owners
+def _sums(texts: DataFrame, model: NgramCounts, unigrams: _Unigrams, lanes: dict[int, range]) -> DataFrame:
+    """Per document and asking task, the tokens and terms that fall to the shards with lanes."""
+    coder, messages = model.coder, _requests(texts, model.coder, lanes)
+    for order in model.shards:
+        messages = messages.union(_weights(model, order, unigrams, lanes))
+    answers = (
+        messages.repartitionById(sum(map(len, lanes.values())), F.col("lane").cast("int"))
+        .sortWithinPartitions("lane", "kind")
+        .mapInArrow(lambda batches: _answer(batches, coder, unigrams), _ANSWER)
+    )
+    return answers.groupBy("origin").applyInArrow(_add_answers, "doc_id bigint, n_tokens bigint, units bigint")
 
 
 def _unigrams(model: NgramCounts) -> _Unigrams:
-    """Both arrays are bounded by the vocabulary. Below the first order lies the even distribution."""
-    coder, discounts, n_ids = model.coder, model.discounts, FIRST_WORD + len(model.coder.words)
-    probabilities = np.full(n_ids, 1 / (n_ids - 1))
-    for keys, counts in unpack_counts(model.shards[1].toArrow()):
-        ratios, _, share, _ = _normalised(counts, np.zeros_like(keys), discounts[1])
-        probabilities[keys] += ratios
-        probabilities *= share
-    probabilities[BEGIN] = 1
-
-    def word_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in (counted for batch in batches for counted in unpack_counts(batch)):
-            _, words, shares, _ = _normalised(counts, coder.first_words(keys, 1), discounts[2])
-            yield pa.record_batch({"word": words.view(np.int64), "share": shares})
-
-    terms = np.log(probabilities)
-    as_context = model.shards[2].mapInArrow(word_shares, "word bigint, share double").toArrow()
-    terms[as_context["word"].to_numpy()] += np.log(as_context["share"].to_numpy())
-    terms[UNKNOWN] -= math.log(model.n_unknown_types + 1)
-    return _Unigrams(probabilities, terms)
+    """The even distribution covers all trusted words, the end mark, and one word for those never seen."""
+    amounts = (F.col("rare")[0], F.col("rare")[1], "size", "total")
+    once, twice, size, total = model.shards[1].agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
+    set_aside = math.sumprod(model.discounts[1], (once, twice, size - once - twice))
+    return _Unigrams(set_aside, set_aside / total if total else 1.0, 1 / (model.n_types + 2))
 
 
 def _messages(rows: DataFrame, compose: Callable[[pa.RecordBatch], Iterator[list[dict]]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(found, _MESSAGE) for batch in batches for found in compose(batch))
+        yield from (pa.RecordBatch.from_pylist(found, _MESSAGE) for batch in batches for found in compose(batch))
+        arrays.release_memory()
 
     return rows.mapInArrow(run, from_arrow_schema(_MESSAGE))
 
 
-def _weights(model: NgramCounts, order: int, lanes: list[range]) -> DataFrame:
+def _weights(model: NgramCounts, order: int, unigrams: _Unigrams, lanes: dict[int, range]) -> DataFrame:
     """The ratios of one order and the shares of its contexts, for every lane of the shards that need them."""
-    coder, discounts = model.coder, model.discounts[order]
-
-    def addressed(kind: int, length: int, keys: np.ndarray, **columns: np.ndarray) -> list[dict]:
-        found = []
-        for shard, at in by_shard(coder.shards(coder.last_words(keys, length, 2))):
-            message = {"kind": kind, "order": length, "keys": pack_sorted(keys[at])}
-            message |= {name: pack_recurring(values[at]) for name, values in columns.items()}
-            found += [message | {"lane": lane} for lane in lanes[shard]]
+    coder, discounts = model.coder, np.array([0, *model.discounts[order]])
+
+    def addressed(kind: int, ngrams: np.ndarray, **columns: np.ndarray) -> list[dict]:
+        shards, everywhere, found = coder.scoring_shards(ngrams), coder.n_shards, []
+        if len(ngrams) == 1:
+            shards[~coder.is_hashed(ngrams[0])] = everywhere
+        receivers = lanes | {everywhere: range(sum(map(len, lanes.values())))}
+        for shard, places in by_shard(shards):
+            if shard in receivers:
+                at, message = coder.pack(ngrams, places)
+                message |= {name: pack_recurring(values[at]) for name, values in columns.items()}
+                found += [message | {"lane": lane, "kind": kind, "order": len(ngrams)} for lane in receivers[shard]]
         return found
 
     def compose(batch: pa.RecordBatch) -> Iterator[list[dict]]:
-        for keys, counts in unpack_counts(batch):
-            ratios, contexts, shares, owners = _normalised(counts, coder.first_words(keys, order - 1), discounts)
-            for_next_order = {"shares": shares[owners]} if order < coder.settings.order else {}
-            yield addressed(_NGRAMS, order, keys, ratios=ratios, **for_next_order)
-            if order > 2:
-                yield addressed(_CONTEXTS, order - 1, contexts, shares=shares)
+        for ngrams, counts in unpack_counts(batch, coder):
+            discounted = discounts[np.minimum(counts, 3)]
+            if order == 1:
+                set_aside, shares = unigrams.set_aside, np.full(len(counts), unigrams.share)
+            else:
+                distinct, owners = np.unique(fingerprints(ngrams[:-1]), return_inverse=True)
+                members = np.empty(len(distinct), np.intp)
+                members[owners] = np.arange(len(owners))
+                set_aside = np.bincount(owners, discounted)
+                shares = set_aside / np.bincount(owners, counts)
+                yield addressed(_CONTEXTS, ngrams[:-1].take(members, axis=1), shares=shares)
+                set_aside, shares = set_aside[owners], shares[owners]
+            for_next_order = {"shares": shares} if order < coder.settings.order else {}
+            yield addressed(_NGRAMS, ngrams, ratios=(counts - discounted) / set_aside, **for_next_order)
 
     return _messages(model.shards[order], compose)
 
 
-def _requests(texts: DataFrame, coder: NgramCoder, lanes: list[range]) -> DataFrame:
-    """The n-grams of each slice of documents, sorted and packed per shard, each with the number of its document."""
+def _requests(texts: DataFrame, coder: NgramCoder, lanes: dict[int, range]) -> DataFrame:
+    """The n-grams of each slice of documents, packed per shard with lanes, each with the number of its document."""
 
     def compose(batch: pa.RecordBatch) -> Iterator[list[dict]]:
         origin = TaskContext.get().partitionId()
         for part in arrays.slices(arrays.sizes(batch[TEXT]), 2 * arrays.SLICE_BYTES):
-            keys, owners = coder.encode(batch[TEXT][part])
-            by_key, doc_ids, found = np.argsort(keys), batch[DOC_ID][part].to_numpy(), []
-            keys, owners = keys[by_key], owners[by_key]
-            for shard, at in by_shard(coder.shards(coder.last_words(keys, coder.settings.order, 2))):
-                is_asking = np.bincount(owners[at], minlength=len(doc_ids)) > 0
-                numbers = (np.cumsum(is_asking) - 1).astype(np.uint32)[owners[at]]
-                address = {"lane": lanes[shard][origin % len(lanes[shard])], "origin": origin}
-                content = {"keys": pack_sorted(keys[at]), "numbers": pack(numbers), "doc_ids": pack(doc_ids[is_asking])}
-                found.append({**address, "kind": _REQUESTS, "size": len(at), **content})
+            ngrams, owners = coder.encode(batch[TEXT][part])
+            doc_ids, found = batch[DOC_ID][part].to_numpy(), []
+            for shard, places in by_shard(coder.scoring_shards(ngrams)):
+                if shard in lanes:
+                    at, content = coder.pack(ngrams, places)
+                    is_asking = np.bincount(owners[at], minlength=len(doc_ids)) > 0
+                    numbers = (np.cumsum(is_asking) - 1).astype(np.uint32)[owners[at]]
+                    address = {"lane": lanes[shard][origin % len(lanes[shard])], "origin": origin}
+                    content |= {"numbers": pack(numbers), "doc_ids": pack(doc_ids[is_asking])}
+                    found.append({**address, "kind": _REQUESTS, "size": len(at), **content})
             yield found
 
     return _messages(texts, compose)
 
 
 class _Shard:
-    """The terms of the n-grams and contexts that end in some pairs of words."""
+    """The terms of the n-grams and contexts that end in some words or pairs of words."""
 
     def __init__(self, weights: list[dict], coder: NgramCoder, unigrams: _Unigrams) -> None:
-        def table(kind: int, order: int, column: str) -> tuple[np.ndarray, np.ndarray]:
+        def table(kind: int, order: int, *columns: str) -> tuple[np.ndarray, ...]:
             parts = [message for message in weights if (message["kind"], message["order"]) == (kind, order)]
-            keys = np.concatenate([np.zeros(0, np.uint64), *(unpack_sorted(part["keys"]) for part in parts)])
-            values = np.concatenate([np.zeros(0), *(unpack_recurring(part[column]) for part in parts)])
-            by_key = np.argsort(keys, kind="stable")
-            return keys[by_key], values[by_key]
-
-        self._coder, self._word_terms, self._tables = coder, unigrams.terms, []
-        shorter_keys, shorter = np.arange(len(unigrams.terms), dtype=np.uint64), unigrams.probabilities
-        for order in range(2, coder.settings.order + 1):
-            keys, ratios = table(_NGRAMS, order, "ratios")
-            shorter = shorter[np.searchsorted(shorter_keys, coder.last_words(keys, order, order - 1))]
-            self._tables.append((order, keys, np.log1p(ratios / shorter)))
-            if order < coder.settings.order:
-                shorter_keys, shorter = keys, table(_NGRAMS, order, "shares")[1] * (ratios + shorter)
-                contexts, shares = table(_CONTEXTS, order, "shares")
-                self._tables.append((order, contexts, np.log(shares)))
+            ngrams = np.hstack([np.zeros((order, 0), np.uint64), *(coder.unpack(part, order) for part in parts)])
+            values = (np.hstack([np.zeros(0), *(unpack_recurring(part[name]) for part in parts)]) for name in columns)
+            by_key = np.argsort(keys := fingerprints(ngrams))
+            return ngrams.take(by_key, axis=1), keys[by_key], *(own[by_key] for own in values)
+
+        self._coder, self._unseen_term, self._tables = coder, math.log(unigrams.share * unigrams.even), {}
+        shorter_keys, shorter = None, unigrams.even
+        for order in range(1, coder.settings.order + 1):
+            is_top = order == coder.settings.order
+            ngrams, keys, ratios, *shares = table(_NGRAMS, order, "ratios", *([] if is_top else ["shares"]))
+            if order > 1:
+                endings, owners = np.unique(fingerprints(ngrams[1:]), return_inverse=True)
+                shorter = shorter[np.searchsorted(shorter_keys, endings)][owners]
+            self._tables[order] = [(keys, np.log1p(ratios / shorter))]
+            if not is_top:
+                shorter_keys, shorter = keys, shares[0] * (ratios + shorter)
+                _, contexts, context_shares = table(_CONTEXTS, order, "shares")
+                self._tables[order].append((contexts, np.log(context_shares)))
 
     def answer(self, request: dict) -> pa.RecordBatch:
         """Per asking document, the sum of its n-grams' terms: for their last word, and as context of the next."""
-        keys, top = unpack_sorted(request["keys"]), self._coder.settings.order
-        terms = self._word_terms[self._coder.last_words(keys, top, 1)]
-        for order, known, values in self._tables:
-            is_known, places = arrays.find_sorted(known, self._coder.last_words(keys, top, order))
-            terms[is_known] += values[places]
+        ngrams = self._coder.unpack(request, self._coder.settings.order)
+        is_token = ngrams[-1] != BEGIN
+        terms = is_token * self._unseen_term
+        for order, tables in self._tables.items():
+            by_key = np.argsort(keys := fingerprints(ngrams[-order:]))
+            for known, values in tables:
+                is_known, places = arrays.find_sorted(known, keys[by_key])
+                terms[by_key[is_known]] += values[places]
         numbers = unpack(request["numbers"], np.uint32)
-        sums = {"n_tokens": keys != BEGIN, "units": np.rint(terms / _LOG_UNIT)}
+        sums = {"n_tokens": is_token, "units": np.rint(terms / _LOG_UNIT)}
         packed = {name: pack(np.bincount(numbers, amounts).astype(np.int64)) for name, amounts in sums.items()}
         return pa.RecordBatch.from_pylist([{"origin": request["origin"], DOC_ID: request["doc_ids"], **packed}])
 

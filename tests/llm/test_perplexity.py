@@ -16,10 +16,8 @@ from tests.support import given_folder
 class PlainModel:
     """Interpolated modified Kneser-Ney, in dictionaries."""
 
-    def __init__(self, texts, order, n_words):
-        frequencies = Counter(word for text in texts for word in (text or "").encode().split())
-        self.known = set(sorted(frequencies, key=lambda word: (-frequencies[word], word))[:n_words])
-        self.order, self.n_unknown = order, len(frequencies) - len(self.known)
+    def __init__(self, texts, order):
+        self.order, self.known = order, {word for text in texts for word in (text or "").encode().split()}
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for length in range(order, 0, -1):
@@ -47,10 +45,7 @@ class PlainModel:
 
     def perplexity(self, text):
         ngrams = Counter(self.ngrams(text))
-        logs = [
-            math.log(self.probability(g[:-1], g[-1]) / (self.n_unknown + 1 if g[-1] == "unknown" else 1))
-            for g in ngrams
-        ]
+        logs = [math.log(self.probability(g[:-1], g[-1])) for g in ngrams]
         return math.exp(-np.average(logs, weights=list(ngrams.values())))
 
 
@@ -64,7 +59,7 @@ def test_perplexities_equal_the_recursion(spark, order, word_bits):
         "ka lo " * 20_000,
     ]
     model = count_ngrams(documents(spark, list(enumerate(trusted))), NgramSettings(order, word_bits, shard_ngrams=1000))
-    plain = PlainModel(trusted, order, 2**word_bits - 3)
+    plain = PlainModel(trusted, order)
     assert sum(plain.probability(("begin",), word) for word in [*plain.known, "unknown", "end"]) == pytest.approx(1)
     assert model.coder.n_shards > 3
     assert all(model.discounts[n] == pytest.approx(plain.discounts[n]) for n in plain.discounts)
@@ -77,13 +72,23 @@ def test_perplexities_equal_the_recursion(spark, order, word_bits):
     )
 
 
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    trusted = [" ".join(f"w{number:05}" for number in range(first, first + 100)) for first in range(0, 40_000, 100)]
+    texts = [trusted[-1], " ".join(reversed(trusted[-1].split())), trusted[-1].replace("w", "x")]
+    model, plain = count_ngrams(documents(spark, list(enumerate(trusted)))), PlainModel(trusted, 3)
+    scored = perplexities(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    seen, reordered, unseen = found = [row.perplexity for row in scored]
+    assert 10 * seen < min(reordered, unseen)
+    assert found == pytest.approx([plain.perplexity(text) for text in texts], rel=1e-5)
+
+
 def test_a_pair_of_words_in_every_document_is_served_in_several_lanes(spark):
     trusted, texts = [prose(0, 900)], [f"{prose(seed, 3)} {'ka ' * 60}" for seed in range(400)]
     model = count_ngrams(documents(spark, list(enumerate(trusted))), NgramSettings(3, 6, shard_ngrams=500))
     found = {
         row.doc_id: row.perplexity for row in perplexities(documents(spark, list(enumerate(texts))), model).collect()
     }
-    plain = PlainModel(trusted, 3, 61)
+    plain = PlainModel(trusted, 3)
     assert found == pytest.approx(dict(enumerate(map(plain.perplexity, texts))), rel=1e-5)
 
 
