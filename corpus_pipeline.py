@@ -34,11 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all that repeats for 250 bytes, which fifty words exceed, and drop documents that this empties.
+    """Cut out all that repeats for 250 bytes or for over fifty words, and drop documents that this empties.
 
-    Every occurrence goes, so there are no ties. Null, empty and shorter texts stay as they are.
+    Every occurrence goes, so there are no ties. Null and empty texts, and those without such a repeat, stay as they are.
     """
-    return remove_repeats(docs, min_length=250)
+    return remove_repeats(docs, min_length=250, min_words=51)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

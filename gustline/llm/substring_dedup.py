@@ -6,6 +6,9 @@ by anchor therefore brings all occurrences of a window into one suffix array, wh
 
 Only segments whose anchor occurs twice are shipped, and of equal segments only one, with its count. The
 segments of an anchor too frequent for one shard are cut again with longer anchors, in the end whole windows.
+
+A passage of many short words can be shorter than a window. All its occurrences lie in the few stretches where
+words are that dense, so only those are searched again, with shorter windows.
 """
 
 from collections.abc import Iterator
@@ -50,32 +53,42 @@ _CHUNK_BYTES = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 2 << 20) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = 2 << 20, min_words: int | None = None
+) -> DataFrame:
     """Add `repeats`, the maximal runs of UTF-8 bytes that repeated windows cover, and `kept_bytes`, the rest.
 
     A window is repeated if it also starts anywhere else, in the same document or another, overlapping or not.
     All its occurrences count, so a repeated row of at least `min_length` bytes loses its whole text. A null
     text is empty. Rows with a null or shared id are documents like any other. Segments are taken as equal if
     their 128-bit hashes are.
+
+    With `min_words`, a repeated passage of that many words between ASCII white space counts however short it is.
     """
     require(0 < min_length <= _CHUNK_BYTES // 2, f"min_length must be from 1 to {_CHUNK_BYTES // 2}")
+    require(min_words is None or min_words >= 2, "min_words must be at least 2")
     arrays.limit_batches(docs.sparkSession)
     data = F.coalesce(TEXT, F.lit("")).cast("binary")
     texts = docs.select(*(value.alias(name) for name, value in row_key().items()), data.alias("data"))
-    joined = merged(F.collect_list(F.struct("start", "end"))).alias("runs")
-    slack = min_length * 5 // 6
-    runs = stored_alone(lambda: _covered_spans(texts, min_length, slack, shard_bytes).groupBy(*KEY).agg(joined))
+
+    def all_runs() -> DataFrame:
+        spans = _covered_spans(texts, min_length, min_length * 5 // 6, shard_bytes)
+        if min_words and 2 * min_words - 1 < min_length:
+            spans = spans.unionByName(_wordy_spans(texts, min_length, min_words, shard_bytes))
+        return _runs(spans)
+
+    runs = stored_alone(all_runs)
     marked = attach(docs.drop("repeats"), runs, row_key(), "repeats")
     marked = marked.withColumn("repeats", F.coalesce(F.col("repeats")["runs"], F.array().cast(_SPANS)))
     return marked.withColumn("kept_bytes", _joined(data, gaps(F.col("repeats"), F.length(data))).cast("binary"))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 400, min_words: int | None = None) -> DataFrame:
     """The documents without their repeats. A character that a cut falls into goes too.
 
     A document of which only white space is left is dropped. Those without repeats stay as they are.
     """
-    marked = find_repeats(docs.select(F.struct("*").alias("row"), DOC_ID, TEXT), min_length)
+    marked = find_repeats(docs.select(F.struct("*").alias("row"), DOC_ID, TEXT), min_length, min_words=min_words)
 
     def whole_characters(data: Column) -> Column:
         def edge(at: Column, step: int) -> Column:
@@ -99,6 +112,55 @@ def _joined(data: Column, parts: Column) -> Column:
     return F.array_join(let(data, cut_from).cast("array<string>"), "")
 
 
+def _runs(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*KEY).agg(merged(F.collect_list(F.struct("start", "end"))).alias("runs"))
+
+
+def _wordy_spans(texts: DataFrame, length: int, n_words: int, shard_bytes: int) -> DataFrame:
+    """Key, `start` and `end` of the repeated runs of `n_words` or more, where so many fit in under `length` bytes."""
+    schema = "text_high bigint, text_low bigint, base int, data binary"
+    dense = texts.mapInArrow(lambda batches: _dense_stretches(batches, length, n_words), schema)
+    own_key = (F.col("text_high"), F.xxhash64("text_low", "base"))
+    stretches = stored(dense.withColumns(dict(zip(KEY, own_key, strict=True))))
+    window = 2 * n_words - 1
+    runs = stored(_runs(_covered_spans(stretches.select(*KEY, "data"), window, window * 5 // 6, shard_bytes)))
+
+    def is_wordy(run: Column) -> Column:
+        passage = F.substring("data", run["start"] + 1, run["end"] - run["start"]).cast("string")
+        return F.regexp_count(passage, F.lit(r"\S+")) >= n_words
+
+    wordy = stretches.join(broadcast_if_small(runs), KEY).select(
+        "text_high", "text_low", "base", F.inline(F.filter("runs", is_wordy))
+    )
+    edges = (F.col("base") + F.col(edge) for edge in ("start", "end"))
+    return wordy.select("text_high", "text_low", *edges).toDF(*KEY, "start", "end")
+
+
+def _dense_stretches(batches: Iterator[pa.RecordBatch], length: int, n_words: int) -> Iterator[pa.RecordBatch]:
+    """The maximal stretches of whole words that strings of `n_words` words and under `length` bytes reach into."""
+    for batch in batches:
+        for part in arrays.slices(arrays.sizes(batch["data"]), arrays.SLICE_BYTES // 4):
+            data, offsets = arrays.flat_bytes(batch["data"][part])
+            in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+            goes_on = np.zeros(len(data) + 1, bool)
+            goes_on[1:-1] = in_word[:-1] & in_word[1:]
+            goes_on[offsets] = False
+            firsts, lasts = np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:])
+
+            heads = np.flatnonzero(firsts[n_words - 1 :] + 1 - lasts[: 1 - n_words] < length)
+            rows = np.searchsorted(offsets, firsts[heads], "right") - 1
+            starts, ends = firsts[heads], lasts[heads + n_words - 1] + 1
+            if not (fits := ends <= offsets[rows + 1]).any():
+                continue
+            rows, starts, ends = rows[fits], starts[fits], ends[fits]
+            opens = np.append(True, starts[1:] >= ends[:-1])
+            rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
+            pieces = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)])
+            keys = (batch[name][part].take(rows) for name in KEY)
+            bases = pa.array(starts - offsets[rows], pa.int32())
+            yield pa.record_batch([*keys, bases, pieces], names=["text_high", "text_low", "base", "data"])
+
+
 def _covered_spans(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:
     """Key, `start` and `end` of spans that together cover the repeated windows. Anchors are `slack` bytes shorter."""
     segments = stored(texts.mapInArrow(lambda batches: _cut_batches(batches, window, slack), _SEGMENTS))

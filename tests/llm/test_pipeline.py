@@ -1,5 +1,7 @@
 """Each stage of the pipeline acts on planted cases and leaves the other documents alone."""
 
+from string import ascii_letters
+
 import numpy as np
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
@@ -48,6 +50,20 @@ def test_every_stage_takes_effect(spark):
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
 
 
+def test_a_shared_passage_of_over_fifty_short_words_is_cut(spark):
+    shortest, fifty = " ".join(ascii_letters[:51]), " ".join(f"é{number}" for number in range(50))
+    longest = "\n".join(f"w{number:03}" for number in range(51))[2:-3]
+    assert (len(shortest), len(longest)) == (101, 249)
+    rows, expected = [], []
+    for passage, rest in ((shortest, ""), (longest, ""), (fifty, fifty), (prose(99, 30), prose(99, 30))):
+        for opening, closing in ("()", "[]"):
+            before, after = prose(len(rows), 80) + opening, closing + prose(len(rows), 20, "cc")
+            expected.append((len(rows), before + rest + after))
+            rows.append((len(rows), before + passage + after))
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "")
+    assert in_order(cut.select("doc_id", "text").collect()) == expected
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
