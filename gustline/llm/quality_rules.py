@@ -19,7 +19,8 @@ from gustline.llm.text_statistics import text_statistics
 class QualityRules:
     """A document is an outlier beyond the ellipsoid that holds `coverage` of a normal group.
 
-    A language and source with fewer than `min_group_points` distinct points is judged by its whole language.
+    A language and source with fewer than `min_group_points` distinct points is judged by its whole language,
+    and a language with as few by the whole corpus.
     """
 
     min_words: int = 50
@@ -33,23 +34,26 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Per input row: `doc_id`, `lang`, `source`, the `text_statistics`, `base_failed`, `distance` and `kept`.
 
     The texts are read once. Estimates are made from the distinct points of the documents that pass the fixed
-    rules, so copies and repeated rows have no weight. A null language or source is a group of its own. Where
-    the language too has too few points, the distance is null and the fixed rules decide alone. A null or empty
-    text fails them. Other columns are ignored.
+    rules, so copies and repeated rows have no weight. A null language or source is a group of its own. The
+    estimate of the whole corpus serves however few its points are, so the distance is null only if no document
+    passes the fixed rules. A null or empty text fails them. Other columns are ignored.
     """
     counted = docs.select(DOC_ID, LANG, SOURCE, F.inline(F.array(text_statistics(F.col(TEXT)))))
     words, axes = F.col("n_words"), _axes()
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     rows = stored(counted).withColumns({"base_failed": failed, POINT: F.array(*axes)})
 
-    own_group, language_group = F.to_json(F.array(LANG, SOURCE)), F.to_json(F.array(LANG))
-    points = rows.where(~F.col("base_failed")).select(F.explode(F.array(own_group, language_group)).alias(GROUP), POINT)
-    fits = fit_mcd(stored(points.distinct()), len(axes), rules.mcd).where(F.col("n_points") >= rules.min_group_points)
-    rows = attach(attach(rows, fits, {GROUP: own_group}, "own"), fits, {GROUP: language_group}, "wider")
+    corpus = F.lit("[]")
+    groups = {"own": F.to_json(F.array(LANG, SOURCE)), "language": F.to_json(F.array(LANG)), "corpus": corpus}
+    points = rows.where(~F.col("base_failed")).select(F.explode(F.array(*groups.values())).alias(GROUP), POINT)
+    is_usable = (F.col("n_points") >= rules.min_group_points) | (F.col(GROUP) == corpus)
+    fits = fit_mcd(stored(points.distinct()), len(axes), rules.mcd).where(is_usable)
+    for name, group in groups.items():
+        rows = attach(rows, fits, {GROUP: group}, name)
 
     distance = F.sqrt(squared_distance(len(axes), center="fit.center", precision="fit.precision"))
     is_outlier = F.col("distance") > math.sqrt(chi_square_quantile(rules.coverage, len(axes)))
-    measured = rows.withColumn("fit", F.coalesce("own", "wider")).select(
+    measured = rows.withColumn("fit", F.coalesce(*groups)).select(
         *counted.columns, "base_failed", distance.alias("distance")
     )
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False)))

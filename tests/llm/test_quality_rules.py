@@ -92,13 +92,14 @@ def test_documents_are_judged_within_their_group(spark, spread_out):
     kept += [(seed, table(seed), "aa", None) for seed in range(200, 260)]
     kept += [
         (None, prose(300, 80), "aa", "rare"),
-        (301, table(301), None, "rare"),
+        (303, prose(303, 80), None, "rare"),
         kept[0],
         (302, prose(302, 50), "aa", "blog"),
     ]
     outliers = [
         *((seed, table(400), "aa", "blog") for seed in range(400, 600)),
         (600, prose(600, 90).upper(), "aa", "rare"),
+        (301, table(301), None, "rare"),
     ]
     failed = [
         (700, prose(700, 49), "aa", "blog"),
@@ -109,7 +110,14 @@ def test_documents_are_judged_within_their_group(spark, spread_out):
     assert Counter((row.doc_id, row.base_failed, row.kept) for row in judged) == Counter(
         (row[0], rows is failed, rows is kept) for rows in (kept, outliers, failed) for row in rows
     )
-    assert {row.doc_id for row in judged if row.distance is None} == {301, 702}
+    assert all(row.distance is not None for row in judged)
+
+
+def test_a_corpus_smaller_than_a_group_still_has_outliers(spark):
+    rows = [(seed, prose(seed, 100), "aa", "blog") for seed in range(20)]
+    rows.append((20, prose(20, 100).replace(" ", " #$% "), "bb", "blog"))
+    judged = judge_quality(documents(spark, rows)).collect()
+    assert [(row.doc_id, row.base_failed) for row in judged if not row.kept] == [(20, False)]
 
 
 def test_no_documents(spark):
