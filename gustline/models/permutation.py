@@ -1,113 +1,43 @@
 """Permutation importance: how much a forest's held-out R-squared falls when one feature is shuffled."""
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.models.forest import IS_TEST, HoldoutForest
 from gustline.models.sampling import ROW_HASH, ticket
 from gustline.names import POWER
 from gustline.operators.batches import as_matrix, packed
-from gustline.sources.files import subpath
 from gustline.sources.formats import small_frame
-from gustline.sources.scratch import scratch_folder
 
 _BLOCK = "_block"
 _BLOCK_ROWS = 10_000
 _BLOCKS_PER_TASK = 64
 
+_SHUFFLED = "place bigint, repeat bigint, inputs array<double>, power double, plain_error double"
+
 _SCHEMA = (
     "feature string, n_test bigint, drops array<double>, mean_drop double, q1 double, median double, q3 double, "
     "whisker_low double, whisker_high double, importance_rank int, test_mae double"
 )
 
 
-class Trees(NamedTuple):
-    """The nodes of all trees of a forest as arrays. A leaf is its own child."""
-
-    roots: np.ndarray
-    depth: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def of(cls, spark: SparkSession, forest: RandomForestRegressionModel) -> "Trees":
-        """Read the nodes from the forest's saved form. Their number is bounded by its trees and depth."""
-        path = subpath(scratch_folder(spark, "forest"), "model")
-        forest.save(path)
-        saved = spark.read.parquet(subpath(path, "data")).select("treeID", "nodeData.*")
-        is_leaf = F.col("leftChild") < 0
-        table = saved.select(
-            "treeID",
-            "id",
-            F.when(is_leaf, 0).otherwise(F.col("split.featureIndex")),
-            F.when(is_leaf, math.inf).otherwise(F.get("split.leftCategoriesOrThreshold", 0)),
-            *(F.when(is_leaf, F.col("id")).otherwise(F.col(side)) for side in ("leftChild", "rightChild")),
-            "prediction",
-        ).toArrow()
-        in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-        tree, number, feature, threshold, left, right, value = (column.to_numpy() for column in in_order.columns)
-        roots = np.flatnonzero(number == 0)
-        children = (np.column_stack([left, right]) + roots[tree, None]).ravel()
-        return cls(roots, forest.getMaxDepth(), feature.astype(np.intp), threshold, children, value)
-
-    def predict_with_swaps(self, inputs: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions, and for each cell the change if it alone is replaced by its substitute.
-
-        A swap matters only from the first node at which it turns the other way. So only those few detours
-        are followed, where calling the forest would walk every tree again for every feature.
-        """
-        n_rows, width = inputs.shape
-        predictions, changes = np.zeros(n_rows), np.zeros(inputs.size)
-        for root in self.roots:
-            leaves, swapped, detour_leaves = self._walk(root, inputs.ravel(), substitutes.ravel(), width)
-            estimates = self.value[leaves]
-            predictions += estimates
-            changes[swapped] += self.value[detour_leaves] - estimates[swapped // width]
-        return predictions / len(self.roots), changes.reshape(inputs.shape) / len(self.roots)
-
-    def _walk(self, root: int, inputs: np.ndarray, substitutes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-        """Walk flattened rows down one tree. Returns their leaves, and each detour's swapped cell and leaf."""
-        row_starts = np.arange(0, len(inputs), width)
-        nodes, has_detour = np.full(len(row_starts), root), np.zeros(len(inputs), bool)
-        swapped = detour_starts = detour_nodes = np.empty(0, np.intp)
-        for _ in range(self.depth):
-            asked = detour_starts + self.feature[detour_nodes]
-            values, meets_swap = inputs[asked], np.flatnonzero(asked == swapped)
-            values[meets_swap] = substitutes[asked[meets_swap]]
-            detour_nodes = self._child(detour_nodes, values)
-
-            asked = row_starts + self.feature[nodes]
-            nodes, other_nodes = self._child(nodes, inputs[asked]), self._child(nodes, substitutes[asked])
-            turning = np.flatnonzero((nodes != other_nodes) & ~has_detour[asked])
-            has_detour[asked[turning]] = True
-            swapped = np.append(swapped, asked[turning])
-            detour_starts = np.append(detour_starts, row_starts[turning])
-            detour_nodes = np.append(detour_nodes, other_nodes[turning])
-        return nodes, swapped, detour_nodes
-
-    def _child(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return self.children[2 * nodes + (values > self.threshold[nodes])]
-
-
 def permutation_importance(
     holdout: HoldoutForest, repeats: int = 10, whisker: float = 10.0, seed: int = 42
 ) -> DataFrame:
     """A row per feature with its drops in R-squared, their box statistics and its rank."""
     spark, names = holdout.rows.sparkSession, list(holdout.features)
-    variance = holdout.rows.where(IS_TEST).agg(F.when(F.min(POWER) < F.max(POWER), F.var_pop(POWER))).first()[0]
-    sums = np.zeros((len(names) + 1, repeats))
+    spread = F.when(F.min(POWER) < F.max(POWER), F.var_pop(POWER))
+    variance, test_mae = _held_out(holdout).agg(spread, F.avg(F.abs("plain_error"))).first()
+    sums = np.zeros((len(names), repeats))
     for place, repeat, amount in _error_sums(holdout, repeats, seed).collect():
         sums[place, repeat] = amount
-    added_errors, test_mae = sums[:-1] / holdout.n_test, sums[-1, 0] / holdout.n_test
-    drops = dict(zip(names, added_errors / (variance or math.inf), strict=True))
+    drops = dict(zip(names, sums / holdout.n_test / (variance or math.inf), strict=True))
     ranking = sorted(names, key=lambda name: (-drops[name].mean(), name))
     rows = [
         (name, holdout.n_test, drops[name].tolist(), drops[name].mean(), *_box(drops[name], whisker), rank, test_mae)
@@ -117,31 +47,43 @@ def permutation_importance(
 
 
 def _error_sums(holdout: HoldoutForest, repeats: int, seed: int) -> DataFrame:
-    """Per repeat: the squared error added by shuffling each feature and, last, the plain absolute error.
+    """Per repeat: the squared error added by shuffling each feature.
 
     A permutation across all held-out rows is made in two steps (Rao, 1961): each repeat deals the rows
-    afresh into random blocks, and each feature is then permuted within every block.
+    afresh into random blocks, and each feature is then permuted within every block. A row whose value
+    stays the same adds no error, and isn't scored again.
     """
     spark, columns = holdout.rows.sparkSession, list(holdout.features.values())
-    trees = Trees.of(spark, holdout.forest)
     blocks = math.ceil(holdout.n_test / _BLOCK_ROWS)
 
-    def shuffle_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block, number = block.sort_by(ROW_HASH), key[0].as_py()
-        inputs = as_matrix(block)
+    def shuffle_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, number = pa.Table.from_batches(batches).sort_by(ROW_HASH), key[0].as_py()
+        inputs, power, errors = as_matrix(block), block[POWER].to_numpy(), block["plain_error"].to_numpy()
         substitutes = np.random.default_rng([seed % 2**63, number]).permuted(inputs, axis=0)
-        predictions, changes = trees.predict_with_swaps(inputs, substitutes)
-        errors = predictions - block[POWER].to_numpy()
-        amounts = np.append((changes * (changes + 2 * errors[:, None])).sum(axis=0), np.abs(errors).sum())
-        places = np.arange(len(amounts))
-        return pa.table({"place": places, "repeat": np.full_like(places, number // blocks), "amount": amounts})
+        for place in range(len(columns)):
+            changed = np.flatnonzero(inputs[:, place] != substitutes[:, place])
+            rows = inputs[changed].astype(np.float64, copy=False)
+            rows[:, place] = substitutes[changed, place]
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(columns), rows.ravel())
+            if len(rows):
+                labels = {"place": np.full(len(rows), place), "repeat": np.full(len(rows), number // blocks)}
+                values = {"inputs": lists, "power": power[changed], "plain_error": errors[changed]}
+                yield pa.record_batch(labels | values)
 
     own_blocks = F.array(*(ticket(seed, f"repeat {number}") % blocks + number * blocks for number in range(repeats)))
-    held_out = holdout.rows.where(IS_TEST).select(packed(columns), POWER, ROW_HASH)
+    held_out = _held_out(holdout).select(packed(columns), POWER, ROW_HASH, "plain_error")
     tasks = min(repeats * blocks, max(spark.sparkContext.defaultParallelism, repeats * blocks // _BLOCKS_PER_TASK))
     dealt = held_out.withColumn(_BLOCK, F.explode(own_blocks.cast("array<int>"))).repartitionById(tasks, _BLOCK)
-    per_block = dealt.groupBy(_BLOCK).applyInArrow(shuffle_block, "place bigint, repeat bigint, amount double")
-    return per_block.groupBy("place", "repeat").sum("amount")
+    shuffled, forest = dealt.groupBy(_BLOCK).applyInArrow(shuffle_block, _SHUFFLED), holdout.forest
+    scored = forest.transform(shuffled.withColumn(forest.getFeaturesCol(), array_to_vector(F.col("inputs"))))
+    error, plain = F.col("prediction") - F.col("power"), F.col("plain_error")
+    return scored.groupBy("place", "repeat").agg(F.sum((error - plain) * (error + plain)))
+
+
+def _held_out(holdout: HoldoutForest) -> DataFrame:
+    """The held-out rows, each with the `plain_error` of the forest's estimate."""
+    scored = holdout.fitted.transform(holdout.rows.where(IS_TEST))
+    return scored.withColumn("plain_error", F.col("prediction") - F.col(POWER))
 
 
 def _box(values: np.ndarray, whisker: float) -> tuple[float, ...]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gustline.errors import DataError
 from gustline.models.forest import holdout_forest
-from gustline.models.permutation import Trees, permutation_importance
+from gustline.models.permutation import permutation_importance
+from gustline.models.sampling import ROW_HASH
 from gustline.models.settings import ForestSettings
 from gustline.operators.selection import Selection
 from gustline.queries import models
@@ -33,15 +34,23 @@ def small_forest(spark):
         yield holdout
 
 
-def test_following_detours_equals_predicting_every_swapped_row(spark, small_forest):
-    random, forest = np.random.default_rng(0), small_forest.forest
-    inputs, substitutes = random.uniform(0, 20, (2, 15, len(small_forest.features)))
-    predictions, changes = Trees.of(spark, forest).predict_with_swaps(inputs, substitutes)
-    assert_close(predictions, [forest.predict(Vectors.dense(row)) for row in inputs])
-    for (row, feature), change in np.ndenumerate(changes):
-        swapped = inputs[row].copy()
-        swapped[feature] = substitutes[row, feature]
-        assert_close(predictions[row] + change, forest.predict(Vectors.dense(swapped)))
+def test_drops_equal_predicting_every_shuffled_row_without_saving_the_forest(small_forest, monkeypatch):
+    forest, names = small_forest.forest, list(small_forest.features)
+    monkeypatch.setattr(type(forest), "write", lambda _: pytest.fail("the saved layout is private to Spark"))
+    rows = small_forest.rows.where("is_test").orderBy(ROW_HASH).select("wp", *small_forest.features.values())
+    table = np.array(rows.collect(), float)
+    power, inputs = table[:, 0], table[:, 1:]
+
+    def errors(matrix):
+        return np.array([forest.predict(Vectors.dense(row)) for row in matrix]) - power
+
+    found, plain = {row.feature: row for row in permutation_importance(small_forest, 2).collect()}, errors(inputs)
+    for repeat, place in np.ndindex(2, len(names)):
+        swapped = inputs.copy()
+        swapped[:, place] = np.random.default_rng([42, repeat]).permuted(inputs, axis=0)[:, place]
+        drop = np.mean(errors(swapped) ** 2 - plain**2) / power.var()
+        assert found[names[place]].drops[repeat] == pytest.approx(drop)
+    assert found["ws"].test_mae == pytest.approx(np.abs(plain).mean())
 
 
 def test_a_constant_feature_drops_nothing(small_forest):
