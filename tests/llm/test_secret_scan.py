@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -29,7 +30,7 @@ WITH_SECRETS = (
 
 def plain_scan(text, rules=DEFAULT_RULES):
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -112,13 +113,13 @@ def test_masking_joins_overlaps_and_touches_nothing_else(spark):
 
 def test_the_ready_made_run(spark):
     unfiltered = (
-        BASE_RULES[0],
+        replace(BASE_RULES[0], whole_match=True),
         Rule("access", "AKIA[A-Z0-9]+", min_length=18),
         Rule("hex", "[0-9a-f]+", min_length=16),
     )
 
     def expected(doc):
-        base, every = (plain_scan(doc["text"], rules) for rules in (unfiltered, DEFAULT_RULES))
+        base, every = (plain_scan(doc["text"], rules) for rules in (unfiltered, (unfiltered[0], *DEFAULT_RULES[1:])))
         base_listed, listed = (
             ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans) for spans in (base, every)
         )
@@ -127,3 +128,11 @@ def test_the_ready_made_run(spark):
 
     found = queries.secret_scan(spark, given_folder("sf0.001")).collect()
     assert in_order(found) == in_order(map(expected, given_rows("documents"))) and any(row.spans for row in found)
+
+
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value(spark, tmp_path):
+    text = "😀 Token = 0123456789abcdef password=elevenchars"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    spans = "assign:2:26,hex:10:26"
+    assert found == (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
