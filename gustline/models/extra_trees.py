@@ -4,6 +4,8 @@ Spark ML has no such trees, and selection needs only their importances. So the r
 hash into shards of a bounded size, a fixed number of times. Each shard grows a full tree, and Spark adds
 up what the splits gained (pasting; Breiman, 1999). One shuffle serves every subset of a cross-validation,
 every row is used equally often, and the result doesn't depend on the layout of the input.
+
+All of a row's shards lie in the same random pool, so the row travels once, not once per tree.
 """
 
 import math
@@ -11,45 +13,66 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.models.sampling import ROW_HASH, ticket
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import TrainingSet, log_power, memberships
+from gustline.operators.batches import PACKED
 
-_TREE = "_tree"
-_TREES_PER_TASK = 32
+_TASK = "_task"
+_TREES = "_trees"
+_SHARDS_PER_POOL = 32
 
-# Inputs are compared in single precision, which halves the memory traffic.
+# Inputs are compared in single precision, which halves the shuffle and the memory traffic.
 _LARGEST_INPUT = 1e37
 
 
 def deal_to_trees(n_rows: int, settings: ModelSettings) -> tuple[int, Column]:
     """The number of trees, and the array of those that a row feeds: one from each deal."""
-    shards, deals = max(1, math.ceil(n_rows / settings.rows_per_tree)), range(settings.trees_per_row)
-    own = (ticket(settings.seed, f"trees {deal}") % shards + deal * shards for deal in deals)
+    shards, pools, pool = _deal_to_pools(n_rows, settings)
+    deals, pool_shards = range(settings.trees_per_row), F.ceil((shards - pool) / pools)
+    own = (pool + ticket(settings.seed, f"trees {deal}") % pool_shards * pools + deal * shards for deal in deals)
     return shards * len(deals), F.array(*own).cast("array<int>")
 
 
+def _deal_to_pools(n_rows: int, settings: ModelSettings) -> tuple[int, int, Column]:
+    """The numbers of shards and of pools, and a row's pool. The pools take the shards in turn."""
+    shards = max(1, math.ceil(n_rows / settings.rows_per_tree))
+    pools = math.ceil(shards / _SHARDS_PER_POOL)
+    return shards, pools, ticket(settings.seed, "pools") % shards % pools
+
+
 def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSettings) -> np.ndarray:
     """The squared error that splits on each input remove, with a row per subset."""
     design, seed, min_leaf_rows = data.design, settings.seed, settings.min_leaf_rows
-    trees, own_trees = deal_to_trees(data.n_rows, settings)
-    tasks = min(trees, max(data.rows.sparkSession.sparkContext.defaultParallelism, trees // _TREES_PER_TASK))
+    _, pools, pool = _deal_to_pools(data.n_rows, settings)
+    # Where pools are too few to fill the cores, several tasks get a copy of each and share its deals.
+    copies = min(settings.trees_per_row, max(1, data.rows.sparkSession.sparkContext.defaultParallelism // pools))
 
-    def grow(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def grow(tree: int, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(ROW_HASH)
         inputs = design.by_input(shard).clip(-_LARGEST_INPUT, _LARGEST_INPUT).astype(np.float32)
-        target, entropy = log_power(shard), [seed % 2**63, key[0].as_py()]
+        target, entropy = log_power(shard), [seed % 2**63, tree]
         gains = [
             tree_gains(inputs.compress(members, axis=1), target[members], min_leaf_rows, np.random.default_rng(entropy))
             for members in memberships(shard)
         ]
         return pa.table({"cell": np.arange(np.size(gains)), "gain": np.ravel(gains)})
 
-    dealt = data.for_tasks(subsets, ROW_HASH).withColumn(_TREE, F.explode(own_trees)).repartitionById(tasks, _TREE)
-    grown = dealt.groupBy(_TREE).applyInArrow(grow, "cell bigint, gain double")
+    def grow_pool(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        deals = pc.list_flatten(rows[_TREES]).to_numpy().reshape(len(rows), -1).T[key[0].as_py() % copies :: copies]
+        shards = ((tree, np.flatnonzero(deal == tree)) for deal in deals for tree in np.unique(deal).tolist())
+        return pa.concat_tables(grow(tree, rows.take(members)) for tree, members in shards)
+
+    narrow = data.for_tasks(subsets, ROW_HASH).withColumn(PACKED, F.col(PACKED).cast("array<float>"))
+    own_tasks = F.array(*(pool * copies + copy for copy in range(copies))).cast("array<int>")
+    pooled = narrow.withColumn(_TASK, F.explode(own_tasks)).repartitionById(pools * copies, _TASK)
+    dealt = pooled.withColumn(_TREES, deal_to_trees(data.n_rows, settings)[1])
+    grown = dealt.groupBy(_TASK).applyInArrow(grow_pool, "cell bigint, gain double")
     # Decimals add up to the same in any order, so a rerun selects exactly the same inputs.
     sums = grown.groupBy("cell").agg(F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double"))
     result = np.zeros((len(subsets), len(design.names)))

@@ -16,7 +16,7 @@ from gustline.models.training_set import training_set
 from gustline.queries import inputs, models
 from gustline.sources.scratch import materialize
 from tests.brute_force import FARM_HOUR, Ridge, assert_close, in_order, median_error, model_rows, subset
-from tests.support import assert_same_rows, given_folder, hourly
+from tests.support import assert_same_rows, given_folder, hourly, shuffled_bytes
 
 PLAIN = ModelSettings(select=False)
 SPEED_INPUTS = {"num__ws", "num__ws_log", "num__ws_frac", "num__ws_exp"}
@@ -111,6 +111,16 @@ def test_each_row_feeds_the_same_number_of_trees_at_any_size(data, rows_per_tree
     assert len(np.unique(dealt[:, :2], axis=0)) == shards**2
 
 
+def test_a_row_is_shuffled_once_for_all_its_trees(spark, data):
+    settings = ModelSettings(rows_per_tree=data.n_rows // 70, min_leaf_rows=3)
+    before = shuffled_bytes(spark)
+    (gains,) = split_gains(data, [F.lit(True)], settings)
+    assert 0 < shuffled_bytes(spark) - before < data.n_rows * 8 * len(data.design.numeric)
+    assert data.design.names[gains.argmax()] in SPEED_INPUTS
+    n_trees, own_trees = deal_to_trees(data.n_rows, settings)
+    assert np.array_equal(np.unique(data.rows.select(own_trees).collect()), np.arange(n_trees))
+
+
 def test_rows_outside_a_subset_have_no_part_in_its_fit(train, data):
     inside, settings = F.hour("valid_at") < 18, ModelSettings()
     spoiled = train.withColumns({name: F.col(name) * F.when(inside, 1).otherwise(1.5) for name in ("ws", "side")})
