@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ def test_a_failed_or_withheld_write_leaves_the_previous_state(spark, tmp_path):
     assert content(table) == [(1, 1)]
 
 
+def test_a_feature_of_a_repeating_measure_takes_little_space(spark, tmp_path):
+    features = spark.range(50_000, numPartitions=1).select(F.log1p(F.pmod(F.hash("id"), F.lit(900)) / 100).alias("log"))
+    stored = Table(spark, tmp_path).write(features)
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).total_compressed_size < 1.5 * 50_000
+    assert stored.collect() == features.collect()
+
+
 def test_an_unfinished_table_is_never_read(spark, tmp_path):
     pairs(spark, [(1, 1)]).write.parquet(str(tmp_path / "data-00000001-stopped"))
     for read in (Table(spark, tmp_path).read, lambda: read_table(spark, str(tmp_path))):
