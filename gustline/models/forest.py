@@ -1,24 +1,64 @@
-"""A Spark ML random forest for the power itself: a non-linear yardstick for the ridge model."""
+"""A random forest for the power itself: a non-linear yardstick for the ridge model."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import DataError
-from gustline.models.sampling import holdouts, with_row_hash
+from gustline.models.binned_trees import BINS, N_BINS, descend, grow_trees, links, to_binary
+from gustline.models.sampling import holdouts, ticket, with_row_hash
 from gustline.models.settings import ForestSettings, Splits
 from gustline.names import FARM_HOUR, POWER
+from gustline.operators.batches import PACKED, as_matrix, packed
 from gustline.operators.selection import Selection, analysis_rows
-from gustline.sources.scratch import cached
+from gustline.sources.formats import save
+from gustline.sources.scratch import cached, materialized
 
 IS_TEST = "is_test"
 
+# As in Spark ML, the bins' edges are the quantiles of about this many rows. The trees are fitted on all rows.
+_EDGE_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The edges of each feature's bins, and an entry per node in the other arrays. The first nodes are the roots."""
+
+    settings: ForestSettings
+    edges: Sequence[np.ndarray]
+    # The lowest and highest fitted power, which rounding must not take an estimate beyond.
+    limits: tuple[float, float]
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    depth: np.ndarray
+
+    def predict(self, inputs: ArrayLike) -> np.ndarray:
+        """The estimate for a row of features, or for each row of a matrix."""
+        inputs = np.asarray(inputs, float)
+        return self.estimates(_binned(np.atleast_2d(inputs), self.edges)).reshape(inputs.shape[:-1])
+
+    def estimates(self, bins: np.ndarray) -> np.ndarray:
+        """The mean over the trees for each row of bins."""
+        leaves = (descend(self.feature, self.cut, self.left, root, bins) for root in range(self.settings.trees))
+        return (sum(map(self.value.take, leaves)) / self.settings.trees).clip(*self.limits)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store a row per node. Values above its threshold go to the node after `left`; a leaf has none."""
+        edges = np.array([np.pad(own, (0, N_BINS + 1 - len(own)), constant_values=np.nan) for own in self.edges])
+        threshold = pa.array(edges[self.feature, self.cut], from_pandas=True)
+        columns = {"feature": self.feature, "threshold": threshold, "left": self.left, "value": self.value}
+        save(spark.createDataFrame(pa.table({"node": np.arange(len(self.left)), **columns})), path)
+
 
 @dataclass(frozen=True)
 class HoldoutForest:
@@ -27,26 +67,32 @@ class HoldoutForest:
     rows: DataFrame
     features: Mapping[str, str]
     n_test: int
-    fitted: PipelineModel
+    fitted: Broadcast
 
     @property
-    def forest(self) -> RandomForestRegressionModel:
+    def forest(self) -> Forest:
         """The trees."""
-        return self.fitted.stages[-1]
+        return self.fitted.value
 
     def leaf_counts(self) -> dict[str, int]:
         """How many leaves there are, and how many of them lie at the depth limit, where they couldn't split further."""
-        n_leaves = n_deepest = 0
-        for tree in self.forest.trees:
-            _, *lines = tree.toDebugString.splitlines()
-            deepest = " " * (len(lines[0]) - len(lines[0].lstrip()) + self.forest.getMaxDepth()) + "Predict"
-            n_leaves += (tree.numNodes + 1) // 2
-            n_deepest += sum(line.startswith(deepest) for line in lines)
-        return {"n_leaves": n_leaves, "n_leaves_at_max_depth": n_deepest}
+        forest = self.forest
+        is_leaf, is_deepest = forest.cut == N_BINS, forest.depth == forest.settings.max_depth
+        return {"n_leaves": int(is_leaf.sum()), "n_leaves_at_max_depth": int(is_deepest.sum())}
+
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add the forest's estimate to rows that have its features."""
+        fitted = self.fitted
+
+        @F.arrow_udf("double")
+        def estimate(inputs: pa.Array) -> pa.Array:
+            return pa.array(fitted.value.predict(as_matrix(pa.table({PACKED: inputs}))))
+
+        return rows.withColumn("prediction", estimate(packed(list(self.features.values()))))
 
     def predictions(self) -> DataFrame:
         """Every row's power beside the forest's estimate."""
-        return self.fitted.transform(self.rows).select(*FARM_HOUR, POWER, IS_TEST, "prediction")
+        return self.with_prediction(self.rows).select(*FARM_HOUR, POWER, IS_TEST, "prediction")
 
 
 @contextmanager
@@ -61,19 +107,49 @@ def holdout_forest(
         if n_test == n_rows:
             raise DataError(f"{n_rows} complete metered rows are too few to fit a forest")
         rows = hashed.withColumn(IS_TEST, is_test)
-        yield HoldoutForest(rows, features, n_test, _pipeline(features, settings).fit(rows.where(~F.col(IS_TEST))))
+        forest = _fit(rows.where(~F.col(IS_TEST)), n_rows - n_test, list(features.values()), settings)
+        fitted = train.sparkSession.sparkContext.broadcast(forest)
+        try:
+            yield HoldoutForest(rows, features, n_test, fitted)
+        finally:
+            fitted.unpersist()
+
+
+def with_bins(rows: DataFrame, columns: Sequence[str], edges: Sequence[np.ndarray]) -> DataFrame:
+    """Add the bins of the columns, which are all that the trees ask about, in an eighth of the space."""
+
+    @F.arrow_udf("binary")
+    def bins(inputs: pa.Array) -> pa.Array:
+        return to_binary(_binned(as_matrix(pa.table({PACKED: inputs})), edges))
+
+    return rows.withColumn(BINS, bins(packed(columns)))
 
 
-def _pipeline(features: Mapping[str, str], settings: ForestSettings) -> Pipeline:
+def _fit(rows: DataFrame, n_rows: int, columns: Sequence[str], settings: ForestSettings) -> Forest:
     """Every tree sees all fitted rows; the trees differ in the features that each node may choose from."""
-    forest = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol=POWER,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="onethird",
-        bootstrap=False,
-        seed=settings.seed,
-    )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features.values()), outputCol="_features"), forest])
+    drawn = rows.where(ticket(settings.seed, "edges") % n_rows < _EDGE_ROWS).select(packed(columns))
+    edges = [_edges(values) for values in as_matrix(drawn.toArrow()).T]
+    low, high = rows.agg(F.min(POWER), F.max(POWER)).first()
+    # In multiples of this step, the power adds up without rounding, and so to the same in any order.
+    step = 2.0 ** (math.frexp(n_rows * max(-low, high))[1] - 52)
+    power = (F.rint(F.col(POWER).cast("double") / step) * step).alias(POWER)
+    with materialized(with_bins(rows, columns, edges).select(BINS, power)) as binned:
+        nodes = grow_trees(binned, *binned.agg(F.count("*"), F.sum(POWER)).first(), len(columns), settings)
+    means, limits = nodes["total"] / nodes["size"], (float(low), float(high))
+    return Forest(settings, edges, limits, *links(nodes), means, nodes["depth"].copy())
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Points midway between neighbouring values: all of them if they are few, else those after the quantiles."""
+    distinct, counts = np.unique(values, return_counts=True)
+    before = np.arange(len(distinct) - 1)
+    if len(distinct) > N_BINS:
+        quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, N_BINS) * len(values) / N_BINS)
+        before = np.unique(np.minimum(quantiles, len(distinct) - 2))
+    return distinct[before] / 2 + distinct[before + 1] / 2
+
+
+def _binned(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    columns = np.ascontiguousarray(inputs.T)
+    below = ((own[:, None] < values).sum(axis=0, dtype=np.uint8) for own, values in zip(edges, columns, strict=True))
+    return np.column_stack(list(below))

@@ -1,26 +1,23 @@
 """Permutation importance: how much a forest's held-out R-squared falls when one feature is shuffled."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.models.forest import IS_TEST, HoldoutForest
+from gustline.models.binned_trees import BINS, bins_of
+from gustline.models.forest import IS_TEST, Forest, HoldoutForest, with_bins
 from gustline.models.sampling import ROW_HASH, ticket
 from gustline.names import POWER
-from gustline.operators.batches import as_matrix, packed
 from gustline.sources.formats import small_frame
+from gustline.sources.scratch import materialized
 
 _BLOCK = "_block"
 _BLOCK_ROWS = 10_000
 _BLOCKS_PER_TASK = 64
 
-_SHUFFLED = "place bigint, repeat bigint, inputs array<double>, power double, plain_error double"
-
 _SCHEMA = (
     "feature string, n_test bigint, drops array<double>, mean_drop double, q1 double, median double, q3 double, "
     "whisker_low double, whisker_high double, importance_rank int, test_mae double"
@@ -33,10 +30,11 @@ def permutation_importance(
     """A row per feature with its drops in R-squared, their box statistics and its rank."""
     spark, names = holdout.rows.sparkSession, list(holdout.features)
     spread = F.when(F.min(POWER) < F.max(POWER), F.var_pop(POWER))
-    variance, test_mae = _held_out(holdout).agg(spread, F.avg(F.abs("plain_error"))).first()
     sums = np.zeros((len(names), repeats))
-    for place, repeat, amount in _error_sums(holdout, repeats, seed).collect():
-        sums[place, repeat] = amount
+    with materialized(_held_out(holdout)) as held_out:
+        variance, test_mae = held_out.agg(spread, F.avg(F.abs("plain_error"))).first()
+        for place, repeat, amount in _error_sums(holdout, held_out, repeats, seed).collect():
+            sums[place, repeat] = amount
     drops = dict(zip(names, sums / holdout.n_test / (variance or math.inf), strict=True))
     ranking = sorted(names, key=lambda name: (-drops[name].mean(), name))
     rows = [
@@ -46,44 +44,63 @@ def permutation_importance(
     return small_frame(spark, rows, _SCHEMA)
 
 
-def _error_sums(holdout: HoldoutForest, repeats: int, seed: int) -> DataFrame:
+def _error_sums(holdout: HoldoutForest, held_out: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Per repeat: the squared error added by shuffling each feature.
 
     A permutation across all held-out rows is made in two steps (Rao, 1961): each repeat deals the rows
-    afresh into random blocks, and each feature is then permuted within every block. A row whose value
-    stays the same adds no error, and isn't scored again.
+    afresh into random blocks, and each feature is then permuted within every block.
     """
-    spark, columns = holdout.rows.sparkSession, list(holdout.features.values())
+    spark, fitted = holdout.rows.sparkSession, holdout.fitted
     blocks = math.ceil(holdout.n_test / _BLOCK_ROWS)
 
-    def shuffle_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, number = pa.Table.from_batches(batches).sort_by(ROW_HASH), key[0].as_py()
-        inputs, power, errors = as_matrix(block), block[POWER].to_numpy(), block["plain_error"].to_numpy()
-        substitutes = np.random.default_rng([seed % 2**63, number]).permuted(inputs, axis=0)
-        for place in range(len(columns)):
-            changed = np.flatnonzero(inputs[:, place] != substitutes[:, place])
-            rows = inputs[changed].astype(np.float64, copy=False)
-            rows[:, place] = substitutes[changed, place]
-            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(columns), rows.ravel())
-            if len(rows):
-                labels = {"place": np.full(len(rows), place), "repeat": np.full(len(rows), number // blocks)}
-                values = {"inputs": lists, "power": power[changed], "plain_error": errors[changed]}
-                yield pa.record_batch(labels | values)
+    def shuffle_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        block, number = block.sort_by(ROW_HASH), key[0].as_py()
+        bins, errors = bins_of(block), block["plain_error"].to_numpy()
+        substitutes = np.random.default_rng([seed % 2**63, number]).permuted(bins, axis=0)
+        changes = estimate_changes(fitted.value, bins, substitutes)
+        added = (changes * (changes + 2 * errors[:, None])).sum(axis=0)
+        labels = {"place": np.arange(len(added)), "repeat": np.full(len(added), number // blocks)}
+        return pa.table(labels | {"added": added})
 
     own_blocks = F.array(*(ticket(seed, f"repeat {number}") % blocks + number * blocks for number in range(repeats)))
-    held_out = _held_out(holdout).select(packed(columns), POWER, ROW_HASH, "plain_error")
     tasks = min(repeats * blocks, max(spark.sparkContext.defaultParallelism, repeats * blocks // _BLOCKS_PER_TASK))
-    dealt = held_out.withColumn(_BLOCK, F.explode(own_blocks.cast("array<int>"))).repartitionById(tasks, _BLOCK)
-    shuffled, forest = dealt.groupBy(_BLOCK).applyInArrow(shuffle_block, _SHUFFLED), holdout.forest
-    scored = forest.transform(shuffled.withColumn(forest.getFeaturesCol(), array_to_vector(F.col("inputs"))))
-    error, plain = F.col("prediction") - F.col("power"), F.col("plain_error")
-    return scored.groupBy("place", "repeat").agg(F.sum((error - plain) * (error + plain)))
+    copies = held_out.drop(POWER).withColumn(_BLOCK, F.explode(own_blocks.cast("array<int>")))
+    dealt = copies.repartitionById(tasks, _BLOCK).groupBy(_BLOCK)
+    sums = dealt.applyInArrow(shuffle_block, "place bigint, repeat bigint, added double")
+    return sums.groupBy("place", "repeat").agg(F.sum("added"))
+
+
+def estimate_changes(forest: Forest, bins: np.ndarray, substitutes: np.ndarray) -> np.ndarray:
+    """Per row and feature, how far the forest's estimate moves when that feature alone gets its substitute.
+
+    A tree is followed anew only from the node at which a substitute first strays from the row's own path.
+    """
+    both, starts = np.concatenate([bins.ravel(), substitutes.ravel()]), np.arange(len(bins)) * bins.shape[1]
+    changes, levels = np.zeros(bins.size), int(forest.depth.max())
+    for root in range(forest.settings.trees):
+        node, has_strayed = np.full(len(bins), root), np.zeros(bins.size, bool)
+        # Per stray: its node, the cell that is substituted, and the first cell of its row.
+        stray = cell = start = np.empty(0, np.intp)
+        for _ in range(levels):
+            asked = start + forest.feature.take(stray)
+            stray = forest.left.take(stray) + (both.take(asked + (asked == cell) * bins.size) > forest.cut.take(stray))
+
+            asked, cut, left = starts + forest.feature.take(node), forest.cut.take(node), forest.left.take(node)
+            is_right, would_be_right = both.take(asked) > cut, both.take(asked + bins.size) > cut
+            leaving = np.flatnonzero((is_right != would_be_right) & ~has_strayed.take(asked))
+            has_strayed[asked[leaving]] = True
+            stray = np.concatenate([stray, left[leaving] + would_be_right[leaving]], dtype=np.intp)
+            cell, start = np.concatenate([cell, asked[leaving]]), np.concatenate([start, starts[leaving]])
+            node = (left + is_right).astype(np.intp)
+        changes[cell] += forest.value.take(stray) - forest.value.take(node).take(start // bins.shape[1])
+    return changes.reshape(bins.shape) / forest.settings.trees
 
 
 def _held_out(holdout: HoldoutForest) -> DataFrame:
-    """The held-out rows, each with the `plain_error` of the forest's estimate."""
-    scored = holdout.fitted.transform(holdout.rows.where(IS_TEST))
-    return scored.withColumn("plain_error", F.col("prediction") - F.col(POWER))
+    """The held-out rows' bins and power, each with the `plain_error` of the forest's estimate."""
+    scored = holdout.with_prediction(holdout.rows.where(IS_TEST))
+    binned = with_bins(scored, list(holdout.features.values()), holdout.forest.edges)
+    return binned.select(BINS, POWER, ROW_HASH, (F.col("prediction") - F.col(POWER)).alias("plain_error"))
 
 
 def _box(values: np.ndarray, whisker: float) -> tuple[float, ...]:

@@ -119,7 +119,7 @@ class ForestSettings:
 
     test_share: float = 0.25
     trees: int = 20
-    # Spark ML keeps the whole forest in one process, so it needs a bound. Deeper trees gain under half a percent.
+    # Every task that scores holds the whole forest, so it needs a bound. Deeper trees gain under half a percent.
     max_depth: int = 18
     min_leaf_rows: int = 10
     seed: int = 42

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from gustline.errors import DataError
 from gustline.models.forest import holdout_forest
-from gustline.models.permutation import permutation_importance
+from gustline.models.permutation import estimate_changes, permutation_importance
 from gustline.models.sampling import ROW_HASH
 from gustline.models.settings import ForestSettings
 from gustline.operators.selection import Selection
+from gustline.operators.skew import GROUP_ROWS_SETTING
 from gustline.queries import models
 from tests.brute_force import FARM_HOUR, assert_close, in_order, median_error, subset
-from tests.support import hourly
+from tests.support import assert_same_rows, hourly, session_settings, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,16 @@ def test_drops_equal_predicting_every_shuffled_row_without_saving_the_forest(sma
     assert found["ws"].test_mae == pytest.approx(np.abs(plain).mean())
 
 
+def test_following_only_the_paths_that_change_equals_scoring_every_row_again(small_forest):
+    forest = small_forest.forest
+    bins, substitutes = np.random.default_rng(3).integers(0, 32, (2, 300, 4), np.uint8)
+    changes = estimate_changes(forest, bins, substitutes)
+    for place in range(4):
+        swapped = np.where(np.arange(4) == place, substitutes, bins)
+        assert_close(changes[:, place], forest.estimates(swapped) - forest.estimates(bins))
+    assert changes[:, :2].any(axis=0).all()
+
+
 def test_a_constant_feature_drops_nothing(small_forest):
     found = in_order(permutation_importance(small_forest, repeats=4), "importance_rank")
     assert list(found.feature) == ["ws", "hour", "stuck", "windfarm"]
@@ -66,6 +77,32 @@ def test_the_leaves_that_the_depth_limit_stops_are_counted(spark, max_depth, cou
         assert list(holdout.leaf_counts().values()) == counts
 
 
+def test_deep_trees_shuffle_only_their_rows_and_are_the_same_when_spread_out(spark):
+    train = hourly(spark, wp1=np.random.default_rng(4).uniform(0, 12, 4000))
+    others = {f"wave_{number}": F.sin(F.col("ws") * 100 * number) for number in range(1, 9)}
+    train, settings = train.withColumns({**others, "wp": F.sqrt("ws") / 4}), ForestSettings(trees=5)
+    before = shuffled_bytes(spark)
+    with holdout_forest(train, settings=settings) as compact:
+        assert shuffled_bytes(spark) - before < 4000 * 30 * settings.trees
+        assert compact.leaf_counts()["n_leaves"] > 200 * settings.trees
+        expected = compact.predictions().toArrow()
+    with session_settings(spark, {GROUP_ROWS_SETTING: 1200}), holdout_forest(train, settings=settings) as spread:
+        assert_same_rows(spread.predictions(), expected, tolerance=0)
+
+
+def test_a_stored_leaf_is_the_mean_of_enough_fitted_rows(spark, small_forest, tmp_path):
+    small_forest.forest.write(spark, str(tmp_path / "nodes"))
+    nodes = spark.read.parquet(str(tmp_path / "nodes")).orderBy("node").collect()
+    leaves = {node: [] for node in nodes if node.threshold is None}
+    fitted = small_forest.rows.where("NOT is_test").select("wp", *small_forest.features.values())
+    for power, *inputs in fitted.collect():
+        for node in nodes[:6]:
+            while node.threshold is not None:
+                node = nodes[node.left + (inputs[node.feature] > node.threshold)]
+            leaves[node].append(power)
+    assert all(len(powers) >= 10 and leaf.value == pytest.approx(np.mean(powers)) for leaf, powers in leaves.items())
+
+
 def test_one_row_is_too_few(spark):
     with pytest.raises(DataError, match="too few"), holdout_forest(hourly(spark, "wp", wp1=[0.5])):
         pass
