@@ -24,7 +24,7 @@ from gustline.sources.readers import DataFolder, read_table
 from gustline.sources.table import Table
 from tests import made_up
 from tests.brute_force import assert_close, in_order
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, shuffled_bytes
 
 # A short specification keeps the many runs here quick.
 SMALL = Settings(
@@ -176,6 +176,16 @@ def test_a_refresh_redoes_only_the_sites_with_new_lines(spark, odd_folder, prepa
     assert_same_rows(redone["train"], prepared["train"].drop("ws_l1"))
 
 
+def test_what_a_refresh_shuffles_does_not_grow_with_the_features(spark, odd_folder, tmp_path):
+    raw, amounts = DataFolder(spark, odd_folder), []
+    wide = replace(SMALL, features=replace(SMALL.features, features=(Lags("ws", tuple(range(1, 41))),)))
+    for name, settings in (("narrow", SMALL), ("wide", wide)):
+        before = shuffled_bytes(spark)
+        updates.refresh_sites(spark, raw.forecast_lines(), raw.meter_lines(), tmp_path / name, settings)
+        amounts.append(shuffled_bytes(spark) - before)
+    assert amounts[1] < 1.05 * amounts[0]
+
+
 def test_a_refresh_never_replaces_tables_whose_lines_it_lacks(spark, prepared, empty_folder, tmp_path):
     raw = DataFolder(spark, empty_folder)
     Table(spark, tmp_path / "train").write(prepared["train"])
