@@ -4,7 +4,7 @@ A step function of x is learned on some folds and tried on another. The score is
 error of always predicting the median that it saves: 0 for no use, 1 for a perfect prediction.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,36 +88,32 @@ def predictive_power_matrix(
 def _step_heights(rows: DataFrame, grid: np.ndarray, edges: np.ndarray, folds: int) -> np.ndarray:
     """The median of y in a bin of x outside a fold, indexed [x, fold, bin, y]; the overall one where there is none.
 
-    All medians are found together by halving ranges of the grid. A pass only counts, so no group is gathered.
+    One pass counts the rows of every step at each level of y's grid. Only those counts are shuffled, by x.
     """
     (width, n_levels), bins = grid.shape, edges.shape[1] + 1
-    low, high = np.zeros((width, folds, bins, width), int), np.full((width, folds, bins, width), n_levels - 1)
-    while (low < high).any():
-        tried = (low + high) // 2
-        counts = _count_up_to(rows, grid, edges, tried.astype(np.min_scalar_type(n_levels)))
-        n_up_to, n_all = counts[..., :-1], counts[..., -1:]
-        is_enough = np.where(n_all > 0, 2 * n_up_to >= n_all, tried >= n_levels // 2)
-        low, high = np.where(is_enough, low, tried + 1), np.where(is_enough, tried, high)
-    return grid[np.arange(width), low]
-
-
-def _count_up_to(rows: DataFrame, grid: np.ndarray, edges: np.ndarray, tried: np.ndarray) -> np.ndarray:
-    """For each step, its rows outside the fold whose y is at most the tried level; and in the last place, all."""
-    (width, folds, bins, _), between = tried.shape, (grid[:, 1:] + grid[:, :-1]) / 2
-    by_bin = np.pad(tried, [(0, 0), (0, 0), (0, 0), (0, 1)]).swapaxes(1, 2)
-
-    def counts(batch: pa.RecordBatch) -> np.ndarray:
-        columns = as_matrix(batch).T
-        levels = np.column_stack([*map(np.searchsorted, between, columns), np.zeros(len(batch))]).astype(tried.dtype)
-        is_own_fold = batch[_FOLD].to_numpy()[:, None, None] == np.arange(folds)[:, None]
-        levels = np.where(is_own_fold, tried.dtype.type(grid.shape[1]), levels[:, None])
-        result = np.empty((width, bins, folds, width + 1))
-        for x, own_bins in enumerate(map(np.searchsorted, edges, columns)):
-            is_counted = (levels <= by_bin[x][own_bins]).reshape(len(batch), -1).astype(np.float32)
-            result[x].flat = np.eye(bins, dtype=np.float32)[own_bins].T @ is_counted
-        return result.swapaxes(1, 2)
-
-    return sum_over_batches(rows, counts, (width, folds, bins, width + 1))
+    between, shape = (grid[:, 1:] + grid[:, :-1]) / 2, (width, folds, bins, n_levels)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((width, np.prod(shape)), np.uint32)
+        for batch in filter(len, batches):
+            columns, fold = np.ascontiguousarray(as_matrix(batch).T), batch[_FOLD].to_numpy()
+            cells = np.stack(list(map(np.searchsorted, between, columns)))
+            cells += np.arange(width)[:, None] * folds * bins * n_levels
+            for own, own_bins in zip(counts, map(np.searchsorted, edges, columns), strict=True):
+                np.add.at(own, (cells + (fold * bins + own_bins) * n_levels).ravel(), np.uint32(1))
+        for x, own in enumerate(counts):
+            yield pa.record_batch({"x": [x], "counts": [own.tobytes()]})
+
+    def medians(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(part.as_py(), np.uint32) for batch in batches for part in batch["counts"])
+        counts = sum(parts, np.zeros(np.prod(shape), np.int64)).reshape(shape)
+        n_up_to = (counts.sum(axis=1, keepdims=True) - counts).cumsum(axis=-1)
+        middle = np.where(n_up_to[..., -1] > 0, (2 * n_up_to >= n_up_to[..., -1:]).argmax(axis=-1), n_levels // 2)
+        yield pa.record_batch({"x": [key[0].as_py()], "levels": [middle.transpose(1, 2, 0).ravel()]})
+
+    counted = rows.mapInArrow(count, "x bigint, counts binary").groupBy("x")
+    found = sorted(counted.applyInArrow(medians, "x bigint, levels array<bigint>").collect())
+    return grid[np.arange(width), np.reshape([levels for _, levels in found], (width, folds, bins, width))]
 
 
 def _absolute_errors(

@@ -52,6 +52,21 @@ def test_searching_finds_exact_order_statistics_over_several_passes(spark, group
 
 
 @pytest.mark.usefixtures("either_plan")
+def test_a_value_meets_one_range_however_many_ranks_are_sought(spark, groups, monkeypatch):
+    values, sizes = hourly(spark, "value", even=groups["even"]), []
+
+    def counting_join(*arguments):
+        joined = join_groups(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("gustline.operators.quantiles.join_groups", counting_join)
+    ranks = range(0, 700, 19)
+    (found,) = order_statistics(values, FARM, lambda _: [F.lit(rank) for rank in ranks], cells=64).collect()
+    assert found.picked == np.sort(groups["even"])[ranks].tolist()
+    assert len(sizes) > 1 and set(sizes) == {700}
+
+
 def test_quantiles_are_interpolated_linearly(spark, groups):
     probabilities = [0.0, 0.05, 0.5, 0.95, 1.0]
     panel = Panel.measured(hourly(spark, absent=[None] * 3, **groups))
