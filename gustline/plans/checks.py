@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import DataError, require, require_known
-from gustline.names import FARM_HOUR, SITE, TIME
+from gustline.names import FARM_HOUR, LEAD, SITE, SPEED, TIME
 from gustline.operators import forecasts, quality
 from gustline.operators.cycles import cycle_report
 from gustline.plans.result import JobResult
@@ -17,6 +17,7 @@ from gustline.settings import Settings
 from gustline.sources import schemas
 from gustline.sources.files import exists, subpath
 from gustline.sources.readers import DataFolder, Source, read_table
+from gustline.sources.scratch import materialize
 from gustline.sources.table import Table
 
 _EXPECTATIONS = "expectations"
@@ -32,8 +33,10 @@ class _Subject:
     settings: Settings
 
     @cached_property
-    def current_forecasts(self) -> DataFrame:
-        return forecasts.current_forecasts(self.data.forecast_lines())
+    def speeds(self) -> DataFrame:
+        """All that the checks ask of the current forecasts, stored so that the lines are shuffled once."""
+        current = forecasts.current_forecasts(self.data.forecast_lines())
+        return materialize(quality.reduced_speeds(current, with_lead=True))
 
     def raw_lines(self) -> DataFrame:
         return quality.unusable_lines(self.data.forecast_lines(), self.data.meter_lines(), self.data.test_hours())
@@ -46,12 +49,13 @@ class _Subject:
         return cycle_report(usable, self.settings.reduction.cycle).where("NOT whole_cycles")
 
     def test_coverage(self) -> DataFrame:
-        covered = quality.coverage_of_wanted_hours(self.current_forecasts, self.data.test_hours())
+        freshest = self.speeds.withColumnRenamed("fresh", SPEED)
+        covered = quality.coverage_of_wanted_hours(freshest, self.data.test_hours())
         return covered.where("n_covered < n_wanted")
 
     def expected_speeds(self) -> DataFrame:
         pinned = read_table(self.data.spark, self.expectations, schemas.KEYED_HOURS)
-        actual = quality.reduced_speeds(self.current_forecasts)
+        actual = self.speeds.drop(LEAD)
         require_known(pinned.columns, actual.columns, "column of the expectations")
         require(len(pinned.columns) > len(FARM_HOUR), "the expectations need a column fresh or mean")
         return quality.unmet_expectations(actual, pinned)
