@@ -39,7 +39,9 @@ def predictive_power_by_series(panel: Panel, predictors: Sequence[str], bins: in
     is_odd = F.dayofmonth(TIME) % 2 == 1
 
     def paired_with_power(rows: DataFrame) -> DataFrame:
-        stacked = rows.where(power.isNotNull()).unpivot([*panel.keys, TIME, POWER], list(predictors), "x", VALUE)
+        # Unlike unpivot, a generator leaves the series in the panel's tasks, whose size is bounded.
+        values = F.array(*(F.struct(F.lit(name).alias("x"), F.col(name).alias(VALUE)) for name in predictors))
+        stacked = rows.where(power.isNotNull()).select(*panel.keys, TIME, POWER, F.inline(values))
         return stacked.where(F.col(VALUE).isNotNull())
 
     pairs = panel.transform(paired_with_power).subdivided("x").with_long_stored()

@@ -10,7 +10,7 @@ from gustline.operators.panel import Panel
 from gustline.operators.quantiles import order_statistics, quantile_table, with_equal_count_bins
 from gustline.operators.reduction import reduce_forecasts
 from gustline.operators.skew import join_groups
-from gustline.queries import inputs
+from gustline.queries import inputs, profiling
 from gustline.sources.readers import DataFolder
 from gustline.sources.scratch import checkpoint
 from tests.support import assert_same_rows, hourly, physical_plan, session_settings
@@ -107,6 +107,10 @@ def test_only_the_long_series_take_the_second_plan(spark):
     assert panel.long.groupBy("windfarm").count().collect() == [("long", 101)]
 
 
+def test_predictors_are_scored_in_the_bounded_tasks_of_their_series(spark, odd_folder):
+    assert physical_plan(profiling.predictive_power_by_farm(spark, odd_folder)).count("Exchange") == 1
+
+
 def test_small_facts_are_broadcast(spark, groups):
     rows = hourly(spark, **groups)
     with session_settings(spark, AS_ON_A_CLUSTER):
