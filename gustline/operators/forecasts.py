@@ -116,19 +116,21 @@ def pivot_farms(rows: DataFrame, name: str = POWER) -> DataFrame:
     return rows.groupBy(*SITE_HOUR).agg(*cells)
 
 
-def with_farm_cell(rows: DataFrame, wide: DataFrame, name: str) -> DataFrame:
+def with_farm_cell(rows: DataFrame, wide: DataFrame, name: str, by_time: bool = False) -> DataFrame:
     """Give each row its own farm's cell from a table with one row per site and hour, else null.
 
     The wide table is joined as it is, which shuffles a sixth of the rows that unpivoting it would.
+    With `by_time` the two meet in ranges of hours, so that the result can go to folders by time as it lies.
     """
     own_cell = F.coalesce(*(F.when(F.col(FARM_NAME) == farm, F.col(farm)) for farm in METERED_FARMS))
     cells = wide.select(*SITE_HOUR, *METERED_FARMS)
-    return rows.join(cells, list(SITE_HOUR), "left").select(*rows.columns, own_cell.alias(name))
+    joined = _joined_by_time(rows, cells) if by_time else rows.join(cells, list(SITE_HOUR), "left")
+    return joined.select(*rows.columns, own_cell.alias(name))
 
 
-def with_power(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+def with_power(forecasts: DataFrame, readings: DataFrame, by_time: bool = False) -> DataFrame:
     """The merged table: every current forecast with the power metered at its farm and hour."""
-    return with_farm_cell(forecasts.select(*FARM_HOUR, LEAD, *MEASURES), readings, POWER)
+    return with_farm_cell(forecasts.select(*FARM_HOUR, LEAD, *MEASURES), readings, POWER, by_time)
 
 
 def merge_lines(
@@ -138,6 +140,14 @@ def merge_lines(
     return with_power(current_forecasts(forecast_lines, period, runs), current_readings(meter_lines, period))
 
 
+def _joined_by_time(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """A left join on site and hour by way of a window, since Spark's joins deal their rows by hash only."""
+    lines = cells.select(*SITE_HOUR, F.struct(*METERED_FARMS).alias("_line"))
+    both = rows.unionByName(lines, allowMissingColumns=True).repartitionByRange(TIME, SITE)
+    shared = both.withColumn("_cells", F.first("_line", ignorenulls=True).over(Window.partitionBy(TIME, SITE)))
+    return shared.where(F.col("_line").isNull()).select(*rows.columns, "_cells.*")
+
+
 def _with_crowded_sites_settled(usable: DataFrame, runs: DataFrame) -> DataFrame:
     """Drop the superseded lines of the sites at which one hour's lines might be too many for a task.
 

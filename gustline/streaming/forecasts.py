@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,8 @@ class MergedData(_FromBothDeliveries):
 
     def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
         touched = forecasts.select(*SITE_HOUR).union(readings.select(*SITE_HOUR))
-        recompute(self.output, touched, [self.forecasts, self.readings], with_power)
+        merge = partial(with_power, by_time=True)
+        recompute(self.output, touched, [self.forecasts, self.readings], merge, rebalance=False)
 
 
 class LivePredictions(_FromBothDeliveries):

@@ -14,14 +14,21 @@ from gustline.sources.table import KeyedTable, Partitioning
 
 
 def recompute(
-    output: KeyedTable, touched: DataFrame, sources: Sequence[KeyedTable], derive: Callable[..., DataFrame]
+    output: KeyedTable,
+    touched: DataFrame,
+    sources: Sequence[KeyedTable],
+    derive: Callable[..., DataFrame],
+    rebalance: bool = True,
 ) -> None:
-    """Derive the output's rows anew for the keys that occur in `touched`, from the sources' rows of those keys."""
+    """Derive the output's rows anew for the keys that occur in `touched`, from the sources' rows of those keys.
+
+    Without `rebalance` they are written where `derive` leaves them.
+    """
     if not output.exists():
-        output.replace(derive(*(source.read() for source in sources)))
+        output.replace(derive(*(source.read() for source in sources)), rebalance=rebalance)
         return
     with materialized(touched.select(*output.keys).distinct()) as keys:
-        output.replace(derive(*(source.lookup(keys) for source in sources)), keys)
+        output.replace(derive(*(source.lookup(keys) for source in sources)), keys, rebalance)
 
 
 class StreamJob(ABC):
