@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gustline.errors import require, require_known
 from gustline.functions.numeric import cosine, sine
 from gustline.functions.times import MODELLED_PERIOD, Period
-from gustline.names import DIRECTION, FARM_HOUR, FORECASTS_PER_HOUR, MEASURES, POWER, SITE_HOUR, SPEED
+from gustline.names import DIRECTION, FARM, FARM_HOUR, FORECASTS_PER_HOUR, LEAD, MEASURES, POWER, SITE_HOUR, SPEED, TIME
 from gustline.operators.cycles import CYCLE_POSITION, Cycle, thin_history
 from gustline.operators.forecasts import oldest_run_first
 from gustline.registry import Registry
@@ -91,8 +91,16 @@ class Pick:
         return ranked(forecasts).where(F.col(ORDER) == self.order(settings))
 
 
+class _Freshest(Pick):
+    """By itself this pick needs no count, so each task drops all but its own freshest before the shuffle."""
+
+    def __call__(self, forecasts: DataFrame, settings: ReductionSettings) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(TIME, *FARM).orderBy(LEAD))
+        return forecasts.where(F.col(SPEED).isNotNull()).withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 by_order = STRATEGIES.register("order")(Pick(lambda settings: F.lit(settings.order)))
-freshest = STRATEGIES.register("fresh")(Pick(lambda settings: F.col(CANDIDATES) - 1))
+freshest = STRATEGIES.register("fresh")(_Freshest(lambda settings: F.col(CANDIDATES) - 1))
 at_random = STRATEGIES.register("random")(
     Pick(lambda settings: F.pmod(F.xxhash64(F.lit(settings.seed), *FARM_HOUR), F.greatest(CANDIDATES, F.lit(1))))
 )
