@@ -57,7 +57,7 @@ def tune_and_train_model(spark: SparkSession, folder: str) -> DataFrame:
 def predict_power(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's prediction for every row of the archived hours' predict table."""
     with cached(inputs.features(spark, folder)) as features:
-        models, _ = train_and_save(spark, train_rows(features))
+        models, _ = train_and_save(spark, train_rows(features), is_stored=True)
         result = modelling.predict_power(spark, predict_rows(features), models, scratch_folder(spark, "predictions"))
     return result["predictions"].drop(SPEED)
 

@@ -12,3 +12,7 @@ def no_second_copy(monkeypatch):
 
 def test_the_whole_run_trains_on_its_train_table(spark, odd_folder, no_second_copy):
     assert models.raw_to_predictions(spark, odd_folder).where("scored").count() > 0
+
+
+def test_predicting_trains_on_the_cached_features(spark, odd_folder, no_second_copy):
+    assert models.predict_power(spark, odd_folder).where("scored").count() > 0
