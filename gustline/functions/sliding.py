@@ -8,6 +8,7 @@ length and returns a result per window, which depends on that window's values al
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 SlidingFunction = Callable[[np.ndarray, int], np.ndarray]
@@ -15,6 +16,9 @@ SlidingFunction = Callable[[np.ndarray, int], np.ndarray]
 # Windows are handed to a reducer in chunks of about this many values, which stay in the CPU cache.
 _CHUNK_VALUES = 1 << 17
 
+# Beyond this length, keeping one window in order as it moves is cheaper than sorting each.
+_LONGEST_SORTED_WINDOW = 32
+
 
 def over_windows(reduce_rows: Callable[[np.ndarray], np.ndarray]) -> SlidingFunction:
     """Make a sliding function from one that reduces each row of a matrix of windows."""
@@ -60,6 +64,8 @@ def sliding_deviation(values: np.ndarray, length: int) -> np.ndarray:
 
 def sliding_median(values: np.ndarray, length: int) -> np.ndarray:
     """The middle value of each window, or the mean of the middle two."""
+    if length > _LONGEST_SORTED_WINDOW:
+        return pd.Series(values).rolling(length).median().to_numpy()[length - 1 :]
 
     def middle(windows: np.ndarray) -> np.ndarray:
         ordered = np.sort(windows, axis=1)

@@ -168,8 +168,8 @@ def repredict_with_attached(spark: SparkSession, folder: str) -> DataFrame:
     return repredict(clip(inputs.series(spark, folder, SPEED, POWER)), DataFolder(spark, folder).prior_predictions())
 
 
-def _plain_ridge(train: DataFrame) -> PowerModel:
-    with training_set(train) as data:
+def _plain_ridge(cached_train: DataFrame) -> PowerModel:
+    with training_set(cached_train, is_stored=True) as data:
         return fit_all(data, PLAIN_RIDGE.model).model(PLAIN_RIDGE.model)
 
 
