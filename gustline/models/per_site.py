@@ -93,9 +93,11 @@ def _predicted(rows: DataFrame, models: DataFrame, design: Design, name: str, ke
         weights.alias("_weights"),
         F.map_from_arrays(*after_numbers).alias("_levels"),
     )
-    terms = (F.expr(f"({PACKED}[{i}] - _centres[{i}]) * _weights[{i}]") for i in range(n_numeric))
+    # Spelled out input by input, the sum becomes a method too long for the JVM to compile.
+    terms = F.zip_with(F.zip_with(PACKED, "_centres", lambda x, centre: x - centre), "_weights", lambda x, w: x * w)
+    weighted = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     levels = (F.concat(F.lit(indicator_prefix(column)), F.col(column).cast("string")) for column in design.categorical)
     offsets = (F.zeroifnull(F.try_element_at("_levels", level)) for level in levels)
-    prediction = power_from_log(total(F.col("_intercept"), *terms, *offsets))
+    prediction = power_from_log(total(F.col("_intercept"), weighted, *offsets))
     joined = join_groups(rows, compact, [SITE], "_n_rows")
     return joined.select(*(column for column in keep if column != name), prediction.alias(name))

@@ -129,11 +129,12 @@ def predict_power(
 
 
 def train_site_models(
-    spark: SparkSession, source: Source, output_folder: str, settings: Settings = Settings()
+    spark: SparkSession, source: Source, output_folder: str, settings: Settings = Settings(), *, is_stored: bool = False
 ) -> JobResult:
     """Fit a ridge model per site. The table `models` holds them for scoring, `coefficients` for reading."""
     models, coefficients = (Table(spark, subpath(output_folder, name)) for name in ("models", "coefficients"))
-    with training_set(read_table(spark, source, schemas.LABELLED_HOURS), settings.model, with_levels=False) as data:
+    train = read_table(spark, source, schemas.LABELLED_HOURS)
+    with training_set(train, settings.model, with_levels=False, is_stored=is_stored) as data:
         fitted = models.write(per_site.fit_site_models(data, settings.model))
         listed = coefficients.write(per_site.site_coefficient_table(data, fitted))
     return JobResult("site models", {"models": fitted, "coefficients": listed})

@@ -101,7 +101,7 @@ def predict_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """For every row of the archived hours' predict table, what its own site's stored ridge model predicts."""
     outputs = scratch_folder(spark, "site-models"), scratch_folder(spark, "predictions")
     with cached(inputs.features(spark, folder)) as features:
-        models = modelling.train_site_models(spark, train_rows(features), outputs[0])["models"]
+        models = modelling.train_site_models(spark, train_rows(features), outputs[0], is_stored=True)["models"]
         return modelling.predict_per_site(spark, predict_rows(features), models, outputs[1])["predictions"]
 
 
