@@ -128,8 +128,7 @@ class LivePredictions(_FromBothDeliveries):
     def update(self, forecasts: DataFrame, readings: DataFrame) -> None:
         touched = forecasts.select(*SITE_HOUR).union(readings.select(*SITE_HOUR))
         recompute(self.reduced, touched, [self.forecasts, self.readings], self._reduce)
-        metered = self.forecasts.lookup(readings.select(*SITE_HOUR))
-        hours = forecasts.select(*FARM_HOUR).union(metered.select(*FARM_HOUR))
+        hours = self._touched_hours(forecasts, readings)
         with (
             materialized(hours.groupBy(*FARM).agg(F.min(TIME).alias(_SINCE))) as farms,
             materialized(self._clipped(farms)) as clipped,
@@ -140,6 +139,13 @@ class LivePredictions(_FromBothDeliveries):
             self.output.replace(predicted, keys)
             self.ranges.replace(due.drop(_SINCE), due)
 
+    def _touched_hours(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+        """The farm hours that the lines bear on. Until a batch has been finished these are all, without a lookup."""
+        if not self.ranges.exists():
+            return self.forecasts.read().select(*FARM_HOUR)
+        metered = self.forecasts.lookup(readings.select(*SITE_HOUR))
+        return forecasts.select(*FARM_HOUR).union(metered.select(*FARM_HOUR))
+
     def _reduce(self, forecasts: DataFrame, readings: DataFrame) -> DataFrame:
         return reduce_forecasts(with_power(forecasts, readings), self.settings.reduction)
 

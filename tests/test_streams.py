@@ -8,6 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from gustline.errors import ConfigurationError
 from gustline.features import FeatureSpec, Smooth
+from gustline.operators.selection import predict_rows
+from gustline.plans.chain import features_of_merged
+from gustline.plans.modelling import scored_hours
 from gustline.queries import deliveries_sql, features_sql, inputs, models, streams, streams_sql
 from gustline.settings import Settings, StreamSettings
 from gustline.sources.table import KeyedTable
@@ -246,3 +249,12 @@ def test_the_upload_streams_on_the_given_tables(spark):
     daily = in_order(streams.stream_upload_errors(spark, folder), "site_id")
     overall = (daily.mae * daily.n_lines).sum() / daily.n_lines.sum()
     assert_close(overall, Ridge(model_rows(subset(folder, "train"))).errors(with_truth)[0])
+
+
+def test_the_first_batch_of_live_predictions_looks_up_no_forecasts(
+    spark, odd_folder, ridge_folder, tmp_path, monkeypatch
+):
+    job = LivePredictions(spark, odd_folder, ridge_folder, str(tmp_path))
+    monkeypatch.setattr(job.forecasts, "lookup", None)
+    expected = predict_rows(features_of_merged(inputs.merged(spark, odd_folder)))
+    assert_same_rows(job.run(), scored_hours(expected, job.model).drop("scored"))
