@@ -21,6 +21,7 @@ from gustline.models.sampling import ROW_HASH, ticket
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import TrainingSet, log_power, memberships
 from gustline.operators.batches import PACKED
+from gustline.sources.scratch import releasing_shuffles
 
 _TASK = "_task"
 _TREES = "_trees"
@@ -74,10 +75,11 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
     dealt = pooled.withColumn(_TREES, deal_to_trees(data.n_rows, settings)[1])
     grown = dealt.groupBy(_TASK).applyInArrow(grow_pool, "cell bigint, gain double")
     # Decimals add up to the same in any order, so a rerun selects exactly the same inputs.
-    sums = grown.groupBy("cell").agg(F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double"))
+    total = F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double")
     result = np.zeros((len(subsets), len(design.names)))
-    for cell, gain in sums.collect():
-        result.flat[cell] = gain
+    with releasing_shuffles(data.rows.sparkSession):
+        for cell, gain in grown.groupBy("cell").agg(total).collect():
+            result.flat[cell] = gain
     return result
 
 
