@@ -13,6 +13,7 @@ from gustline.operators.cycles import cycle_report
 from gustline.operators.panel import Panel, without_copies
 from gustline.operators.reduction import ORDER, reduce_forecasts, split_by_order
 from gustline.operators.selection import SUBSET, predict_rows, train_rows, with_subset
+from gustline.operators.skew import bounded_shuffles
 from gustline.plans import chain
 from gustline.plans.result import JobResult
 from gustline.session import run_together
@@ -153,7 +154,8 @@ def deliver_power_history(spark: SparkSession, source: Source, predictions: Sour
     hours = read_table(spark, source, schemas.LABELLED_HOURS, only_declared=True)
     earlier = read_table(spark, predictions, schemas.WIDE_PREDICTIONS, only_declared=True)
     filled = attach.attach_predictions(without_copies(hours), earlier).orderBy(*TIME_ORDER)
-    stored = Table(spark, output).write(filled, "csv", check=partial(_same_hours, hours))
+    with bounded_shuffles(spark, hours.count()):
+        stored = Table(spark, output).write(filled, "csv", check=partial(_same_hours, hours))
     return JobResult("deliver", {"history": stored})
 
 
