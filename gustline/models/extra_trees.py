@@ -5,11 +5,13 @@ hash into shards of a bounded size, a fixed number of times. Each shard grows a
 up what the splits gained (pasting; Breiman, 1999). One shuffle serves every subset of a cross-validation,
 every row is used equally often, and the result doesn't depend on the layout of the input.
 
-All of a row's shards lie in the same random pool, so the row travels once, not once per tree.
+All of a row's shards lie in the same random pool, so the row travels once, not once per tree. The pools go
+in waves, and only one wave's rows are on disk at a time.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ _TASK = "_task"
 _TREES = "_trees"
 _SHARDS_PER_POOL = 32
 
+# Every wave scans the rows, so their number doesn't grow beyond this.
+_MAX_WAVES = 4
+
 # Inputs are compared in single precision, which halves the shuffle and the memory traffic.
 _LARGEST_INPUT = 1e37
 
@@ -50,8 +55,9 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
     """The squared error that splits on each input remove, with a row per subset."""
     design, seed, min_leaf_rows = data.design, settings.seed, settings.min_leaf_rows
     _, pools, pool = _deal_to_pools(data.n_rows, settings)
+    cores = data.rows.sparkSession.sparkContext.defaultParallelism
     # Where pools are too few to fill the cores, several tasks get a copy of each and share its deals.
-    copies = min(settings.trees_per_row, max(1, data.rows.sparkSession.sparkContext.defaultParallelism // pools))
+    copies = min(settings.trees_per_row, max(1, cores // pools))
 
     def grow(tree: int, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(ROW_HASH)
@@ -70,17 +76,19 @@ def split_gains(data: TrainingSet, subsets: Sequence[Column], settings: ModelSet
         return pa.concat_tables(grow(tree, rows.take(members)) for tree, members in shards)
 
     narrow = data.for_tasks(subsets, ROW_HASH).withColumn(PACKED, F.col(PACKED).cast("array<float>"))
-    own_tasks = F.array(*(pool * copies + copy for copy in range(copies))).cast("array<int>")
-    pooled = narrow.withColumn(_TASK, F.explode(own_tasks)).repartitionById(pools * copies, _TASK)
-    dealt = pooled.withColumn(_TREES, deal_to_trees(data.n_rows, settings)[1])
-    grown = dealt.groupBy(_TASK).applyInArrow(grow_pool, "cell bigint, gain double")
     # Decimals add up to the same in any order, so a rerun selects exactly the same inputs.
-    total = F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double")
-    result = np.zeros((len(subsets), len(design.names)))
-    with releasing_shuffles(data.rows.sparkSession):
-        for cell, gain in grown.groupBy("cell").agg(total).collect():
-            result.flat[cell] = gain
-    return result
+    total = F.zeroifnull(F.sum(F.col("gain").cast("decimal(28, 12)")))
+    result = np.zeros((len(subsets), len(design.names)), object)
+    for wave in batched(range(pools), cores * math.ceil(pools / (cores * _MAX_WAVES))):
+        own_tasks = F.array(*((pool - wave[0]) * copies + copy for copy in range(copies))).cast("array<int>")
+        pooled = narrow.where(pool.between(wave[0], wave[-1])).withColumn(_TASK, F.explode(own_tasks))
+        shuffled = pooled.repartitionById(len(wave) * copies, _TASK)
+        dealt = shuffled.withColumn(_TREES, deal_to_trees(data.n_rows, settings)[1])
+        grown = dealt.groupBy(_TASK).applyInArrow(grow_pool, "cell bigint, gain double")
+        with releasing_shuffles(data.rows.sparkSession):
+            for cell, gain in grown.groupBy("cell").agg(total).collect():
+                result.flat[cell] += gain
+    return result.astype(float)
 
 
 def tree_gains(inputs: np.ndarray, target: np.ndarray, min_leaf_rows: int, random: np.random.Generator) -> np.ndarray:

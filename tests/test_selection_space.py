@@ -1,15 +1,46 @@
 """Selecting inputs gives its disk space back."""
 
 import time
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from gustline.models import extra_trees
 from gustline.models.extra_trees import split_gains
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import training_set
 from gustline.operators.selection import Selection
-from tests.support import hourly
+from gustline.sources.scratch import materialize, releasing_shuffles
+from tests.support import hourly, physical_plan, shuffled_bytes
+
+# Trees so small that a few thousand rows make six pools, which two cores take in three waves.
+SMALL_TREES = ModelSettings(inputs=Selection(), min_leaf_rows=5, rows_per_tree=20, trees_per_row=1)
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    speeds = hourly(spark, wp1=np.random.default_rng(0).uniform(0, 12, 6 * 32 * SMALL_TREES.rows_per_tree))
+    return materialize(speeds.withColumns({"gust": F.sin(F.col("ws") * 100), "wp": F.col("ws") / 12}))
+
+
+@pytest.fixture
+def waves(monkeypatch):
+    """The bytes that selection shuffles from one release of its files to the next."""
+    sizes = []
+
+    @contextmanager
+    def measured(spark):
+        before = shuffled_bytes(spark)
+        with releasing_shuffles(spark):
+            yield
+        sizes.append(shuffled_bytes(spark) - before)
+
+    monkeypatch.setattr(extra_trees, "releasing_shuffles", measured)
+    return sizes
 
 
 def shuffle_files(spark):
@@ -27,3 +58,23 @@ def test_the_shuffled_rows_are_gone_once_the_trees_are_grown(spark):
         while shuffle_files(spark) - before and time.monotonic() < deadline:
             time.sleep(0.05)
         assert not shuffle_files(spark) - before
+
+
+def test_only_part_of_the_rows_is_on_disk_at_a_time_and_the_gains_are_the_same(train, waves, monkeypatch):
+    with training_set(train, SMALL_TREES) as data:
+        gains = split_gains(data, [F.lit(True)], SMALL_TREES)
+        assert gains.any() and max(waves) < 0.4 * sum(waves)
+        monkeypatch.setattr(extra_trees, "_MAX_WAVES", 1)
+        assert (split_gains(data, [F.lit(True)], SMALL_TREES) == gains).all()
+    assert len(waves) == 3 + 1
+
+
+def test_training_rows_are_kept_outside_the_executors_and_only_while_needed(spark, train):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    with training_set(train.repartition(3), SMALL_TREES) as data:
+        assert data.n_rows == train.count() and set(persisted()) <= before
+        assert "Exchange" not in physical_plan(data.rows)
+        files = [Path(urlparse(file).path) for file in data.rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
