@@ -7,6 +7,7 @@ from gustline.queries import streams
 
 TRAINING_JOBS = [
     streams.stream_score_uploads,
+    streams.stream_test_uploads,
 ]
 
 
