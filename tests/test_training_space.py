@@ -3,11 +3,12 @@
 import pytest
 
 from gustline.operators.batches import PACKED
-from gustline.queries import streams
+from gustline.queries import models, streams
 
 TRAINING_JOBS = [
     streams.stream_score_uploads,
     streams.stream_test_uploads,
+    models.learning_curve,
 ]
 
 
