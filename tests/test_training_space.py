@@ -10,6 +10,7 @@ TRAINING_JOBS = [
     streams.stream_test_uploads,
     models.learning_curve,
     models.backtest_model,
+    models.tune_and_train_model,
 ]
 
 
