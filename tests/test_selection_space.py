@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gustline.models import extra_trees
 from gustline.models.extra_trees import split_gains
+from gustline.models.sampling import ticket
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import training_set
 from gustline.operators.selection import Selection
@@ -78,3 +79,12 @@ def test_training_rows_are_kept_outside_the_executors_and_only_while_needed(spar
         files = [Path(urlparse(file).path) for file in data.rows.inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_many_subsets_shuffle_no_more_than_one(train, waves):
+    subsets = [ticket(0, f"half {number}") % 2 == 0 for number in range(31)]
+    settings = ModelSettings(inputs=Selection(), trees_per_row=1)
+    with training_set(train, settings) as data:
+        alone, together = (split_gains(data, some, settings) for some in (subsets[-1:], subsets))
+    assert alone.any() and (together[-1] == alone[0]).all() and (together[0] != alone[0]).any()
+    assert waves[0] == waves[1]
