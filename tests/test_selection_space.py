@@ -2,6 +2,7 @@
 
 import time
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.models import extra_trees
+from gustline.models.backtest import backtest
 from gustline.models.extra_trees import split_gains
 from gustline.models.sampling import ticket
 from gustline.models.settings import ModelSettings
@@ -88,3 +90,13 @@ def test_many_subsets_shuffle_no_more_than_one(train, waves):
         alone, together = (split_gains(data, some, settings) for some in (subsets[-1:], subsets))
     assert alone.any() and (together[-1] == alone[0]).all() and (together[0] != alone[0]).any()
     assert waves[0] == waves[1]
+
+
+def test_a_backtest_shuffles_the_rows_once_for_all_leaf_sizes(train, waves):
+    noisy = train.withColumns({f"noise_{number}": F.sin(F.col("ws") * 1000 * number) for number in range(1, 9)})
+    plain = ModelSettings(inputs=Selection(), trees_per_row=1)
+    candidates = [replace(plain, min_leaf_rows=rows, seed=seed) for rows, seed in ((900, 1), (5, 1), (5, 2))]
+    together = [trial.kept_inputs for trial in backtest(noisy, candidates)]
+    assert len(waves) == len({candidate.seed for candidate in candidates})
+    assert together == [trial.kept_inputs for candidate in candidates for trial in backtest(noisy, [candidate])]
+    assert together[0] != together[1]
