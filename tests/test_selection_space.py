@@ -100,3 +100,11 @@ def test_a_backtest_shuffles_the_rows_once_for_all_leaf_sizes(train, waves):
     assert len(waves) == len({candidate.seed for candidate in candidates})
     assert together == [trial.kept_inputs for candidate in candidates for trial in backtest(noisy, [candidate])]
     assert together[0] != together[1]
+
+
+def test_several_subsets_go_in_smaller_waves_with_the_same_gains(train, waves):
+    ten_pools = replace(SMALL_TREES, min_leaf_rows=3, rows_per_tree=12)
+    with training_set(train, ten_pools) as data:
+        together = split_gains(data, [F.lit(True), ticket(0, "half") % 2 == 0], ten_pools)
+        assert max(waves) < 0.25 * sum(waves)
+        assert together.any(axis=1).all() and (together[:1] == split_gains(data, [F.lit(True)], ten_pools)).all()
