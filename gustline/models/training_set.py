@@ -54,7 +54,9 @@ def training_set(
         is_usable &= settings.inputs.period.contains()
     plain = dict.fromkeys([*FARM_HOUR, *categorical, POWER])
     flagged = train.select(*plain, packed(numeric), F.coalesce(is_usable, F.lit(False)).alias(_USABLE))
-    with nullcontext(flagged) if is_stored else cached(flagged, as_parquet=True) as stored:
+    # The rows that are left out are only listed, so a copy can do without their inputs.
+    needed = flagged.withColumn(PACKED, F.when(F.col(_USABLE), F.col(PACKED)))
+    with nullcontext(flagged) if is_stored else cached(needed, as_parquet=True) as stored:
         rows, left_out = with_row_hash(stored.where(_USABLE)), stored.where(~F.col(_USABLE)).select(*FARM_HOUR)
         if with_levels:
             design, n_rows = Design.of(rows, numeric, categorical, settings.max_levels)

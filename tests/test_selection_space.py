@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gustline.models import extra_trees
@@ -16,9 +17,10 @@ from gustline.models.extra_trees import split_gains
 from gustline.models.sampling import ticket
 from gustline.models.settings import ModelSettings
 from gustline.models.training_set import training_set
+from gustline.operators.batches import PACKED, packed
 from gustline.operators.selection import Selection
 from gustline.sources.scratch import materialize, releasing_shuffles
-from tests.support import hourly, physical_plan, shuffled_bytes
+from tests.support import assert_same_rows, hourly, physical_plan, shuffled_bytes
 
 # Trees so small that a few thousand rows make six pools, which two cores take in three waves.
 SMALL_TREES = ModelSettings(inputs=Selection(), min_leaf_rows=5, rows_per_tree=20, trees_per_row=1)
@@ -51,6 +53,10 @@ def shuffle_files(spark):
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def stored_bytes(rows):
+    return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+
 def test_the_shuffled_rows_are_gone_once_the_trees_are_grown(spark):
     train = hourly(spark, wp1=[hour % 17 for hour in range(500)]).withColumn("wp", F.col("ws") / 20)
     settings = ModelSettings(inputs=Selection())
@@ -108,3 +114,20 @@ def test_several_subsets_go_in_smaller_waves_with_the_same_gains(train, waves):
         together = split_gains(data, [F.lit(True), ticket(0, "half") % 2 == 0], ten_pools)
         assert max(waves) < 0.25 * sum(waves)
         assert together.any(axis=1).all() and (together[:1] == split_gains(data, [F.lit(True)], ten_pools)).all()
+
+
+def test_rows_that_are_left_out_are_kept_without_their_inputs(train):
+    wide = train.withColumns({f"noise_{number}": F.sin(F.col("ws") * number) for number in range(1, 21)})
+    with_gaps = wide.withColumn("gust", F.when(F.hour("valid_at") < 6, F.col("gust")))
+    with training_set(wide, SMALL_TREES) as whole, training_set(with_gaps, SMALL_TREES) as quarter:
+        assert quarter.left_out.count() == 3 * quarter.n_rows == whole.n_rows - quarter.n_rows
+        assert stored_bytes(quarter.rows) < 0.4 * stored_bytes(whole.rows)
+
+
+def test_training_rows_are_kept_tighter_than_other_tables_and_with_every_digit(train):
+    in_order = Window.partitionBy("windfarm").orderBy("valid_at")
+    lagged = train.withColumns({f"gust_l{rows}": F.lag("gust", rows).over(in_order) for rows in (3, 6, 9)}).dropna()
+    with training_set(lagged, SMALL_TREES) as data:
+        plain = materialize(lagged.select("valid_at", "wp", packed(data.design.numeric)))
+        assert_same_rows(data.rows.select("valid_at", "wp", PACKED), plain, tolerance=0)
+        assert stored_bytes(data.rows) < 0.95 * stored_bytes(plain)
