@@ -1,9 +1,10 @@
-"""No job that trains the model puts its wide rows into the executors' cache."""
+"""No job that trains the model puts its wide rows into the executors' cache, or stores inputs that it doesn't use."""
 
 import pytest
 
 from gustline.operators.batches import PACKED
 from gustline.queries import models, streams
+from gustline.sources import scratch
 
 TRAINING_JOBS = [
     streams.stream_score_uploads,
@@ -25,3 +26,17 @@ def test_the_packed_inputs_are_never_cached(spark, odd_folder, monkeypatch, job)
 
     monkeypatch.setattr(frame, "persist", only_narrow)
     assert job(spark, odd_folder).count() > 0
+
+
+def test_testing_uploads_stores_the_inputs_of_fitted_rows_only(spark, odd_folder, monkeypatch):
+    load, kinds = scratch.load, set()
+
+    def inspected(*arguments):
+        rows = load(*arguments)
+        if PACKED in rows.columns:
+            kinds.update(rows.select("_usable", rows[PACKED].isNotNull()).distinct().collect())
+        return rows
+
+    monkeypatch.setattr(scratch, "load", inspected)
+    assert streams.stream_test_uploads(spark, odd_folder).count() > 0
+    assert kinds == {(True, True), (False, False)}
